@@ -1,0 +1,59 @@
+"""Reusing intermediate results, and running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.sources.files import shared_folder, temporary_folder
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_CONCURRENT_JOBS = 6
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def stored(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """The rows as a Parquet table in the shared folder, for the length of the block.
+
+    Unlike a checkpoint it can be read column by column, and Spark knows its true size.
+    """
+    spark = reader or rows.sparkSession
+    with temporary_folder(spark, "rows") as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows held on the executors for the length of the block. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure the rows, and mark them for broadcast if they fit. Otherwise a join shuffles them."""
+    fixed = checkpoint(rows)
+    size = fixed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(fixed) if size <= max_bytes else fixed
+
+
+def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """``work`` applied to each item, with the Spark jobs of several items running at once.
+
+    Iterative fits and small writes leave most executors idle between their stages.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
