@@ -83,11 +83,13 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
+        """One narrow row per value keeps the aggregation in generated code; 25 wide ones would not fit."""
+        values = rows.select(F.posexplode(F.array(*(as_double(name) for name in columns))).alias("slot", "x"))
         # Rounding can leave a constant with a tiny deviation, so constancy is tested by itself.
-        moments = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_samp(name))) for name in columns]
-        n_rows, *found = rows.agg(F.count("*"), *moments).first()
-        deviations = [spread if spread is not None and math.isfinite(spread) else 0.0 for _, spread in found]
-        return cls(tuple(columns), tuple(mean or 0.0 for mean, _ in found), tuple(deviations), n_rows)
+        spread = F.when(F.min("x") < F.max("x"), F.stddev_samp("x")).otherwise(0.0)
+        found = sorted(values.groupBy("slot").agg(F.avg("x"), spread, F.count("*")).collect())
+        _, means, deviations, sizes = zip(*(found or [(0, 0.0, 0.0, 0)] * len(columns)))
+        return cls(tuple(columns), means, tuple(d if math.isfinite(d) else 0.0 for d in deviations), sizes[0])
 
     def standardised(self) -> Column:
         """The columns as one array, each centred and scaled; 0 for a constant."""
