@@ -19,7 +19,8 @@ from holdfast.sources.files import shared_folder
 from holdfast.sources.schemas import KEY, LABEL
 
 VECTOR = "_vector"
-COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL}
+CLASS = "_class"
+TREE_COLUMNS = {"featuresCol": VECTOR, "labelCol": CLASS}
 
 REGRESSION, FOREST, BOOSTING = "Logistic Regression", "Random Forest", "Gradient Boosted Trees"
 
@@ -42,15 +43,15 @@ LOCALITY_INPUTS = (
 
 def logistic_regression(max_iterations: int = 20) -> LogisticRegression:
     """With an intercept and without a penalty."""
-    return LogisticRegression(**COLUMNS, maxIter=max_iterations, family="binomial")
+    return LogisticRegression(featuresCol=VECTOR, labelCol=LABEL, maxIter=max_iterations, family="binomial")
 
 
 def random_forest(trees: int = 100, depth: int = 8, seed: int = DEFAULT_SEED) -> RandomForestClassifier:
-    return RandomForestClassifier(**COLUMNS, numTrees=trees, maxDepth=depth, seed=seed)
+    return RandomForestClassifier(**TREE_COLUMNS, numTrees=trees, maxDepth=depth, seed=seed)
 
 
 def boosted_trees(rounds: int = 50, depth: int = 6, seed: int = DEFAULT_SEED) -> GBTClassifier:
-    return GBTClassifier(**COLUMNS, maxIter=rounds, maxDepth=depth, seed=seed)
+    return GBTClassifier(**TREE_COLUMNS, maxIter=rounds, maxDepth=depth, seed=seed)
 
 
 def standard_candidates() -> dict[str, Estimator]:
@@ -63,9 +64,12 @@ def feature_vector(size: int = len(INPUT_NAMES)) -> Column:
     return array_to_vector(F.col("features")).alias(VECTOR, metadata={"ml_attr": {"num_attrs": size}})
 
 
-def binary_label() -> Column:
-    """The label, declared to have two classes even where only one occurs."""
-    return as_double(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+def binary_class() -> Column:
+    """The label declared to have two classes, so that trees score churn even if nobody churned.
+
+    The regression gets the plain label: told of two classes, it takes any constant label for churn.
+    """
+    return as_double(LABEL).alias(CLASS, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -89,7 +93,7 @@ def training_set(prepared: DataFrame, n_rows: int | None = None) -> Iterator[Dat
         .repartition(n_tasks, "_position")
         .sortWithinPartitions(*(F.col("features")[INPUT_NAMES.index(name)] for name in LOCALITY_INPUTS), "_position", LABEL)
     )
-    with cached(laid_out.select(feature_vector(), binary_label())) as rows:
+    with cached(laid_out.select(feature_vector(), LABEL, binary_class())) as rows:
         if rows.count() == 0:
             raise ValueError("There are no usable rows to learn from.")
         yield rows
@@ -101,9 +105,9 @@ def fit(estimator: Estimator, prepared: DataFrame, n_rows: int | None = None) ->
 
 
 def fit_all(candidates: Mapping[str, Estimator], prepared: DataFrame, n_rows: int | None = None) -> dict[str, Model]:
-    """Fit the candidates side by side on one cached copy of the rows."""
+    """Fit the candidates side by side on one cached copy of the rows. Other threads may share them."""
     with training_set(prepared, n_rows) as rows:
-        models = in_parallel(prepared.sparkSession, lambda estimator: estimator.fit(rows), candidates.values())
+        models = in_parallel(prepared.sparkSession, lambda estimator: estimator.copy().fit(rows), candidates.values())
     return dict(zip(candidates, models))
 
 

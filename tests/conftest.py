@@ -47,3 +47,21 @@ def empty_data(tmp_path_factory) -> str:
     for name in TABLES:
         deliver(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture
+def session_settings(spark):
+    """Changes settings of the session until the test ends."""
+    previous = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

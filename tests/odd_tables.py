@@ -14,7 +14,7 @@ GUEST = "CUST_0000001"
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 
 # The last two sort differently by code point than by UTF-16 unit.
-ODD_TEXTS = ["", " ", "gadgets", "Gadgets ", "Café", "Café", 'a,"b"\\', "two\nlines", "～", "\U0001f600"]
+ODD_TEXTS = ["", " ", "gadgets", "Gadgets ", "Café", "Cafe\u0301", 'a,"b"\\', "two\nlines", "\uff5e", "\U0001f600"]
 USUAL = {
     "age": range(18, 75),
     "gender": ["F", "M"],
@@ -43,7 +43,7 @@ ODD = {
 GOOD_LINE = "CUST_2000001,30,F,Pantry,15.94,1,3,103,220,61,3,1,Wallet,Laptop,1,2020-11-18,1"
 ODD_FIELDS = [
     *["", '""', '"7"', "+7", "007", "-0", " 7", "7 ", "7\t", "7.0", "7.", ".5", ".", "1e3", "1E+400", "1e-400", "1d", "0x1"],
-    *["NaN", "Infinity", "2147483647", "2147483648", "-2147483648", "9223372036854775808", "٧", "forty"],
+    *["NaN", "Infinity", "2147483647", "2147483648", "-2147483648", "9223372036854775808", "\u0667", "forty"],
     *["2024-02-29", "2023-02-29", "2024-2-9", "0000-01-01", "1500-03-01", "31/12/2023", "2024-02-29T00", "2024-02-29 "],
     *['"a,b"', '"a""b"', '""""', '"""', 'a"b', '"a"b', '"a', 'a\\', '"a\\"', "#a", "\U0001f600", "x" * 5000],
 ]

@@ -1,17 +1,21 @@
 """Building small tables, and comparing Spark's results with DuckDB's."""
 
 import datetime as dt
+import itertools
 import math
 import os
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators import classifiers
 from holdfast.sources.schemas import TABLES
+from holdfast.sources.table import Table
 from holdfast.statements import statement
 
 ARROW_TYPES = {
@@ -63,6 +67,10 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
 def deliver(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> str:
     """Add one file of rows to an input table, and return the data folder."""
     folder = data_dir / f"{name}.parquet"
@@ -120,6 +128,38 @@ def pairwise_auc(scores_and_labels: Iterable[tuple[float, int]]) -> float | None
     return sum(pairs) / len(pairs) if pairs else None
 
 
+def ranked_auc(scores_and_labels: Iterable[tuple[float, int]]) -> float:
+    """ROC-AUC from ranks, for more rows than ``pairwise_auc`` can take."""
+    rows = pd.DataFrame(scores_and_labels, columns=["score", "label"])
+    n_churned = rows.label.sum()
+    return (rows.score.rank()[rows.label == 1].mean() - (n_churned + 1) / 2) / (len(rows) - n_churned)
+
+
+def quick_candidates() -> dict:
+    """Small models, for tests of what happens around the fitting."""
+    return {
+        classifiers.REGRESSION: classifiers.logistic_regression(),
+        classifiers.FOREST: classifiers.random_forest(trees=8, depth=4),
+        classifiers.BOOSTING: classifiers.boosted_trees(rounds=3, depth=3),
+    }
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_commit(monkeypatch, table_name: str, after: int = 0) -> None:
+    """Make a write to the named table fail once its rows are on disk, after letting ``after`` writes pass."""
+    commit, calls = Table._commit, itertools.count()
+
+    def failing_commit(table: Table, version) -> None:
+        if table.path.endswith(f"/{table_name}") and next(calls) == after:
+            raise Stop(table_name)
+        commit(table, version)
+
+    monkeypatch.setattr(Table, "_commit", failing_commit)
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_kind(data_type.value_type)}"
