@@ -8,25 +8,28 @@ import numpy as np
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import as_double
 from holdfast.operators.classifiers import VECTOR, feature_vector
-from holdfast.operators.execution import cached
+from holdfast.execution import cached
 from holdfast.operators.preparation import Scaling
 from holdfast.sources.inputs import local_rows
 from holdfast.sources.schemas import LABEL
 
 # A finite optimum is reached in a dozen steps. Under separation the steps never shrink.
-MAX_NEWTON_STEPS = 25
+MAX_NEWTON_STEPS = 50
 STEP_TOLERANCE = 1e-8
 MIN_EIGENVALUE = 1e-11
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of each two columns, which must hold no null; null where one is constant."""
+    # MLlib takes a very small variance for none, so it is given standardised columns.
     scaling = Scaling.fit(rows, sorted(columns))
-    matrix = correlation_matrix(rows, scaling)
+    with cached(_vectors(rows, scaling.standardised(), len(columns))) as vectors:
+        matrix = _correlation_matrix(vectors, scaling.n_rows, len(columns))
     pairs = [
         (a, b, scaling.n_rows, None if math.isnan(matrix[i, j]) else float(matrix[i, j]))
         for (i, a), (j, b) in combinations(enumerate(scaling.columns), 2)
@@ -34,42 +37,40 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return local_rows(rows.sparkSession, pairs, "input_a string, input_b string, n_rows bigint, correlation double")
 
 
-def correlation_matrix(rows: DataFrame, scaling: Scaling) -> np.ndarray:
-    """The columns are standardised first, since MLlib takes a very small variance for none."""
-    size = len(scaling.columns)
-    if scaling.n_rows < 2:
-        return np.full((size, size), np.nan)
-    with cached(rows.select(scaling.standardised().alias("features")).select(feature_vector(size))) as vectors:
-        return Correlation.corr(vectors, VECTOR).first()[0].toArray().clip(-1, 1)
-
-
 def odds_ratios(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The maximum-likelihood logistic regression of churn on unscaled terms, with standard errors.
 
     All estimates are null if terms are collinear or separate the classes, as then no single
     finite optimum exists.
     """
-    scaling = Scaling.fit(rows, terms)
-    estimates = _fit_to_convergence(rows, terms) if _has_full_rank(rows, scaling) else None
+    with cached(_vectors(rows, F.array(*map(as_double, terms)), len(terms), LABEL)) as vectors:
+        n_rows = vectors.count()
+        matrix = _correlation_matrix(vectors, n_rows, len(terms))
+        has_full_rank = not np.isnan(matrix).any() and np.linalg.eigvalsh(matrix).min() > MIN_EIGENVALUE
+        estimates = _fit_to_convergence(vectors, terms) if has_full_rank else None
     result = local_rows(
         rows.sparkSession,
-        [(term, scaling.n_rows, *(estimates[term] if estimates else (None, None))) for term in ("intercept", *terms)],
+        [(term, n_rows, *(estimates[term] if estimates else (None, None))) for term in ("intercept", *terms)],
         "term string, n_rows bigint, coefficient double, std_error double",
     )
     return result.select("term", "n_rows", "coefficient", F.exp("coefficient").alias("odds_ratio"), "std_error")
 
 
-def _has_full_rank(rows: DataFrame, scaling: Scaling) -> bool:
-    return all(scaling.deviations) and np.linalg.eigvalsh(correlation_matrix(rows, scaling)).min() > MIN_EIGENVALUE
+def _vectors(rows: DataFrame, values: Column, size: int, *kept: str) -> DataFrame:
+    return rows.select(values.alias("features"), *kept).select(feature_vector(size), *kept)
 
 
-def _fit_to_convergence(rows: DataFrame, terms: Sequence[str]) -> dict[str, tuple[float, float]] | None:
-    regression = GeneralizedLinearRegression(
+def _correlation_matrix(vectors: DataFrame, n_rows: int, size: int) -> np.ndarray:
+    """Entries are NaN where a column is constant."""
+    if n_rows < 2:
+        return np.full((size, size), np.nan)
+    return Correlation.corr(vectors, VECTOR).first()[0].toArray().clip(-1, 1)
+
+
+def _fit_to_convergence(vectors: DataFrame, terms: Sequence[str]) -> dict[str, tuple[float, float]] | None:
+    model = GeneralizedLinearRegression(
         featuresCol=VECTOR, labelCol=LABEL, family="binomial", maxIter=MAX_NEWTON_STEPS, tol=STEP_TOLERANCE
-    )
-    features = F.array(*(F.col(term).cast("double") for term in terms)).alias("features")
-    with cached(rows.select(features, LABEL).select(feature_vector(len(terms)), LABEL)) as vectors:
-        model = regression.fit(vectors)
+    ).fit(vectors)
     if model.summary.numIterations >= MAX_NEWTON_STEPS:
         return None
     try:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.evaluation import MODEL
-from holdfast.operators.execution import checkpoint
+from holdfast.execution import broadcast_if_small, checkpoint
 from holdfast.operators.ordering import SLICE, sliced
 from holdfast.sources.schemas import LABEL
 
@@ -53,7 +53,7 @@ def isotonic_calibration(judged: DataFrame) -> DataFrame:
     merged = pools.groupBy(MODEL).applyInPandas(
         _pooling(), f"{MODEL} string, {SLICE} int, part bigint, {counts}, pool bigint, calibrated double"
     )
-    rates = merged.select(MODEL, SLICE, F.col("part").alias("pool"), "calibrated")
+    rates = broadcast_if_small(merged.select(MODEL, SLICE, F.col("part").alias("pool"), "calibrated"))
     return in_slices.drop("calibrated").join(rates, [MODEL, SLICE, "pool"]).select(*levels.columns, "calibrated")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import flag
-from holdfast.operators.execution import checkpoint
+from holdfast.execution import checkpoint
 from holdfast.operators.ordering import SLICE, sliced
 from holdfast.operators.skew import heavy_keys, is_among
 from holdfast.sources.schemas import CUSTOMER, KEY

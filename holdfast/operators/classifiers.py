@@ -1,7 +1,7 @@
 """The three churn classifiers: their settings, fitting and scoring, all by MLlib."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import as_double, flag
 from holdfast.functions.draws import DEFAULT_SEED
-from holdfast.operators.execution import cached, in_parallel
+from holdfast.execution import cached, in_parallel
 from holdfast.operators.preparation import INPUT_NAMES, Preparation
 from holdfast.sources.files import shared_folder
 from holdfast.sources.schemas import KEY, LABEL
@@ -26,7 +26,8 @@ REGRESSION, FOREST, BOOSTING = "Logistic Regression", "Random Forest", "Gradient
 
 # A fit runs hundreds of short stages, each with a fixed cost per task.
 MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 500_000
+TASKS_PER_STEP = 8
 # Rows alike in these inputs take the same paths through a tree. Placing them next to each other
 # keeps those paths in the processor's cache, which takes over a third off a forest's fit.
 LOCALITY_INPUTS = (
@@ -72,41 +73,57 @@ def binary_class() -> Column:
     return as_double(LABEL).alias(CLASS, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks to use the cluster and to fit in memory, but none too small to be worth starting."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def task_count(n_rows: int) -> int:
+    """How many tasks share the work on so many rows.
 
+    The cluster's size plays no part, since sampling models would change with it.
+    """
+    steps = math.ceil(n_rows / (TASKS_PER_STEP * MAX_ROWS_PER_TASK))
+    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), steps * TASKS_PER_STEP))
 
-@contextmanager
-def training_set(prepared: DataFrame, n_rows: int | None = None) -> Iterator[DataFrame]:
-    """Prepared rows cached for fitting. ``n_rows`` may be rough; without it they are counted.
 
-    Forests sample by position, so the rows are laid out by their content: neither the order of
-    the input nor a recomputed partition changes the model.
+def spread(prepared: DataFrame, n_rows: int) -> DataFrame:
+    """Let several tasks score a table so small that its scan may have only one."""
+    return prepared.repartition(task_count(n_rows), KEY) if n_rows <= MAX_ROWS_PER_TASK else prepared
+
+
+@contextmanager
+def training_set(
+    prepared: DataFrame, estimators: Iterable[Estimator], n_rows: int | None = None
+) -> Iterator[DataFrame]:
+    """Prepared rows as the estimators need them. ``n_rows`` may be rough; without it they are counted.
+
+    Trees sample by position, so for them the rows are laid out by their content and cached:
+    neither the order of the input nor a recomputed partition changes the model. A regression
+    samples nothing and caches its own copy, so it is spared the shuffle.
     """
-    spark = prepared.sparkSession
-    shared_folder(spark)
-    n_tasks = task_count(spark, prepared.count() if n_rows is None else n_rows)
+    shared_folder(prepared.sparkSession)
+    if prepared.isEmpty():
+        raise ValueError("There are no usable rows to learn from.")
+    columns = feature_vector(), LABEL, binary_class()
+    if all(isinstance(estimator, LogisticRegression) for estimator in estimators):
+        yield prepared.select(*columns)
+        return
+    alike = [F.col("features")[INPUT_NAMES.index(name)] for name in LOCALITY_INPUTS]
     laid_out = (
         prepared.select(F.xxhash64(KEY, "features").alias("_position"), "features", LABEL)
-        .repartition(n_tasks, "_position")
-        .sortWithinPartitions(*(F.col("features")[INPUT_NAMES.index(name)] for name in LOCALITY_INPUTS), "_position", LABEL)
+        .repartition(task_count(prepared.count() if n_rows is None else n_rows), "_position")
+        .sortWithinPartitions(*alike, "_position", LABEL)
     )
-    with cached(laid_out.select(feature_vector(), LABEL, binary_class())) as rows:
-        if rows.count() == 0:
-            raise ValueError("There are no usable rows to learn from.")
+    with cached(laid_out.select(*columns)) as rows:
+        # Filled before concurrent fits start, each of which would otherwise run the shuffle.
+        rows.count()
         yield rows
 
 
 def fit(estimator: Estimator, prepared: DataFrame, n_rows: int | None = None) -> Model:
-    with training_set(prepared, n_rows) as rows:
+    with training_set(prepared, [estimator], n_rows) as rows:
         return estimator.fit(rows)
 
 
 def fit_all(candidates: Mapping[str, Estimator], prepared: DataFrame, n_rows: int | None = None) -> dict[str, Model]:
-    """Fit the candidates side by side on one cached copy of the rows. Other threads may share them."""
-    with training_set(prepared, n_rows) as rows:
+    """Fit the candidates side by side on one copy of the rows. Other threads may share them."""
+    with training_set(prepared, candidates.values(), n_rows) as rows:
         models = in_parallel(prepared.sparkSession, lambda estimator: estimator.copy().fit(rows), candidates.values())
     return dict(zip(candidates, models))
 

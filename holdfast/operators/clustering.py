@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import sum_of
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.operators.classifiers import VECTOR, feature_vector, task_count
-from holdfast.operators.execution import cached
+from holdfast.execution import cached
 from holdfast.operators.preparation import Scaling
 from holdfast.sources.inputs import local_rows
 from holdfast.sources.schemas import KEY, LABEL
@@ -31,7 +31,7 @@ def behavioural_segments(records: DataFrame, k: int = 5, seed: int = DEFAULT_SEE
     size = len(BEHAVIOUR)
     points = measured.select(KEY, LABEL, scaling.standardised().alias("features")).select("*", feature_vector(size))
     # The first centres are sampled by position, so the rows are laid out by customer.
-    laid_out = points.repartition(task_count(spark, scaling.n_rows), KEY).sortWithinPartitions(KEY)
+    laid_out = points.repartition(task_count(scaling.n_rows), KEY).sortWithinPartitions(KEY)
     k_means = KMeans(featuresCol=VECTOR, predictionCol="cluster", k=k, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS)
     with cached(laid_out.select(VECTOR)) as vectors:
         assigned = k_means.fit(vectors).transform(points)

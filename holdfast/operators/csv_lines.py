@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_fields import TYPE_PATTERNS, field_text, field_value, split_fields
-from holdfast.operators.execution import broadcast_if_small, stored
+from holdfast.execution import broadcast_if_small, checkpoint, stored
 from holdfast.sources.schemas import CUSTOMER, KEY, LABEL
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -34,40 +34,40 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = CUSTOMER, key: st
     return _computed_once(typed, column_name=at_fault).withColumn("reason", reason).drop("_fields")
 
 
-def line_status() -> Column:
-    """Headers and empty lines are skipped; every other parsed line is accepted or rejected."""
-    skipped = (F.col("line_no") == 1) | F.col("raw_line").eqNullSafe("")
-    return F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-
-
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines that already have a ``line_no``, and add their ``status``."""
-    return parse_lines(lines).withColumn("status", line_status())
+    """Parse lines that have a ``line_no``, and add their ``status``. Headers and empty lines are skipped."""
+    return parse_lines(lines).withColumn("status", _status(F.when(_is_good(), ACCEPTED).otherwise(REJECTED)))
 
 
 @contextmanager
 def judged_file_lines(lines: DataFrame) -> Iterator[DataFrame]:
-    """Like ``judge_lines`` for lines straight from files, which it numbers. Valid within the block.
+    """Like ``judge_lines`` for lines straight from files. The result is valid within the block.
 
-    The files are read and parsed once. A line's number is its place in its block plus the sizes
-    of the file's earlier blocks, so that even one huge file is never gathered in one task.
+    The files are read and parsed once, and only faulty lines keep their text and get a number: their
+    place in their block plus the sizes of the file's earlier blocks. So no file is gathered in
+    one task, and the good lines are not shuffled.
     """
+    block = ["file_name", "block_start"]
     parsed = parse_lines(lines.withColumn("_row", F.monotonically_increasing_id()))
-    only_faulty_text = parsed.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
-    with stored(only_faulty_text) as rows:
+    with stored(parsed.withColumn("raw_line", F.when(~_is_good(), F.col("raw_line")))) as rows:
         earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-        shift = F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first") + 1
-        blocks = (
-            rows.groupBy("file_name", "block_start")
-            .agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
-            .select("file_name", "block_start", shift.alias("_shift"))
+        blocks = checkpoint(
+            rows.groupBy(*block)
+            .agg(F.count("*").alias("size"), F.min("_row").alias("first"), F.min_by(_is_good(), "_row").alias("starts_well"))
+            .withColumn("n_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         )
-        yield (
-            rows.join(broadcast_if_small(blocks), ["file_name", "block_start"])
-            .withColumn("line_no", F.col("_row") + F.col("_shift"))
-            .withColumn("status", line_status())
-            .drop("block_start", "_row", "_shift")
+        shifts = blocks.select(*block, (F.col("n_before") - F.col("first") + 1).alias("shift"))
+        faulty = (
+            rows.where(~_is_good())
+            .join(shifts, block)
+            .withColumn("line_no", F.col("_row") + F.col("shift"))
+            .withColumn("status", _status(F.lit(REJECTED)))
         )
+        # A first line is a header even if it would pass for a record.
+        headers = blocks.where("n_before = 0 AND starts_well").selectExpr("first AS _row", "1L AS line_no")
+        good = rows.where(_is_good()).join(broadcast_if_small(headers), "_row", "left")
+        judged = good.withColumn("status", _status(F.lit(ACCEPTED))).unionByName(faulty.drop("shift"))
+        yield judged.drop("block_start", "_row")
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
@@ -127,6 +127,14 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_good() -> Column:
+    return F.col("reason").isNull()
+
+
+def _status(unless_skipped: Column) -> Column:
+    return F.when((F.col("line_no") == 1) | (F.col("raw_line") == ""), SKIPPED).otherwise(unless_skipped)
+
+
 def _fitting_types(field: Column) -> Column:
     """One bit per type that the field fits; null for an empty field, which says nothing."""
     bit = {kind: 1 << place for place, kind in enumerate(TYPE_PATTERNS)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import as_double, floor_div
-from holdfast.operators.execution import checkpoint
+from holdfast.execution import checkpoint
 from holdfast.operators.ordering import running_totals
 from holdfast.sources.inputs import local_rows
 from holdfast.sources.schemas import NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES

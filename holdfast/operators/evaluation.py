@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.execution import broadcast_if_small
 from holdfast.functions import metrics
 from holdfast.functions.columns import as_double, decile, flag, floor_div, is_binary
 from holdfast.operators.ordering import SLICE, row_numbers, running_totals, sliced
@@ -115,7 +116,8 @@ def roc_curves(judged: DataFrame) -> DataFrame:
         (2 * tp / (tp + fp + F.col("all_n_churned"))).alias("churn_f1"),
     )
     best = curves.groupBy(MODEL).agg(F.max(F.struct("churn_f1", "threshold"))["threshold"].alias("best"))
-    return curves.join(best, MODEL).select(*curves.columns, (F.col("threshold") == F.col("best")).alias("is_best"))
+    marked = curves.join(broadcast_if_small(best), MODEL).withColumn("is_best", F.col("threshold") == F.col("best"))
+    return marked.select(*curves.columns, "is_best")
 
 
 def gains(judged: DataFrame) -> DataFrame:

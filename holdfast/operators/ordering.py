@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName
-from holdfast.operators.execution import broadcast_if_small, checkpoint
+from holdfast.execution import broadcast_if_small, checkpoint
 
 SLICE = "_slice"
 GROUP = "_group"

@@ -13,8 +13,9 @@ from holdfast.sources.schemas import LABEL
 MAIN_MEASURES = ("age", "purchase_amount", "quantity", "rating", "review_length", "total_past_purchases")
 QUANTILE_MEASURES = (*MAIN_MEASURES, "days_since_last_purchase", "returns")
 PERCENTILES = (1, 25, 50, 75, 99)
-# Estimated quantiles are within 1 / QUANTILE_ACCURACY of the wanted rank.
-QUANTILE_ACCURACY = 4_000
+# Sketches of this size are typically off by a seven-thousandth of the rank.
+SKETCH_SIZE = 8_192
+MERGING_TASKS = 256
 
 
 def schema_report(rows: DataFrame) -> DataFrame:
@@ -68,26 +69,30 @@ def describe(rows: DataFrame, measures: Sequence[str] = MAIN_MEASURES) -> DataFr
 def quantiles_by_label(
     rows: DataFrame, measures: Sequence[str] = QUANTILE_MEASURES, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Approximate percentiles of each measure for churned and retained rows, from mergeable summaries."""
-    shares = [percentile / 100 for percentile in percentiles]
-    summaries = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("n_values"),
-            F.percentile_approx(as_double(name), shares, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for name in measures
-    ]
-    return (
+    """Approximate percentiles of each measure for churned and retained rows, from KLL sketches.
+
+    Sketches are merged in two steps. In one, a single task would get one from every input split.
+    """
+    sketches = (
         rows.where(is_binary(LABEL))
-        .groupBy(LABEL)
-        .agg(F.array(*summaries).alias("measures"))
+        .groupBy(LABEL, (F.spark_partition_id() % MERGING_TASKS).alias("lane"))
+        .agg(F.array(*(_sketched(name) for name in measures)).alias("measures"))
         .select(LABEL, F.inline("measures"))
-        .select(LABEL, "measure", "n_values", F.posexplode("estimates").alias("place", "estimate"))
-        .select(LABEL, "measure", F.get(F.lit(list(percentiles)), "place").alias("percentile"), "n_values", "estimate")
+        .where("n_values > 0")
+        .groupBy(LABEL, "measure")
+        .agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percentile / 100 for percentile in percentiles]))
+    return sketches.select("*", F.posexplode(estimates).alias("place", "estimate")).select(
+        LABEL, "measure", F.get(F.lit(list(percentiles)), "place").alias("percentile"), "n_values", "estimate"
     )
 
 
+def _sketched(measure: str) -> Column:
+    sketch = F.kll_sketch_agg_double(as_double(measure), SKETCH_SIZE)
+    return F.struct(F.lit(measure).alias("measure"), F.count(measure).alias("n_values"), sketch.alias("sketch"))
+
+
 def _cell(position: int, name: str, kind: str) -> Column:
     """A column's value in a shape shared by all columns. Numbers skip the costly trip through text."""
     value = F.unix_date(name) if kind == "date" else F.col(name)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.operators import csv_lines, profiling, reports, validation
-from holdfast.sources.csv_files import read_csv, read_lines, write_csv
-from holdfast.sources.files import output_folder
+from holdfast.sources.csv_files import export_csv, read_lines
+from holdfast.sources.files import fingerprint, output_folder
 from holdfast.sources.inputs import input_path, read_customers, read_input
-from holdfast.sources.schemas import CUSTOMER, KEY, ddl
+from holdfast.sources.schemas import KEY
 from holdfast.sources.synthetic import synthetic_customers
 from holdfast.sources.table import publish, publish_all
 
@@ -46,20 +46,20 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_customer_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the customer table as CSV files under ``customers_csv``, and read them back."""
-    path = write_csv(read_customers(spark, data_dir), output_folder(spark, output_dir), CSV_EXPORT)
-    return read_csv(spark, path, ddl(CUSTOMER))
+    """Publish the customer table as the CSV export ``customers_csv``, and read it back."""
+    source = fingerprint(spark, input_path(data_dir, "customer_records"))
+    return export_csv(read_customers(spark, data_dir), f"{output_folder(spark, output_dir)}/{CSV_EXPORT}", source)
 
 
 def generate_customers(
     spark: SparkSession, n_rows: int, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write synthetic customers as CSV files under ``customers_csv``, and their churn rate as ``summary``."""
+    """Publish synthetic customers as the CSV export ``customers_csv``, and their churn rate as ``summary``."""
     folder = output_folder(spark, output_dir)
     customers = synthetic_customers(spark, n_rows, seed)
-    path = write_csv(customers, folder, CSV_EXPORT)
+    exported = export_csv(customers, f"{folder}/{CSV_EXPORT}", f"{n_rows} synthetic rows, seed {seed}")
     publish(reports.overall_churn(customers), folder, "summary")
-    return read_csv(spark, path, ddl(CUSTOMER))
+    return exported
 
 
 def generate_customer_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

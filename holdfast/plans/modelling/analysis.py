@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import classifiers, evaluation, importance, model_selection, profiling, reports
 from holdfast.operators.evaluation import MODEL
-from holdfast.operators.execution import in_parallel
+from holdfast.execution import in_parallel
 from holdfast.plans.ingestion.jobs import load_customer_files
 from holdfast.plans.modelling.inputs import load_preparation, publish_model_data
 from holdfast.plans.modelling.training import publish_top_inputs
 from holdfast.plans.reporting.jobs import publish_exploration
-from holdfast.sources.csv_files import folder_fingerprint
-from holdfast.sources.files import output_folder, unique_name
+from holdfast.sources.csv_files import csv_folders
+from holdfast.sources.files import fingerprint, output_folder, unique_name
 from holdfast.sources.inputs import local_rows
 from holdfast.sources.table import Table, publish, read_output
 
@@ -36,7 +36,8 @@ def analyse_churn(
     output folder, the analysis keeps the stages that finished and redoes those whose input files
     or model settings have changed.
     """
-    run = _Run(spark, output_folder(spark, output_dir), f"{folder_fingerprint(spark, input_dir)}:{line_end!r}")
+    source = fingerprint(spark, *csv_folders(spark, input_dir))
+    run = _Run(spark, output_folder(spark, output_dir), f"{source}:{line_end!r}")
     candidates = candidates or classifiers.standard_candidates()
     if not run.has("schema"):
         load_customer_files(spark, input_dir, run.folder, line_end, run.fingerprint)
@@ -83,7 +84,8 @@ class _Run:
         missing = [name for name in candidates if not self.has(_result_table(name), labels[name])]
         if not missing:
             return
-        with classifiers.training_set(self.read("train_set"), self.read("model_data").first().n_train) as rows:
+        n_rows = self.read("model_data").first().n_train
+        with classifiers.training_set(self.read("train_set"), candidates.values(), n_rows) as rows:
             in_parallel(self.spark, lambda name: self._train_one(name, candidates[name], rows, labels[name]), missing)
 
     def _train_one(self, name: str, estimator: Estimator, rows: DataFrame, label: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.features import behaviour_flags
 from holdfast.operators import associations, churn_factors, clustering, profiling, reports, splits
-from holdfast.operators.execution import checkpoint
+from holdfast.execution import checkpoint
 from holdfast.operators.preparation import NUMERIC_INPUTS, with_features
 from holdfast.operators.validation import usable
 from holdfast.sources.files import output_folder

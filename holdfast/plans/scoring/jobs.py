@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import changes, classifiers, model_selection
 from holdfast.operators.classifiers import ChurnModel
 from holdfast.operators.evaluation import MODEL
-from holdfast.operators.execution import stored
+from holdfast.execution import stored
 from holdfast.operators.linear_model import LinearModel, as_weights
 from holdfast.operators.preparation import TEST, TRAIN, Preparation, prepare, side, with_split
 from holdfast.operators.validation import is_scorable, usable

@@ -1,11 +1,14 @@
 """CSV files: whole tables written and read back, and foreign files read line by line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from holdfast.sources.inputs import ARRIVALS
+from holdfast.sources.table import Table
 
 # RFC 4180 quoting and no trimming, so that any text survives a round trip.
 DIALECT = {
@@ -23,23 +26,38 @@ DIALECT = {
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> str:
-    """Write CSV files, each with a header, to ``<folder>/<name>`` in place of an earlier export.
+class CsvTable(Table):
+    """A versioned table of CSV files, each with a header. Nulls and empty text both become empty fields."""
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
+
+    def _read_files(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return read_csv(self.spark, paths, schema)
+
+
+def export_csv(rows: DataFrame, path: str, source: str) -> DataFrame:
+    """Make the rows the current CSV export at ``path``, and read them back from its files.
 
-    Nulls and empty text both become empty fields. Returns the path of the files.
+    ``source`` identifies what they were made from. Exporting the same source again writes nothing.
     """
-    path = f"{folder}/{name}"
-    rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path, mode="overwrite")
-    return path
+    export = CsvTable(rows.sparkSession, path)
+    return export.read() if export.has_label(source) else export.replace(rows, label=source)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+def csv_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Where a folder's CSV files are: the folder itself, or for an export its current version."""
+    export = CsvTable(spark, folder)
+    return export.folders() if export.exists() else [folder]
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: str | StructType | None = None) -> DataFrame:
     """Read well-formed CSV files with a header, and fail on any that are not.
 
     Without a schema, the types are inferred at the cost of one more pass over the files.
     """
     reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(list(paths), schema=schema, inferSchema=schema is None)
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -47,7 +65,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
 
     Large files are read in blocks by many tasks. By default LF, CRLF and CR all end a line.
     """
-    return _located_lines(spark.read, folder, line_end)
+    return _located_lines(spark.read, csv_folders(spark, folder), line_end)
 
 
 def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -55,15 +73,8 @@ def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None)
     return _located_lines(spark.readStream.options(**ARRIVALS), folder, line_end)
 
 
-def folder_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest of the names, sizes and times of the files below a folder. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    n_files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{n_files}:{digest}"
-
-
-def _located_lines(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str | None) -> DataFrame:
-    return reader.text(folder, lineSep=line_end, recursiveFileLookup=True).select(
+def _located_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str], line_end: str | None) -> DataFrame:
+    return reader.text(paths, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("raw_line"),

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -62,6 +63,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of the files at or below the paths. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    n_files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files}:{digest}"
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     system, path = _locate(spark, folder)
     return system.getContentSummary(path).getLength()

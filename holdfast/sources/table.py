@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.columns import all_of
-from holdfast.operators.execution import in_parallel
+from holdfast.execution import in_parallel
 from holdfast.sources import files
 from holdfast.sources.inputs import as_struct, local_rows
 
@@ -92,6 +92,16 @@ class Table:
         """The rows of the latest version or of an earlier one, optionally only those with given keys."""
         return self._rows(self._version(version), keys)
 
+    def folders(self) -> list[str]:
+        """The folders whose files make up the latest version."""
+        version = self._version()
+        return [self._location(folder) for folder in (*version.parts, *version.changes)]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of stopped writes, for a retention policy to expire."""
+        written = map(self._location, files.list_names(self.spark, f"{self.path}/data"))
+        return sorted(set(written) - set(self.folders()))
+
     def _rows(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(version.parts, StructType.fromJson(version.schema))
         if keys is not None:
@@ -114,18 +124,27 @@ class Table:
         return version.but(changes=[self._write(_newest(self._changes(version), version))])
 
     def _size(self, folders: Sequence[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, f"{self.path}/data/{folder}") for folder in folders)
+        return sum(files.size_in_bytes(self.spark, self._location(folder)) for folder in folders)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return local_rows(self.spark, [], schema.toNullable())
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        return self._read_files([self._location(folder) for folder in folders], schema)
 
     def _write(self, rows: DataFrame) -> str:
         folder = files.unique_name("part")
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        self._write_files(rows, self._location(folder))
         return folder
 
+    def _read_files(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _location(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
     def _commit(self, version: Version) -> None:
         files.create_text(self.spark, self._version_file(version.number), json.dumps(dataclasses.asdict(version)))
 

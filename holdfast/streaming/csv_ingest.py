@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import csv_lines
-from holdfast.operators.execution import in_parallel
+from holdfast.execution import in_parallel
 from holdfast.sources.csv_files import stream_lines
 from holdfast.sources.files import output_folder
 from holdfast.sources.inputs import local_rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import flag
 from holdfast.functions.features import feature_columns
 from holdfast.operators.changes import deciding_updates, differences
-from holdfast.operators.execution import stored
+from holdfast.execution import stored
 from holdfast.operators.preparation import with_features
 from holdfast.sources.files import output_folder
 from holdfast.sources.inputs import read_customers, read_input, stream_input

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions import features
 from holdfast.functions.columns import floor_div
 from holdfast.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
-from holdfast.operators.execution import stored
+from holdfast.execution import stored
 from holdfast.operators.purchases import LAPSE_DAYS, pauses, purchase_days
 from holdfast.operators.skew import heavy_keys, lookup_join
 from holdfast.sources.files import output_folder

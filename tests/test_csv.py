@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.csv_fields import field_text, split_fields
 from holdfast.plans.ingestion.jobs import export_customer_csv, load_customer_files, validate_customer_records
-from holdfast.sources.csv_files import read_csv, read_lines, write_csv
+from holdfast.sources.csv_files import csv_folders, export_csv, read_csv, read_lines
 from holdfast.sources.inputs import local_rows, read_customers
 from holdfast.sources.schemas import CUSTOMER
 from holdfast.sources.table import read_output
 from holdfast.statements import statement
 from tests.odd_tables import GOOD_LINE
-from tests.support import assert_same_rows, by_key, read_table, records, run_sql
+from tests.support import assert_same_rows, by_key, customer, deliver, read_table, records, run_sql
 
 HEADER = ",".join(CUSTOMER)
 AWKWARD_CHARACTERS = ',"\\\n\r\t #a\x00\x85\u2028\ufeff\U0001f600'
@@ -36,7 +36,7 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
     rng = random.Random(1)
     rows = [(text, n, math.ldexp(rng.uniform(-1, 1), rng.randint(-1070, 1023)), text, text) for n, text in enumerate(AWKWARD_TEXTS)]
     schema = "first string, n int, amount double, middle string, last string"
-    back = read_csv(spark, write_csv(local_rows(spark, rows, schema), str(tmp_path), "rows"), schema)
+    back = export_csv(local_rows(spark, rows, schema), str(tmp_path), "awkward rows")
     expected = [tuple(None if value == "" else value for value in row) for row in rows]
     assert sorted(map(tuple, back.collect()), key=lambda row: row[1]) == expected
 
@@ -59,15 +59,18 @@ def test_a_very_long_line_is_split_whole(spark):
 
 
 def test_inferred_types_are_the_declared_ones(spark, small_data, tmp_path):
-    path = write_csv(read_customers(spark, small_data), str(tmp_path), "customers")
-    assert_same_rows(read_csv(spark, path), run_sql(small_data, statement("export_customer_csv")))
-
-
-def test_exporting_twice_leaves_each_row_once(spark, small_data, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
-    counts = [export_customer_csv(spark, small_data, str(tmp_path)).count() for _ in range(2)]
-    assert counts == [read_table(small_data, "customer_records").num_rows] * 2
-    assert (tmp_path / "notes.txt").exists()
+    export_customer_csv(spark, small_data, str(tmp_path))
+    inferred = read_csv(spark, csv_folders(spark, f"{tmp_path}/customers_csv"))
+    assert_same_rows(inferred, run_sql(small_data, statement("export_customer_csv")))
+
+
+def test_exporting_twice_leaves_each_row_once_and_a_new_table_takes_over(spark, tmp_path):
+    data_dir, output = deliver(tmp_path, "customer_records", [customer("a")]), tmp_path / "out"
+    assert [export_customer_csv(spark, data_dir, str(output)).count() for _ in range(2)] == [1, 1]
+    assert sum(file.read_text().count("Gadgets") for file in output.rglob("*.csv")) == 1
+    deliver(tmp_path, "customer_records", [customer("b")])
+    assert export_customer_csv(spark, data_dir, str(output)).count() == 2
+    assert sorted(row.customer_id for row in load_customer_files(spark, f"{output}/customers_csv").collect()) == ["a", "b"]
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from holdfast.operators import changes
-from holdfast.operators.execution import broadcast_if_small
+from holdfast.execution import broadcast_if_small
 from holdfast.operators.lookup import TextLookup
 from holdfast.operators.ordering import SLICE, row_numbers, running_totals, sliced
 from holdfast.operators.skew import heavy_keys, lookup_join

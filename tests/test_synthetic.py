@@ -91,7 +91,7 @@ def test_generated_files_replace_earlier_ones(spark, tmp_path):
     assert_same_rows(customers, synthetic_customers(spark, 300))
     (summary,) = records(read_output(spark, str(tmp_path), "summary"))
     assert summary["total"] == 300 and summary["churn_rate"] == customers.where("churned = 1").count() / 300
-    assert all(file.read_text().startswith(",".join(CUSTOMER) + "\n") for file in tmp_path.glob("customers_csv/*.csv"))
+    assert {file.read_text().partition("\n")[0] for file in tmp_path.rglob("*.csv")} == {",".join(CUSTOMER)}
 
 
 def test_stand_in_is_as_large_as_the_table(spark, small_data, empty_data):

@@ -29,6 +29,8 @@ def test_replacing_keeps_earlier_versions_readable(spark, things):
         things.replace(local_rows(spark, [("a", value)], SCHEMA), label=f"run {value}")
     assert contents(things.read()) == [("a", 5)] and contents(things.read(version=2)) == [("a", 2)]
     assert things.has_label("run 5") and not things.has_label("run 4")
+    assert contents(spark.read.parquet(*things.folders())) == [("a", 5)]
+    assert contents(spark.read.parquet(*things.unused_folders())) == [("a", value) for value in range(1, 5)]
 
 
 def test_a_stopped_write_changes_nothing(spark, things, monkeypatch):

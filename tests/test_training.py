@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import classifiers, explanations, importance, model_selection
-from holdfast.operators.execution import checkpoint
+from holdfast.execution import checkpoint
 from holdfast.operators.preparation import INPUT_NAMES, prepare, side
 from holdfast.operators.validation import usable
 from holdfast.plans.modelling import training
