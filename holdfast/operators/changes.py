@@ -6,11 +6,11 @@ decides, then the greater ``update_id``; when an update arrived never matters.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import flag
 from holdfast.execution import checkpoint
+from holdfast.functions.columns import flag
 from holdfast.operators.ordering import SLICE, sliced
 from holdfast.operators.skew import heavy_keys, is_among
 from holdfast.sources.schemas import CUSTOMER, KEY
@@ -65,10 +65,14 @@ def history(customers: DataFrame, updates: DataFrame, busy: Sequence[str] | None
 
 def _sequenced(events: DataFrame, *within: str) -> DataFrame:
     in_time = Window.partitionBy(*within).orderBy("valid_from")
-    return events.withColumns({"valid_to": F.lead("valid_from").over(in_time), "version_no": _so_far("is_version", in_time)})
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumns(
+        {"valid_to": F.lead("valid_from").over(in_time), "version_no": F.sum("is_version").over(so_far)}
+    )
 
 
 def _sequenced_in_slices(events: DataFrame) -> DataFrame:
+    """Sequence each slice by itself, then carry the numbering and the next start across its borders."""
     slices = checkpoint(sliced(events, [KEY], ["valid_from"]))
     in_order = Window.partitionBy(KEY).orderBy(SLICE)
     borders = (
@@ -78,16 +82,13 @@ def _sequenced_in_slices(events: DataFrame) -> DataFrame:
             KEY,
             SLICE,
             F.lead("start").over(in_order).alias("next_start"),
-            (_so_far("size", in_order) - F.col("size")).alias("earlier"),
+            (F.sum("size").over(in_order) - F.col("size")).alias("earlier"),
         )
     )
     return (
         _sequenced(slices, KEY, SLICE)
         .join(borders, [KEY, SLICE])
-        .withColumns({"valid_to": F.coalesce("valid_to", "next_start"), "version_no": F.col("version_no") + F.col("earlier")})
+        .withColumn("valid_to", F.coalesce("valid_to", "next_start"))
+        .withColumn("version_no", F.col("version_no") + F.col("earlier"))
         .drop(SLICE, "next_start", "earlier")
     )
-
-
-def _so_far(column: str, window) -> Column:
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0))

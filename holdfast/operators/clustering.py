@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import sum_of
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.operators.classifiers import VECTOR, feature_vector, task_count
-from holdfast.execution import cached
 from holdfast.operators.preparation import Scaling
 from holdfast.sources.inputs import local_rows
 from holdfast.sources.schemas import KEY, LABEL
@@ -23,29 +22,35 @@ MAX_ITERATIONS = 300
 
 def behavioural_segments(records: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each usable record's segment, its distance from the segment's mean, and the segment's churn rate."""
-    spark = records.sparkSession
     measured = records.withColumn("log_amount", F.log1p("purchase_amount"))
     scaling = Scaling.fit(measured, BEHAVIOUR)
     if not scaling.n_rows:
-        return local_rows(spark, [], SCHEMA)
-    size = len(BEHAVIOUR)
-    points = measured.select(KEY, LABEL, scaling.standardised().alias("features")).select("*", feature_vector(size))
-    # The first centres are sampled by position, so the rows are laid out by customer.
-    laid_out = points.repartition(task_count(scaling.n_rows), KEY).sortWithinPartitions(KEY)
-    k_means = KMeans(featuresCol=VECTOR, predictionCol="cluster", k=k, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS)
-    with cached(laid_out.select(VECTOR)) as vectors:
-        assigned = k_means.fit(vectors).transform(points)
+        return local_rows(records.sparkSession, [], SCHEMA)
+    points = measured.select(KEY, LABEL, scaling.standardised().alias("features"))
+    assigned = _with_cluster(points, scaling.n_rows, k, seed)
 
-    centre = F.array(*(F.avg(F.col("features")[i]) for i in range(size)))
-    clusters = sorted(assigned.groupBy("cluster").agg(centre, F.avg(LABEL)).collect(), key=lambda found: found[1])
+    coordinates = [F.col("features")[axis] for axis in range(len(BEHAVIOUR))]
+    found = assigned.groupBy("cluster").agg(F.array(*map(F.avg, coordinates)).alias("mean"), F.avg(LABEL).alias("rate"))
+    clusters = sorted(found.collect(), key=lambda cluster: cluster.mean)
 
-    def of_cluster(values: list) -> Column:
-        return F.element_at(F.map_from_arrays(F.lit([found.cluster for found in clusters]), F.lit(values)), F.col("cluster"))
+    def of_own_cluster(values: list) -> Column:
+        by_cluster = F.map_from_arrays(F.lit([cluster.cluster for cluster in clusters]), F.lit(values))
+        return by_cluster[F.col("cluster")]
 
-    offsets = [F.col("features")[i] - of_cluster([found[1][i] for found in clusters]) for i in range(size)]
+    offsets = [x - of_own_cluster([cluster.mean[axis] for cluster in clusters]) for axis, x in enumerate(coordinates)]
     return assigned.select(
         KEY,
-        of_cluster(list(range(1, len(clusters) + 1))).alias("segment"),
-        F.sqrt(sum_of(F.pow(offset, 2) for offset in offsets)).alias("distance"),
-        of_cluster([found[2] for found in clusters]).alias("segment_churn_rate"),
+        of_own_cluster(list(range(1, len(clusters) + 1))).alias("segment"),
+        F.sqrt(sum_of(offset * offset for offset in offsets)).alias("distance"),
+        of_own_cluster([cluster.rate for cluster in clusters]).alias("segment_churn_rate"),
     )
+
+
+def _with_cluster(points: DataFrame, n_rows: int, k: int, seed: int) -> DataFrame:
+    k_means = KMeans(
+        featuresCol=VECTOR, predictionCol="cluster", k=k, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS
+    )
+    vector = feature_vector(len(BEHAVIOUR))
+    # The first centres are sampled by position, so the rows are laid out by customer.
+    laid_out = points.select(KEY, "features").repartition(task_count(n_rows), KEY).sortWithinPartitions(KEY)
+    return k_means.fit(laid_out.select(vector)).transform(points.select("*", vector))

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.csv_fields import TYPE_PATTERNS, field_text, field_value, split_fields
 from holdfast.execution import broadcast_if_small, checkpoint, stored
+from holdfast.functions.csv_fields import TYPE_PATTERNS, field_text, field_value, split_fields
 from holdfast.sources.schemas import CUSTOMER, KEY, LABEL
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -53,7 +53,11 @@ def judged_file_lines(lines: DataFrame) -> Iterator[DataFrame]:
         earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
         blocks = checkpoint(
             rows.groupBy(*block)
-            .agg(F.count("*").alias("size"), F.min("_row").alias("first"), F.min_by(_is_good(), "_row").alias("starts_well"))
+            .agg(
+                F.count("*").alias("size"),
+                F.min("_row").alias("first"),
+                F.min_by(_is_good(), "_row").alias("starts_well"),
+            )
             .withColumn("n_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         )
         shifts = blocks.select(*block, (F.col("n_before") - F.col("first") + 1).alias("shift"))
@@ -90,6 +94,10 @@ def line_counts(judged: DataFrame) -> DataFrame:
     )
 
 
+# The tables that loading makes of judged lines.
+LOADED_TABLES = {"customers": accepted_rows, "rejected_lines": rejected_lines, "line_counts": line_counts}
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Each file's column names, and the narrowest type that fits all of a column's non-empty fields.
 

@@ -44,7 +44,9 @@ def with_features(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
     return records.withColumns(feature_columns(thresholds))
 
 
-def with_split(rows: DataFrame, weights: Mapping[str, float] = SPLIT_WEIGHTS, seed: int = draws.DEFAULT_SEED) -> DataFrame:
+def with_split(
+    rows: DataFrame, weights: Mapping[str, float] = SPLIT_WEIGHTS, seed: int = draws.DEFAULT_SEED
+) -> DataFrame:
     """Add ``split``, drawn from the customer and the seed alone. A customer's rows stay together."""
     return rows.withColumn("split", draws.weighted_choice(draws.uniform(KEY, "split", seed), weights))
 
@@ -83,7 +85,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        """One narrow row per value keeps the aggregation in generated code; 25 wide ones would not fit."""
+        # With a row per value the aggregation stays in generated code; a hundred aggregates would not.
         values = rows.select(F.posexplode(F.array(*(as_double(name) for name in columns))).alias("slot", "x"))
         # Rounding can leave a constant with a tiny deviation, so constancy is tested by itself.
         spread = F.when(F.min("x") < F.max("x"), F.stddev_samp("x")).otherwise(0.0)

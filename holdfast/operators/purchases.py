@@ -34,7 +34,7 @@ def purchase_days(purchases: DataFrame) -> DataFrame:
     return attributed(purchases).groupBy(KEY).agg(F.sort_array(F.collect_set("purchase_date")).alias("days"))
 
 
-def pauses(days: Column, longer_than: int = LAPSE_DAYS) -> Column:
+def pauses(days: Column) -> Column:
     """The dates that no purchase follows in time, with the next purchase date. The last has none."""
     steps = F.transform(
         days, lambda day, i: F.struct(day.alias("last_purchase_date"), F.get(days, i + 1).alias("next_purchase_date"))
@@ -42,7 +42,7 @@ def pauses(days: Column, longer_than: int = LAPSE_DAYS) -> Column:
     return F.filter(
         steps,
         lambda step: step.next_purchase_date.isNull()
-        | (F.datediff(step.next_purchase_date, step.last_purchase_date) > longer_than),
+        | (F.datediff(step.next_purchase_date, step.last_purchase_date) > LAPSE_DAYS),
     )
 
 
@@ -71,48 +71,43 @@ def customer_records(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def monthly_flow(purchases: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFrame:
+def monthly_flow(purchases: DataFrame) -> DataFrame:
     """For every month of the log: the customers who are active, new, lapsed or won back at its end."""
-    # A purchase keeps its customer active from its own month to the last that ends in time.
+    # A purchase keeps its customer active from its own month until the month in which they would lapse.
     spans = (
         attributed(purchases)
-        .groupBy(KEY, month_number("purchase_date").alias("first"))
-        .agg((month_number(F.date_add(F.max("purchase_date"), lapse_days + 1)) - 1).alias("last"))
-    )
-    in_time = Window.partitionBy(KEY).orderBy("first")
-    covered, resumed = F.lag("last").over(in_time), F.lead("first").over(in_time)
-    marked = spans.withColumns(
-        {
-            "n_new": flag(covered.isNull()),
-            "n_won_back": flag(covered < F.col("first") - 1),
-            "n_lapsed": flag(resumed.isNull() | (resumed > F.col("last") + 1)),
-        }
-    )
-    moves = marked.groupBy("first", "last").agg(*(F.sum(name).alias(name) for name in ("n_new", "n_won_back", "n_lapsed")))
-
-    # What is left has a few rows per calendar month, so windows over all of it stay small.
-    bounds = moves.withColumn("final", F.max("first").over(Window.partitionBy())).withColumn(
-        "until", F.coalesce(F.lead("first").over(Window.orderBy("first")), F.col("final"))
-    )
-    month = F.col("month")
+        .groupBy(KEY, month_number("purchase_date").alias("month"))
+        .agg(month_number(F.date_add(F.max("purchase_date"), LAPSE_DAYS + 1)).alias("lapse"))
+    )
+    in_time = Window.partitionBy(KEY).orderBy("month")
+    previous_lapse, next_month = F.lag("lapse").over(in_time), F.lead("month").over(in_time)
+    moves = {
+        "n_new": previous_lapse.isNull(),
+        "n_lapsed": next_month.isNull() | (next_month > F.col("lapse")),
+        "n_won_back": previous_lapse < F.col("month"),
+    }
+    counted = (
+        spans.withColumns(moves).groupBy("month", "lapse").agg(*(F.count_if(name).alias(name) for name in moves))
+    )
+
+    # A few rows per calendar month are left, so windows over all of them stay small. Each is
+    # repeated up to its lapse and the next month with a purchase, so that no month is missing.
+    calendar = Window.orderBy("month")
+    end = F.max("month").over(calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    reach = F.least(F.greatest("lapse", F.lead("month").over(calendar)), end)
+    takes_effect = {name: F.col("current") == F.col("lapse" if name == "n_lapsed" else "month") for name in moves}
     months = (
-        bounds.withColumn("month", F.explode(F.sequence("first", F.greatest("until", F.col("last") + 1))))
-        .where(month <= F.col("final"))
-        .groupBy("month")
-        .agg(
-            F.sum(flag(month == F.col("first")) * F.col("n_new")).alias("n_new"),
-            F.sum(flag(month == F.col("last") + 1) * F.col("n_lapsed")).alias("n_lapsed"),
-            F.sum(flag(month == F.col("first")) * F.col("n_won_back")).alias("n_won_back"),
-        )
+        counted.withColumn("reach", reach)
+        .withColumn("current", F.explode(F.sequence("month", "reach")))
+        .groupBy("current")
+        .agg(*(F.sum(F.when(takes_effect[name], F.col(name)).otherwise(0)).alias(name) for name in moves))
     )
     change = F.col("n_new") + F.col("n_won_back") - F.col("n_lapsed")
-    active = F.sum(change).over(Window.orderBy("month"))
+    active = F.sum(change).over(Window.orderBy("current"))
     return months.select(
-        month_start(month).alias("month_start"),
+        month_start(F.col("current")).alias("month_start"),
         active.alias("n_active"),
-        "n_new",
-        "n_lapsed",
-        "n_won_back",
+        *moves,
         F.try_divide("n_lapsed", active - change).alias("churn_rate"),
     )
 
@@ -128,6 +123,7 @@ def cohorts(purchases: DataFrame) -> DataFrame:
         .count()
     )
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "count")))
+    # One row per cohort is left for the window, each with at most one entry per month.
     ages = F.sequence(F.lit(0), F.col("final") - F.col("cohort"))
     size, n_buying = (F.try_element_at("buyers", month) for month in (F.col("cohort"), F.col("cohort") + F.col("age")))
     return (
@@ -145,12 +141,12 @@ def cohorts(purchases: DataFrame) -> DataFrame:
     )
 
 
-def survival(purchases: DataFrame, customers: DataFrame, by: str = "is_member", lapse_days: int = LAPSE_DAYS) -> DataFrame:
+def survival(purchases: DataFrame, customers: DataFrame, by: str = "is_member") -> DataFrame:
     """The Kaplan-Meier curve of the time from first purchase to first lapse, per value of ``by``.
 
     Customers who have not lapsed by the end of the log are censored there.
     """
-    lapse = F.date_add(pauses(F.col("days"), lapse_days)[0].last_purchase_date, lapse_days + 1)
+    lapse = F.date_add(pauses(F.col("days"))[0].last_purchase_date, LAPSE_DAYS + 1)
     buyers = purchase_days(purchases).select(
         KEY, F.col("days")[0].alias("start"), lapse.alias("lapse"), horizon(purchases).alias("horizon")
     )
@@ -173,7 +169,8 @@ def risk_weighted_revenue(purchases: DataFrame, returns: DataFrame, customers: D
     segment = ["purchase_year", "category"]
     kept = (
         purchases.where(F.col("purchase_amount").isNotNull())
-        .select("purchase_id", KEY, F.year(utc_date("purchased_at")).alias("purchase_year"), "category", "purchase_amount")
+        .withColumn("purchase_year", F.year(utc_date("purchased_at")))
+        .select("purchase_id", KEY, *segment, "purchase_amount")
         .distinct()
         .join(returns.select("purchase_id").distinct(), "purchase_id", "left_anti")
     )

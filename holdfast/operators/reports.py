@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import is_binary, sum_of
+from holdfast.functions.columns import is_binary
 from holdfast.operators.profiling import MAIN_MEASURES
+from holdfast.sources.inputs import local_rows
 from holdfast.sources.schemas import KEY, LABEL
 
 # Each reported mean as (the column it averages, its decimals).
@@ -68,27 +69,19 @@ def exploration(customers: DataFrame, segments: Sequence[str] = EXPLORED_SEGMENT
     are repeated for each report. The overall row exists even for an empty table.
     """
     sources = {name: source for name, (source, _) in REPORTED_MEANS.items()}
-    combinations = customers.groupBy(*segments).agg(
-        *churn_counts(),
-        *(F.sum(F.col(source).cast("double")).alias(f"sum_{name}") for name, source in sources.items()),
-        *(F.count(source).alias(f"count_{name}") for name, source in sources.items()),
-    )
-    nothing = customers.sparkSession.range(1).select(
-        F.lit(OVERALL).alias("report"), F.lit("all").alias("segment"), F.lit(0).alias("total"), F.lit(0).alias("n_churned")
-    )
+    combinations = customers.groupBy(*segments).agg(*_partial_sums(sources))
     places = {**{name: F.col(name) for name in segments}, OVERALL: F.lit("all")}
+    no_rows = local_rows(
+        customers.sparkSession, [(OVERALL, "all", 0, 0)], "report string, segment string, total long, n_churned long"
+    )
     return (
         stack_segments(combinations, places, "report")
-        .unionByName(nothing, allowMissingColumns=True)
+        .unionByName(no_rows, allowMissingColumns=True)
         .groupBy("report", "segment")
         .agg(
-            F.sum("total").alias("total"),
-            F.sum("n_churned").alias("n_churned"),
+            *_pooled_counts(),
             F.try_divide(F.sum("n_churned"), F.sum("total")).alias("churned_share"),
-            *(
-                F.round(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")), decimals).alias(name)
-                for name, (_, decimals) in REPORTED_MEANS.items()
-            ),
+            *(F.round(_pooled_mean(name), decimals).alias(name) for name, (_, decimals) in REPORTED_MEANS.items()),
         )
     )
 
@@ -108,16 +101,11 @@ def segment_cube(customers: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIO
     The cube is built from the finest cells rather than from the rows, which it would multiply.
     """
     means = {"churn_rate": LABEL, "avg_purchase": "purchase_amount"}
-    cells = customers.groupBy(*dimensions).agg(
-        *churn_counts(),
-        *(F.sum(source).alias(f"sum_{name}") for name, source in means.items()),
-        *(F.count(source).alias(f"count_{name}") for name, source in means.items()),
-    )
+    cells = customers.groupBy(*dimensions).agg(*_partial_sums(means))
     cube = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("total").alias("total"),
-        F.sum("n_churned").alias("n_churned"),
-        *(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(name) for name in means),
+        *_pooled_counts(),
+        *(_pooled_mean(name).alias(name) for name in means),
     )
     return cube.select("rolled_up", *dimensions, "total", "n_churned", *means)
 
@@ -132,7 +120,7 @@ def monthly_trend(customers: DataFrame, trailing_months: int = 3) -> DataFrame:
         .withColumn("churn_rate", F.col("n_churned") / F.col("total"))
     )
     # One row per calendar month is left, so a window over all of them stays small.
-    calendar = Window.orderBy(sum_of([F.col("purchase_year") * 12, F.col("purchase_month")]))
+    calendar = Window.orderBy(F.col("purchase_year") * 12 + F.col("purchase_month"))
     trailing = calendar.rangeBetween(1 - trailing_months, 0)
     return months.select(
         "*",
@@ -141,5 +129,20 @@ def monthly_trend(customers: DataFrame, trailing_months: int = 3) -> DataFrame:
     )
 
 
+def _partial_sums(means: Mapping[str, str]) -> list[Column]:
+    """The churn counts, and for each named mean the sum and the count of the column it averages."""
+    sums = (F.sum(source).alias(f"sum_{name}") for name, source in means.items())
+    counts = (F.count(source).alias(f"count_{name}") for name, source in means.items())
+    return [*churn_counts(), *sums, *counts]
+
+
+def _pooled_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("total", "n_churned")]
+
+
+def _pooled_mean(name: str) -> Column:
+    return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
+
+
 def _rounded_means(names: Sequence[str]) -> list[Column]:
     return [F.round(F.avg(REPORTED_MEANS[name][0]), REPORTED_MEANS[name][1]).alias(name) for name in names]

@@ -29,12 +29,15 @@ def paired_auc_tests(judged: DataFrame) -> DataFrame:
         *(F.max(F.when(F.col("side") == side, F.col("placement"))).alias(name) for side, name in enumerate("ab"))
     )
     left, stayed = F.col(LABEL) == 1, F.col(LABEL) == 0
-    squared_errors = [F.try_divide(F.var_samp(F.when(rows, F.col("a") - F.col("b"))), F.count_if(rows)) for rows in (left, stayed)]
+
+    def variance_of_mean(of_class: Column) -> Column:
+        return F.try_divide(F.var_samp(F.when(of_class, F.col("a") - F.col("b"))), F.count_if(of_class))
+
     tests = cases.groupBy(*PAIR).agg(
         F.count_if(left).alias("n_churned"),
         F.count_if(stayed).alias("n_retained"),
         *(F.avg(F.when(left, F.col(name))).alias(f"auc_{name}") for name in "ab"),
-        F.sqrt(squared_errors[0] + squared_errors[1]).alias("std_error"),
+        F.sqrt(variance_of_mean(left) + variance_of_mean(stayed)).alias("std_error"),
     )
     return tests.where(F.least(*CLASS_COUNTS) >= 2)
 
@@ -102,6 +105,7 @@ def bootstrap_intervals(
         def with_resamples(counts: np.ndarray) -> np.ndarray:
             return np.vstack([counts, random.multinomial(counts.sum(), counts / counts.sum(), resamples)])
 
+        # Inside a band, resampled pairs are rightly ordered as often as the model's own.
         own_share = model["own_pairs"].to_numpy() / np.maximum(churned.astype(float) * retained, 1)
         positive, negative = np.hsplit(with_resamples(np.concatenate([churned, retained])).astype(float), 2)
         pairs = (positive * (negative.cumsum(axis=1) - negative * (1 - own_share))).sum(axis=1)
@@ -139,8 +143,9 @@ def _score_bands(judged: DataFrame, min_class_rows: int) -> DataFrame:
     beaten = F.col("n_churned") * (F.col("cum_n_retained") - F.col("n_retained") / 2)
     bands = (
         ranked.where(F.least("all_n_churned", "all_n_retained") >= min_class_rows)
+        .withColumn("pairs", beaten)
         .groupBy(MODEL, band.alias("band"))
-        .agg(*(F.sum(name).alias(name) for name in (*CLASS_COUNTS, *metrics.CONFUSION_CELLS)), F.sum(beaten).alias("pairs"))
+        .agg(*(F.sum(name).alias(name) for name in (*CLASS_COUNTS, *metrics.CONFUSION_CELLS, "pairs")))
     )
     in_lower_bands = F.sum("n_retained").over(Window.partitionBy(MODEL).orderBy("band")) - F.col("n_retained")
     return bands.withColumn("own_pairs", F.col("pairs") - as_double("n_churned") * in_lower_bands)

@@ -16,7 +16,11 @@ CSV_EXPORT = "customers_csv"
 
 
 def load_customer_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, line_end: str | None = None, label: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    line_end: str | None = None,
+    label: str | None = None,
 ) -> DataFrame:
     """Load a folder of customer CSV files, each with a header, into the typed table ``customers``.
 
@@ -25,12 +29,8 @@ def load_customer_files(
     """
     folder = output_folder(spark, output_dir)
     with csv_lines.judged_file_lines(read_lines(spark, input_dir, line_end)) as judged:
-        outputs = {
-            "customers": csv_lines.accepted_rows(judged),
-            "rejected_lines": csv_lines.rejected_lines(judged),
-            "line_counts": csv_lines.line_counts(judged),
-        }
-        customers = publish_all(outputs, folder, label)["customers"]
+        tables = {name: select(judged) for name, select in csv_lines.LOADED_TABLES.items()}
+        customers = publish_all(tables, folder, label)["customers"]
     publish(profiling.schema_report(customers), folder, "schema", label)
     return customers
 

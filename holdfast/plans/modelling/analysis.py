@@ -1,26 +1,28 @@
 """The whole churn analysis, from CSV files to a winning model, in stages that survive a restart."""
 
-import hashlib
 import re
 import time
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.execution import in_parallel
 from holdfast.operators import classifiers, evaluation, importance, model_selection, profiling, reports
+from holdfast.operators.csv_lines import LOADED_TABLES
 from holdfast.operators.evaluation import MODEL
-from holdfast.execution import in_parallel
 from holdfast.plans.ingestion.jobs import load_customer_files
-from holdfast.plans.modelling.inputs import load_preparation, publish_model_data
-from holdfast.plans.modelling.training import publish_top_inputs
-from holdfast.plans.reporting.jobs import publish_exploration
+from holdfast.plans.modelling.inputs import MODEL_DATA_TABLES, load_preparation, publish_model_data
+from holdfast.plans.modelling.training import TOP_INPUT_TABLES, publish_top_inputs
+from holdfast.plans.reporting.jobs import REPORT_TABLES, publish_exploration
 from holdfast.sources.csv_files import csv_folders
 from holdfast.sources.files import fingerprint, output_folder, unique_name
 from holdfast.sources.inputs import local_rows
-from holdfast.sources.table import Table, publish, read_output
+from holdfast.sources.table import Table, publish, publish_all, read_output
+
+RESULT_SCHEMA = f"{MODEL} string, {model_selection.QUALITY}, seconds double, classifier string"
 
 
 def analyse_churn(
@@ -37,75 +39,64 @@ def analyse_churn(
     or model settings have changed.
     """
     source = fingerprint(spark, *csv_folders(spark, input_dir))
-    run = _Run(spark, output_folder(spark, output_dir), f"{source}:{line_end!r}")
+    stages = _Stages(spark, output_folder(spark, output_dir), f"{source}:{line_end!r}")
     candidates = candidates or classifiers.standard_candidates()
-    if not run.has("schema"):
-        load_customer_files(spark, input_dir, run.folder, line_end, run.fingerprint)
-    in_parallel(spark, lambda stage: stage(), [run.report, run.prepare])
-    run.train(candidates)
-    return run.compare(candidates).drop("seconds")
+    stages.load(input_dir, line_end)
+    in_parallel(spark, lambda stage: stage(), [stages.report, stages.prepare])
+    stages.train(candidates)
+    return stages.compare(candidates).drop("seconds")
 
 
 def load_model(spark: SparkSession, output_dir: str, name: str | None = None) -> classifiers.ChurnModel:
     """A model of a finished analysis, by default its winner, ready to score customer records."""
     name = name or read_output(spark, output_dir, "model_comparison").where("is_best").first()[MODEL]
     saved_as = read_output(spark, output_dir, _result_table(name)).first().classifier
-    return classifiers.ChurnModel(load_preparation(spark, output_dir), classifiers.load_classifier(f"{output_dir}/{saved_as}"))
+    classifier = classifiers.load_classifier(f"{output_dir}/{saved_as}")
+    return classifiers.ChurnModel(load_preparation(spark, output_dir), classifier)
 
 
-class _Run:
-    """The stages after loading. Each counts as done once its last table carries the fingerprint."""
+class _Stages:
+    """The stages of one analysis. A stage is done once all its tables carry the current label."""
 
-    def __init__(self, spark: SparkSession, folder: str, fingerprint: str):
+    def __init__(self, spark: SparkSession, folder: str, label: str):
         self.spark = spark
         self.folder = folder
-        self.fingerprint = fingerprint
+        self.label = label
 
-    def has(self, name: str, label: str | None = None) -> bool:
-        return Table(self.spark, f"{self.folder}/{name}").has_label(label or self.fingerprint)
-
-    def read(self, name: str) -> DataFrame:
-        return read_output(self.spark, self.folder, name)
+    def load(self, input_dir: str, line_end: str | None) -> None:
+        if not self._done([*LOADED_TABLES, "schema"], self.label):
+            load_customer_files(self.spark, input_dir, self.folder, line_end, self.label)
 
     def report(self) -> None:
-        if not self.has("summary_statistics"):
-            customers = self.read("customers")
-            publish_exploration(customers, self.folder, self.fingerprint)
-            publish(reports.worst_categories(customers), self.folder, "top_categories", self.fingerprint)
-            publish(profiling.describe(customers), self.folder, "summary_statistics", self.fingerprint)
+        summaries = {"top_categories": reports.worst_categories, "summary_statistics": profiling.describe}
+        if not self._done([*REPORT_TABLES, *summaries], self.label):
+            customers = self._read("customers")
+            publish_exploration(customers, self.folder, self.label)
+            publish_all({name: summarise(customers) for name, summarise in summaries.items()}, self.folder, self.label)
 
     def prepare(self) -> None:
-        if not self.has("model_data"):
-            publish_model_data(self.read("customers"), self.folder, self.fingerprint)
+        if not self._done(MODEL_DATA_TABLES, self.label):
+            publish_model_data(self._read("customers"), self.folder, self.label)
 
     def train(self, candidates: Mapping[str, Estimator]) -> None:
         """Fit, measure and save the missing models side by side. Each is a stage of its own."""
-        labels = {name: f"{self.fingerprint}:{_settings_digest(model)}" for name, model in candidates.items()}
-        missing = [name for name in candidates if not self.has(_result_table(name), labels[name])]
-        if not missing:
-            return
-        n_rows = self.read("model_data").first().n_train
-        with classifiers.training_set(self.read("train_set"), candidates.values(), n_rows) as rows:
-            in_parallel(self.spark, lambda name: self._train_one(name, candidates[name], rows, labels[name]), missing)
-
-    def _train_one(self, name: str, estimator: Estimator, rows: DataFrame, label: str) -> None:
-        started = time.perf_counter()
-        model = estimator.fit(rows)
-        quality = model_selection.held_out_quality({name: model}, self.read("test_set"))[name]
-        seconds = time.perf_counter() - started
-        saved_as = unique_name("classifier")
-        classifiers.save_classifier(model, f"{self.folder}/{saved_as}")
-        if name == classifiers.FOREST:
-            publish_top_inputs(importance.impurity_importances(self.spark, model), self.folder, label)
-        schema = f"{MODEL} string, {model_selection.QUALITY}, seconds double, classifier string"
-        publish(local_rows(self.spark, [(name, *quality, seconds, saved_as)], schema), self.folder, _result_table(name), label)
+        missing = {
+            name: estimator
+            for name, estimator in candidates.items()
+            if not self._done(_model_tables(name), self._model_label(estimator))
+        }
+        if missing:
+            n_rows = self._read("model_data").first().n_train
+            with classifiers.training_set(self._read("train_set"), missing.values(), n_rows) as rows:
+                in_parallel(self.spark, lambda name: self._train_one(name, missing[name], rows), missing)
 
     def compare(self, candidates: Mapping[str, Estimator]) -> DataFrame:
-        sizes = self.read("model_data").first()
-        results = reduce(
-            DataFrame.union,
-            (self.read(_result_table(name)).withColumn("position", F.lit(place)) for place, name in enumerate(candidates, 1)),
-        )
+        sizes = self._read("model_data").first()
+        numbered = [
+            self._read(_result_table(name)).withColumn("position", F.lit(position))
+            for position, name in enumerate(candidates, start=1)
+        ]
+        results = reduce(DataFrame.union, numbered)
         best = evaluation.winner(results, "position").first()
         comparison = results.select(
             MODEL,
@@ -113,21 +104,40 @@ class _Run:
             F.lit(sizes.n_train + sizes.n_test).cast("bigint").alias("n_rows"),
             F.lit(sizes.n_inputs).alias("n_inputs"),
             F.lit(sizes.n_train).cast("bigint").alias("n_train"),
-            "n_test",
-            "auc",
-            "accuracy",
-            "f1",
+            *model_selection.Quality._fields,
             "seconds",
             F.col(MODEL).eqNullSafe(best[MODEL] if best else None).alias("is_best"),
         )
-        publish(evaluation.metrics_long(results, "n_test", "n_test"), self.folder, "chart_metrics")
-        return publish(comparison, self.folder, "model_comparison")
+        tables = {"chart_metrics": evaluation.metrics_long(results, "n_test", "n_test"), "model_comparison": comparison}
+        return publish_all(tables, self.folder)["model_comparison"]
+
+    def _train_one(self, name: str, estimator: Estimator, rows: DataFrame) -> None:
+        started = time.perf_counter()
+        model = estimator.fit(rows)
+        quality = model_selection.held_out_quality({name: model}, self._read("test_set"))[name]
+        seconds = time.perf_counter() - started
+
+        saved_as, label = unique_name("classifier"), self._model_label(estimator)
+        classifiers.save_classifier(model, f"{self.folder}/{saved_as}")
+        if name == classifiers.FOREST:
+            publish_top_inputs(importance.impurity_importances(self.spark, model), self.folder, label)
+        result = local_rows(self.spark, [(name, *quality, seconds, saved_as)], RESULT_SCHEMA)
+        publish(result, self.folder, _result_table(name), label)
+
+    def _model_label(self, estimator: Estimator) -> str:
+        chosen = {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.isSet(param)}
+        return f"{self.label}:{type(estimator).__name__}{chosen}"
+
+    def _done(self, tables: Iterable[str], label: str) -> bool:
+        return all(Table(self.spark, f"{self.folder}/{name}").has_label(label) for name in tables)
+
+    def _read(self, name: str) -> DataFrame:
+        return read_output(self.spark, self.folder, name)
 
 
 def _result_table(model_name: str) -> str:
     return "result_" + re.sub(r"\W+", "_", model_name.lower())
 
 
-def _settings_digest(estimator: Estimator) -> str:
-    settings = sorted((param.name, estimator.getOrDefault(param)) for param in estimator.params if estimator.isSet(param))
-    return hashlib.sha256(repr((type(estimator).__name__, settings)).encode()).hexdigest()[:16]
+def _model_tables(model_name: str) -> list[str]:
+    return [_result_table(model_name), *(TOP_INPUT_TABLES if model_name == classifiers.FOREST else ())]

@@ -10,6 +10,8 @@ from holdfast.sources.inputs import local_rows, read_customers
 from holdfast.sources.schemas import KEY
 from holdfast.sources.table import publish, publish_all, read_output
 
+MODEL_DATA_TABLES = ("train_set", "test_set", "unusable_rows", "model_data")
+
 
 def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The table ``features``: every customer with the twelve derived features."""

@@ -85,8 +85,9 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per attribute, how far the scoring requests have drifted from the customer table."""
-    requests = read_input(spark, data_dir, "scoring_requests").select("request_id", *NUMERIC_ATTRIBUTES, *TEXT_ATTRIBUTES)
-    return drift.population_stability(read_customers(spark, data_dir), requests.distinct())
+    requests = read_input(spark, data_dir, "scoring_requests")
+    once_each = requests.select("request_id", *NUMERIC_ATTRIBUTES, *TEXT_ATTRIBUTES).distinct()
+    return drift.population_stability(read_customers(spark, data_dir), once_each)
 
 
 def _logged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

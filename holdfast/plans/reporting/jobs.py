@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.execution import checkpoint
 from holdfast.functions.features import behaviour_flags
 from holdfast.operators import associations, churn_factors, clustering, profiling, reports, splits
-from holdfast.execution import checkpoint
 from holdfast.operators.preparation import NUMERIC_INPUTS, with_features
 from holdfast.operators.validation import usable
 from holdfast.sources.files import output_folder
@@ -13,6 +13,8 @@ from holdfast.sources.inputs import read_customers
 from holdfast.sources.schemas import LABEL, NUMERIC_ATTRIBUTES
 from holdfast.sources.table import publish, publish_all
 
+REPORT_TABLES = {f"report_{name}": name for name in (*reports.EXPLORED_SEGMENTS, reports.OVERALL)}
+
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and extremes of the six main customer measures."""
@@ -73,8 +75,8 @@ def explore_customers(spark: SparkSession, data_dir: str, output_dir: str | None
 def publish_exploration(customers: DataFrame, folder: str, label: str | None = None) -> DataFrame:
     """Write each exploratory report as a table of its own, from one scan of the customers."""
     stacked = checkpoint(reports.exploration(customers))
-    names = (*reports.EXPLORED_SEGMENTS, reports.OVERALL)
-    publish_all({f"report_{name}": stacked.where(F.col("report") == name).drop("report") for name in names}, folder, label)
+    tables = {table: stacked.where(F.col("report") == name).drop("report") for table, name in REPORT_TABLES.items()}
+    publish_all(tables, folder, label)
     return stacked
 
 
@@ -137,7 +139,8 @@ def input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each measure and flag changes the odds of churn, the others held equal, with standard errors."""
     flags = behaviour_flags()
-    return associations.odds_ratios(usable(read_customers(spark, data_dir)).withColumns(flags), [*NUMERIC_ATTRIBUTES, *flags])
+    records = usable(read_customers(spark, data_dir)).withColumns(flags)
+    return associations.odds_ratios(records, [*NUMERIC_ATTRIBUTES, *flags])
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.execution import stored
 from holdfast.operators import changes, classifiers, model_selection
 from holdfast.operators.classifiers import ChurnModel
 from holdfast.operators.evaluation import MODEL
-from holdfast.execution import stored
 from holdfast.operators.linear_model import LinearModel, as_weights
 from holdfast.operators.preparation import TEST, TRAIN, Preparation, prepare, side, with_split
 from holdfast.operators.validation import is_scorable, usable
@@ -63,7 +63,9 @@ def score_new_customers(spark: SparkSession, data_dir: str, output_dir: str | No
     return score_with_saved_model(spark, data_dir, model_dir, folder)
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score the requests with a saved ``ChurnModel`` into ``scores``. Unscorable ones get no probability."""
     folder = output_folder(spark, output_dir)
     requests = _requests(spark, data_dir)
@@ -89,7 +91,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | No
         regression = classifiers.fit(classifiers.logistic_regression(), side(prepared, TRAIN), n_rows)
         contenders = {"champion": registry.live_weights(), "challenger": as_weights(regression, preparation)}
         held_out = side(with_split(records), TEST)
-        results = model_selection.measure({name: LinearModel(weights).score(held_out) for name, weights in contenders.items()})
+        scored = {name: LinearModel(weights).score(held_out) for name, weights in contenders.items()}
+        results = model_selection.measure(scored)
     n_test, auc = results["challenger"].n_test, results["challenger"].auc
     promoted = auc is not None and auc > results["champion"].auc
     registry.add(contenders["challenger"], promoted, n_test, auc)

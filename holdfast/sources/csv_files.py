@@ -73,7 +73,9 @@ def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None)
     return _located_lines(spark.readStream.options(**ARRIVALS), folder, line_end)
 
 
-def _located_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str], line_end: str | None) -> DataFrame:
+def _located_lines(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], line_end: str | None
+) -> DataFrame:
     return reader.text(paths, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),

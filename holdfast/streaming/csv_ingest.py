@@ -2,23 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import csv_lines
 from holdfast.execution import in_parallel
+from holdfast.operators.csv_lines import LOADED_TABLES, judge_lines, judged_file_lines
 from holdfast.sources.csv_files import stream_lines
 from holdfast.sources.files import output_folder
 from holdfast.sources.inputs import local_rows
 from holdfast.sources.table import Table
 from holdfast.streaming.runner import Flow, run
 
-OUTPUTS = {
-    "customers": csv_lines.accepted_rows,
-    "rejected_lines": csv_lines.rejected_lines,
-    "line_counts": csv_lines.line_counts,
-}
-
 
 def ingest_customer_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None, line_end: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Load each file that lands in ``input_dir`` exactly once, and return the ``line_counts`` per file.
 
@@ -26,14 +24,14 @@ def ingest_customer_files(
     appear whole, for example by being moved into the folder.
     """
     folder = output_folder(spark, output_dir)
-    tables = {name: Table(spark, f"{folder}/{name}") for name in OUTPUTS}
-    no_lines = csv_lines.judge_lines(local_rows(spark, [], "file_name string, line_no bigint, raw_line string"))
-    for name, select in OUTPUTS.items():
+    tables = {name: Table(spark, f"{folder}/{name}") for name in LOADED_TABLES}
+    no_lines = judge_lines(local_rows(spark, [], "file_name string, line_no bigint, raw_line string"))
+    for name, select in LOADED_TABLES.items():
         tables[name].create(select(no_lines).schema)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        with csv_lines.judged_file_lines(lines) as judged:
-            in_parallel(spark, lambda name: tables[name].append(OUTPUTS[name](judged), str(batch_id)), OUTPUTS)
+        with judged_file_lines(lines) as judged:
+            in_parallel(spark, lambda name: tables[name].append(LOADED_TABLES[name](judged), str(batch_id)), tables)
 
     run({"files": Flow(stream_lines(spark, input_dir, line_end), load)}, folder, every)
     return tables["line_counts"].read()

@@ -7,10 +7,10 @@ yields the current truth about the customers it touches, however old or repeated
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.execution import stored
 from holdfast.functions.columns import flag
 from holdfast.functions.features import feature_columns
 from holdfast.operators.changes import deciding_updates, differences
-from holdfast.execution import stored
 from holdfast.operators.preparation import with_features
 from holdfast.sources.files import output_folder
 from holdfast.sources.inputs import read_customers, read_input, stream_input
@@ -21,8 +21,8 @@ from holdfast.streaming.runner import Flow, appending, first_deliveries, run, up
 FEED = "customer_updates"
 SEGMENT_MEANS = {"churn_rate": LABEL, "avg_rating": "rating", "avg_purchase": "purchase_amount"}
 SEGMENT_COLUMNS = ("category", *SEGMENT_MEANS.values())
-# Sums are decimals, so that taking a record out again leaves no rounding behind.
-EXACT = "decimal(38, 12)"
+# Sums are kept in exact types, so that taking a record out again leaves no rounding behind.
+EXACT_TYPES = {"int": "bigint", "double": "decimal(38, 12)"}
 
 
 def upsert_customer_updates(
@@ -111,7 +111,8 @@ def _shares(records: DataFrame, sign: int) -> DataFrame:
     """What each record adds to its category's sums, or with a negative sign takes from them."""
     amounts: dict[str, Column] = {"total": F.lit(sign), "n_churned": flag(F.col(LABEL) == 1) * sign}
     for mean, source in SEGMENT_MEANS.items():
-        amounts[f"sum_{mean}"] = (F.coalesce(source, F.lit(0)).cast("double") * sign).cast(EXACT)
+        exact_type = EXACT_TYPES[CUSTOMER[source]]
+        amounts[f"sum_{mean}"] = F.coalesce(F.col(source) * F.lit(sign).cast("bigint"), F.lit(0)).cast(exact_type)
         amounts[f"count_{mean}"] = flag(F.col(source).isNotNull()) * sign
     return records.select("category", *(amount.alias(name) for name, amount in amounts.items()))
 

@@ -5,10 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.execution import stored
 from holdfast.functions import features
 from holdfast.functions.columns import floor_div
 from holdfast.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
-from holdfast.execution import stored
 from holdfast.operators.purchases import LAPSE_DAYS, pauses, purchase_days
 from holdfast.operators.skew import heavy_keys, lookup_join
 from holdfast.sources.files import output_folder
@@ -21,7 +21,9 @@ LATE_AFTER_HOURS = 168
 RETURN_WINDOW_HOURS = 720
 
 ALERT_SCHEMA = f"{KEY} string, last_purchase_date date, inactive_from date, next_purchase_date date"
-MATCH_SCHEMA = f"return_id bigint, purchase_id bigint, matched boolean, {KEY} string, category string, days_to_return int"
+MATCH_SCHEMA = (
+    f"return_id bigint, purchase_id bigint, matched boolean, {KEY} string, category string, days_to_return int"
+)
 WAITING_SCHEMA = "return_id bigint, purchase_id bigint, returned_at timestamp"
 
 
@@ -89,8 +91,8 @@ def stream_inactivity_alerts(
             now = touched.agg(F.greatest(F.max("last_seen"), F.lit(before))).first()[0]
             due = touched
             if before and now > before:
-                overdue_on = F.date_add("last_seen", LAPSE_DAYS + 1)
-                newly_silent = buyers.read().where((overdue_on > before) & (overdue_on <= now))
+                first, last = F.date_sub(F.lit(before), LAPSE_DAYS), F.date_sub(F.lit(now), LAPSE_DAYS + 1)
+                newly_silent = buyers.read().where(F.col("last_seen").between(first, last))
                 due = touched.union(newly_silent.join(touched, KEY, "left_anti"))
             alerts.merge(_alerts(due, now), F.col("last_purchase_date").isNull())
             buyers.merge(touched)
@@ -138,7 +140,7 @@ def stream_return_matching(
         with stored(batch, spark) as rows:
             known = rows.where(F.col("purchase").isNotNull()).select("purchase_id", "purchase")
             arrived = rows.where(F.col("return_id").isNotNull()).select(*returns.columns)
-            seen = arrived.withColumn("was_waiting", F.lit(False)).union(waiting.read().withColumn("was_waiting", F.lit(True)))
+            seen = waiting.read().withColumn("was_waiting", F.lit(True)).union(arrived.select("*", F.lit(False)))
             candidates = seen.groupBy(*returns.columns).agg(F.max("was_waiting").alias("was_waiting"))
             joined = lookup_join(candidates, known, "purchase_id", heavy_keys(seen, "purchase_id"))
             is_settled = F.col("purchase").isNotNull() | F.col("purchase_id").isNull() | F.col("returned_at").isNull()

@@ -42,7 +42,8 @@ ODD = {
 
 GOOD_LINE = "CUST_2000001,30,F,Pantry,15.94,1,3,103,220,61,3,1,Wallet,Laptop,1,2020-11-18,1"
 ODD_FIELDS = [
-    *["", '""', '"7"', "+7", "007", "-0", " 7", "7 ", "7\t", "7.0", "7.", ".5", ".", "1e3", "1E+400", "1e-400", "1d", "0x1"],
+    *["", '""', '"7"', "+7", "007", "-0", " 7", "7 ", "7\t", "7.0", "7.", ".5", "."],
+    *["1e3", "1E+400", "1e-400", "1d", "0x1"],
     *["NaN", "Infinity", "2147483647", "2147483648", "-2147483648", "9223372036854775808", "\u0667", "forty"],
     *["2024-02-29", "2023-02-29", "2024-2-9", "0000-01-01", "1500-03-01", "31/12/2023", "2024-02-29T00", "2024-02-29 "],
     *['"a,b"', '"a""b"', '""""', '"""', 'a"b', '"a"b', '"a', 'a\\', '"a\\"', "#a", "\U0001f600", "x" * 5000],
@@ -60,7 +61,8 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         return {name: value(name) for name in names}
 
     def someone() -> str | None:
-        return rng.choices([GUEST, None, "", f"CUST_{rng.randrange(2, 90):07d}", f"NEW_{rng.randrange(25)}"], [33, 3, 1, 50, 13])[0]
+        known, unknown = f"CUST_{rng.randrange(2, 90):07d}", f"NEW_{rng.randrange(25)}"
+        return rng.choices([GUEST, None, "", known, unknown], [33, 3, 1, 50, 13])[0]
 
     def moment(start: str, days: int) -> dt.datetime:
         offset = rng.choice([dt.timedelta(0), dt.timedelta(microseconds=-1), dt.timedelta(hours=13)])
@@ -90,21 +92,25 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
             "score_id": score_id,
             "model_name": model,
             "customer_id": someone(),
-            "scored_at": moment("1969-12-29", 3) if rng.random() < 0.02 else moment("2024-11-25", 3) + dt.timedelta(35 * rng.randrange(2)),
-            "score": usual if model == "flat" else rng.choices([usual, None, 0.0, 1.0, -0.5, 1.5], [90, 4, 2, 2, 1, 1])[0],
+            "scored_at": moment(rng.choices(["1969-12-29", "2024-11-25", "2024-12-30"], [2, 49, 49])[0], 3),
+            "score": usual if model == "flat" or rng.random() < 0.9 else rng.choice([None, None, 0.0, 1.0, -0.5, 1.5]),
             "prediction": rng.choices([int(usual > 0.5), None, 2], [94, 4, 2])[0],
             "churned": outcome,
         }
 
     def purchase(purchase_id: int) -> dict:
         made = moment("2022-01-01", 2) + dt.timedelta(rng.choice([0, 30, 45, 90, 91]) * rng.randrange(9))
-        delay = rng.choice([dt.timedelta(0), dt.timedelta(hours=168), dt.timedelta(hours=168, microseconds=1), dt.timedelta(-1)])
+        delay = rng.choice(
+            [dt.timedelta(0), dt.timedelta(hours=168), dt.timedelta(hours=168, microseconds=1), dt.timedelta(-1)]
+        )
         return {
             "purchase_id": purchase_id,
             "customer_id": someone(),
             "purchased_at": None if rng.random() < 0.03 else made,
             "received_at": made + delay,
-            **attributes(["category", "purchase_amount", "quantity", "rating", "discount_used", "payment_method", "device"]),
+            **attributes(
+                ["category", "purchase_amount", "quantity", "rating", "discount_used", "payment_method", "device"]
+            ),
             "review_text": rng.choice([None, *ODD_TEXTS]),
         }
 
@@ -113,7 +119,9 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
     def returned(return_id: int) -> dict:
         bought = purchases[1] if rng.random() < 0.33 else rng.choice(purchases)
         window = dt.timedelta(hours=720)
-        delay = rng.choice([0 * window, window / 7, window, window + dt.timedelta(microseconds=1), dt.timedelta(microseconds=-1)])
+        delay = rng.choice(
+            [0 * window, window / 7, window, window + dt.timedelta(microseconds=1), dt.timedelta(microseconds=-1)]
+        )
         at = (bought["purchased_at"] or bought["received_at"]) + delay
         return {
             "return_id": return_id,
@@ -123,7 +131,9 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         }
 
     requests = [
-        {"request_id": n, "customer_id": someone(), "requested_at": moment("2025-01-01", 5), **attributes()} for n in range(300)
+        {
+            "request_id": n, "customer_id": someone(), "requested_at": moment("2025-01-01", 5), **attributes()
+        } for n in range(300)
     ]
     requests[5] |= {"category": "Never Seen", "device": "Watch"}
     terms = [
@@ -153,13 +163,17 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "score_log": with_copies([score(n) for n in range(1500)]),
         "purchase_log": with_copies(purchases),
         "return_log": with_copies([returned(n) for n in range(200)]),
-        "model_weights": [dict(zip(("term_id", "input_name", "match_value", "weight"), (n, *term))) for n, term in enumerate(terms)],
+        "model_weights": [
+            dict(zip(("term_id", "input_name", "match_value", "weight"), (n, *term))) for n, term in enumerate(terms)
+        ],
     }
 
 
 def _csv_lines(rng: random.Random) -> list[dict]:
     header, good = ",".join(CUSTOMER), GOOD_LINE.split(",")
-    replaced = [",".join([*good[:place], field, *good[place + 1 :]]) for field in ODD_FIELDS for place in (0, 1, 3, 4, 15, 16)]
+    replaced = [
+        ",".join([*good[:place], field, *good[place + 1 :]]) for field in ODD_FIELDS for place in (0, 1, 3, 4, 15, 16)
+    ]
     misshapen = ["", " ", header, GOOD_LINE + ",", GOOD_LINE[:-2], GOOD_LINE.replace(",", ";"), "," * 16]
     files = {
         "mixed.csv": [header, *replaced, *misshapen, *[GOOD_LINE] * 3],

@@ -34,7 +34,10 @@ def write_files(folder, lines) -> str:
 
 def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
     rng = random.Random(1)
-    rows = [(text, n, math.ldexp(rng.uniform(-1, 1), rng.randint(-1070, 1023)), text, text) for n, text in enumerate(AWKWARD_TEXTS)]
+    rows = [
+        (text, n, math.ldexp(rng.uniform(-1, 1), rng.randint(-1070, 1023)), text, text)
+        for n, text in enumerate(AWKWARD_TEXTS)
+    ]
     schema = "first string, n int, amount double, middle string, last string"
     back = export_csv(local_rows(spark, rows, schema), str(tmp_path), "awkward rows")
     expected = [tuple(None if value == "" else value for value in row) for row in rows]
@@ -70,7 +73,9 @@ def test_exporting_twice_leaves_each_row_once_and_a_new_table_takes_over(spark,
     assert sum(file.read_text().count("Gadgets") for file in output.rglob("*.csv")) == 1
     deliver(tmp_path, "customer_records", [customer("b")])
     assert export_customer_csv(spark, data_dir, str(output)).count() == 2
-    assert sorted(row.customer_id for row in load_customer_files(spark, f"{output}/customers_csv").collect()) == ["a", "b"]
+    assert sorted(
+        row.customer_id for row in load_customer_files(spark, f"{output}/customers_csv").collect()
+    ) == ["a", "b"]
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
@@ -78,19 +83,28 @@ def test_loading_files_agrees_with_the_statement(spark, request, data, tmp_path)
     data_dir = request.getfixturevalue(data)
     files = write_files(tmp_path / "in", read_table(data_dir, "customer_csv_lines").to_pylist())
     output, judged = str(tmp_path / "out"), f"({statement('judged_csv_lines')})"
+    rejects = statement("csv_rejects")
     load_customer_files(spark, files, output)
     customers = load_customer_files(spark, files, output)
 
-    assert_same_rows(customers, run_sql(data_dir, f"SELECT {', '.join(CUSTOMER)} FROM {judged} WHERE status = 'accepted'"))
+    assert_same_rows(
+        customers, run_sql(data_dir, f"SELECT {', '.join(CUSTOMER)} FROM {judged} WHERE status = 'accepted'")
+    )
     assert_same_rows(
         read_output(spark, output, "rejected_lines").drop("file_name"),
-        run_sql(data_dir, f"SELECT line_no::BIGINT AS line_no, raw_line, reason, column_name FROM {judged} WHERE status = 'rejected'"),
+        run_sql(data_dir, f"SELECT line_no::BIGINT AS line_no, raw_line, reason, column_name FROM ({rejects})"),
     )
     counts = records(read_output(spark, output, "line_counts"))
     assert sum(file["n_lines"] for file in counts) == read_table(data_dir, "customer_csv_lines").num_rows
     assert all(file["n_lines"] == file["n_skipped"] + file["n_rejected"] + file["n_accepted"] for file in counts)
     schema = by_key(read_output(spark, output, "schema"), "position")
-    assert schema[5] == {"position": 5, "column_name": "purchase_amount", "data_type": "double", "n_rows": customers.count(), "n_columns": 17}
+    assert schema[5] == {
+        "position": 5,
+        "column_name": "purchase_amount",
+        "data_type": "double",
+        "n_rows": customers.count(),
+        "n_columns": 17,
+    }
 
 
 def test_lines_of_a_file_read_in_many_blocks_keep_their_numbers(spark, tmp_path, session_settings):
@@ -114,7 +128,9 @@ def test_windows_line_ends_and_compressed_files_load(spark, tmp_path):
 
 def test_clean_and_faulty_records_make_up_the_table(spark, odd_data, tmp_path):
     problems = validate_customer_records(spark, odd_data, str(tmp_path))
-    clean, faulty, counts = (read_output(spark, str(tmp_path), name) for name in ("clean_records", "faulty_records", "problem_counts"))
+    clean, faulty, counts = (
+        read_output(spark, str(tmp_path), name) for name in ("clean_records", "faulty_records", "problem_counts")
+    )
     assert_same_rows(clean.union(faulty.drop("problems")), read_customers(spark, odd_data))
     assert set(by_key(faulty, "customer_id")) == {row.customer_id for row in problems.collect()}
     assert sum(row.n_records for row in counts.collect()) == problems.count()

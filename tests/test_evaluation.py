@@ -34,14 +34,18 @@ def log_rows(models: dict, first_times: dict | None = None) -> list[dict]:
 
 def test_metrics_worked_out_by_hand(spark):
     (measured,) = records(evaluation.quality(frame(spark, "score_log", log_rows({"m": BY_HAND})), ["model_name"]))
-    assert (measured["auc"], measured["accuracy"], measured["f1"]) == pytest.approx((0.833333, 0.625, 0.630952), abs=1e-6)
+    assert (measured["auc"], measured["accuracy"], measured["f1"]) == pytest.approx(
+        (0.833333, 0.625, 0.630952), abs=1e-6
+    )
 
 
 def test_metrics_equal_those_of_mllib(spark, small_data):
     log = read_input(spark, small_data, "score_log").where("model_name = 'forest_v2'").dropna()
     (measured,) = records(evaluation.quality(log, ["model_name"]))
     rows = log.select("score", F.col("prediction").cast("double"), F.col("churned").cast("double").alias("label"))
-    assert measured["auc"] == pytest.approx(BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(rows))
+    assert measured["auc"] == pytest.approx(
+        BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(rows)
+    )
     for metric in ("accuracy", "f1"):
         assert measured[metric] == pytest.approx(MulticlassClassificationEvaluator(metricName=metric).evaluate(rows))
 
@@ -100,13 +104,16 @@ def test_intervals_agree_with_resampling_the_rows(spark, tmp_path):
         churned, score, called = sample.T
         p = churned.sum()
         auc = (pd.Series(score).rank().to_numpy()[churned == 1].mean() - (p + 1) / 2) / (len(sample) - p)
-        f1 = [(churned == c).mean() * 2 * ((churned == c) & (called == c)).sum() / ((churned == c).sum() + (called == c).sum()) for c in (0, 1)]
+        classes = [(churned == outcome, called == outcome) for outcome in (0, 1)]
+        f1 = [true.mean() * 2 * (true & said).sum() / (true.sum() + said.sum()) for true, said in classes]
         return [auc, (churned == called).mean(), sum(f1)]
 
     for name in set(models) - {"too small"}:
         sample = models[name]
         resampled = [measured(sample[rng.integers(len(sample), size=len(sample))]) for _ in range(3_000)]
-        for metric, value, low, high in zip(("AUC", "Accuracy", "F1"), measured(sample), *np.percentile(resampled, [2.5, 97.5], axis=0)):
+        for metric, value, low, high in zip(
+            ("AUC", "Accuracy", "F1"), measured(sample), *np.percentile(resampled, [2.5, 97.5], axis=0)
+        ):
             row, slack = found[name, metric], (high - low) / 4 + 1e-9
             assert (row["n_rows"], row["metric_value"]) == (len(sample), pytest.approx(value, abs=1e-12))
             assert (row["lower_bound"], row["upper_bound"]) == pytest.approx((low, high), abs=slack), (name, metric)
@@ -143,7 +150,8 @@ def test_monthly_areas_are_close_to_the_exact_ones(spark, request, data):
 @pytest.mark.parametrize("data", ["odd_data", "large_data"])
 def test_buyer_estimates_are_close_to_the_exact_counts(spark, request, data):
     data_dir, key = request.getfixturevalue(data), ("month_start", "all_categories", "category")
-    found, exact = by_key(approx_active_customers(spark, data_dir), *key), by_key(stated(data_dir, "exact_active_customers"), *key)
+    found = by_key(approx_active_customers(spark, data_dir), *key)
+    exact = by_key(stated(data_dir, "exact_active_customers"), *key)
     assert set(found) == set(exact)
     for group, row in exact.items():
         for column in ("buyers", "buyers_3m"):
@@ -164,7 +172,14 @@ def test_quantile_estimates_lie_at_their_ranks(spark, request, data):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.calibrate_scores, jobs.bootstrap_metric_intervals, jobs.approx_roc_auc, approx_active_customers, approx_measure_quantiles]
+    "job",
+    [
+        jobs.calibrate_scores,
+        jobs.bootstrap_metric_intervals,
+        jobs.approx_roc_auc,
+        approx_active_customers,
+        approx_measure_quantiles,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []

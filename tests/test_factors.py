@@ -14,7 +14,9 @@ from tests.support import by_key, customer, frame, read_table, records, stated
 
 
 def exhaustive_tree(rows: list[dict]) -> list[tuple]:
-    rows = [row for row in rows if row["churned"] in (0, 1) and all(row[name] is not None for name in NUMERIC_ATTRIBUTES)]
+    rows = [
+        row for row in rows if row["churned"] in (0, 1) and all(row[name] is not None for name in NUMERIC_ATTRIBUTES)
+    ]
 
     def impurity(group: list[dict]) -> Fraction:
         churned = sum(row["churned"] for row in group)
@@ -52,7 +54,9 @@ def test_equally_good_cuts_go_to_the_first_column_and_the_lower_value(spark):
 
 def test_a_cut_without_gain_is_not_made(spark):
     rows = [customer(f"{age}{n}", age=age, churned=int(n == 0)) for age in (20, 30, 40) for n in range(3)]
-    assert list(map(tuple, splits.rule_tree(frame(spark, "customer_records", rows)).collect())) == [(1, 9, 3, None, None)]
+    assert list(
+        map(tuple, splits.rule_tree(frame(spark, "customer_records", rows)).collect())
+    ) == [(1, 9, 3, None, None)]
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
@@ -60,7 +64,9 @@ def test_odds_ratios_sit_at_the_optimum(spark, request, data):
     data_dir = request.getfixturevalue(data)
     found = by_key(churn_odds_ratios(spark, data_dir), "term")
     usable_ids = stated(data_dir, "usable_customers")["customer_id"].to_pylist()
-    rows = stated(data_dir, "engineer_features").to_pandas().set_index("customer_id").loc[usable_ids].assign(intercept=1)
+    rows = stated(
+        data_dir, "engineer_features"
+    ).to_pandas().set_index("customer_id").loc[usable_ids].assign(intercept=1)
     x, y = rows[list(found)].to_numpy(float), rows.churned.to_numpy(float)
     coefficients, errors = (np.array([row[name] for row in found.values()]) for name in ("coefficient", "std_error"))
 
@@ -84,7 +90,9 @@ def test_odds_ratios_sit_at_the_optimum(spark, request, data):
     ids=["constant", "collinear", "separating", "partly separating", "one class"],
 )
 def test_without_a_single_finite_optimum_nothing_is_estimated(spark, changes):
-    rows = synthetic_customers(spark, 500, partitions=2).withColumns({name: F.expr(sql) for name, sql in changes.items()})
+    rows = synthetic_customers(spark, 500, partitions=2).withColumns(
+        {name: F.expr(sql) for name, sql in changes.items()}
+    )
     estimates = records(associations.odds_ratios(rows, ["age", "rating", "extra"]))
     assert [(row["coefficient"], row["odds_ratio"], row["std_error"]) for row in estimates] == [(None, None, None)] * 4
 
@@ -94,7 +102,9 @@ def test_segments_are_settled_ordered_and_repeatable(spark, request, data):
     data_dir = request.getfixturevalue(data)
     rows = stated(data_dir, "usable_customers").to_pandas().set_index("customer_id")
     found = segment_customers(spark, data_dir).toArrow().to_pandas().set_index("customer_id").loc[rows.index]
-    points = rows[["days_since_last_purchase", "total_past_purchases", "rating", "returns"]].assign(amount=np.log1p(rows.purchase_amount))
+    points = rows[["days_since_last_purchase", "total_past_purchases", "rating", "returns"]].assign(
+        amount=np.log1p(rows.purchase_amount)
+    )
     points = (points - points.mean()) / points.std()
     centres = points.groupby(found.segment).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)

@@ -29,7 +29,9 @@ from tests.support import assert_same_rows, by_key, customer, frame, records, st
 def test_codes_go_by_frequency_then_code_point(spark):
     values = ["c", "c", "b", "a", "\U0001f600", "\uff5e"]
     codes = category_indexes(local_rows(spark, [(value,) for value in values], "category string"), ["category"])
-    assert {row.text_value: row.value_index for row in codes.collect()} == {"c": 0, "a": 1, "b": 2, "\uff5e": 3, "\U0001f600": 4}
+    assert {row.text_value: row.value_index for row in codes.collect()} == {
+        "c": 0, "a": 1, "b": 2, "\uff5e": 3, "\U0001f600": 4
+    }
 
 
 def test_a_constant_becomes_zero(spark):
@@ -63,7 +65,9 @@ def test_a_column_of_free_text_is_coded_through_a_join(spark):
     assert preparation.codes.sizes["category"] == 600
     prepared = sorted(preparation.transform(rows).collect())
     codes = np.arange(600)
-    assert [row.features[INPUT_NAMES.index("category")] for row in prepared] == pytest.approx((codes - codes.mean()) / codes.std(ddof=1))
+    assert [row.features[INPUT_NAMES.index("category")] for row in prepared] == pytest.approx(
+        (codes - codes.mean()) / codes.std(ddof=1)
+    )
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from holdfast.operators import changes
 from holdfast.execution import broadcast_if_small
+from holdfast.operators import changes
 from holdfast.operators.lookup import TextLookup
 from holdfast.operators.ordering import SLICE, row_numbers, running_totals, sliced
 from holdfast.operators.skew import heavy_keys, lookup_join
@@ -34,7 +34,9 @@ def test_ranks_and_running_totals_equal_a_plain_window(skewed, by):
     group, in_order = Window.partitionBy(*by), Window.partitionBy(*by).orderBy(*order)
     assert_same_rows(
         row_numbers(skewed, by, order),
-        skewed.withColumns({"place": F.row_number().over(in_order).cast("bigint"), "group_size": F.count("*").over(group)}),
+        skewed.withColumns(
+            {"place": F.row_number().over(in_order).cast("bigint"), "group_size": F.count("*").over(group)}
+        ),
     )
     assert_same_rows(
         running_totals(skewed, by, order, ["value"]).select(*skewed.columns, "cum_value", "all_value"),
@@ -63,7 +65,9 @@ def test_a_side_is_broadcast_only_if_it_fits(skewed, max_bytes, is_broadcast, ca
 
 def test_a_long_lookup_is_joined_and_gives_the_same_values(spark, skewed):
     entries = local_rows(
-        spark, [("key", "hot", 1.5), ("key", "3", 2.5), ("other", "4", 9.0)], "column_name string, text_value string, value double"
+        spark,
+        [("key", "hot", 1.5), ("key", "3", 2.5), ("other", "4", 9.0)],
+        "column_name string, text_value string, value double",
     )
     inlined, joined = TextLookup(entries), TextLookup(entries, max_inline=2)
     assert inlined.sizes() == joined.sizes() == {"key": 2, "other": 1}
@@ -71,5 +75,7 @@ def test_a_long_lookup_is_joined_and_gives_the_same_values(spark, skewed):
 
 
 def test_history_of_a_busy_customer_is_the_same_in_slices(spark, odd_data):
-    versions = changes.history(read_customers(spark, odd_data), read_input(spark, odd_data, "customer_updates"), [GUEST, "NEW_3"])
+    versions = changes.history(
+        read_customers(spark, odd_data), read_input(spark, odd_data, "customer_updates"), [GUEST, "NEW_3"]
+    )
     assert_same_rows(versions, stated(odd_data, "customer_history"))

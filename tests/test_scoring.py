@@ -28,7 +28,9 @@ def regression(spark, odd_data) -> ChurnModel:
 
 def test_a_reloaded_model_gives_the_same_scores(spark, regression, odd_requests, tmp_path):
     regression.save(str(tmp_path / "model"))
-    assert_same_rows(ChurnModel.load(spark, str(tmp_path / "model")).score(odd_requests), regression.score(odd_requests))
+    assert_same_rows(
+        ChurnModel.load(spark, str(tmp_path / "model")).score(odd_requests), regression.score(odd_requests)
+    )
 
 
 def test_a_regression_scores_the_same_as_a_table_of_weights(regression, odd_requests):
@@ -48,7 +50,9 @@ def test_new_customers_are_scored_in_line_with_their_risk(spark, training_data,
     output = str(tmp_path)
     scores = jobs.score_new_customers(spark, training_data, output)
     requests = read_input(spark, training_data, "scoring_requests").distinct()
-    joined = scores.join(requests.select("request_id", rule_risk().alias("risk"), is_scorable().alias("complete")), "request_id")
+    joined = scores.join(
+        requests.select("request_id", rule_risk().alias("risk"), is_scorable().alias("complete")), "request_id"
+    )
     rows = joined.toArrow().to_pandas()
     assert len(rows) == rows.request_id.nunique() == requests.count()
     assert (rows.scorable == rows.complete).all() and (rows.scorable == rows.probability.notna()).all()
@@ -71,21 +75,28 @@ def test_a_better_challenger_goes_live_only_once_it_is_stored(spark, training_da
     results = by_key(jobs.retrain_and_promote(spark, training_data, output), "model_name")
     champion, challenger = results["champion"], results["challenger"]
     assert 0.68 < champion["auc"] < challenger["auc"] < 0.85 and challenger["is_live"] and not champion["is_live"]
-    updated = f"WITH customer_records AS (SELECT * EXCLUDE last_update_id FROM ({statement('upsert_customer_updates')})) "
-    assert challenger["n_rows"] == run_sql(training_data, updated + statement("usable_customers")).num_rows
+    updated = f"SELECT * EXCLUDE last_update_id FROM ({statement('upsert_customer_updates')})"
+    usable_rows = run_sql(training_data, f"WITH customer_records AS ({updated}) {statement('usable_customers')}")
+    assert challenger["n_rows"] == usable_rows.num_rows
     versions = by_key(registry.models.read(), "version")
-    assert {n: (row["auc"], row["is_live"]) for n, row in versions.items()} == {1: (None, False), 2: (challenger["auc"], True)}
+    assert {n: (row["auc"], row["is_live"]) for n, row in versions.items()} == {
+        1: (None, False), 2: (challenger["auc"], True)
+    }
     assert registry.weights(1).count() == read_input(spark, training_data, "model_weights").count()
 
     served = jobs.score_with_stored_model(spark, training_data, registry_dir=output)
-    assert records(served.agg(F.sum("raw_score"))) != records(jobs.score_with_stored_model(spark, training_data).agg(F.sum("raw_score")))
+    assert records(served.agg(F.sum("raw_score"))) != records(
+        jobs.score_with_stored_model(spark, training_data).agg(F.sum("raw_score"))
+    )
 
 
 def test_a_challenger_that_is_no_better_is_kept_but_not_served(spark, small_data, tmp_path):
     for name in ("customer_records", "customer_updates"):
         shutil.copy(f"{small_data}/{name}.parquet", tmp_path)
     data_dir = deliver(tmp_path, "model_weights", [{"term_id": 1, "input_name": "intercept", "weight": 0.0}])
-    first, second = (by_key(jobs.retrain_and_promote(spark, data_dir, f"{tmp_path}/registry"), "model_name") for _ in range(2))
+    first, second = (
+        by_key(jobs.retrain_and_promote(spark, data_dir, f"{tmp_path}/registry"), "model_name") for _ in range(2)
+    )
     assert first["champion"]["auc"] == 0.5 and first["challenger"]["is_live"]
     assert second["champion"]["auc"] == second["challenger"]["auc"] and second["champion"]["is_live"]
     versions = ModelRegistry(spark, f"{tmp_path}/registry").models.read()

@@ -58,7 +58,9 @@ def test_amounts_are_a_shifted_exponential_in_cents(customers):
 
 
 def test_dates_reach_both_ends(customers):
-    assert (customers.purchase_date.min(), customers.purchase_date.max()) == (dt.date(2020, 1, 1), dt.date(2024, 12, 30))
+    assert (customers.purchase_date.min(), customers.purchase_date.max()) == (
+        dt.date(2020, 1, 1), dt.date(2024, 12, 30)
+    )
 
 
 def test_customers_churn_at_their_risk(customers):

@@ -66,7 +66,9 @@ def test_merges_act_like_a_dictionary_across_compactions(spark, things, monkeypa
         rows = [(key, value) for key, values in changes.items() for value in values]
         things.merge(local_rows(spark, rows, SCHEMA), F.col("value").isNull())
         expected |= changes
-        present = sorted(((key, value) for key, values in expected.items() for value in values if value is not None), key=str)
+        present = sorted(
+            ((key, value) for key, values in expected.items() for value in values if value is not None), key=str
+        )
         assert contents(things.read()) == present
     wanted = local_rows(spark, [(None,), ("a",), ("a",), ("z",)], "key string")
     assert contents(things.read(keys=wanted)) == [row for row in present if row[0] in (None, "a")]

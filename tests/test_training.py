@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import classifiers, explanations, importance, model_selection
 from holdfast.execution import checkpoint
+from holdfast.operators import classifiers, explanations, importance, model_selection
 from holdfast.operators.preparation import INPUT_NAMES, prepare, side
 from holdfast.operators.validation import usable
 from holdfast.plans.modelling import training
@@ -35,7 +35,9 @@ def prepared(spark, small_data):
     ],
     ids=["regression", "forest", "boosting"],
 )
-def test_models_match_the_rule_on_held_out_customers(spark, training_data, job, to_probability, auc_margin, rate_margin):
+def test_models_match_the_rule_on_held_out_customers(
+    spark, training_data, job, to_probability, auc_margin, rate_margin
+):
     scored = job(spark, training_data).toArrow().to_pandas()
     assert list(scored.columns) == ["customer_id", "churned", "split", "raw_score", "probability", "prediction"]
     assert sorted(scored.customer_id) == sorted(stated(training_data, "usable_customers")["customer_id"].to_pylist())
@@ -44,15 +46,21 @@ def test_models_match_the_rule_on_held_out_customers(spark, training_data, job,
 
     scored = scored.merge(stated(training_data, "rule_risk_scores").to_pandas())
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
-    assert ranked_auc(zip(test.raw_score, test.churned)) == pytest.approx(ranked_auc(zip(test.risk, test.churned)), abs=auc_margin)
+    assert ranked_auc(zip(test.raw_score, test.churned)) == pytest.approx(
+        ranked_auc(zip(test.risk, test.churned)), abs=auc_margin
+    )
     assert train.probability.mean() == pytest.approx(train.churned.mean(), abs=rate_margin)
 
 
 @pytest.mark.parametrize("name", [classifiers.REGRESSION, classifiers.FOREST, classifiers.BOOSTING])
 def test_neither_test_labels_nor_row_order_change_a_score(prepared, name):
-    flipped = prepared.withColumn("churned", F.when(F.col("split") == "test", 1 - F.col("churned")).otherwise(F.col("churned")))
+    flipped = prepared.withColumn(
+        "churned", F.when(F.col("split") == "test", 1 - F.col("churned")).otherwise(F.col("churned"))
+    )
     first, second = (
-        classifiers.score(classifiers.fit(quick_candidates()[name], side(rows, "train")), rows).select("customer_id", "raw_score")
+        classifiers.score(
+            classifiers.fit(quick_candidates()[name], side(rows, "train")), rows
+        ).select("customer_id", "raw_score")
         for rows in (prepared, flipped.repartition(5).sortWithinPartitions(F.desc("customer_id")))
     )
     assert_same_rows(first, second)
@@ -77,7 +85,9 @@ def test_training_without_rows_says_so(spark, empty_data):
 
 
 def test_the_forest_finds_the_warning_signs(spark, training_data, tmp_path):
-    ranked = sorted(records(training.forest_feature_importance(spark, training_data, str(tmp_path))), key=lambda row: row["rank"])
+    ranked = sorted(
+        records(training.forest_feature_importance(spark, training_data, str(tmp_path))), key=lambda row: row["rank"]
+    )
     assert [row["rank"] for row in ranked] == list(range(1, 26))
     assert all(INPUT_NAMES[row["slot"]] == row["input_name"] for row in ranked)
     assert ranked == sorted(ranked, key=lambda row: (-row["importance"], row["slot"]))
@@ -85,7 +95,9 @@ def test_the_forest_finds_the_warning_signs(spark, training_data, tmp_path):
     assert ranked[0]["input_name"] in ("is_inactive", "days_since_last_purchase")
     assert sum(row["importance"] for row in ranked if row["input_name"] in WARNING_SIGNS) >= 0.4
     for table, length in (("top_inputs", 10), ("chart_importances", 8)):
-        assert set(by_key(read_output(spark, str(tmp_path), table), "input_name")) == {row["input_name"] for row in ranked[:length]}
+        assert set(by_key(read_output(spark, str(tmp_path), table), "input_name")) == {
+            row["input_name"] for row in ranked[:length]
+        }
 
 
 def test_shuffling_a_warning_sign_costs_the_most(spark, training_data):
@@ -115,12 +127,16 @@ def test_contributions_are_exact_shapley_values(spark, prepared):
     used = sorted({slot for leaf in leaves for slot in leaf.conditions})
     rows = records(explanations.explain(model, prepared))
     assert np.mean([row["raw_score"] for row in rows]) == pytest.approx(rows[0]["base_score"])
-    assert [row["base_score"] + sum(row["contributions"]) for row in rows] == pytest.approx([row["raw_score"] for row in rows])
+    assert [row["base_score"] + sum(row["contributions"]) for row in rows] == pytest.approx(
+        [row["raw_score"] for row in rows]
+    )
 
     def expected_margin(features: list[float], known: tuple[int, ...]) -> float:
         return sum(
             leaf.margin
-            * math.prod(c.low < features[slot] <= c.high if slot in known else c.share for slot, c in leaf.conditions.items())
+            * math.prod(
+                c.low < features[slot] <= c.high if slot in known else c.share for slot, c in leaf.conditions.items()
+            )
             for leaf in leaves
         )
 
@@ -157,7 +173,8 @@ def test_later_years_never_affect_a_backtest(spark, training_data):
     years = stated(training_data, "usable_customers").to_pandas().purchase_date.map(lambda date: date.year)
     assert sorted(results) == [2021, 2022, 2023, 2024]
     for year, row in results.items():
-        assert (row["n_train"], row["n_test"]) == ((years < year).sum(), (years == year).sum()) and 0.68 < row["auc"] < 0.85
+        assert (row["n_train"], row["n_test"]) == ((years < year).sum(), (years == year).sum())
+        assert 0.68 < row["auc"] < 0.85
     early = usable(read_customers(spark, training_data)).where(F.col("purchase_date") < dt.date(2022, 1, 1))
     assert records(model_selection.backtest(early, classifiers.logistic_regression())) == [pytest.approx(results[2021])]
 
@@ -166,17 +183,22 @@ def test_tuning_refits_the_best_setting(prepared):
     results = records(model_selection.tune_forest(prepared, 1_000, tree_counts=(6, 2), depths=(1, 4)))
     (chosen,) = (row for row in results if row["is_chosen"])
     assert chosen == min(results, key=lambda row: (-row["validation_auc"], row["n_trees"], row["max_depth"]))
-    assert [row["test_auc"] is not None for row in results] == [row["is_chosen"] for row in results] and len(results) == 4
+    assert [row["test_auc"] is not None for row in results] == [row["is_chosen"] for row in results]
+    assert len(results) == 4
     forest = classifiers.fit(classifiers.random_forest(chosen["n_trees"], chosen["max_depth"]), side(prepared, "train"))
     test = classifiers.score(forest, side(prepared, "test")).select("raw_score", "churned")
     assert chosen["test_auc"] == pytest.approx(ranked_auc(test.collect()))
 
 
 def test_each_point_of_the_learning_curve_is_the_loss_of_a_shorter_ensemble(prepared):
-    curve = by_key(model_selection.learning_curve(prepared, 1_000, classifiers.boosted_trees(rounds=4, depth=3)), "round_no")
+    curve = by_key(
+        model_selection.learning_curve(prepared, 1_000, classifiers.boosted_trees(rounds=4, depth=3)), "round_no"
+    )
     assert [n for n, row in curve.items() if row["is_best"]] == [min(curve, key=lambda n: curve[n]["test_loss"])]
     for n_trees in (1, 4):
         model = classifiers.fit(classifiers.boosted_trees(rounds=n_trees, depth=3), side(prepared, "train"))
         given_to_truth = F.when(F.col("churned") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
         losses = dict(classifiers.score(model, prepared).groupBy("split").agg(F.avg(-F.ln(given_to_truth))).collect())
-        assert (curve[n_trees]["train_loss"], curve[n_trees]["test_loss"]) == pytest.approx((losses["train"], losses["test"]))
+        assert (curve[n_trees]["train_loss"], curve[n_trees]["test_loss"]) == pytest.approx(
+            (losses["train"], losses["test"])
+        )
