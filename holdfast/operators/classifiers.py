@@ -91,28 +91,24 @@ def spread(prepared: DataFrame, n_rows: int) -> DataFrame:
 def training_set(
     prepared: DataFrame, estimators: Iterable[Estimator], n_rows: int | None = None
 ) -> Iterator[DataFrame]:
-    """Prepared rows as the estimators need them. ``n_rows`` may be rough; without it they are counted.
+    """Prepared rows cached for the estimators. ``n_rows`` may be rough; without it they may be counted.
 
-    Trees sample by position, so for them the rows are laid out by their content and cached:
-    neither the order of the input nor a recomputed partition changes the model. A regression
-    samples nothing and caches its own copy, so it is spared the shuffle.
+    Trees sample by position, so for them the rows are laid out by their content: neither the order
+    of the input nor a recomputed partition changes the model. A regression samples nothing and is
+    spared that shuffle.
     """
+    # MLlib checkpoints long fits once the shared folder is set up.
     shared_folder(prepared.sparkSession)
-    if prepared.isEmpty():
-        raise ValueError("There are no usable rows to learn from.")
-    columns = feature_vector(), LABEL, binary_class()
-    if all(isinstance(estimator, LogisticRegression) for estimator in estimators):
-        yield prepared.select(*columns)
-        return
-    alike = [F.col("features")[INPUT_NAMES.index(name)] for name in LOCALITY_INPUTS]
-    laid_out = (
-        prepared.select(F.xxhash64(KEY, "features").alias("_position"), "features", LABEL)
-        .repartition(task_count(prepared.count() if n_rows is None else n_rows), "_position")
-        .sortWithinPartitions(*alike, "_position", LABEL)
-    )
-    with cached(laid_out.select(*columns)) as rows:
-        # Filled before concurrent fits start, each of which would otherwise run the shuffle.
-        rows.count()
+    if not all(isinstance(estimator, LogisticRegression) for estimator in estimators):
+        alike = [F.col("features")[INPUT_NAMES.index(name)] for name in LOCALITY_INPUTS]
+        prepared = (
+            prepared.select(F.xxhash64(KEY, "features").alias("_position"), "features", LABEL)
+            .repartition(task_count(prepared.count() if n_rows is None else n_rows), "_position")
+            .sortWithinPartitions(*alike, "_position", LABEL)
+        )
+    with cached(prepared.select(feature_vector(), LABEL, binary_class())) as rows:
+        if rows.count() == 0:
+            raise ValueError("There are no usable rows to learn from.")
         yield rows
 
 

@@ -4,6 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.execution import checkpoint
 from holdfast.functions.columns import sum_of
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.operators.classifiers import VECTOR, feature_vector, task_count
@@ -53,4 +54,4 @@ def _with_cluster(points: DataFrame, n_rows: int, k: int, seed: int) -> DataFram
     vector = feature_vector(len(BEHAVIOUR))
     # The first centres are sampled by position, so the rows are laid out by customer.
     laid_out = points.select(KEY, "features").repartition(task_count(n_rows), KEY).sortWithinPartitions(KEY)
-    return k_means.fit(laid_out.select(vector)).transform(points.select("*", vector))
+    return k_means.fit(checkpoint(laid_out).select(vector)).transform(points.select("*", vector))

@@ -144,11 +144,15 @@ def _status(unless_skipped: Column) -> Column:
 
 
 def _fitting_types(field: Column) -> Column:
-    """One bit per type that the field fits; null for an empty field, which says nothing."""
+    """One bit per type that the field fits; null for an empty field, which says nothing.
+
+    Most text is told by its first character, before any pattern is tried.
+    """
     bit = {kind: 1 << place for place, kind in enumerate(TYPE_PATTERNS)}
     fits = {kind: field_value(field, kind).isNotNull() for kind in TYPE_PATTERNS}
     return (
         F.when(field == "", None)
+        .when(~F.ascii(field).between(ord("+"), ord("9")), 0)
         .when(fits["int"], bit["int"] | bit["bigint"] | bit["double"])
         .when(fits["bigint"], bit["bigint"] | bit["double"])
         .when(fits["double"], bit["double"])
