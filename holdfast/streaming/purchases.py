@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import stored
 from holdfast.functions import features
-from holdfast.functions.columns import floor_div
+from holdfast.functions.columns import floor_div, none_null
 from holdfast.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from holdfast.operators.purchases import LAPSE_DAYS, pauses, purchase_days
 from holdfast.operators.skew import heavy_keys, lookup_join
@@ -24,7 +24,6 @@ ALERT_SCHEMA = f"{KEY} string, last_purchase_date date, inactive_from date, next
 MATCH_SCHEMA = (
     f"return_id bigint, purchase_id bigint, matched boolean, {KEY} string, category string, days_to_return int"
 )
-WAITING_SCHEMA = "return_id bigint, purchase_id bigint, returned_at timestamp"
 
 
 def stream_daily_purchases(
@@ -128,30 +127,41 @@ def stream_return_matching(
     folder = output_folder(spark, output_dir)
     purchases = stream_input(spark, data_dir, "purchase_log")
     returns = stream_input(spark, data_dir, "return_log").select("return_id", "purchase_id", "returned_at")
-    mentions = purchases.select("purchase_id", F.struct("purchased_at", KEY, "category").alias("purchase")).unionByName(
-        returns.select("purchase_id"), allowMissingColumns=True
-    )
+    details = purchases.select("purchase_id", F.struct("purchased_at", KEY, "category").alias("purchase"))
+    mentions = details.unionByName(returns.select("purchase_id"), allowMissingColumns=True)
     recalled = mentions.groupBy("purchase_id").agg(F.max("purchase").alias("purchase"))
     matches, waiting = Table(spark, f"{folder}/returns"), Table(spark, f"{folder}/waiting_returns")
     matches.create(MATCH_SCHEMA, ["return_id"])
-    waiting.create(WAITING_SCHEMA, ["return_id"])
+    waiting.create(returns.schema, ["return_id"])
 
     def update(batch: DataFrame, _: int) -> None:
         with stored(batch, spark) as rows:
-            known = rows.where(F.col("purchase").isNotNull()).select("purchase_id", "purchase")
             arrived = rows.where(F.col("return_id").isNotNull()).select(*returns.columns)
-            seen = waiting.read().withColumn("was_waiting", F.lit(True)).union(arrived.select("*", F.lit(False)))
-            candidates = seen.groupBy(*returns.columns).agg(F.max("was_waiting").alias("was_waiting"))
-            joined = lookup_join(candidates, known, "purchase_id", heavy_keys(seen, "purchase_id"))
-            is_settled = F.col("purchase").isNotNull() | F.col("purchase_id").isNull() | F.col("returned_at").isNull()
-            with stored(joined.where(is_settled | ~F.col("was_waiting"))) as changed:
-                matches.merge(_credited(changed))
-                waiting.merge(changed.where(F.col("was_waiting") | ~is_settled), is_settled)
+            known = rows.where(F.col("purchase").isNotNull()).select(*details.columns)
+            with stored(_tried_returns(arrived, waiting.read(), known)) as tried:
+                # A return stops waiting only after its match is stored.
+                matches.merge(_credited(tried))
+                waiting.merge(tried.where("was_waiting OR NOT is_settled"), F.col("is_settled"))
 
     run({"returns": Flow(recalled.unionByName(returns, allowMissingColumns=True), update)}, folder, every)
     return matches.read()
 
 
+def _tried_returns(arrived: DataFrame, waiting: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The new returns, and the waiting ones whose purchase has come, each once and with its ``purchase``.
+
+    A return is settled when nothing that may still arrive could change its match.
+    """
+    seen = waiting.withColumn("was_waiting", F.lit(True)).union(arrived.withColumn("was_waiting", F.lit(False)))
+    once_each = seen.groupBy(*arrived.columns).agg(F.max("was_waiting").alias("was_waiting"))
+    is_settled = F.col("purchase").isNotNull() | ~none_null(["purchase_id", "returned_at"])
+    return (
+        lookup_join(once_each, purchases, "purchase_id", heavy_keys(seen, "purchase_id"))
+        .withColumn("is_settled", is_settled)
+        .where("is_settled OR NOT was_waiting")
+    )
+
+
 def _credited(returns: DataFrame) -> DataFrame:
     delay = micros_between("purchase.purchased_at", "returned_at")
     matched = F.coalesce(delay.between(0, RETURN_WINDOW_HOURS * MICROS_PER_HOUR), F.lit(False))

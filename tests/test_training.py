@@ -2,13 +2,17 @@
 
 import datetime as dt
 import math
-from itertools import combinations
+from itertools import combinations, product
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from holdfast.execution import checkpoint
+from holdfast.cli import jobs
+from holdfast.execution import checkpoint, in_parallel
 from holdfast.operators import classifiers, explanations, importance, model_selection
 from holdfast.operators.preparation import INPUT_NAMES, prepare, side
 from holdfast.operators.validation import usable
@@ -22,23 +26,34 @@ WARNING_SIGNS = {"is_inactive", "days_since_last_purchase", "rating", "is_low_ra
 
 
 @pytest.fixture(scope="module")
-def prepared(spark, small_data):
-    return checkpoint(prepare(read_customers(spark, small_data))[1])
+def prepared(spark, small_data, odd_data):
+    """Ordinary and odd customers together."""
+    odd = read_customers(spark, odd_data).withColumn("customer_id", F.concat(F.lit("ODD_"), "customer_id"))
+    return checkpoint(prepare(read_customers(spark, small_data).union(odd))[1])
+
+
+@pytest.fixture(scope="module")
+def results(spark, training_data) -> dict[str, pd.DataFrame]:
+    """What every training job returns with its full settings. They run side by side to save time."""
+    named = {name: job for name, job in jobs().items() if job.__module__ == training.__name__}
+    return dict(
+        zip(named, in_parallel(spark, lambda job: job(spark, training_data).toArrow().to_pandas(), named.values()))
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "to_probability", "auc_margin", "rate_margin"),
     [
-        (training.logistic_regression_scores, lambda raw: 1 / (1 + np.exp(-raw)), 0.04, 0.01),
-        (training.random_forest_scores, lambda raw: raw / 100, 0.04, 0.02),
-        (training.boosted_trees_scores, lambda raw: 1 / (1 + np.exp(-2 * raw)), 0.06, 0.03),
+        ("logistic_regression_scores", lambda raw: 1 / (1 + np.exp(-raw)), 0.04, 0.01),
+        ("random_forest_scores", lambda raw: raw / 100, 0.04, 0.02),
+        ("boosted_trees_scores", lambda raw: 1 / (1 + np.exp(-2 * raw)), 0.06, 0.03),
     ],
     ids=["regression", "forest", "boosting"],
 )
 def test_models_match_the_rule_on_held_out_customers(
-    spark, training_data, job, to_probability, auc_margin, rate_margin
+    results, training_data, job, to_probability, auc_margin, rate_margin
 ):
-    scored = job(spark, training_data).toArrow().to_pandas()
+    scored = results[job]
     assert list(scored.columns) == ["customer_id", "churned", "split", "raw_score", "probability", "prediction"]
     assert sorted(scored.customer_id) == sorted(stated(training_data, "usable_customers")["customer_id"].to_pylist())
     assert scored.probability.to_numpy() == pytest.approx(to_probability(scored.raw_score))
@@ -46,9 +61,9 @@ def test_models_match_the_rule_on_held_out_customers(
 
     scored = scored.merge(stated(training_data, "rule_risk_scores").to_pandas())
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
-    assert ranked_auc(zip(test.raw_score, test.churned)) == pytest.approx(
-        ranked_auc(zip(test.risk, test.churned)), abs=auc_margin
-    )
+    auc = ranked_auc(zip(test.raw_score, test.churned))
+    assert auc == pytest.approx(ranked_auc(zip(test.risk, test.churned)), abs=auc_margin)
+    assert pytest.approx(auc) in results["compare_models"].auc.tolist()
     assert train.probability.mean() == pytest.approx(train.churned.mean(), abs=rate_margin)
 
 
@@ -57,13 +72,12 @@ def test_neither_test_labels_nor_row_order_change_a_score(prepared, name):
     flipped = prepared.withColumn(
         "churned", F.when(F.col("split") == "test", 1 - F.col("churned")).otherwise(F.col("churned"))
     )
-    first, second = (
-        classifiers.score(
-            classifiers.fit(quick_candidates()[name], side(rows, "train")), rows
-        ).select("customer_id", "raw_score")
-        for rows in (prepared, flipped.repartition(5).sortWithinPartitions(F.desc("customer_id")))
-    )
-    assert_same_rows(first, second)
+
+    def scores(rows):
+        model = classifiers.fit(quick_candidates()[name], side(rows, "train"))
+        return classifiers.score(model, rows).select("customer_id", "raw_score")
+
+    assert_same_rows(scores(prepared), scores(flipped.repartition(5).sortWithinPartitions(F.desc("customer_id"))))
 
 
 def test_nothing_is_learned_from_random_labels(spark):
@@ -84,24 +98,43 @@ def test_training_without_rows_says_so(spark, empty_data):
         training.logistic_regression_scores(spark, empty_data)
 
 
-def test_the_forest_finds_the_warning_signs(spark, training_data, tmp_path):
-    ranked = sorted(
-        records(training.forest_feature_importance(spark, training_data, str(tmp_path))), key=lambda row: row["rank"]
-    )
-    assert [row["rank"] for row in ranked] == list(range(1, 26))
-    assert all(INPUT_NAMES[row["slot"]] == row["input_name"] for row in ranked)
-    assert ranked == sorted(ranked, key=lambda row: (-row["importance"], row["slot"]))
-    assert sum(row["importance"] for row in ranked) == pytest.approx(1)
-    assert ranked[0]["input_name"] in ("is_inactive", "days_since_last_purchase")
-    assert sum(row["importance"] for row in ranked if row["input_name"] in WARNING_SIGNS) >= 0.4
+def test_the_forest_finds_the_warning_signs(results):
+    ranked = results["forest_feature_importance"].sort_values(["importance", "slot"], ascending=[False, True])
+    assert ranked["rank"].tolist() == list(range(1, 26))
+    assert ranked.input_name.tolist() == [INPUT_NAMES[slot] for slot in ranked.slot]
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert ranked.input_name.iloc[0] in ("is_inactive", "days_since_last_purchase")
+    assert ranked.importance[ranked.input_name.isin(WARNING_SIGNS)].sum() >= 0.4
+    assert results["top_features"].sort_values("rank").input_name.tolist() == ranked.input_name.tolist()[:10]
+
+
+def test_the_leading_inputs_are_published_and_ties_go_by_slot(spark, tmp_path):
+    forest = SimpleNamespace(featureImportances=Vectors.sparse(25, {20: 0.5, 7: 0.25, 3: 0.25}))
+    training.publish_top_inputs(importance.impurity_importances(spark, forest), str(tmp_path))
+    leading = [INPUT_NAMES[slot] for slot in (20, 3, 7, 0, 1, 2, 4, 5, 6, 8)]
     for table, length in (("top_inputs", 10), ("chart_importances", 8)):
-        assert set(by_key(read_output(spark, str(tmp_path), table), "input_name")) == {
-            row["input_name"] for row in ranked[:length]
-        }
+        assert [
+            row.input_name for row in sorted(read_output(spark, str(tmp_path), table).collect())
+        ] == leading[:length]
 
 
-def test_shuffling_a_warning_sign_costs_the_most(spark, training_data):
-    drops = by_key(training.permutation_importance(spark, training_data), "input_name")
+def test_folds_and_settings_hold_up_on_held_out_customers(results):
+    folds, settings, curve = (
+        results[job] for job in ("cross_validate_models", "tune_forest_settings", "boosting_learning_curve")
+    )
+    assert len(folds) == 9 and folds.auc.between(0.67, 0.85).all()
+    assert ((folds.n_test - folds.n_rows / 3).abs() <= 5 * np.sqrt(folds.n_rows * 2 / 9)).all()
+    assert sorted(zip(settings.n_trees, settings.max_depth)) == list(product((25, 100), (4, 8, 10)))
+    assert settings.validation_auc.between(0.67, 0.87).all() and 0.67 < settings.test_auc[
+        settings.is_chosen
+    ].item() < 0.87
+    curve = curve.set_index("round_no").sort_index()
+    assert curve.index.tolist() == list(range(1, 51)) and curve.train_loss[50] < curve.train_loss[1]
+    assert 0.45 < curve.test_loss[curve.is_best].item() == curve.test_loss.min() < 0.64
+
+
+def test_shuffling_a_warning_sign_costs_the_most(results):
+    drops = {row["input_name"]: row for row in results["permutation_importance"].to_dict("records")}
     (base_auc,) = {row["base_auc"] for row in drops.values()}
     largest = max(drops.values(), key=lambda row: row["auc_drop"])
     assert set(drops) == set(INPUT_NAMES) and 0.70 < base_auc < 0.85
@@ -150,13 +183,13 @@ def test_contributions_are_exact_shapley_values(spark, prepared):
         assert row["contributions"] == pytest.approx(values, abs=1e-12)
 
 
-def test_every_odd_customer_is_explained(spark, odd_data):
-    rows = records(training.explain_boosted_scores(spark, odd_data))
-    assert len(rows) == stated(odd_data, "usable_customers").num_rows
+def test_every_customer_is_explained(results):
+    rows = results["explain_boosted_scores"].to_dict("records")
+    assert sorted(row["customer_id"] for row in rows) == sorted(results["boosted_trees_scores"].customer_id)
     for row in rows:
         parts = {name: row[f"from_{name}"] for name in INPUT_NAMES}
         assert row["base_score"] + sum(parts.values()) == pytest.approx(row["raw_score"], abs=1e-9)
-        assert row["main_reason"] == max(parts, key=parts.get)
+        assert row["main_reason"] == (max(parts, key=parts.get) if max(parts.values()) > 0 else None)
 
 
 def test_folds_part_the_rows_and_unseen_values_are_scored(spark, odd_data):
@@ -168,15 +201,15 @@ def test_folds_part_the_rows_and_unseen_values_are_scored(spark, odd_data):
         assert folds.mean_auc.to_numpy() == pytest.approx(folds.auc.mean())
 
 
-def test_later_years_never_affect_a_backtest(spark, training_data):
-    results = by_key(training.backtest_by_year(spark, training_data), "purchase_year")
+def test_later_years_never_affect_a_backtest(spark, training_data, results):
+    by_year = {row["purchase_year"]: row for row in results["backtest_by_year"].to_dict("records")}
     years = stated(training_data, "usable_customers").to_pandas().purchase_date.map(lambda date: date.year)
-    assert sorted(results) == [2021, 2022, 2023, 2024]
-    for year, row in results.items():
+    assert sorted(by_year) == [2021, 2022, 2023, 2024]
+    for year, row in by_year.items():
         assert (row["n_train"], row["n_test"]) == ((years < year).sum(), (years == year).sum())
         assert 0.68 < row["auc"] < 0.85
     early = usable(read_customers(spark, training_data)).where(F.col("purchase_date") < dt.date(2022, 1, 1))
-    assert records(model_selection.backtest(early, classifiers.logistic_regression())) == [pytest.approx(results[2021])]
+    assert records(model_selection.backtest(early, classifiers.logistic_regression())) == [pytest.approx(by_year[2021])]
 
 
 def test_tuning_refits_the_best_setting(prepared):
