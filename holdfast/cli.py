@@ -80,4 +80,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     result = job(spark, **options)
     if save_as:
         result = Table(spark, save_as).replace(result)
-    result.show(shown_rows, truncate=40)
+    result.show(shown_rows, truncate=100)

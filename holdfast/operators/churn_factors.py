@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.execution import checkpoint
 from holdfast.functions import features
 from holdfast.functions.columns import decile
 from holdfast.functions.risk import rule_risk, rules_met
-from holdfast.operators.ordering import row_numbers
-from holdfast.operators.reports import churn_counts, labelled, stack_segments
+from holdfast.operators.ordering import row_numbers, running_totals
+from holdfast.operators.reports import churn_counts, labelled, partial_sums, pooled_mean, stack_segments
 from holdfast.sources.inputs import local_rows
 from holdfast.sources.schemas import KEY, LABEL, TEXT_ATTRIBUTES
 
@@ -68,15 +69,36 @@ def cutoff_sweep(customers: DataFrame, last_cutoff: int = 364) -> DataFrame:
 
 
 def churn_by_engagement(customers: DataFrame) -> DataFrame:
-    """Ten equal groups by rising engagement score, ties by customer, with their churn and spending."""
-    scored = customers.select(KEY, features.engagement_score().alias("score"), LABEL, "purchase_amount")
-    placed = row_numbers(scored.where(F.col("score").isNotNull()), [], ["score", KEY])
-    return placed.groupBy(decile(F.col("place"), F.col("group_size")).alias("decile")).agg(
-        F.count("*").alias("total"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-        F.avg(LABEL).alias("churn_rate"),
-        F.avg("purchase_amount").alias("avg_purchase"),
+    """Ten equal groups by rising engagement score, ties by customer, with their churn and spending.
+
+    Scores have two decimals, so the table reduces to a few thousand of them. Only the customers of
+    the at most nine scores that a border runs through have to be put in order.
+    """
+    means = {"churn_rate": LABEL, "avg_purchase": "purchase_amount"}
+    scored = customers.select(KEY, features.engagement_score().alias("score"), *means.values())
+    sums = scored.groupBy("score").agg(*partial_sums(means)).where(F.col("score").isNotNull())
+    n_before = F.col("cum_total") - F.col("total")
+    levels = checkpoint(
+        running_totals(sums, [], ["score"], ["total"]).withColumns(
+            {"n_before": n_before, "decile": decile(n_before + 1, F.col("all_total"))}
+        )
+    )
+    is_cut = F.col("decile") != decile(F.col("cum_total"), F.col("all_total"))
+    cut_levels = F.broadcast(levels.where(is_cut).select("score", "n_before", "all_total"))
+    parts_of_cut = (
+        row_numbers(scored.join(cut_levels, "score"), ["score"], [KEY])
+        .groupBy("score", decile(F.col("n_before") + F.col("place"), F.col("all_total")).alias("decile"))
+        .agg(*partial_sums(means))
+    )
+    return (
+        parts_of_cut.union(levels.where(~is_cut).select(*parts_of_cut.columns))
+        .groupBy("decile")
+        .agg(
+            F.sum("total").alias("total"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            *(pooled_mean(name).alias(name) for name in means),
+        )
     )
 
 

@@ -28,6 +28,8 @@ REGRESSION, FOREST, BOOSTING = "Logistic Regression", "Random Forest", "Gradient
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
 TASKS_PER_STEP = 8
+# Every level of a tree shuffles between all pairs of tasks, so beyond this they grow instead.
+MAX_TASKS = 32_768
 # Rows alike in these inputs take the same paths through a tree. Placing them next to each other
 # keeps those paths in the processor's cache, which takes over a third off a forest's fit.
 LOCALITY_INPUTS = (
@@ -79,7 +81,7 @@ def task_count(n_rows: int) -> int:
     The cluster's size plays no part, since sampling models would change with it.
     """
     steps = math.ceil(n_rows / (TASKS_PER_STEP * MAX_ROWS_PER_TASK))
-    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), steps * TASKS_PER_STEP))
+    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), steps * TASKS_PER_STEP, MAX_TASKS))
 
 
 def spread(prepared: DataFrame, n_rows: int) -> DataFrame:

@@ -29,6 +29,18 @@ def churn_counts() -> list[Column]:
     return [F.count("*").alias("total"), F.count_if(F.col(LABEL) == 1).alias("n_churned")]
 
 
+def partial_sums(means: Mapping[str, str]) -> list[Column]:
+    """The churn counts, and for each named mean the sum and the count of the column it averages."""
+    sums = (F.sum(source).alias(f"sum_{name}") for name, source in means.items())
+    counts = (F.count(source).alias(f"count_{name}") for name, source in means.items())
+    return [*churn_counts(), *sums, *counts]
+
+
+def pooled_mean(name: str) -> Column:
+    """The mean of that name over several rows of ``partial_sums``."""
+    return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
+
+
 def labelled(rows: DataFrame) -> DataFrame:
     """The rows known to have churned or stayed."""
     return rows.where(is_binary(LABEL))
@@ -69,7 +81,7 @@ def exploration(customers: DataFrame, segments: Sequence[str] = EXPLORED_SEGMENT
     are repeated for each report. The overall row exists even for an empty table.
     """
     sources = {name: source for name, (source, _) in REPORTED_MEANS.items()}
-    combinations = customers.groupBy(*segments).agg(*_partial_sums(sources))
+    combinations = customers.groupBy(*segments).agg(*partial_sums(sources))
     places = {**{name: F.col(name) for name in segments}, OVERALL: F.lit("all")}
     no_rows = local_rows(
         customers.sparkSession, [(OVERALL, "all", 0, 0)], "report string, segment string, total long, n_churned long"
@@ -81,7 +93,7 @@ def exploration(customers: DataFrame, segments: Sequence[str] = EXPLORED_SEGMENT
         .agg(
             *_pooled_counts(),
             F.try_divide(F.sum("n_churned"), F.sum("total")).alias("churned_share"),
-            *(F.round(_pooled_mean(name), decimals).alias(name) for name, (_, decimals) in REPORTED_MEANS.items()),
+            *(F.round(pooled_mean(name), decimals).alias(name) for name, (_, decimals) in REPORTED_MEANS.items()),
         )
     )
 
@@ -101,11 +113,11 @@ def segment_cube(customers: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIO
     The cube is built from the finest cells rather than from the rows, which it would multiply.
     """
     means = {"churn_rate": LABEL, "avg_purchase": "purchase_amount"}
-    cells = customers.groupBy(*dimensions).agg(*_partial_sums(means))
+    cells = customers.groupBy(*dimensions).agg(*partial_sums(means))
     cube = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         *_pooled_counts(),
-        *(_pooled_mean(name).alias(name) for name in means),
+        *(pooled_mean(name).alias(name) for name in means),
     )
     return cube.select("rolled_up", *dimensions, "total", "n_churned", *means)
 
@@ -129,20 +141,9 @@ def monthly_trend(customers: DataFrame, trailing_months: int = 3) -> DataFrame:
     )
 
 
-def _partial_sums(means: Mapping[str, str]) -> list[Column]:
-    """The churn counts, and for each named mean the sum and the count of the column it averages."""
-    sums = (F.sum(source).alias(f"sum_{name}") for name, source in means.items())
-    counts = (F.count(source).alias(f"count_{name}") for name, source in means.items())
-    return [*churn_counts(), *sums, *counts]
-
-
 def _pooled_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("total", "n_churned")]
 
 
-def _pooled_mean(name: str) -> Column:
-    return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
-
-
 def _rounded_means(names: Sequence[str]) -> list[Column]:
     return [F.round(F.avg(REPORTED_MEANS[name][0]), REPORTED_MEANS[name][1]).alias(name) for name in names]

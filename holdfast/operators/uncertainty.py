@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.execution import checkpoint
 from holdfast.functions import metrics
 from holdfast.functions.columns import as_double, is_binary
 from holdfast.functions.draws import DEFAULT_SEED
@@ -45,20 +46,28 @@ def paired_auc_tests(judged: DataFrame) -> DataFrame:
 def _shared_cases(judged: DataFrame) -> DataFrame:
     """Two rows, one per ``side``, for each case and each two models that scored it.
 
-    A case has at most one row per model by the time it is joined, whoever its customer is.
+    A case is reduced to one score per model before its models are paired, so the work on it is
+    bounded by the number of models, however many rows its customer has.
     """
     case = [KEY, "scored_at", LABEL]
-    last_scores = (
+    cases = checkpoint(
         judged.where(F.col(KEY).isNotNull())
         .groupBy(*case, MODEL)
-        .agg(F.max("score_id").alias("case_id"), F.max_by("score", "score_id").alias("score"))
+        .agg(F.max("score_id").alias("score_id"), F.max_by("score", "score_id").alias("score"))
+        .groupBy(*case)
+        .agg(F.min("score_id").alias("case_id"), F.sort_array(F.collect_list(F.struct(MODEL, "score"))).alias("said"))
+        .where(F.size("said") > 1)
+        .select("case_id", LABEL, "said")
     )
-    first = last_scores.select(*case, "case_id", F.col(MODEL).alias("model_a"), F.col("score").alias("score_a"))
-    second = last_scores.select(*case, F.col(MODEL).alias("model_b"), F.col("score").alias("score_b"))
     return (
-        first.join(second, case)
-        .where(F.col("model_a") < F.col("model_b"))
-        .select(*PAIR, "case_id", LABEL, F.posexplode(F.array("score_a", "score_b")).alias("side", "score"))
+        cases.select("*", F.posexplode("said").alias("place", "a"))
+        .withColumn("b", F.explode(F.slice("said", F.col("place") + 2, F.size("said"))))
+        .select(
+            *(F.col(f"{side}.{MODEL}").alias(name) for side, name in zip("ab", PAIR)),
+            "case_id",
+            LABEL,
+            F.posexplode(F.array("a.score", "b.score")).alias("side", "score"),
+        )
     )
 
 

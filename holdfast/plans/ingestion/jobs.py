@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.operators import csv_lines, profiling, reports, validation
-from holdfast.sources.csv_files import export_csv, read_lines
+from holdfast.sources.csv_files import CsvTable, csv_folders, export_csv, read_lines
 from holdfast.sources.files import fingerprint, output_folder
 from holdfast.sources.inputs import input_path, read_customers, read_input
 from holdfast.sources.schemas import KEY
@@ -54,17 +54,22 @@ def export_customer_csv(spark: SparkSession, data_dir: str, output_dir: str | No
 def generate_customers(
     spark: SparkSession, n_rows: int, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Publish synthetic customers as the CSV export ``customers_csv``, and their churn rate as ``summary``."""
+    """Publish synthetic customers as the CSV export ``customers_csv``, and report their number and churn rate.
+
+    The report, kept as ``summary``, also names the folder of the files.
+    """
     folder = output_folder(spark, output_dir)
     customers = synthetic_customers(spark, n_rows, seed)
-    exported = export_csv(customers, f"{folder}/{CSV_EXPORT}", f"{n_rows} synthetic rows, seed {seed}")
-    publish(reports.overall_churn(customers), folder, "summary")
-    return exported
+    export_csv(customers, f"{folder}/{CSV_EXPORT}", f"{n_rows} synthetic rows, seed {seed}")
+    (files,) = csv_folders(spark, f"{folder}/{CSV_EXPORT}")
+    return publish(reports.overall_churn(customers).withColumn("csv_folder", F.lit(files)), folder, "summary")
 
 
 def generate_customer_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A synthetic stand-in for the customer table, of the same size, for use where real data may not go."""
-    return generate_customers(spark, read_customers(spark, data_dir).count(), output_dir)
+    folder = output_folder(spark, output_dir)
+    generate_customers(spark, read_customers(spark, data_dir).count(), folder)
+    return CsvTable(spark, f"{folder}/{CSV_EXPORT}").read()
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def analyse_churn(
     stages.load(input_dir, line_end)
     in_parallel(spark, lambda stage: stage(), [stages.report, stages.prepare])
     stages.train(candidates)
-    return stages.compare(candidates).drop("seconds")
+    return stages.compare(candidates).drop("seconds").orderBy("position")
 
 
 def load_model(spark: SparkSession, output_dir: str, name: str | None = None) -> classifiers.ChurnModel:

@@ -29,7 +29,9 @@ def largest_share(rows, column) -> float:
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
-def test_ranks_and_running_totals_equal_a_plain_window(skewed, by):
+@pytest.mark.parametrize("coalesced", ["false", "true"], ids=["many slices", "one slice"])
+def test_ranks_and_running_totals_equal_a_plain_window(skewed, session_settings, by, coalesced):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": coalesced})
     order = [F.desc("value"), "id"]
     group, in_order = Window.partitionBy(*by), Window.partitionBy(*by).orderBy(*order)
     assert_same_rows(
@@ -39,7 +41,7 @@ def test_ranks_and_running_totals_equal_a_plain_window(skewed, by):
         ),
     )
     assert_same_rows(
-        running_totals(skewed, by, order, ["value"]).select(*skewed.columns, "cum_value", "all_value"),
+        running_totals(skewed, by, order, ["value"]),
         skewed.withColumns({"cum_value": F.sum("value").over(in_order), "all_value": F.sum("value").over(group)}),
     )
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from holdfast.functions import draws
 from holdfast.functions.risk import rule_risk
 from holdfast.plans.ingestion.jobs import generate_customer_file, generate_customers
+from holdfast.sources.csv_files import read_csv
 from holdfast.sources.schemas import CUSTOMER
 from holdfast.sources.synthetic import CATEGORIES, PAYMENT_METHODS, synthetic_customers
-from holdfast.sources.table import read_output
 from tests.support import assert_same_rows, read_table, records
 
 N = 200_000
@@ -89,9 +89,9 @@ def test_ids_are_padded_but_never_cut(spark):
 
 def test_generated_files_replace_earlier_ones(spark, tmp_path):
     generate_customers(spark, 700, str(tmp_path), seed=1)
-    customers = generate_customers(spark, 300, str(tmp_path))
+    (summary,) = records(generate_customers(spark, 300, str(tmp_path)))
+    customers = read_csv(spark, [summary["csv_folder"]])
     assert_same_rows(customers, synthetic_customers(spark, 300))
-    (summary,) = records(read_output(spark, str(tmp_path), "summary"))
     assert summary["total"] == 300 and summary["churn_rate"] == customers.where("churned = 1").count() / 300
     assert {file.read_text().partition("\n")[0] for file in tmp_path.rglob("*.csv")} == {",".join(CUSTOMER)}
 
