@@ -47,6 +47,7 @@ def cutoff_sweep(customers: DataFrame, last_cutoff: int = 364) -> DataFrame:
     day = F.least(F.greatest(F.col(DAYS), F.lit(0)), F.lit(last_cutoff + 1))
     days = labelled(customers).where(F.col(DAYS).isNotNull()).groupBy(day.alias("cutoff")).agg(*churn_counts())
     cutoffs = customers.sparkSession.range(0, last_cutoff + 2, numPartitions=1)
+    # The window runs over one row per cut-off.
     by_day = Window.orderBy("cutoff")
     later = by_day.rowsBetween(1, Window.unboundedFollowing)
     rest = by_day.rowsBetween(Window.unboundedPreceding, 0)

@@ -24,6 +24,8 @@ MIN_EXCESS = 1e-9
 
 
 class LinearModel:
+    """Numeric terms add up to one slope per known input, so few are collected however long the table is."""
+
     def __init__(self, weights: DataFrame):
         name, is_plain = F.col("input_name"), F.col("match_value").isNull()
         numeric = weights.where((name == INTERCEPT) | (name.isin(*NUMERIC_ATTRIBUTES, *feature_columns()) & is_plain))

@@ -28,19 +28,16 @@ VALID_RANGES = {
 
 def with_problems(customers: DataFrame, ranges: Mapping[str, tuple] = VALID_RANGES) -> DataFrame:
     """Add ``problems``, a list of ``column_name`` and ``problem`` that is empty for a clean record."""
-    found = {name: _problem(name, kind, ranges.get(name)) for name, kind in CUSTOMER.items() if name != KEY}
     entries = [
         F.when(problem.isNotNull(), F.struct(F.lit(name).alias("column_name"), problem.alias("problem")))
-        for name, problem in found.items()
+        for name, problem in _problems(ranges).items()
     ]
     return customers.withColumn("problems", F.array_compact(F.array(*entries)))
 
 
 def is_clean(ranges: Mapping[str, tuple] = VALID_RANGES) -> Column:
     """Whether ``with_problems`` finds nothing, without building its list."""
-    return F.coalesce(
-        *(_problem(name, kind, ranges.get(name)) for name, kind in CUSTOMER.items() if name != KEY)
-    ).isNull()
+    return F.coalesce(*_problems(ranges).values()).isNull()
 
 
 def is_scorable() -> Column:
@@ -58,9 +55,15 @@ def usable(customers: DataFrame) -> DataFrame:
     return customers.where(is_usable())
 
 
+def _problems(ranges: Mapping[str, tuple]) -> dict[str, Column]:
+    return {name: _problem(name, kind, ranges.get(name)) for name, kind in CUSTOMER.items() if name != KEY}
+
+
 def _problem(name: str, kind: str, bounds: tuple | None) -> Column:
     value = F.col(name)
-    problem = F.when(value.isNull() | (F.trim(value) == "") if kind == "string" else value.isNull(), "missing")
+    problem = F.when(value.isNull(), "missing")
+    if kind == "string":
+        problem = problem.when(F.trim(value) == "", "missing")
     low, high = bounds or (None, None)
     if low is not None:
         problem = problem.when(value < low, "out_of_range")

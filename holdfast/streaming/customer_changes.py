@@ -64,7 +64,8 @@ def refresh_feature_table(
 
     run({"features": Flow(deciding_updates(stream_input(spark, data_dir, FEED)), refresh)}, folder, every)
     touched = read_input(spark, data_dir, FEED).select(KEY).distinct()
-    changes = differences(features.read(version=1, keys=touched), features.read(keys=touched))
+    original = read_customers(spark, data_dir).join(touched, KEY, "left_semi")
+    changes = differences(original, features.read(keys=touched))
     return changes.select(KEY, "change_kind", *feature_columns())
 
 

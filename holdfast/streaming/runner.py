@@ -38,7 +38,7 @@ def run(flows: Mapping[str, Flow], folder: str, every: str | None = None) -> Non
     try:
         for name, (stream, on_batch) in flows.items():
             writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-            with _defaults(stream.sparkSession, STATE_SETTINGS):
+            with _stream_defaults(stream.sparkSession):
                 queries.append(writer.start(checkpointLocation=f"{folder}/checkpoints/{name}"))
         while not all([query.awaitTermination(POLL_SECONDS) for query in queries]):
             pass
@@ -81,8 +81,12 @@ def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """For the length of the block, apply those settings for streams that the session leaves open.
+
+    Each shuffle partition has its own store for good, so their number follows the cluster's size.
+    """
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     open_settings = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     for name, value in open_settings.items():
         spark.conf.set(name, value)
