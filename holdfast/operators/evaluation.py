@@ -156,6 +156,7 @@ def monthly_auc_estimates(judged: DataFrame, month: Column, points: int = 1_000)
     Each class of each month is summarised by evenly spaced quantiles, in one combining aggregation
     without a sort. The summaries pool across months, and their own ROC-AUC is the estimate.
     """
+    # As SQL text, the thousand literals cost one call into the JVM.
     shares = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
     summaries = judged.groupBy(MODEL, month.alias("month"), LABEL).agg(
         F.count("*").alias("n_rows"), F.percentile_approx("score", shares, 10 * points).alias("scores")
