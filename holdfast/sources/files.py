@@ -85,12 +85,16 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def create_text(spark: SparkSession, file: str, text: str) -> None:
+    create_file(spark, file, text.encode("utf-8"))
+
+
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
     system, path = _locate(spark, file)
     _, draft = _locate(spark, f"{file.rpartition('/')[0]}/{unique_name('_draft')}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
