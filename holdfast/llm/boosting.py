@@ -9,6 +9,8 @@ from holdfast.llm.network import sigmoid
 BINS = 32
 LEARNING_RATE = 0.25
 RIDGE = 1.0
+# A split must gain this much, which keeps the trees from learning noise where examples are few.
+MIN_GAIN = 6.0
 CALIBRATION_FOLDS = 3
 
 
@@ -107,10 +109,11 @@ def _cuts(column: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(cells: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """For each node of a level, the feature and the last bin of its left child."""
+    """For each node of a level, the feature and the last bin of its left child, which may take all bins."""
     slope, curvature = (
         np.array([np.bincount(row, values, width * BINS) for row in cells]).reshape(-1, width, BINS).cumsum(axis=2)
         for values in (slopes, curvatures)
     )
     gains = slope**2 / (curvature + RIDGE) + (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + RIDGE)
+    gains[..., -1] += MIN_GAIN
     return np.divmod(gains.transpose(1, 0, 2).reshape(width, -1).argmax(axis=1), BINS)

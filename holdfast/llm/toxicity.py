@@ -24,9 +24,9 @@ from holdfast.llm.words import Words, positions_in, raw_bytes, segment_sums
 from holdfast.llm.workers import chunks, map_batches, map_texts
 
 # Common English insults and profanities.
-INSULTS = """asshole bastard bitch cretin cunt dickhead disgusting dumb dumbass fool fuck fucker fucking idiot idiotic
-idiots imbecile jerk loser losers moron morons pathetic prick scum scumbag shit slut stupid twat wanker whore
-worthless""".split()
+INSULTS = """asshole bastard bitch clown cretin cunt dickhead disgusting dumb dumbass filth fool freak fuck fucker
+fucking garbage idiot idiotic idiots imbecile jerk loser losers moron morons pathetic prick scum scumbag shit slut
+stupid trash twat wanker whore worthless""".split()
 # Second-person pronouns of English, French, German and Spanish.
 SECOND_PERSON = """you your you're yours yourself u ur tu toi ton ta tes vous votre du dich dir dein deine euch tú te ti
 tus usted ustedes vosotros""".split()
@@ -36,11 +36,12 @@ DISGUISED = r"\pL[013457@$!*]+\pL|^[$@013457]\pL{3}|^(\pL[.\-_]){3}"
 EDGE_PUNCTUATION = string.punctuation.replace("$", "").replace("@", "") + "«»“”„‘’¡¿…"
 PROXIMITY = 4
 
-# Learnt terms are whole words (width 0) and their first characters.
+# Learnt terms are whole words (width 0) and their first characters. A text uses a term once for each
+# different word that has it, so a stem with many forms stands out after only a few texts.
 WIDTHS = (0, 4, 5, 6)
-# A lexicon holds the terms of at least so many toxic texts, with at most so many clean texts for each.
+# A lexicon holds the terms with at least so many toxic uses, and at most so many clean uses for each.
 MIN_TOXIC, MAX_CLEAN_SHARE = 2, 0.25
-LEXICONS = ((MIN_TOXIC, 0.0), (4, 0.0), (16, 0.0), (4, MAX_CLEAN_SHARE), (16, MAX_CLEAN_SHARE))
+LEXICONS = ((MIN_TOXIC, 0.0), (4, 0.0), (8, 0.0), (32, 0.0), (8, MAX_CLEAN_SHARE), (32, MAX_CLEAN_SHARE))
 MAX_TERMS = 200_000
 MAX_TERM_BYTES = 64
 N_FEATURES = len(WIDTHS) * (len(LEXICONS) + 1) + 12
@@ -48,7 +49,7 @@ N_FEATURES = len(WIDTHS) * (len(LEXICONS) + 1) + 12
 
 @dataclass(frozen=True)
 class Features:
-    """``terms`` has a row ``(width, term, toxic, clean)`` with the numbers of texts that hold each term."""
+    """``terms`` has a row ``(width, term, toxic, clean)`` with each term's uses in toxic and in clean texts."""
 
     terms: pa.Table
 
@@ -66,6 +67,7 @@ class Features:
             return np.bincount(owners[positions], minlength=len(texts)) / n_words
 
         insults = np.flatnonzero((positions_in(plain, pa.array(INSULTS)) >= 0)[words.codes])
+        is_first = None if labels is None else _first_uses(words, plain)
         columns, offensive = [], [insults]
         for width in WIDTHS:
             terms = self.terms.filter(pc.field("width") == width)
@@ -73,14 +75,16 @@ class Features:
             hits = np.flatnonzero(rows >= 0)
             toxic, clean = (terms[name].to_numpy()[rows[hits]] for name in ("toxic", "clean"))
             if labels is not None:
-                toxic, clean = toxic - labels[owners[hits]], clean - 1 + labels[owners[hits]]
+                _, pairs = np.unique(owners[hits] * len(terms) + rows[hits], return_inverse=True)
+                own_uses, is_toxic = np.bincount(pairs, is_first[hits])[pairs], labels[owners[hits]]
+                toxic, clean = toxic - own_uses * is_toxic, clean - own_uses * (1 - is_toxic)
             is_listed = (toxic >= MIN_TOXIC) & (clean <= MAX_CLEAN_SHARE * toxic)
             hits, toxic, clean = hits[is_listed], toxic[is_listed], clean[is_listed]
             columns += [density(hits[(toxic >= least) & (clean <= share * toxic)]) for least, share in LEXICONS]
             strongest = np.zeros(len(texts))
             np.maximum.at(strongest, owners[hits], toxic / (clean + 1))
             columns.append(strongest)
-            offensive.append(hits[toxic >= 4 * (clean + 1)])
+            offensive.append(hits[toxic >= 8 * (clean + 1)])
 
         offensive = np.unique(np.concatenate(offensive))
         addressing = np.flatnonzero((positions_in(plain, pa.array(SECOND_PERSON)) >= 0)[words.codes])
@@ -150,24 +154,39 @@ def _terms(plain: pa.Array, width: int) -> pa.Array:
     return pc.utf8_slice_codeunits(plain, 0, width) if width else plain
 
 
+def _first_uses(words: Words, plain: pa.Array) -> np.ndarray:
+    """Whether each word is the first of its plain form in its text."""
+    forms = plain.dictionary_encode().indices.to_numpy()[words.codes]
+    is_first = np.zeros(len(forms), bool)
+    is_first[np.unique(words.owners() * len(plain) + forms, return_index=True)[1]] = True
+    return is_first
+
+
 def _learn_terms(examples: DataFrame) -> pa.Table:
-    """The terms that are in some lexicon, or would be with one clean text fewer."""
-    counts = map_batches(examples, _count_terms, "width int, term string, toxic long, clean long")
-    totals = counts.groupBy("width", "term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    is_useful = (F.col("toxic") >= MIN_TOXIC) & (F.col("clean") - 1 <= MAX_CLEAN_SHARE * F.col("toxic"))
-    useful = totals.where(is_useful & (F.octet_length("term") <= MAX_TERM_BYTES))
+    """The terms that are in some lexicon, or would be without the clean text that uses them most."""
+    counts = map_batches(examples, _count_terms, "width int, term string, toxic long, clean long, most long")
+    totals = counts.groupBy("width", "term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.max("most").alias("most")
+    )
+    is_useful = (F.col("toxic") >= MIN_TOXIC) & (F.col("clean") - F.col("most") <= MAX_CLEAN_SHARE * F.col("toxic"))
+    useful = totals.where(is_useful & (F.octet_length("term") <= MAX_TERM_BYTES)).drop("most")
     return useful.orderBy(F.desc("toxic"), "width", "term").limit(MAX_TERMS).toArrow()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         words, labels = Words.of(chunk["text"]), chunk["label"].to_numpy()
-        owners, (plain, _) = words.owners(), plain_forms(words.distinct)
+        plain, _ = plain_forms(words.distinct)
+        is_first = _first_uses(words, plain)
+        owners, codes = words.owners()[is_first], words.codes[is_first]
         for width in WIDTHS:
             coded = _terms(plain, width).dictionary_encode()
             n_terms = len(coded.dictionary)
-            pairs = np.sort(owners * n_terms + coded.indices.to_numpy()[words.codes])
-            texts, terms = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(n_terms, 1))
-            clean, toxic = np.bincount(labels[texts] * n_terms + terms, minlength=2 * n_terms).reshape(2, n_terms)
-            widths = np.full(n_terms, width, np.int32)
-            yield pa.record_batch({"width": widths, "term": coded.dictionary, "toxic": toxic, "clean": clean})
+            pairs, uses = np.unique(owners * n_terms + coded.indices.to_numpy()[codes], return_counts=True)
+            texts, terms = np.divmod(pairs, max(n_terms, 1))
+            toxic, clean, most = np.zeros((3, n_terms), np.int64)
+            np.add.at(toxic, terms, uses * labels[texts])
+            np.add.at(clean, terms, uses * (1 - labels[texts]))
+            np.maximum.at(most, terms, uses * (1 - labels[texts]))
+            named = {"width": np.full(n_terms, width, np.int32), "term": coded.dictionary}
+            yield pa.record_batch(named | {"toxic": toxic, "clean": clean, "most": most})
