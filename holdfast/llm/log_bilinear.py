@@ -40,11 +40,11 @@ class LogBilinear:
 
     def histories(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each position, the units before it in its text. One more input stands for "before the text"."""
-        lengths = np.diff(offsets)
+        places = np.arange(len(units)) - np.repeat(offsets[:-1], np.diff(offsets))
         histories = np.empty((len(units), self.context), np.int32)
         for back in range(1, self.context + 1):
             histories[back:, back - 1] = units[:-back]
-            histories[offsets[:-1][lengths >= back] + back - 1, back - 1 :] = len(self.shares)
+            histories[places < back, back - 1] = len(self.shares)
         return histories
 
     def train(self, units: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
