@@ -11,8 +11,10 @@ from holdfast.plans.lifecycle import jobs as lifecycle
 from holdfast.plans.modelling import analysis, inputs, training
 from holdfast.plans.monitoring import jobs as monitoring
 from holdfast.plans.reporting import jobs as reporting
+from holdfast.plans.scoring import consolidation
 from holdfast.plans.scoring import jobs as scoring
 from holdfast.session import build_session
+from holdfast.settings import SETTINGS
 from holdfast.sources.table import Table
 from holdfast.streaming import csv_ingest, customer_changes, purchases, scores
 
@@ -24,6 +26,7 @@ JOB_MODULES = (
     training,
     monitoring,
     scoring,
+    consolidation,
     lifecycle,
     csv_ingest,
     customer_changes,
@@ -68,6 +71,8 @@ def parser() -> argparse.ArgumentParser:
                 kind, meaning = OPTIONS[parameter.name]
                 option, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
                 command.add_argument(option, type=kind, required=required, default=argparse.SUPPRESS, help=meaning)
+        for option, setting in SETTINGS.items():
+            command.add_argument("--" + option.replace("_", "-"), type=int, metavar="N", help=setting.meaning)
         command.add_argument("--save-as", metavar="PATH", help="also keep the result as a table")
         command.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows of the result to print")
     return commands
@@ -77,6 +82,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(parser().parse_args(arguments))
     job, save_as, shown_rows = (options.pop(name) for name in ("job", "save_as", "show"))
     spark = spark or build_session()
+    for option, setting in SETTINGS.items():
+        if (value := options.pop(option)) is not None:
+            spark.conf.set(setting.key, value)
     result = job(spark, **options)
     if save_as:
         result = Table(spark, save_as).replace(result)

@@ -42,18 +42,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows as a checkpoint, and about how many bytes they hold."""
+    fixed = checkpoint(rows)
+    return fixed, fixed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure the rows, and mark them for broadcast if they fit. Otherwise a join shuffles them."""
-    fixed = checkpoint(rows)
-    size = fixed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    fixed, size = measured(rows)
     return F.broadcast(fixed) if size <= max_bytes else fixed
 
 
-def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:
+def in_parallel(spark: SparkSession, work: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """``work`` applied to each item, with the Spark jobs of several items running at once.
 
     Iterative fits and small writes leave most executors idle between their stages.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -15,7 +15,7 @@ from holdfast.execution import cached
 from holdfast.functions.columns import as_double
 from holdfast.operators.classifiers import VECTOR, feature_vector
 from holdfast.operators.preparation import Scaling
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import LABEL
 
 # A finite optimum is reached in a dozen steps. Under separation the steps never shrink.

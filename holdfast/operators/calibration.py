@@ -1,5 +1,6 @@
 """Whether scores can be read as probabilities, and the map that makes them so."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -7,11 +8,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.execution import broadcast_if_small, checkpoint
+from holdfast.execution import broadcast_if_small, checkpoint, shuffle_partitions
 from holdfast.operators.evaluation import MODEL
 from holdfast.operators.ordering import SLICE, sliced
 from holdfast.sources.schemas import LABEL
 
+SCORES_PER_SLICE = 500_000
+
 
 def reliability(judged: DataFrame, n_bands: int = 10) -> DataFrame:
     """Predicted against observed churn in equal bands of [0, 1], and each model's mean gap."""
@@ -32,7 +35,7 @@ def reliability(judged: DataFrame, n_bands: int = 10) -> DataFrame:
     return bands.withColumn("calibration_error", F.sum(gap).over(model) / F.sum("n_rows").over(model))
 
 
-def isotonic_calibration(judged: DataFrame) -> DataFrame:
+def isotonic_calibration(judged: DataFrame, scores_per_slice: int = SCORES_PER_SLICE) -> DataFrame:
     """Each model's least-squares non-decreasing fit of the outcome, at every distinct score.
 
     Neighbouring scores are pooled wherever the churn rate fails to rise, and the order of pooling
@@ -40,10 +43,13 @@ def isotonic_calibration(judged: DataFrame) -> DataFrame:
     those of the model's other slices. Pools have distinct rates, which keeps them few: n rows make
     at most about n^(2/3), and typically n^(1/3).
     """
-    levels = judged.groupBy(MODEL, "score").agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("n_churned"))
+    levels = checkpoint(
+        judged.groupBy(MODEL, "score").agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("n_churned"))
+    )
+    n_slices = max(math.ceil(levels.count() / scores_per_slice), shuffle_partitions(levels.sparkSession))
     counts = "score double, n_rows bigint, n_churned bigint"
     in_slices = checkpoint(
-        sliced(levels, [MODEL], ["score"])
+        sliced(levels, [MODEL], ["score"], n_slices)
         .groupBy(MODEL, SLICE)
         .applyInPandas(_pooling(), f"{MODEL} string, {SLICE} int, {counts}, pool bigint, calibrated double")
     )
@@ -58,18 +64,19 @@ def isotonic_calibration(judged: DataFrame) -> DataFrame:
 
 
 def _pooling() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Pooling of adjacent violators, as a closure so that executors need not import this package."""
+    """Pooling of adjacent violators in one pass, as a closure so that executors need not import this package."""
 
     def pool(levels: pd.DataFrame) -> pd.DataFrame:
         levels = levels.sort_values("score", ignore_index=True)
-        starts, n_rows, n_churned = np.arange(len(levels)), levels["n_rows"].values, levels["n_churned"].values
-        while True:
-            rates = n_churned / n_rows
-            rising = np.flatnonzero(np.concatenate(([True], rates[1:] > rates[:-1])))
-            if len(rising) == len(rates):
-                break
-            starts, n_rows, n_churned = starts[rising], *(np.add.reduceat(n, rising) for n in (n_rows, n_churned))
-        pool_of_level = np.searchsorted(starts, np.arange(len(levels)), side="right") - 1
-        return levels.assign(pool=pool_of_level, calibrated=rates[pool_of_level])
+        stack = []
+        for n_rows, n_churned in zip(levels["n_rows"].tolist(), levels["n_churned"].tolist()):
+            n_levels = 1
+            while stack and stack[-1][2] * n_rows >= n_churned * stack[-1][1]:
+                more_levels, more_rows, more_churned = stack.pop()
+                n_levels, n_rows, n_churned = n_levels + more_levels, n_rows + more_rows, n_churned + more_churned
+            stack.append((n_levels, n_rows, n_churned))
+        n_levels, n_rows, n_churned = np.array(stack).T
+        pool_of_level = np.repeat(np.arange(len(stack)), n_levels)
+        return levels.assign(pool=pool_of_level, calibrated=(n_churned / n_rows)[pool_of_level])
 
     return pool

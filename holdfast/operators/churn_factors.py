@@ -11,7 +11,7 @@ from holdfast.functions.columns import decile
 from holdfast.functions.risk import rule_risk, rules_met
 from holdfast.operators.ordering import row_numbers, running_totals
 from holdfast.operators.reports import churn_counts, labelled, partial_sums, pooled_mean, stack_segments
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY, LABEL, TEXT_ATTRIBUTES
 
 DAYS = "days_since_last_purchase"

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import cached, in_parallel
 from holdfast.functions.columns import as_double, flag
-from holdfast.functions.draws import DEFAULT_SEED
+from holdfast.functions.draws import DEFAULT_SEED, uniform
 from holdfast.operators.preparation import INPUT_NAMES, Preparation
+from holdfast.settings import MAX_TRAINING_ROWS, MIN_TASKS, ROWS_PER_TASK
 from holdfast.sources.files import shared_folder
 from holdfast.sources.schemas import KEY, LABEL
 
@@ -24,12 +25,6 @@ TREE_COLUMNS = {"featuresCol": VECTOR, "labelCol": CLASS}
 
 REGRESSION, FOREST, BOOSTING = "Logistic Regression", "Random Forest", "Gradient Boosted Trees"
 
-# A fit runs hundreds of short stages, each with a fixed cost per task.
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 500_000
-TASKS_PER_STEP = 8
-# Every level of a tree shuffles between all pairs of tasks, so beyond this they grow instead.
-MAX_TASKS = 32_768
 # Rows alike in these inputs take the same paths through a tree. Placing them next to each other
 # keeps those paths in the processor's cache, which takes over a third off a forest's fit.
 LOCALITY_INPUTS = (
@@ -75,18 +70,12 @@ def binary_class() -> Column:
     return as_double(LABEL).alias(CLASS, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
-def task_count(n_rows: int) -> int:
-    """How many tasks share the work on so many rows.
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks share the work on so many rows, by the settings ``ROWS_PER_TASK`` and ``MIN_TASKS``.
 
     The cluster's size plays no part, since sampling models would change with it.
     """
-    steps = math.ceil(n_rows / (TASKS_PER_STEP * MAX_ROWS_PER_TASK))
-    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), steps * TASKS_PER_STEP, MAX_TASKS))
-
-
-def spread(prepared: DataFrame, n_rows: int) -> DataFrame:
-    """Let several tasks score a table so small that its scan may have only one."""
-    return prepared.repartition(task_count(n_rows), KEY) if n_rows <= MAX_ROWS_PER_TASK else prepared
+    return max(math.ceil(n_rows / ROWS_PER_TASK.of(spark)), MIN_TASKS.of(spark))
 
 
 @contextmanager
@@ -97,15 +86,18 @@ def training_set(
 
     Trees sample by position, so for them the rows are laid out by their content: neither the order
     of the input nor a recomputed partition changes the model. A regression samples nothing and is
-    spared that shuffle.
+    spared that shuffle. The setting ``MAX_TRAINING_ROWS`` thins the rows out by a hash of the customer.
     """
+    spark = prepared.sparkSession
     # MLlib checkpoints long fits once the shared folder is set up.
-    shared_folder(prepared.sparkSession)
+    shared_folder(spark)
+    if (bound := MAX_TRAINING_ROWS.of(spark)) and (n_rows := prepared.count()) > bound:
+        prepared, n_rows = prepared.where(uniform(KEY, "training", DEFAULT_SEED) < bound / n_rows), bound
     if not all(isinstance(estimator, LogisticRegression) for estimator in estimators):
         alike = [F.col("features")[INPUT_NAMES.index(name)] for name in LOCALITY_INPUTS]
         prepared = (
             prepared.select(F.xxhash64(KEY, "features").alias("_position"), "features", LABEL)
-            .repartition(task_count(prepared.count() if n_rows is None else n_rows), "_position")
+            .repartition(task_count(spark, prepared.count() if n_rows is None else n_rows), "_position")
             .sortWithinPartitions(*alike, "_position", LABEL)
         )
     with cached(prepared.select(feature_vector(), LABEL, binary_class())) as rows:

@@ -9,7 +9,7 @@ from holdfast.functions.columns import sum_of
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.operators.classifiers import VECTOR, feature_vector, task_count
 from holdfast.operators.preparation import Scaling
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY, LABEL
 
 # What segments are made of. They are numbered by the first, from recent to long gone.
@@ -53,5 +53,5 @@ def _with_cluster(points: DataFrame, n_rows: int, k: int, seed: int) -> DataFram
     )
     vector = feature_vector(len(BEHAVIOUR))
     # The first centres are sampled by position, so the rows are laid out by customer.
-    laid_out = points.select(KEY, "features").repartition(task_count(n_rows), KEY).sortWithinPartitions(KEY)
+    laid_out = points.select(KEY, "features").repartition(task_count(points.sparkSession, n_rows), KEY).sortWithinPartitions(KEY)
     return k_means.fit(checkpoint(laid_out).select(vector)).transform(points.select("*", vector))

@@ -11,6 +11,8 @@ from holdfast.functions.csv_fields import TYPE_PATTERNS, field_text, field_value
 from holdfast.sources.schemas import CUSTOMER, KEY, LABEL
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+BLOCK = ["file_name", "block_start"]
+LINES_PER_STRETCH = 100_000
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str] = CUSTOMER, key: str = KEY) -> DataFrame:
@@ -47,23 +49,12 @@ def judged_file_lines(lines: DataFrame) -> Iterator[DataFrame]:
     place in their block plus the sizes of the file's earlier blocks. So no file is gathered in
     one task, and the good lines are not shuffled.
     """
-    block = ["file_name", "block_start"]
     parsed = parse_lines(lines.withColumn("_row", F.monotonically_increasing_id()))
     with stored(parsed.withColumn("raw_line", F.when(~_is_good(), F.col("raw_line")))) as rows:
-        earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-        blocks = checkpoint(
-            rows.groupBy(*block)
-            .agg(
-                F.count("*").alias("size"),
-                F.min("_row").alias("first"),
-                F.min_by(_is_good(), "_row").alias("starts_well"),
-            )
-            .withColumn("n_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-        )
-        shifts = blocks.select(*block, (F.col("n_before") - F.col("first") + 1).alias("shift"))
+        blocks = _blocks(rows, F.min_by(_is_good(), "_row").alias("starts_well"))
         faulty = (
             rows.where(~_is_good())
-            .join(shifts, block)
+            .join(blocks.select(*BLOCK, "shift"), BLOCK)
             .withColumn("line_no", F.col("_row") + F.col("shift"))
             .withColumn("status", _status(F.lit(REJECTED)))
         )
@@ -74,6 +65,14 @@ def judged_file_lines(lines: DataFrame) -> Iterator[DataFrame]:
         yield judged.drop("block_start", "_row")
 
 
+@contextmanager
+def numbered_file_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    """Lines straight from files as ``file_name``, ``line_no`` and ``raw_line``, valid within the block."""
+    with stored(lines.withColumn("_row", F.monotonically_increasing_id())) as rows:
+        numbered = rows.join(broadcast_if_small(_blocks(rows).select(*BLOCK, "shift")), BLOCK)
+        yield numbered.select("file_name", (F.col("_row") + F.col("shift")).alias("line_no"), "raw_line")
+
+
 def accepted_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("status") == ACCEPTED).select(*CUSTOMER)
 
@@ -109,8 +108,16 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .select("file_name", F.col("raw_line").alias("header"), split_fields(F.col("raw_line")).alias("names"))
         .where(F.col("names").isNotNull())
     )
-    shapes = broadcast_if_small(headers.select("file_name", "header", F.size("names").alias("width")))
-    body = filled.where("line_no > 1").join(shapes, "file_name").where(F.col("raw_line") != F.col("header"))
+    # A header is copied to each stretch of its file, so that a shuffle would spread a large file.
+    stretch = F.floor(F.col("line_no") / LINES_PER_STRETCH).alias("stretch")
+    stretches = lines.select("file_name", stretch).distinct()
+    shapes = stretches.join(headers.select("file_name", "header", F.size("names").alias("width")), "file_name")
+    body = (
+        filled.where("line_no > 1")
+        .select("*", stretch)
+        .join(broadcast_if_small(shapes), stretches.columns)
+        .where(F.col("raw_line") != F.col("header"))
+    )
     fields = (
         _computed_once(body, _fields=split_fields(F.col("raw_line")))
         .where(F.size("_fields") == F.col("width"))
@@ -135,6 +142,17 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(rows: DataFrame, *findings: Column) -> DataFrame:
+    """Each block of each file, with the ``shift`` that turns its ``_row`` numbers into line numbers."""
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    return checkpoint(
+        rows.groupBy(*BLOCK)
+        .agg(F.count("*").alias("size"), F.min("_row").alias("first"), *findings)
+        .withColumn("n_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        .withColumn("shift", F.col("n_before") - F.col("first") + 1)
+    )
+
+
 def _is_good() -> Column:
     return F.col("reason").isNull()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.execution import checkpoint
 from holdfast.functions.columns import as_double, floor_div
 from holdfast.operators.ordering import running_totals
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
 
 SIDES = ("n_base", "n_current")

@@ -14,7 +14,7 @@ from holdfast.functions.features import feature_columns
 from holdfast.functions.metrics import sigmoid
 from holdfast.operators.lookup import TextLookup
 from holdfast.operators.preparation import INPUT_NAMES, NUMERIC_INPUTS, Preparation, with_features
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
 
 INTERCEPT = "intercept"

@@ -1,11 +1,11 @@
 """Numbers attached to text values, such as category codes or a model's weights."""
 
-from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.execution import MAX_BROADCAST_BYTES, checkpoint, measured
 from holdfast.operators.skew import heavy_keys, lookup_join
 
 MAX_INLINE_ENTRIES = 256
@@ -14,37 +14,40 @@ MAX_INLINE_ENTRIES = 256
 class TextLookup:
     """A table of ``column_name``, ``text_value`` and ``value``, unique in the first two.
 
-    A short table is written into the query, which then needs no join. A longer one stays a
-    DataFrame, so a column of free text cannot exhaust any one machine.
+    Each column is treated by its own size, and the values are the same whichever way they are found.
+    A few entries are written into the query, and more are broadcast if they fit. Only a column of free
+    text, too large for one machine, is joined by a shuffle.
     """
 
-    def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        self.entries = entries.select("column_name", "text_value", "value")
-        head = self.entries.limit(max_inline + 1).collect()
-        self._inline = head if len(head) <= max_inline else None
+    def __init__(
+        self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ):
+        self.entries = checkpoint(entries.select("column_name", "text_value", "value"))
+        self._max_broadcast_bytes = max_broadcast_bytes
+        self._sizes = dict(self.entries.groupBy("column_name").count().collect())
+        long_columns = [column for column, size in self._sizes.items() if size > max_inline]
+        self._inline = self.entries.where(~F.col("column_name").isin(long_columns)).collect()
+        self._tables = {column: measured(self.entries.where(F.col("column_name") == column)) for column in long_columns}
 
     def sizes(self) -> dict[str, int]:
         """The number of entries of each column."""
-        if self._inline is None:
-            return dict(self.entries.groupBy("column_name").count().collect())
-        return dict(Counter(entry.column_name for entry in self._inline))
+        return dict(self._sizes)
 
     def attach(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """For each text column in ``outputs``, add its number under the given name; null if unknown."""
-        if self._inline is None:
-            return self._joined(rows, outputs)
-        return rows.withColumns({output: self._inlined(column) for column, output in outputs.items()})
+        inlined = {output: self._inlined(column) for column, output in outputs.items() if column not in self._tables}
+        result = rows.withColumns(inlined) if inlined else rows
+        for column in (column for column in outputs if column in self._tables):
+            known, size = self._tables[column]
+            table = known.select(F.col("text_value").alias(column), F.col("value").alias(outputs[column]))
+            if size <= self._max_broadcast_bytes:
+                result = result.join(F.broadcast(table), column, "left")
+            else:
+                result = lookup_join(result, table, column, [] if rows.isStreaming else heavy_keys(rows, column))
+        return result.select(*rows.columns, *outputs.values())
 
     def _inlined(self, column: str) -> Column:
         known = {entry.text_value: entry.value for entry in self._inline if entry.column_name == column}
         if not known:
             return F.lit(None).cast("double")
         return F.try_element_at(F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values()))), F.col(column))
-
-    def _joined(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-        result = rows
-        for column, output in outputs.items():
-            known = self.entries.where(F.col("column_name") == column)
-            table = known.select(F.col("text_value").alias(column), F.col("value").alias(output))
-            result = lookup_join(result, table, column, [] if rows.isStreaming else heavy_keys(rows, column))
-        return result.select(*rows.columns, *outputs.values())

@@ -17,13 +17,14 @@ SLICE = "_slice"
 GROUP = "_group"
 
 
-def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``SLICE``, which never falls along ``order`` within a group.
+def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n_slices: int | None = None) -> DataFrame:
+    """Add ``SLICE``, which never falls along ``order`` within a group. By default Spark picks their number.
 
     The cuts come from a sample, so checkpoint the result before reading it more than once. Rows
     that tie on the whole order share a slice: aggregate ties first, or end the order in a key.
     """
-    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    ranged = rows.repartitionByRange(n_slices, *by, *order) if n_slices else rows.repartitionByRange(*by, *order)
+    return ranged.withColumn(SLICE, F.spark_partition_id())
 
 
 def running_totals(
@@ -33,14 +34,8 @@ def running_totals(
     slices = checkpoint(_with_group(sliced(rows, by, order), by))
     in_slice = Window.partitionBy(GROUP, SLICE)
     up_to_row = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    if _is_single(slices):
-        placed = slices.coalesce(1).withColumns(
-            {f"_before_{name}": F.lit(0) for name in values}
-            | {f"all_{name}": F.sum(name).over(in_slice) for name in values}
-        )
-    else:
-        sums = slices.groupBy(GROUP, SLICE).agg(*(F.sum(name).alias(name) for name in values))
-        placed = slices.join(_offsets(sums, values), [GROUP, SLICE])
+    sums = slices.groupBy(GROUP, SLICE).agg(*(F.sum(name).alias(name) for name in values))
+    placed = slices.join(_offsets(sums, values), [GROUP, SLICE])
     totals = {f"cum_{name}": F.col(f"_before_{name}") + F.sum(name).over(up_to_row) for name in values}
     return placed.withColumns(totals).select(*rows.columns, *totals, *(f"all_{name}" for name in values))
 
@@ -49,23 +44,12 @@ def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName
     """Add ``place``, the row's number in its group from 1, and ``group_size``."""
     in_order = sliced(rows, by, order).sortWithinPartitions(*by, *order)
     slices = checkpoint(_with_group(in_order, by).withColumn("_row", F.monotonically_increasing_id()))
-    if _is_single(slices):
-        group = Window.partitionBy(GROUP)
-        placed = slices.coalesce(1).withColumns(
-            {"_before_rows": F.lit(0), "_first_row": F.min("_row").over(group), "all_rows": F.count("*").over(group)}
-        )
-    else:
-        sizes = slices.groupBy(GROUP, SLICE).agg(F.count("*").alias("rows"), F.min("_row").alias("_first_row"))
-        placed = slices.join(broadcast_if_small(_offsets(sizes, ["rows"])), [GROUP, SLICE])
+    sizes = slices.groupBy(GROUP, SLICE).agg(F.count("*").alias("rows"), F.min("_row").alias("_first_row"))
+    placed = slices.join(broadcast_if_small(_offsets(sizes, ["rows"])), [GROUP, SLICE])
     place = F.col("_before_rows") + F.col("_row") - F.col("_first_row") + 1
     return placed.select(*rows.columns, place.alias("place"), F.col("all_rows").alias("group_size"))
 
 
-def _is_single(slices: DataFrame) -> bool:
-    """Whether Spark found the rows few enough for one slice, which then needs nothing from others."""
-    return slices.rdd.getNumPartitions() == 1
-
-
 def _with_group(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Structs that hold nulls are equal in a join, so null is a group like any other."""
     return rows.withColumn(GROUP, F.struct(*by) if by else F.lit(0))

@@ -13,7 +13,7 @@ from holdfast.functions.features import DEFAULT_THRESHOLDS, Thresholds, feature_
 from holdfast.operators.lookup import TextLookup
 from holdfast.operators.ordering import row_numbers
 from holdfast.operators.validation import usable
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY, LABEL, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
 
 # The derived features that models see. The purchase year is left out: later years are always new.

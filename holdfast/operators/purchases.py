@@ -56,7 +56,7 @@ def customer_records(purchases: DataFrame, returns: DataFrame) -> DataFrame:
         attributed(purchases)
         .withColumn("review_length", F.length("review_text"))
         .select("purchase_id", KEY, "purchased_at", *of_purchase, *of_payment)
-        .dropDuplicates(["purchase_id"])
+        .distinct()
         .join(returned, "purchase_id", "left")
         .groupBy(KEY)
         .agg(last.alias("last"), (F.count("*") - 1).alias("total_past_purchases"), F.count("returned").alias("returns"))
@@ -71,6 +71,61 @@ def customer_records(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def snapshots(purchases: DataFrame, returns: DataFrame) -> DataFrame:
+    """At every month's end, what was known by then about each active buyer, and whether they then lapsed.
+
+    A purchase or a return is known once it has been received. The label looks 90 days ahead at all
+    purchases, however late they came, and is null where the log ends before that.
+    """
+    returned = returns.groupBy("purchase_id").agg(F.min(month_number(utc_date("received_at"))).alias("returned_in"))
+    known_in = month_number(F.greatest("purchase_date", utc_date("received_at")))
+    details = ["purchase_date", "purchase_amount", "rating"]
+    once_each = attributed(purchases).select("purchase_id", KEY, known_in.alias("month"), *details).distinct()
+    # A purchase is one event, and its return a second one in the month when both are known.
+    is_return = F.explode(F.when(F.col("returned_in").isNull(), F.lit([False])).otherwise(F.lit([False, True])))
+    events = once_each.join(returned, "purchase_id", "left").withColumn("is_return", is_return).select(
+        KEY,
+        F.when(F.col("is_return"), F.greatest("month", "returned_in")).otherwise(F.col("month")).alias("month"),
+        "is_return",
+        *(F.when(~F.col("is_return"), F.col(name)).alias(name) for name in details),
+    )
+    sums = {
+        "n_purchases": F.count("purchase_date"),
+        "n_returned": F.count_if("is_return"),
+        "total_spent": F.sum("purchase_amount"),
+        "stars": F.sum("rating"),
+        "n_rated": F.count("rating"),
+    }
+    months = events.groupBy(KEY, "month").agg(
+        F.collect_set("purchase_date").alias("days"), *(total.alias(name) for name, total in sums.items())
+    )
+    in_time = Window.partitionBy(KEY).orderBy("month")
+    known = months.select(
+        KEY,
+        "month",
+        F.lead("month").over(in_time).alias("next_month"),
+        F.max(F.array_max("days")).over(in_time).alias("last_purchase"),
+        F.flatten(F.collect_list("days").over(Window.partitionBy(KEY))).alias("all_days"),
+        *(F.sum(name).over(in_time).alias(name) for name in sums),
+    ).withColumn("horizon", horizon(purchases))
+
+    last_day = F.least(F.date_add("last_purchase", LAPSE_DAYS), "horizon")
+    last_month = F.least(F.col("next_month") - 1, month_number(F.date_add(last_day, 1)) - 1)
+    taken = known.where(F.col("month") <= last_month).withColumn("end_of", F.explode(F.sequence("month", last_month)))
+    date = F.col("snapshot_date")
+    comes_back = F.exists("all_days", lambda day: F.datediff(day, date).between(1, LAPSE_DAYS))
+    return taken.withColumn("snapshot_date", F.last_day(month_start(F.col("end_of")))).select(
+        date,
+        KEY,
+        F.datediff(date, "last_purchase").alias("days_since_last_purchase"),
+        "n_purchases",
+        "n_returned",
+        "total_spent",
+        F.try_divide("stars", "n_rated").alias("avg_rating"),
+        F.when(F.date_add(date, LAPSE_DAYS) <= F.col("horizon"), flag(~comes_back)).alias("churned"),
+    )
+
+
 def monthly_flow(purchases: DataFrame) -> DataFrame:
     """For every month of the log: the customers who are active, new, lapsed or won back at its end."""
     # A purchase keeps its customer active from its own month until the month in which they would lapse.

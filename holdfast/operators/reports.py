@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import is_binary
 from holdfast.operators.profiling import MAIN_MEASURES
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY, LABEL
 
 # Each reported mean as (the column it averages, its decimals).

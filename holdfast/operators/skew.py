@@ -5,21 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.execution import shuffle_partitions
+
 HEAVY_KEY_ROWS = 50_000
-MAX_HEAVY_KEYS = 1_000
 SAMPLED_ROWS_PER_HEAVY_KEY = 50
 SALT = "_salt"
 
 
 def heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS) -> list:
-    """The most frequent keys with about ``min_rows`` rows or more, null included.
+    """All keys, null included, with about ``min_rows`` rows or more and at least half of a task's fair share.
 
-    They are estimated from a sample. That only steers how work is spread, never its result.
+    So there are at most two for each shuffle partition. They are estimated from a sample, which only
+    steers how work is spread, never its result.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)
-    return [row[key] for row in heaviest.collect()]
+    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    heavy = counts.where((F.col("count") >= min_rows * fraction) & (F.col("count") >= fair_share / 2))
+    return [row[key] for row in sorted(heavy.collect(), key=lambda row: -row["count"])]
 
 
 def is_among(key: str, values: Sequence) -> Column:
@@ -33,7 +36,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, heavy: Sequence) ->
     """Left join to a table with unique keys, spreading the rows of ``heavy`` keys over all tasks."""
     if not heavy:
         return rows.join(table, key, "left")
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
     is_heavy = is_among(key, heavy)
     salted = rows.withColumn(SALT, F.when(is_heavy, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_heavy, n_salts - 1).otherwise(0))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import as_double, none_null
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.reports import churn_counts, labelled
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import LABEL, NUMERIC_ATTRIBUTES
 
 ROOT = 1

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
-from holdfast.operators import csv_lines, profiling, reports, validation
-from holdfast.sources.csv_files import CsvTable, csv_folders, export_csv, read_lines
+from holdfast.operators import csv_lines, deliveries, profiling, reports, validation
+from holdfast.sources.csv_files import CsvTable, csv_folders, export_csv, read_csv, read_lines
 from holdfast.sources.files import fingerprint, output_folder
-from holdfast.sources.inputs import input_path, read_customers, read_input
+from holdfast.sources.inputs import input_path, published_customers, read_customers, read_input
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY
 from holdfast.sources.synthetic import synthetic_customers
 from holdfast.sources.table import publish, publish_all
@@ -35,6 +36,29 @@ def load_customer_files(
     return customers
 
 
+def scan_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Any well-formed CSV files with one header, read by column name with inferred types.
+
+    A large file is split over many tasks. Only an export of this library may have line breaks in its fields.
+    """
+    is_export = CsvTable(spark, input_dir).exists()
+    return read_csv(spark, csv_folders(spark, input_dir), line_breaks=is_export)
+
+
+def audit_customer_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, line_end: str | None = None
+) -> DataFrame:
+    """Per CSV file, what a load by position lets through: a wrong header, resent lines and conflicting records.
+
+    The files whose header is not the expected one are kept as ``unexpected_headers``.
+    """
+    folder = output_folder(spark, output_dir)
+    with csv_lines.numbered_file_lines(read_lines(spark, input_dir, line_end)) as lines:
+        report = publish(deliveries.audit(lines), folder, "delivery_audit")
+    publish(report.where(~F.col("header_ok")), folder, "unexpected_headers")
+    return report
+
+
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived CSV line that cannot be loaded, with its place and what is wrong with it."""
     return csv_lines.rejected_lines(csv_lines.judge_lines(read_input(spark, data_dir, "customer_csv_lines")), "line_id")
@@ -46,9 +70,17 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_customer_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the customer table as the CSV export ``customers_csv``, and read it back."""
-    source = fingerprint(spark, input_path(data_dir, "customer_records"))
-    return export_csv(read_customers(spark, data_dir), f"{output_folder(spark, output_dir)}/{CSV_EXPORT}", source)
+    """Publish the customer table as the CSV export ``customers_csv``, and read it back.
+
+    The table ``export_location`` names the folder that holds the current rows and no others, for any
+    CSV reader. Earlier exports stay in folders of their own until they are expired.
+    """
+    folder, published = output_folder(spark, output_dir), published_customers(spark, data_dir)
+    source = fingerprint(spark, published.path if published else input_path(data_dir, "customer_records"))
+    exported = export_csv(read_customers(spark, data_dir), f"{folder}/{CSV_EXPORT}", source)
+    location = local_rows(spark, [csv_folders(spark, f"{folder}/{CSV_EXPORT}")], "csv_folder string")
+    publish(location, folder, "export_location")
+    return exported
 
 
 def generate_customers(
@@ -74,6 +106,8 @@ def generate_customer_file(spark: SparkSession, data_dir: str, output_dir: str |
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table's size, and each column's stored type, nulls and distinct values."""
+    if published_customers(spark, data_dir):
+        return profiling.profile(read_customers(spark, data_dir))
     return profiling.profile(spark.read.parquet(input_path(data_dir, "customer_records")))
 
 

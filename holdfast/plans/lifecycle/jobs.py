@@ -20,6 +20,12 @@ def customer_records_from_purchases(spark: SparkSession, data_dir: str, output_d
     return publish(records, output_folder(spark, output_dir), "buyers")
 
 
+def churn_snapshots_from_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The table ``snapshots``: training rows for each month's end, labelled by the next 90 days of real buying."""
+    taken = purchases.snapshots(_purchases(spark, data_dir), read_input(spark, data_dir, "return_log"))
+    return publish(taken, output_folder(spark, output_dir), "snapshots")
+
+
 def monthly_churn_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the customers who are new, active, lapsed after 90 idle days, or won back."""
     return purchases.monthly_flow(_purchases(spark, data_dir))

@@ -19,7 +19,7 @@ from holdfast.plans.modelling.training import TOP_INPUT_TABLES, publish_top_inpu
 from holdfast.plans.reporting.jobs import REPORT_TABLES, publish_exploration
 from holdfast.sources.csv_files import csv_folders
 from holdfast.sources.files import fingerprint, output_folder, unique_name
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.table import Table, publish, publish_all, read_output
 
 RESULT_SCHEMA = f"{MODEL} string, {model_selection.QUALITY}, seconds double, classifier string"
@@ -79,7 +79,7 @@ class _Stages:
             publish_model_data(self._read("customers"), self.folder, self.label)
 
     def train(self, candidates: Mapping[str, Estimator]) -> None:
-        """Fit, measure and save the missing models side by side. Each is a stage of its own."""
+        """Fit, measure and save the missing models, each a stage of its own. They take turns, so their times compare."""
         missing = {
             name: estimator
             for name, estimator in candidates.items()
@@ -88,7 +88,8 @@ class _Stages:
         if missing:
             n_rows = self._read("model_data").first().n_train
             with classifiers.training_set(self._read("train_set"), missing.values(), n_rows) as rows:
-                in_parallel(self.spark, lambda name: self._train_one(name, missing[name], rows), missing)
+                for name, estimator in missing.items():
+                    self._train_one(name, estimator, rows)
 
     def compare(self, candidates: Mapping[str, Estimator]) -> DataFrame:
         sizes = self._read("model_data").first()

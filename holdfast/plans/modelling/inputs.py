@@ -1,14 +1,16 @@
 """From the customer table to model-ready data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators import preparation
 from holdfast.operators.preparation import CategoryCodes, Preparation, with_features, with_split
 from holdfast.operators.validation import is_usable, usable
 from holdfast.sources.files import output_folder, unique_name
-from holdfast.sources.inputs import local_rows, read_customers
-from holdfast.sources.schemas import KEY
-from holdfast.sources.table import publish, publish_all, read_output
+from holdfast.sources.inputs import read_customers
+from holdfast.sources.local import local_rows
+from holdfast.sources.schemas import KEY, LABEL
+from holdfast.sources.table import publish, publish_parted, read_output
 
 MODEL_DATA_TABLES = ("train_set", "test_set", "unusable_rows", "model_data")
 
@@ -52,15 +54,21 @@ def publish_model_data(customers: DataFrame, folder: str, label: str | None = No
 
     The table ``model_data``, written last, counts all three and names the preparation's folder.
     """
-    fitted, prepared = preparation.prepare(customers)
+    fitted = Preparation.fit(usable(customers))
     saved_as = unique_name("preparation")
     fitted.save(f"{folder}/{saved_as}")
-    parts = {
-        "train_set": preparation.side(prepared, preparation.TRAIN),
-        "test_set": preparation.side(prepared, preparation.TEST),
-        "unusable_rows": customers.where(~is_usable()),
-    }
-    written = publish_all(parts, folder, label)
+    # One scan and one write make all three tables. Each row is null in the columns that its table lacks.
+    prepared = [KEY, LABEL, "features", "split"]
+    columns = {"train_set": prepared, "test_set": prepared, "unusable_rows": customers.columns}
+    rows = fitted.transform(with_split(customers).withColumn("is_usable", is_usable()))
+    parted = rows.select(
+        F.when(~rows.is_usable, "unusable_rows").otherwise(F.concat("split", F.lit("_set"))).alias("table"),
+        KEY,
+        LABEL,
+        *(F.when(rows.is_usable, rows[name]).alias(name) for name in ("features", "split")),
+        *(F.when(~rows.is_usable, rows[name]).alias(name) for name in customers.columns if name not in prepared),
+    )
+    written = publish_parted(parted, "table", columns, folder, label)
     summary = (*(rows.count() for rows in written.values()), len(preparation.INPUT_NAMES), saved_as)
     schema = "n_train bigint, n_test bigint, n_unusable bigint, n_inputs int, preparation string"
     publish(local_rows(customers.sparkSession, [summary], schema), folder, "model_data", label)

@@ -11,7 +11,8 @@ from holdfast.operators.linear_model import LinearModel, as_weights
 from holdfast.operators.preparation import TEST, TRAIN, Preparation, prepare, side, with_split
 from holdfast.operators.validation import is_scorable, usable
 from holdfast.sources.files import output_folder, unique_name
-from holdfast.sources.inputs import local_rows, read_customers, read_input
+from holdfast.sources.inputs import read_customers, read_input
+from holdfast.sources.local import local_rows
 from holdfast.sources.registry import ModelRegistry
 from holdfast.sources.schemas import ATTRIBUTES, KEY
 from holdfast.sources.table import publish
@@ -78,12 +79,12 @@ def score_with_saved_model(
 def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a challenger on the updated customer table, and put it live only if it beats the champion.
 
-    The output folder is a ``ModelRegistry``, whose first version is ``model_weights``. Both models
-    are measured as the tables of weights that would be served, on the same held-out customers.
+    The output folder is a ``ModelRegistry``. ``model_weights`` is its first version, and goes live again
+    whenever it has been edited; otherwise the champion is the last run's winner. Both models are
+    measured as the tables of weights that would be served, on the same held-out customers.
     """
     registry = ModelRegistry(spark, output_folder(spark, output_dir))
-    if not registry.models.exists():
-        registry.add(read_input(spark, data_dir, "model_weights"), live=True)
+    registry.adopt(read_input(spark, data_dir, "model_weights"))
     current = changes.apply_updates(read_customers(spark, data_dir), read_input(spark, data_dir, "customer_updates"))
     with stored(usable(current)) as records:
         preparation, prepared = prepare(records)

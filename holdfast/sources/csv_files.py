@@ -33,7 +33,7 @@ class CsvTable(Table):
         rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
 
     def _read_files(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return read_csv(self.spark, paths, schema)
+        return read_csv(self.spark, paths, schema, line_breaks=True)
 
 
 def export_csv(rows: DataFrame, path: str, source: str) -> DataFrame:
@@ -51,12 +51,16 @@ def csv_folders(spark: SparkSession, folder: str) -> list[str]:
     return export.folders() if export.exists() else [folder]
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: str | StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: Sequence[str], schema: str | StructType | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Read well-formed CSV files with a header, and fail on any that are not.
 
-    Without a schema, the types are inferred at the cost of one more pass over the files.
+    Many tasks share a large file, unless its fields may hold ``line_breaks``. Without a schema, the
+    types are inferred at the cost of one more pass over the files.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    dialect = DIALECT if line_breaks else {name: value for name, value in DIALECT.items() if name != "lineSep"}
+    reader = spark.read.options(**dialect, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
     return reader.csv(list(paths), schema=schema, inferSchema=schema is None)
 
 

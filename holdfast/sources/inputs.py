@@ -1,13 +1,14 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them.
 
-from collections.abc import Iterable, Sequence
+The output folder of a load or an upsert is a data folder too: its table ``customers`` stands in for
+``customer_records``.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from holdfast.sources.schemas import TABLES, ddl
+from holdfast.sources import files
+from holdfast.sources.schemas import CUSTOMER, TABLES, ddl
+from holdfast.sources.table import Table
 
 # A backlog is taken in bounded batches, and no file is ignored for having an old date.
 ARRIVALS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
@@ -23,7 +24,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "customer_records")
+    published = published_customers(spark, data_dir)
+    return published.read().select(*CUSTOMER) if published else read_input(spark, data_dir, "customer_records")
+
+
+def published_customers(spark: SparkSession, data_dir: str) -> Table | None:
+    """The table ``customers`` of a folder that has no ``customer_records`` of its own."""
+    table = Table(spark, f"{data_dir}/customers")
+    return table if table.exists() and not files.exists(spark, input_path(data_dir, "customer_records")) else None
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,14 +39,3 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # Spark streams a single file only through a pattern; this one matches a folder as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(ddl(TABLES[name])).options(**ARRIVALS).parquet(pattern)
-
-
-def as_struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A few rows held in Python as a DataFrame that needs no Python worker to be read."""
-    struct = as_struct(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

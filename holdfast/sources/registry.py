@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.sources.files import unique_name
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.table import Table
 
 SCHEMA = "version int, weights string, n_test bigint, auc double, is_live boolean"
@@ -37,3 +37,11 @@ class ModelRegistry:
         version = len(earlier) + 1
         self.models.replace(local_rows(self.spark, [*entries, (version, name, n_test, auc, live)], SCHEMA))
         return version
+
+    def adopt(self, weights: DataFrame) -> None:
+        """Put hand-set weights live as the next version, unless they are the ones adopted last."""
+        terms = weights.select("input_name", "match_value", "weight")
+        digest = str(terms.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))).first()[0])
+        adopted = Table(self.spark, f"{self.folder}/adopted")
+        if not adopted.has_label(digest):
+            adopted.replace(local_rows(self.spark, [(self.add(terms, live=True),)], "version int"), label=digest)

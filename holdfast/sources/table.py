@@ -3,7 +3,8 @@
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write
 goes to a new folder under ``data/``, and becomes visible when a small file under ``versions/``
 names it. So readers never see half a write, a stopped job leaves the previous version in place,
-and nothing is ever deleted. A table has one writer at a time.
+and nothing is ever deleted. A table has one writer at a time. A table with a key is laid out by a
+hash bucket of it, so that looking up a few keys reads only their buckets.
 """
 
 import dataclasses
@@ -14,15 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.execution import in_parallel
+from holdfast.execution import MAX_BROADCAST_BYTES, in_parallel, shuffle_partitions
 from holdfast.functions.columns import all_of
 from holdfast.sources import files
-from holdfast.sources.inputs import as_struct, local_rows
+from holdfast.sources.local import as_struct, local_rows
 
 DELETED = "_deleted"
 WRITTEN_IN = "_written_in"
+BUCKET = "_bucket"
 
 MAX_CHANGE_FOLDERS = 16
+MAX_PART_FOLDERS = 16
 # The whole table is rewritten only once its pending changes reach this share of its size.
 REWRITE_SHARE = 0.25
 
@@ -37,6 +40,10 @@ class Version:
     parts: Sequence[str] = ()
     changes: Sequence[str] = ()
     label: str | None = None
+    buckets: int = 0
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
 
     def but(self, **differences) -> "Version":
         return dataclasses.replace(self, **differences)
@@ -59,19 +66,23 @@ class Table:
     def create(self, schema: str | StructType, key: Sequence[str] = ()) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(Version(1, as_struct(schema).jsonValue(), key))
+            self._commit(self._next_version(as_struct(schema), key))
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        version = Version(self._newest_number() + 1, rows.schema.jsonValue(), key, [self._write(rows)], label=label)
-        self._commit(version)
-        return self._scan(version.parts, rows.schema)
+        version = self._next_version(rows.schema, key, label)
+        return self._start(version.but(parts=[self._write(rows, version)]))
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows, unless the latest write had the same label."""
+        """Add rows, unless the latest write had the same label. Small parts are folded into one now and then."""
         last = self._version()
         if last.label != label:
-            self._commit(last.but(number=last.number + 1, parts=[*last.parts, self._write(rows)], label=label))
+            parts = [*last.parts, self._write(rows, last)]
+            if len(parts) > MAX_PART_FOLDERS:
+                parts.sort(key=lambda part: -self._size([part]))
+                large, small = parts[: len(parts) // 2], parts[len(parts) // 2 :]
+                parts = [*large, self._write(self._scan(small, StructType.fromJson(last.schema)), last)]
+            self._commit(last.but(number=last.number + 1, parts=parts, label=label))
 
     def merge(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Let ``rows`` supersede all stored rows of their keys; those marked ``deleted`` only remove.
@@ -85,7 +96,7 @@ class Table:
             (F.lit(False) if deleted is None else deleted).alias(DELETED),
             F.lit(number).cast("bigint").alias(WRITTEN_IN),
         )
-        merged = last.but(number=number, changes=[*last.changes, self._write(marked)])
+        merged = last.but(number=number, changes=[*last.changes, self._write(marked, last)])
         self._commit(self._compacted(merged) if len(merged.changes) > MAX_CHANGE_FOLDERS else merged)
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
@@ -102,42 +113,60 @@ class Table:
         written = map(self._location, files.list_names(self.spark, f"{self.path}/data"))
         return sorted(set(written) - set(self.folders()))
 
+    def _next_version(self, schema: StructType, key: Sequence[str] = (), label: str | None = None) -> Version:
+        buckets = shuffle_partitions(self.spark) if key else 0
+        return Version(self._newest_number() + 1, schema.jsonValue(), key, label=label, buckets=buckets)
+
+    def _start(self, version: Version) -> DataFrame:
+        self._commit(version)
+        return self._rows(version)
+
     def _rows(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(version.parts, StructType.fromJson(version.schema))
+        buckets = None
+        if keys is not None and version.buckets:
+            buckets = {f"{BUCKET}={bucket}" for (bucket,) in keys.select(version.bucket()).distinct().collect()}
+        rows = self._scan(version.parts, StructType.fromJson(version.schema), buckets)
         if keys is not None:
             rows = _match(rows, keys, version.key, "left_semi")
         if not version.changes:
             return rows
-        changes = self._changes(version)
+        changes = self._changes(version, buckets)
         if keys is not None:
             changes = _match(changes, keys, version.key, "left_semi")
         upserts = _newest(changes, version).where(~F.col(DELETED)).drop(DELETED, WRITTEN_IN)
-        return _match(rows, changes, version.key, "left_anti").unionByName(upserts)
+        # Keys take several times more room in memory than in their files.
+        superseded = F.broadcast(changes) if 4 * self._size(version.changes) <= MAX_BROADCAST_BYTES else changes
+        return _match(rows, superseded, version.key, "left_anti").unionByName(upserts)
 
-    def _changes(self, version: Version) -> DataFrame:
+    def _changes(self, version: Version, buckets: set[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(DELETED, "boolean").add(WRITTEN_IN, "long")
-        return self._scan(version.changes, schema)
+        return self._scan(version.changes, schema, buckets)
 
     def _compacted(self, version: Version) -> Version:
         if self._size(version.changes) >= REWRITE_SHARE * self._size(version.parts):
-            return version.but(parts=[self._write(self._rows(version))], changes=[])
-        return version.but(changes=[self._write(_newest(self._changes(version), version))])
+            return version.but(parts=[self._write(self._rows(version), version)], changes=[])
+        return version.but(changes=[self._write(_newest(self._changes(version), version), version)])
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(files.size_in_bytes(self.spark, self._location(folder)) for folder in folders)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return local_rows(self.spark, [], schema.toNullable())
-        return self._read_files([self._location(folder) for folder in folders], schema)
+    def _scan(self, folders: Sequence[str], schema: StructType, buckets: set[str] | None = None) -> DataFrame:
+        paths = [self._location(folder) for folder in folders]
+        if buckets is not None:
+            paths = [f"{path}/{name}" for path in paths for name in files.list_names(self.spark, path) if name in buckets]
+        return self._read_files(paths, schema) if paths else local_rows(self.spark, [], schema.toNullable())
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, version: Version) -> str:
         folder = files.unique_name("part")
-        self._write_files(rows, self._location(folder))
+        if version.buckets:
+            bucketed = rows.withColumn(BUCKET, version.bucket()).hint("rebalance", BUCKET)
+            bucketed.write.partitionBy(BUCKET).parquet(self._location(folder))
+        else:
+            self._write_files(rows, self._location(folder))
         return folder
 
     def _read_files(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -180,6 +209,20 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str, label: str | None
     return dict(zip(tables, in_parallel(spark, lambda name: publish(tables[name], folder, name, label), tables)))
 
 
+def publish_parted(
+    rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]], folder: str, label: str | None = None
+) -> dict[str, DataFrame]:
+    """``publish`` several tables with one write. The column ``by`` names each row's table, which has ``columns``."""
+    spark, shared = rows.sparkSession, files.unique_name("parted")
+    rows.write.partitionBy(by).parquet(f"{folder}/{shared}")
+    written, tables = files.list_names(spark, f"{folder}/{shared}"), {}
+    for name, own in columns.items():
+        table = Table(spark, f"{folder}/{name}")
+        parts = [f"../../{shared}/{by}={name}"] if f"{by}={name}" in written else []
+        tables[name] = table._start(table._next_version(rows.select(*own).schema, label=label).but(parts=parts))
+    return tables
+
+
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The current rows of the table ``name`` in a job's output folder."""
     return Table(spark, f"{folder}/{name}").read()

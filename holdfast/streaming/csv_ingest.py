@@ -6,7 +6,7 @@ from holdfast.execution import in_parallel
 from holdfast.operators.csv_lines import LOADED_TABLES, judge_lines, judged_file_lines
 from holdfast.sources.csv_files import stream_lines
 from holdfast.sources.files import output_folder
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.table import Table
 from holdfast.streaming.runner import Flow, run
 

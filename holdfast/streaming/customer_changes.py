@@ -4,7 +4,7 @@ The stream's state holds each changed customer's deciding update, deletes includ
 yields the current truth about the customers it touches, however old or repeated its rows are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.execution import stored
@@ -21,8 +21,11 @@ from holdfast.streaming.runner import Flow, appending, first_deliveries, run, up
 FEED = "customer_updates"
 SEGMENT_MEANS = {"churn_rate": LABEL, "avg_rating": "rating", "avg_purchase": "purchase_amount"}
 SEGMENT_COLUMNS = ("category", *SEGMENT_MEANS.values())
-# Sums are kept in exact types, so that taking a record out again leaves no rounding behind.
-EXACT_TYPES = {"int": "bigint", "double": "decimal(38, 12)"}
+# Sums are kept in exact types, so that taking a record out again leaves no rounding behind. No decimal
+# covers every double, so amounts are summed apart for each band of magnitude, in units of that band.
+BAND_BITS = 20
+LOWEST_BAND = -53
+EXACT_AMOUNT = "decimal(38, 18)"
 
 
 def upsert_customer_updates(
@@ -88,7 +91,8 @@ def stream_segment_churn(
             # The report goes first: until it is written, the previous records must stay readable.
             if not report.has_label(str(batch_id)):
                 moves = _shares(records.read(keys=deciding), -1).union(_shares(_surviving(deciding), 1))
-                report.replace(_category_report(moves.union(report.read().select(*moves.columns))), label=str(batch_id))
+                sums = report.read().select("category", F.inline("bands"))
+                report.replace(_category_report(moves.unionByName(sums)), label=str(batch_id))
             records.merge(deciding, F.col("is_deleted"))
 
     deciding = deciding_updates(stream_input(spark, data_dir, FEED), SEGMENT_COLUMNS)
@@ -109,16 +113,30 @@ def _surviving(deciding: DataFrame) -> DataFrame:
 
 
 def _shares(records: DataFrame, sign: int) -> DataFrame:
-    """What each record adds to its category's sums, or with a negative sign takes from them."""
+    """What each record adds to the sums of its category and band, or with a negative sign takes from them."""
+    band = F.floor(F.log2(F.abs("purchase_amount")) / BAND_BITS)
+    banded = records.withColumn("band", F.greatest(band, F.lit(LOWEST_BAND)))
     amounts: dict[str, Column] = {"total": F.lit(sign), "n_churned": flag(F.col(LABEL) == 1) * sign}
     for mean, source in SEGMENT_MEANS.items():
-        exact_type = EXACT_TYPES[CUSTOMER[source]]
-        amounts[f"sum_{mean}"] = F.coalesce(F.col(source) * F.lit(sign).cast("bigint"), F.lit(0)).cast(exact_type)
+        signed = F.coalesce(F.col(source) * F.lit(sign).cast("bigint") / _unit(source), F.lit(0))
+        amounts[f"sum_{mean}"] = signed.cast(EXACT_AMOUNT if source == "purchase_amount" else "bigint")
         amounts[f"count_{mean}"] = flag(F.col(source).isNotNull()) * sign
-    return records.select("category", *(amount.alias(name) for name, amount in amounts.items()))
+    return banded.select("category", "band", *(amount.alias(name) for name, amount in amounts.items()))
+
+
+def _unit(source: str) -> Column:
+    return F.pow(2.0, F.col("band") * BAND_BITS) if source == "purchase_amount" else F.lit(1.0)
 
 
 def _category_report(shares: DataFrame) -> DataFrame:
-    sums = shares.groupBy("category").agg(*(F.sum(name).alias(name) for name in shares.columns[1:]))
-    means = {mean: F.try_divide(F.col(f"sum_{mean}").cast("double"), f"count_{mean}") for mean in SEGMENT_MEANS}
-    return sums.where("total > 0").withColumns(means)
+    """One row per category, which keeps its sums in ``bands``. A band is scaled back only once it is a mean."""
+    kept = shares.columns[1:]
+    bands = shares.groupBy("category", "band").agg(*(F.sum(name).alias(name) for name in kept[1:])).where("total > 0")
+
+    def part_of(mean: str, source: str) -> Column:
+        count = F.sum(f"count_{mean}").over(Window.partitionBy("category"))
+        return F.try_divide(F.col(f"sum_{mean}").cast("double"), count) * _unit(source)
+
+    parts = bands.withColumns({mean: part_of(mean, source) for mean, source in SEGMENT_MEANS.items()})
+    totals = (F.sum(name).alias(name) for name in ("total", "n_churned", *SEGMENT_MEANS))
+    return parts.groupBy("category").agg(*totals, F.collect_list(F.struct(*kept)).alias("bands"))

@@ -12,7 +12,8 @@ from holdfast.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from holdfast.operators.purchases import LAPSE_DAYS, pauses, purchase_days
 from holdfast.operators.skew import heavy_keys, lookup_join
 from holdfast.sources.files import output_folder
-from holdfast.sources.inputs import local_rows, stream_input
+from holdfast.sources.inputs import stream_input
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY
 from holdfast.sources.table import Table
 from holdfast.streaming.runner import Flow, appending, first_deliveries, run, upserting

@@ -4,10 +4,9 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from holdfast.settings import STATE_PARTITIONS
 from holdfast.sources.table import Table
 
 STATE_SETTINGS = {
@@ -67,31 +66,28 @@ def appending(stream: DataFrame, table: Table) -> Flow:
 
 
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """The stream without later copies of a row.
-
-    Spark's streaming deduplication has no step before its shuffle, so a flood of copies of one
-    row would all land in one task. Each Arrow batch is therefore thinned out first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch.column(id_column).to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    """The stream without later copies of a row. No watermark applies, as a copy may come at any time."""
+    return stream.dropDuplicates([id_column])
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """For the length of the block, apply those settings for streams that the session leaves open.
 
-    Each shuffle partition has its own store for good, so their number follows the cluster's size.
+    A stream keeps one store for each shuffle partition that it first started with. The setting
+    ``STATE_PARTITIONS`` chooses their number apart from that of batch jobs.
     """
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    open_settings = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in open_settings.items():
+    settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if n_stores := STATE_PARTITIONS.of(spark):
+        settings["spark.sql.shuffle.partitions"] = str(n_stores)
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,14 @@ def odd_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def damaged_data() -> str:
+    """A copy of the small tables with nulls, repeated rows and repeated keys, where one lies beside them."""
+    if not os.path.isdir(folder := data_folder("odd")):
+        pytest.skip("There is no damaged copy of the tables.")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")

@@ -6,6 +6,7 @@ import pytest
 
 from holdfast.cli import jobs
 from holdfast.operators.linear_model import LinearModel
+from holdfast.operators.model_selection import before_and_in
 from holdfast.operators.preparation import with_features, with_split
 from holdfast.sources.inputs import read_customers, read_input
 from holdfast.sources.synthetic import synthetic_customers
@@ -53,6 +54,11 @@ def test_the_label_filter_reaches_the_scan(spark, small_data, plan_of):
     assert "EqualTo(churned,1)" in plan_of(jobs()["churned_customers"](spark, small_data))
 
 
+def test_the_years_of_a_backtest_reach_the_scan(spark, small_data, plan_of):
+    earlier, current = map(plan_of, before_and_in(read_customers(spark, small_data), 2022))
+    assert "LessThan(purchase_date,2022-01-01)" in earlier and "LessThanOrEqual(purchase_date,2022-12-31)" in current
+
+
 def test_a_csv_line_is_split_only_once(spark, small_data, plan_of):
     assert plan_of(jobs()["csv_rejects"](spark, small_data)).count("regexp_extract_all") == 1
 

@@ -20,7 +20,8 @@ from holdfast.operators.preparation import (
 )
 from holdfast.operators.validation import usable
 from holdfast.plans.modelling.inputs import load_preparation, prepare_model_data, split_summary, train_test_split
-from holdfast.sources.inputs import local_rows, read_customers
+from holdfast.sources.inputs import read_customers
+from holdfast.sources.local import local_rows
 from holdfast.sources.synthetic import synthetic_customers
 from holdfast.sources.table import read_output
 from tests.support import assert_same_rows, by_key, customer, frame, records, stated

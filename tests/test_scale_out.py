@@ -1,15 +1,19 @@
 """The building blocks that spread large groups and hot keys over many tasks."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from holdfast.execution import broadcast_if_small
-from holdfast.operators import changes
+from holdfast.operators import calibration, changes, classifiers
 from holdfast.operators.lookup import TextLookup
 from holdfast.operators.ordering import SLICE, row_numbers, running_totals, sliced
+from holdfast.operators.preparation import prepare
 from holdfast.operators.skew import heavy_keys, lookup_join
-from holdfast.sources.inputs import local_rows, read_customers, read_input
+from holdfast.settings import MAX_TRAINING_ROWS, MIN_TASKS, ROWS_PER_TASK
+from holdfast.sources.inputs import read_customers, read_input
+from holdfast.sources.local import local_rows
 from tests.odd_tables import GUEST
 from tests.support import assert_same_rows, stated
 
@@ -76,6 +80,40 @@ def test_a_long_lookup_is_joined_and_gives_the_same_values(spark, skewed):
     assert_same_rows(joined.attach(skewed, {"key": "found"}), inlined.attach(skewed, {"key": "found"}))
 
 
+def test_each_column_of_a_lookup_is_treated_by_its_own_size(spark, skewed, capsys):
+    rows = [("key", str(n), float(n)) for n in range(300)] + [("other", "a", 9.0)]
+    entries = local_rows(spark, rows, "column_name string, text_value string, value double")
+    records, outputs = skewed.withColumn("other", F.lit("a")), {"key": "first", "other": "second"}
+    broadcast = TextLookup(entries).attach(records, outputs)
+    broadcast.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1 and "hashpartitioning" not in plan
+    assert_same_rows(TextLookup(entries, max_broadcast_bytes=0).attach(records, outputs), broadcast)
+
+
+def test_every_key_with_half_a_share_of_the_rows_is_heavy(spark):
+    rows = spark.range(1_600).select(F.when(F.col("id") < 1_500, F.col("id") % 15).otherwise(F.col("id")).alias("key"))
+    assert sorted(heavy_keys(rows, "key", min_rows=1)) == list(range(15))
+
+
+@pytest.mark.parametrize("scores_per_slice", [1_000, 100_000])
+def test_one_heavy_low_score_pools_a_long_rising_run(spark, scores_per_slice):
+    n = 40_000
+    levels = pd.DataFrame({"score": range(n + 1), "n_rows": [n] * n + [n**3], "n_churned": [*range(n), 0]})
+    assert calibration._pooling()(levels).pool.tolist() == [0] + [1] * n
+    judged = spark.range(3_000).selectExpr("'m' AS model_name", "id / 3000 AS score", "int(id >= 1000 AND id < 2000) AS churned")
+    fitted = calibration.isotonic_calibration(judged, scores_per_slice // 10)
+    assert sorted(map(tuple, fitted.groupBy("calibrated").count().collect())) == [(0.0, 1_000), (0.5, 2_000)]
+
+
+def test_training_is_sized_and_bounded_by_settings(spark, training_data, session_settings):
+    _, prepared = prepare(read_customers(spark, training_data))
+    assert [classifiers.task_count(spark, n) for n in (10, 3_000_000, 3 * 10**11)] == [8, 10, 10**6]
+    session_settings({ROWS_PER_TASK.key: "400", MIN_TASKS.key: "1", MAX_TRAINING_ROWS.key: "2000"})
+    with classifiers.training_set(prepared, [classifiers.random_forest()]) as rows:
+        assert rows.rdd.getNumPartitions() == 5 and 1_800 < rows.count() < 2_200
+
+
 def test_history_of_a_busy_customer_is_the_same_in_slices(spark, odd_data):
     versions = changes.history(
         read_customers(spark, odd_data), read_input(spark, odd_data, "customer_updates"), [GUEST, "NEW_3"]

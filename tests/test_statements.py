@@ -15,7 +15,7 @@ LISTS_FIXED_ROWS = {"input_correlations": 231, "feature_drift": 14}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+@pytest.mark.parametrize("data", ["small_data", "odd_data", "damaged_data"])
 def test_job_matches_its_statement(spark, request, data, name):
     data_dir = request.getfixturevalue(data)
     expected = stated(data_dir, name)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.sources import files, table
-from holdfast.sources.inputs import local_rows
+from holdfast.sources.local import local_rows
 from holdfast.sources.table import Table
 from tests.support import Stop, stop_before_commit
 
@@ -74,6 +74,31 @@ def test_merges_act_like_a_dictionary_across_compactions(spark, things, monkeypa
     assert contents(things.read(keys=wanted)) == [row for row in present if row[0] in (None, "a")]
 
 
+def test_many_appends_keep_a_short_list_of_folders(spark, things):
+    things.create(SCHEMA)
+    for value in range(40):
+        things.append(local_rows(spark, [("a", value)], SCHEMA), str(value))
+    assert len(things.folders()) <= table.MAX_PART_FOLDERS
+    assert sorted(value for _, value in things.read().collect()) == list(range(40))
+
+
+def test_one_key_reads_one_bucket_and_a_merge_leaves_the_base_unshuffled(spark, things, capsys):
+    things.replace(local_rows(spark, [(str(n), n) for n in range(200)], SCHEMA), ["key"])
+    things.merge(local_rows(spark, [("7", -7), ("8", -8), ("9", -9)], SCHEMA))
+    wanted = things.read(keys=local_rows(spark, [("7",)], "key string"))
+    assert contents(wanted) == [("7", -7)]
+    assert len({file.split("/")[-2] for file in wanted.inputFiles()}) == 1
+    things.read().explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_one_write_publishes_several_tables(spark, tmp_path):
+    rows = local_rows(spark, [("left", "a", None), ("right", None, 1)], f"side string, {SCHEMA}")
+    table.publish_parted(rows, "side", {"left": ["key"], "right": ["value"], "none": ["key"]}, str(tmp_path), "run")
+    tables = [Table(spark, f"{tmp_path}/{name}") for name in ("left", "right", "none")]
+    assert [contents(each.read()) for each in tables] == [[("a",)], [(1,)], []] and tables[2].has_label("run")
+
+
 def test_a_version_cannot_be_written_twice(spark, tmp_path):
     files.create_text(spark, f"{tmp_path}/version", "first")
     with pytest.raises(FileExistsError):
