@@ -23,8 +23,8 @@ def labelled_texts(
     disagree, 1 wins.
     """
     given = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    per_id = given.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
-    sample = per_id.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    valid = given.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
+    sample = valid.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).join(F.broadcast(sample), "id")
     per_text = texts.groupBy(F.xxhash64("text").alias("key"))
     return per_text.agg(F.min("text").alias("text"), F.max("label").alias("label"))

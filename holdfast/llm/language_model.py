@@ -88,8 +88,8 @@ class LanguageModel:
         with stored(map_batches(texts, score_batches, schema)) as scored:
             rare = scored.select("row", F.explode("rare").alias("word"))
             # Rare words were scored as unseen. Those that have a count make up the difference.
-            gain = F.log10(1 + F.col("count") / SMOOTHING)
-            found = rare.join(self.counts, "word").groupBy("row").agg(F.count("*").alias("n"), F.sum(gain).alias("gain"))
+            gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
+            found = rare.join(self.counts, "word").groupBy("row").agg(F.count("*").alias("n"), gain.alias("gain"))
             rows = scored.drop("rare").join(found, "row", "left").fillna(0, ["n", "gain"])
             log_counts = F.col("log_counts") + F.col("gain")
             log_total = math.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))

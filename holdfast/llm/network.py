@@ -34,7 +34,9 @@ class Network:
         return sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 4000, seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 4000, seed: int = 0
+) -> Network:
     """Train with AdamW on four rows in five, and fit the temperature on the fifth.
 
     Without both labels there is nothing to learn, and every row gets the smoothed share of ones.

@@ -41,7 +41,7 @@ class Piece(NamedTuple):
         return len(self.ids) // ID.itemsize
 
     def part(self, first: int, last: int) -> "Piece":
-        return Piece(self.doc_id, self.doc_tokens, self.start + first, self.ids[first * ID.itemsize : last * ID.itemsize])
+        return self._replace(start=self.start + first, ids=self.ids[first * ID.itemsize : last * ID.itemsize])
 
 
 class SumOfSquaresPacker:
@@ -190,7 +190,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and not (definition["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(token["special"] for token in definition["added_tokens"])
     )

@@ -35,8 +35,9 @@ class Encoding(NamedTuple):
     departure: float
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -173,13 +174,15 @@ def _rule_spans(text: Column, rule: Rule) -> Column:
 def _random_spans(text: Column, rate: float, min_length: int) -> Column:
     runs = _matches(text, rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}")
     candidates = F.filter(runs, lambda match: match.value.rlike(r"\D"))
-    tested = F.transform(candidates, lambda match: F.struct(battery(match.value).p_value.alias("p"), match.alias("match")))
+
+    def tested(match: Column) -> Column:
+        return F.struct(battery(match.value).p_value.alias("p"), match.alias("match"))
 
     def discoveries(by_p: Column) -> Column:
         passing = F.transform(by_p, lambda each, i: F.when(each.p <= rate * (i + 1) / F.size(by_p), i + 1))
         return F.transform(F.slice(by_p, 1, F.coalesce(F.array_max(passing), F.lit(0))), lambda each: each.match)
 
-    return let(F.array_sort(tested), discoveries)
+    return let(F.array_sort(F.transform(candidates, tested)), discoveries)
 
 
 def _ranked(rank: int):

@@ -28,8 +28,8 @@ INSULTS = """asshole bastard bitch clown cretin cunt dickhead disgusting dumb du
 fucking garbage idiot idiotic idiots imbecile jerk loser losers moron morons pathetic prick scum scumbag shit slut
 stupid trash twat wanker whore worthless""".split()
 # Second-person pronouns of English, French, German and Spanish.
-SECOND_PERSON = """you your you're yours yourself u ur tu toi ton ta tes vous votre du dich dir dein deine euch tú te ti
-tus usted ustedes vosotros""".split()
+SECOND_PERSON = """you your you're yours yourself u ur tu toi ton ta tes vous votre du dich dir dein deine euch
+tú te ti tus usted ustedes vosotros""".split()
 # Symbols that stand in for letters.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 DISGUISED = r"\pL[013457@$!*]+\pL|^[$@013457]\pL{3}|^(\pL[.\-_]){3}"

@@ -46,15 +46,21 @@ def write_tables(folder: Path, rows: Iterable[tuple], labels: Iterable[tuple] =
         {"doc_id": doc_id, "text": text, "lang": None, "source": "test", "n_chars": None if text is None else len(text)}
         for doc_id, text in rows
     ]
-    columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    columns = {
+        "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()
+    }
     pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / "documents.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), folder / "labels.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), folder / "labels.parquet"
+    )
     return str(folder)
 
 
 def stored_rows(data_dir: str, table: str = "documents", columns: tuple = ("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def tuples(rows: DataFrame | Iterable[tuple]) -> list[tuple]:

@@ -68,4 +68,6 @@ def test_digests_of_the_corpus(spark, small_data):
         ids = independent().encode_ordinary(text)
         return doc_id, len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), text))
 
-    assert tuples(jobs.tokenize_and_restore(spark, small_data)) == tuples(digests(*row) for row in stored_rows(small_data))
+    assert tuples(jobs.tokenize_and_restore(spark, small_data)) == tuples(
+        digests(*row) for row in stored_rows(small_data)
+    )

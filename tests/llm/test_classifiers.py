@@ -18,14 +18,18 @@ NO_TERMS = pa.schema({"width": pa.int32(), "term": pa.string(), "toxic": pa.int6
 
 
 def labels_of(spark, rows):
-    return spark.createDataFrame([(doc_id, label, label) for doc_id, label in rows], "doc_id long, quality int, toxic int")
+    return spark.createDataFrame(
+        [(doc_id, label, label) for doc_id, label in rows], "doc_id long, quality int, toxic int"
+    )
 
 
 def scores_of(classifier, docs):
     return tuples(docs.select("doc_id", "text", classifier.score(docs)))
 
 
-@pytest.mark.parametrize(("job", "label", "least"), [(jobs.score_quality, "quality", 0.97), (jobs.score_toxicity, "toxic", 0.98)])
+@pytest.mark.parametrize(
+    ("job", "label", "least"), [(jobs.score_quality, "quality", 0.97), (jobs.score_toxicity, "toxic", 0.98)]
+)
 def test_held_out_accuracy_and_calibration(spark, job, label, least):
     data_dir = data_folder("sf0.1")
     truth = dict(stored_rows(data_dir, "labels", ("doc_id", label)))
@@ -49,7 +53,9 @@ def test_held_out_labels_play_no_part(spark, tmp_path_factory, job, folds):
 @pytest.mark.parametrize("train", TRAINERS)
 def test_odd_rows_all_get_a_probability(spark, train):
     docs = documents(spark, ODD_ROWS)
-    labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (3, 0), (4, 1), (6, None), (7, 1), (8, 0), (None, 1), (2**40, 0), (55, 1)])
+    labels = labels_of(
+        spark, [(1, 1), (1, 1), (2, 0), (3, 0), (4, 1), (6, None), (7, 1), (8, 0), (None, 1), (2**40, 0), (55, 1)]
+    )
     scores = scores_of(train(docs, labels), docs)
     assert tuples(row[:2] for row in scores) == tuples(ODD_ROWS)
     assert all(0 <= row[2] <= 1 for row in scores)
@@ -62,13 +68,17 @@ def test_without_both_labels_the_score_is_the_smoothed_share(spark, train):
     untrained = train(nothing, labels_of(spark, []))
     assert scores_of(untrained, nothing) == []
     assert {row[2] for row in scores_of(untrained, docs)} == {0.5}
-    assert [row[2] for row in scores_of(train(docs, labels_of(spark, [(1, 0), (2, 0)])), docs)] == pytest.approx([0.25] * 4)
+    assert [
+        row[2] for row in scores_of(train(docs, labels_of(spark, [(1, 0), (2, 0)])), docs)
+    ] == pytest.approx([0.25] * 4)
 
 
 def test_examples_are_bounded_distinct_and_settle_conflicts(spark):
     docs = documents(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "c"), (6, "d")])
     labels = labels_of(spark, [(1, 0), (2, 1), (3, 0), (3, 1), (4, 0), (5, 7), (6, None)])
-    assert tuples(labelled_texts(docs, labels, "toxic", 10, "doc_id", "text").drop("key")) == [("", 0), ("a", 1), ("b", 1)]
+    assert tuples(
+        labelled_texts(docs, labels, "toxic", 10, "doc_id", "text").drop("key")
+    ) == [("", 0), ("a", 1), ("b", 1)]
     assert labelled_texts(docs, labels, "toxic", 1, "doc_id", "text").count() == 1
 
 
@@ -88,19 +98,25 @@ def test_word_vectors_do_not_depend_on_partitions_and_pool_whole_texts(spark):
     one, many = (learn_word_vectors(documents(spark, ODD_ROWS, partitions)) for partitions in (1, 5))
     assert (one.table == many.table).all()
     long_text = "same " * 40_000 + "other " * 40_000
-    assert one.pooled(pa.array([long_text]))[0, :48] == pytest.approx(one.pooled(pa.array(["same other"]))[0, :48], abs=1e-3)
+    assert one.pooled(pa.array([long_text]))[0, :48] == pytest.approx(
+        one.pooled(pa.array(["same other"]))[0, :48], abs=1e-3
+    )
 
 
 def test_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points.prod(axis=1) > 0).astype(float)
-    assert np.mean((fit_network(points[:2000], labels[:2000]).probabilities(points[2000:]) > 0.5) == labels[2000:]) > 0.95
+    assert np.mean(
+        (fit_network(points[:2000], labels[:2000]).probabilities(points[2000:]) > 0.5) == labels[2000:]
+    ) > 0.95
 
 
 def test_temperature_undoes_overconfidence():
     draws = np.random.default_rng(0)
     logits = draws.normal(0, 2, 20_000)
-    assert fit_temperature(3 * logits, (draws.random(20_000) < sigmoid(logits)).astype(float)) == pytest.approx(3, rel=0.1)
+    assert fit_temperature(
+        3 * logits, (draws.random(20_000) < sigmoid(logits)).astype(float)
+    ) == pytest.approx(3, rel=0.1)
 
 
 def test_trees_are_calibrated_on_an_interaction():
@@ -135,6 +151,8 @@ def test_stems_learnt_from_labels_catch_new_forms(spark):
         return " ".join("zorg" + prose(draws, 1) for _ in range(3))
 
     rows = [(i, f"{prose(draws, 60)} {made_up_abuse() if i % 5 == 0 else ''}") for i in range(200)]
-    classifier = train_toxicity_classifier(documents(spark, rows), labels_of(spark, [(i, int(i % 5 == 0)) for i in range(200)]))
+    classifier = train_toxicity_classifier(
+        documents(spark, rows), labels_of(spark, [(i, int(i % 5 == 0)) for i in range(200)])
+    )
     texts = [f"{prose(draws, 60)} Zorgxy zorgqq, Z0rgvv", prose(draws, 60)]
     assert (classifier.probabilities(pa.array(texts)) >= jobs.THRESHOLD).tolist() == [True, False]

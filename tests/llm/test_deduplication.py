@@ -82,7 +82,9 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     nothing, index = documents(spark, []), DigestIndex(spark, str(tmp_path / "index"))
-    results = [find_copies(nothing, index), drop_copies(nothing, index), find_near_copies(nothing), drop_near_copies(nothing)]
+    results = [
+        find_copies(nothing, index), drop_copies(nothing, index), find_near_copies(nothing), drop_near_copies(nothing)
+    ]
     assert [result.count() for result in results] == [0] * 4
 
 
@@ -116,7 +118,9 @@ def test_no_link_is_lost_at_any_distance_or_in_a_sharded_bucket(spark, session_s
     rows = [((i, value - (value >> 63 << 64)),) for i, value in fingerprints]
     nodes = spark.createDataFrame(rows, "node struct<id: long, fingerprint: long>")
     found = near_components(nodes, distance, shard_rows).select("node.id", F.col("root.id").alias("root"))
-    assert tuples(found) == tuples((i, root) for i, root in enumerate(smallest_reachable(fingerprints, distance)) if i != root)
+    assert tuples(found) == tuples(
+        (i, root) for i, root in enumerate(smallest_reachable(fingerprints, distance)) if i != root
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -13,7 +13,9 @@ QUESTION, GOOD, BAD = ("user", "2 + 2? 😀"), ("assistant", "4"), ("assistant",
 
 
 def pairs_of(spark, sides):
-    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(sides)], f"pair_id long, chosen {TURNS}, rejected {TURNS}")
+    rows = spark.createDataFrame(
+        [(i, *pair) for i, pair in enumerate(sides)], f"pair_id long, chosen {TURNS}, rejected {TURNS}"
+    )
     return rows.withColumns({name: F.lit("extra") for name in ("a", "b", "id", "shared", "prompt", "status")})
 
 
@@ -40,7 +42,9 @@ def test_random_pairs_split_after_their_common_turns(spark):
         assert (row["prompt_turns"], row["prompt"]) == (shared, rendered(chosen[:shared]))
         for side, whole in (("chosen", chosen), ("rejected", rejected)):
             assert row["prompt"] + row[side] == rendered(whole)
-            assert trained_on(row, side) == [f"{text}<|im_end|>" for role, text in whole[shared:] if role == "assistant"]
+            assert trained_on(row, side) == [
+                f"{text}<|im_end|>" for role, text in whole[shared:] if role == "assistant"
+            ]
 
 
 def test_statuses_and_nulls(spark):
@@ -70,6 +74,10 @@ def test_repeated_pairs_an_empty_table_and_the_plan(spark):
 
 
 def test_turns_are_gathered_in_order_and_once(spark):
-    rows = [(1, 10, "b", "y"), (1, None, "c", None), (1, 2, "a", "x"), (1, 2, "a", "x"), (1, 10, "a", "z"), (None, 0, "a", "x")]
+    rows = [(1, 10, "b", "y"), (
+        1, None, "c", None
+    ), (1, 2, "a", "x"), (1, 2, "a", "x"), (1, 10, "a", "z"), (None, 0, "a", "x")]
     gathered = gather_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    assert tuples(gathered.select("conv_id", "turns.role", "turns.text")) == [(1, ["a", "a", "b", "c"], ["x", "z", "y", ""])]
+    assert tuples(
+        gathered.select("conv_id", "turns.role", "turns.text")
+    ) == [(1, ["a", "a", "b", "c"], ["x", "z", "y", ""])]

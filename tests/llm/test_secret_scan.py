@@ -15,8 +15,9 @@ from holdfast.llm.secret_scan import battery, redact_secrets, scan_secrets
 from tests.llm.support import ODD_ROWS, documents, stored_rows, tuples, write_tables
 from tests.support import records
 
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = [
-    ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 2, 6),
+    ("assign", ASSIGNMENT, re.IGNORECASE | re.ASCII, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 0, 20),
     ("hex", r"[0-9a-f]+", 0, 0, 24),
 ]
@@ -46,7 +47,9 @@ def by_patterns(doc_id, text):
         if len(match[group]) >= least
     )
     listed = ",".join(span[2] for span in spans)
-    return doc_id, *(sum(span[1] == rank for span in spans) for rank in range(3)), hashlib.sha256(listed.encode()).hexdigest(), listed
+    return doc_id, *(
+        sum(span[1] == rank for span in spans) for rank in range(3)
+    ), hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
 def kinds_found(spark, texts: list[str]) -> list[list[str]]:
@@ -57,10 +60,14 @@ def kinds_found(spark, texts: list[str]) -> list[list[str]]:
 def test_pattern_spans_match_a_plain_scan(spark, tmp_path, training_data):
     draws = random.Random(0)
     rows = [(100 + i, "".join(draws.choices(FRAGMENTS, k=40))) for i in range(500)]
-    rows += [(50, "token=token = abcdefg"), (51, "a" * 23), (52, "a" * 24), (53, "AKIA" + "7" * 15), (54, "token=abcdef " * 5000)]
+    rows += [(
+        50, "token=token = abcdefg"
+    ), (51, "a" * 23), (52, "a" * 24), (53, "AKIA" + "7" * 15), (54, "token=abcdef " * 5000)]
     for data_dir in (write_tables(tmp_path, ODD_ROWS + rows), training_data):
         found = tuples(jobs.report_secrets(spark, data_dir))
-        without_random = [(*row[:5], ",".join(span for span in row[5].split(",") if "random" not in span)) for row in found]
+        without_random = [
+            (*row[:5], ",".join(span for span in row[5].split(",") if "random" not in span)) for row in found
+        ]
         assert tuples(without_random) == tuples(by_patterns(*row) for row in stored_rows(data_dir))
     assert not [row for row in found if row[6] and not sum(row[1:4])]
 
@@ -75,7 +82,9 @@ def test_battery_matches_textbook_formulas(spark):
     assert found.runs == pytest.approx((runs - (n + 1) / 2) / np.sqrt((n - 1) / 4))
     assert found.serial == pytest.approx(centred[1:] @ centred[:-1] / np.sqrt(n - 1))
     simulated = np.random.default_rng(0).noncentral_chisquare(9, n, 10**6)
-    assert found.p_value == pytest.approx(np.mean(simulated < found.chi_squared + found.runs**2 + found.serial**2), abs=0.005)
+    assert found.p_value == pytest.approx(
+        np.mean(simulated < found.chi_squared + found.runs**2 + found.serial**2), abs=0.005
+    )
 
 
 def test_random_keys_are_found_in_every_encoding(spark):
@@ -110,5 +119,7 @@ def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
 
 
 def test_the_scan_is_one_stage_in_the_jvm_and_takes_an_empty_table(spark, small_data):
-    assert not re.search("Exchange|Python|Arrow", jobs.report_secrets(spark, small_data)._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Exchange|Python|Arrow", jobs.report_secrets(spark, small_data)._jdf.queryExecution().executedPlan().toString()
+    )
     assert scan_secrets(documents(spark, [])).count() == redact_secrets(documents(spark, [])).count() == 0

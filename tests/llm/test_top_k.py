@@ -42,12 +42,16 @@ def test_blocks_give_the_same_as_all_pairs_with_a_hot_vector(spark):
     draws = random.Random(0)
     rows = {i: [3, 3, 3] if i % 3 == 0 else [draws.randint(-4, 4) for _ in range(3)] for i in range(-50, 150)}
     queries = {i: vector for i, vector in rows.items() if i % 10 == 0}
-    found = search_top_k(vectors_of(spark, queries.items()), vectors_of(spark, rows.items()), 5, query_block=8, candidate_block=60)
+    found = search_top_k(
+        vectors_of(spark, queries.items()), vectors_of(spark, rows.items()), 5, query_block=8, candidate_block=60
+    )
     assert tuples(found) == tuples(all_pairs(queries, rows, 5))
 
 
 def test_odd_rows_few_candidates_and_empty_sides(spark):
-    rows = vectors_of(spark, [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [1]), (3, []), (4, None), (5, [1, None]), (None, [9, 9])])
+    rows = vectors_of(
+        spark, [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [1]), (3, []), (4, None), (5, [1, None]), (None, [9, 9])]
+    )
     usable = {1: [1, 2], 2: [3], 3: []}
     assert tuples(search_top_k(rows, rows)) == tuples(all_pairs(usable, usable, 20))
     assert tuples(search_top_k(rows, rows, 1, exclude_own=False)) == [(1, 1, 1, 5), (2, 1, 2, 9), (3, 1, 1, 0)]
@@ -61,6 +65,8 @@ def test_quantising_floors_and_refuses_what_cannot_be_scored(spark):
 
 
 def test_nearest_vectors_of_the_table(spark, small_data):
-    rows = {i: [math.floor(64 * x) for x in vector] for i, vector in stored_rows(small_data, "embeddings", ("vec_id", "embedding"))}
+    rows = {i: [math.floor(64 * x) for x in vector] for i, vector in stored_rows(
+        small_data, "embeddings", ("vec_id", "embedding")
+    )}
     queries = {i: vector for i, vector in rows.items() if i % 20 == 0}
     assert tuples(jobs.nearest_vectors(spark, small_data)) == tuples(all_pairs(queries, rows, 20))
