@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,28 +42,31 @@ OPTIONS = {
     "output_dir": (str, "folder for the job's tables; by default a new one below spark.checkpoint.dir"),
     "model_dir": (str, "folder of a saved model"),
     "registry_dir": (str, "model registry whose live version replaces the table model_weights"),
+    "tokenizer_dir": (str, "folder of the vocabulary files; by default $TOKENIZER_DIR"),
+    "index_dir": (str, "folder of an index of the texts that earlier runs have seen"),
     "n_rows": (int, "number of customers"),
     "seed": (int, "seed of the random draws"),
     "every": (str, "keep running, with a batch at this interval, such as '1 minute'"),
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take a session and give a DataFrame."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the job modules that take a session and options, and give a DataFrame."""
     found = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(function)
-                if "spark" in signature.parameters and signature.return_annotation is DataFrame:
+                required = {each.name for each in signature.parameters.values() if each.default is each.empty}
+                if required - set(OPTIONS) == {"spark"} and signature.return_annotation is DataFrame:
                     found[name] = function
     return found
 
 
-def parser() -> argparse.ArgumentParser:
-    commands = argparse.ArgumentParser(prog="holdfast", description="Customer churn analytics on Apache Spark.")
+def parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    commands = argparse.ArgumentParser(prog="holdfast", description="Run a job on Apache Spark.")
     subcommands = commands.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = subcommands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -78,8 +82,12 @@ def parser() -> argparse.ArgumentParser:
     return commands
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[
+        ModuleType
+    ] = JOB_MODULES
+) -> None:
+    options = vars(parser(modules).parse_args(arguments))
     job, save_as, shown_rows = (options.pop(name) for name in ("job", "save_as", "show"))
     spark = spark or build_session()
     for option, setting in SETTINGS.items():

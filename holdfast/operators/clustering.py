@@ -53,5 +53,6 @@ def _with_cluster(points: DataFrame, n_rows: int, k: int, seed: int) -> DataFram
     )
     vector = feature_vector(len(BEHAVIOUR))
     # The first centres are sampled by position, so the rows are laid out by customer.
-    laid_out = points.select(KEY, "features").repartition(task_count(points.sparkSession, n_rows), KEY).sortWithinPartitions(KEY)
+    n_tasks = task_count(points.sparkSession, n_rows)
+    laid_out = points.select(KEY, "features").repartition(n_tasks, KEY).sortWithinPartitions(KEY)
     return k_means.fit(checkpoint(laid_out).select(vector)).transform(points.select("*", vector))

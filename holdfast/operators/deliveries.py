@@ -62,10 +62,10 @@ def consolidate(customers: DataFrame, judged: DataFrame, updates: DataFrame) ->
         rank = F.struct(*(value.alias(f"by_{i}") for i, value in enumerate(order)))
         return rows.select(KEY, record.alias("record"), rank.alias("rank"))
 
-    nowhere = (F.lit(""), F.lit(0).cast("bigint"))
+    lines, nowhere = judged.where(F.col("status") == ACCEPTED), (F.lit(""), F.lit(0).cast("bigint"))
     offers = (
         ranked(customers, "records", (F.lit(0), *nowhere))
-        .union(ranked(judged.where(F.col("status") == ACCEPTED), "csv", (F.lit(1), F.col("file_name"), F.col("line_no"))))
+        .union(ranked(lines, "csv", (F.lit(1), F.col("file_name"), F.col("line_no"))))
         .union(ranked(deciding_updates(updates), "update", (F.lit(2), *nowhere), F.col("is_deleted")))
     )
     decided = offers.groupBy(KEY).agg(F.max_by("record", "rank").alias("record")).select(KEY, "record.*")

@@ -79,7 +79,7 @@ class _Stages:
             publish_model_data(self._read("customers"), self.folder, self.label)
 
     def train(self, candidates: Mapping[str, Estimator]) -> None:
-        """Fit, measure and save the missing models, each a stage of its own. They take turns, so their times compare."""
+        """Fit, measure and save each missing model as a stage of its own, in turn so that their times compare."""
         missing = {
             name: estimator
             for name, estimator in candidates.items()

@@ -153,7 +153,7 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: StructType, buckets: set[str] | None = None) -> DataFrame:
         paths = [self._location(folder) for folder in folders]
         if buckets is not None:
-            paths = [f"{path}/{name}" for path in paths for name in files.list_names(self.spark, path) if name in buckets]
+            paths = [f"{path}/{name}" for path in paths for name in buckets & set(files.list_names(self.spark, path))]
         return self._read_files(paths, schema) if paths else local_rows(self.spark, [], schema.toNullable())
 
     def _write(self, rows: DataFrame, version: Version) -> str:

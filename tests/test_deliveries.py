@@ -69,7 +69,9 @@ def test_consolidation_ranks_its_sources_and_survives_a_stop(spark, tmp_path, mo
         return customer(customer_id, age=age) | times | {"update_id": update_id, "is_deleted": is_deleted}
 
     data_dir, output = deliver(tmp_path, "customer_records", map(customer, "abcd")), f"{tmp_path}/out"
-    updates = [update(1, "c", age=1), update(2, "c"), update(3, "d", True), update(4, "f", True), *[update(5, None)] * 2]
+    updates = [
+        update(1, "c", age=1), update(2, "c"), update(3, "d", True), update(4, "f", True), *[update(5, None)] * 2
+    ]
     deliver(tmp_path, "customer_updates", updates)
     deliver(tmp_path, "model_weights", [{"term_id": 1, "input_name": "age", "weight": 0.01}])
     files = {
@@ -107,7 +109,9 @@ def test_a_plain_reader_finds_each_current_row_once_in_the_reported_folder(spark
 
 def test_edited_weights_go_live_and_unchanged_ones_do_not(spark, tmp_path):
     def weights(intercept: float):
-        return local_rows(spark, [("intercept", None, intercept)], "input_name string, match_value string, weight double")
+        return local_rows(
+            spark, [("intercept", None, intercept)], "input_name string, match_value string, weight double"
+        )
 
     registry, live = ModelRegistry(spark, str(tmp_path)), []
     registry.adopt(weights(1.0))

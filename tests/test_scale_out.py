@@ -101,7 +101,9 @@ def test_one_heavy_low_score_pools_a_long_rising_run(spark, scores_per_slice):
     n = 40_000
     levels = pd.DataFrame({"score": range(n + 1), "n_rows": [n] * n + [n**3], "n_churned": [*range(n), 0]})
     assert calibration._pooling()(levels).pool.tolist() == [0] + [1] * n
-    judged = spark.range(3_000).selectExpr("'m' AS model_name", "id / 3000 AS score", "int(id >= 1000 AND id < 2000) AS churned")
+    judged = spark.range(3_000).selectExpr(
+        "'m' AS model_name", "id / 3000 AS score", "int(id >= 1000 AND id < 2000) AS churned"
+    )
     fitted = calibration.isotonic_calibration(judged, scores_per_slice // 10)
     assert sorted(map(tuple, fitted.groupBy("calibrated").count().collect())) == [(0.0, 1_000), (0.5, 2_000)]
 

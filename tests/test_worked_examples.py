@@ -36,7 +36,9 @@ def customers(columns: str, *rows: tuple) -> list[dict]:
 def scores(*rows: tuple, model: str = "m", first_id: int = 0) -> list[dict]:
     """Rows of ``(score, churned)``; the nth row of every model is about the same customer."""
     return [
-        {"score_id": first_id + i, "model_name": model, "customer_id": f"c{i}", "scored_at": instant("2024-01-31T23:59")}
+        {"score_id": first_id + i, "model_name": model, "customer_id": f"c{i}", "scored_at": instant(
+            "2024-01-31T23:59"
+        )}
         | {"score": score, "prediction": int(score >= 0.5), "churned": churned}
         for i, (score, churned) in enumerate(rows, start=1)
     ]
@@ -47,7 +49,9 @@ def day(number: int) -> dt.date:
 
 
 def purchase(purchase_id: int, customer_id: str | None, number: int, received: int | None = None, **more) -> dict:
-    times = {"purchased_at": instant(f"{day(number)}T23:30"), "received_at": instant(f"{day(received or number)}T23:45")}
+    times = {
+        "purchased_at": instant(f"{day(number)}T23:30"), "received_at": instant(f"{day(received or number)}T23:45")
+    }
     return {"purchase_id": purchase_id, "customer_id": customer_id, **times, **more}
 
 
@@ -64,7 +68,9 @@ def test_schemas_take_the_narrowest_type_of_the_lines_that_count(run):
 
 
 def test_profiles_and_statistics_skip_nulls_but_not_empty_text(run):
-    rows = customers("gender age rating quantity", ("", 20, 3, None), ("f", 30, None, None), ("F", 70, None, None), (None, None, None, None))
+    rows = customers("gender age rating quantity", ("", 20, 3, None), ("f", 30, None, None), ("F", 70, None, None), (
+        None, None, None, None
+    ))
     profile = run("table_profile", "position n_rows n_null n_distinct", "column_name = 'gender'", customer_records=rows)
     assert profile == [(3, 4, 1, 3)]
     assert run("describe_measures", where="measure IN ('age', 'rating', 'quantity')") == in_order(
@@ -106,7 +112,9 @@ def test_empty_months_do_not_stretch_the_trailing_rate(run):
 
 
 def test_days_59_60_90_and_91(run):
-    rows = customers("days_since_last_purchase churned", (59, 0), (60, 0), (90, 0), (91, 0), (91, 1), (None, 1), (90, None))
+    rows = customers(
+        "days_since_last_purchase churned", (59, 0), (60, 0), (90, 0), (91, 0), (91, 1), (None, 1), (90, None)
+    )
     flags = run("churn_by_risk_flags", "is_inactive total lift churn_share", customer_records=rows)
     assert flags == [(0, 4, 0.75, 0.5), (1, 2, 1.5, 0.5)]
     assert run("inactivity_cutoff_sweep", where="cutoff BETWEEN 89 AND 91") == in_order(
@@ -162,11 +170,15 @@ def test_drift_and_reasons_of_two_requests(run):
         customer("r", age=age, device=device) | {"request_id": n, "requested_at": instant("2025-01-01")}
         for n, age, device in [(1, 40, "Phone"), (2, 42, None), (2, 42, None)]
     ]
-    drift = run("feature_drift", where="column_name IN ('age', 'device', 'rating')", customer_records=customers("age", (40,), (40,)), scoring_requests=requests)
+    drift = run("feature_drift", where="column_name IN ('age', 'device', 'rating')", customer_records=customers(
+        "age", (40,), (40,)
+    ), scoring_requests=requests)
     # Shares of 5/6 and 1/6 have become a half each.
     assert drift == in_order(("age", 2, math.log(5) / 3), ("device", 2, math.log(5) / 3), ("rating", 1, 0.0))
     terms = [("age", None, 0.5), ("device", "Phone", 3.0), ("rating", None, 9.0), ("intercept", None, 1.0)]
-    weights = [dict(zip(("term_id", "input_name", "match_value", "weight"), (n, *term))) for n, term in enumerate(terms)]
+    weights = [
+        dict(zip(("term_id", "input_name", "match_value", "weight"), (n, *term))) for n, term in enumerate(terms)
+    ]
     assert run("churn_reason_codes", model_weights=weights) == [(1, 1, "device", 1.5), (2, 1, "age", 0.5)]
 
 
@@ -176,7 +188,9 @@ def test_a_pause_of_90_days_is_no_lapse_and_one_of_91_is(run):
     log += [purchase(6, "c", 181), purchase(7, None, 400), log[0]]
     assert run("monthly_churn_flow", "month_start n_active n_new n_lapsed n_won_back", purchase_log=log) == [
         (dt.date(2024, month, 1), *counts)
-        for month, counts in enumerate([(3, 3, 0, 0), (3, 0, 0, 0), (3, 0, 0, 0), (2, 0, 1, 0), (2, 0, 0, 0), (2, 0, 1, 1)], 1)
+        for month, counts in enumerate(
+            [(3, 3, 0, 0), (3, 0, 0, 0), (3, 0, 0, 0), (2, 0, 1, 0), (2, 0, 0, 0), (2, 0, 1, 1)], 1
+        )
     ]
     assert run("cohort_retention", "months_since n_buying") == list(enumerate([3, 0, 1, 1, 0, 1]))
     curve = run("retention_curve", customer_records=[customer("a"), customer("b")])
@@ -191,7 +205,9 @@ def test_records_and_revenue_from_tied_returned_and_unmatched_purchases(run):
         purchase(4, "b", 7, purchase_amount=1.0, category="x"),
     ]
     columns = "customer_id purchase_amount review_length days_since_last_purchase total_past_purchases returns"
-    buyers = run("customer_records_from_purchases", columns, purchase_log=log * 2, return_log=[returned(1, 2), returned(2, 2)])
+    buyers = run(
+        "customer_records_from_purchases", columns, purchase_log=log * 2, return_log=[returned(1, 2), returned(2, 2)]
+    )
     assert buyers == [("a", -4, 3, 2, 2, 1), ("b", 1, None, 0, 0, 0)]
     assert run("revenue_at_risk", customer_records=[customer("a", rating=2, returns=6)]) == [(2024, "x", 3, 1, 7, 3)]
 
@@ -204,7 +220,9 @@ def test_snapshots_know_only_what_had_been_received(run):
         purchase(3, "b", 30),
         purchase(4, "b", 120, received=200),
     ]
-    assert run("churn_snapshots_from_purchases", purchase_log=log, return_log=[returned(1, 2, 31), returned(2, 1, 59)]) == [
+    assert run(
+        "churn_snapshots_from_purchases", purchase_log=log, return_log=[returned(1, 2, 31), returned(2, 1, 59)]
+    ) == [
         (day(30), "a", 30, 1, 0, 5, 5, 1),
         (day(30), "b", 0, 1, 0, None, None, 0),
         (day(59), "a", 59, 1, 1, 5, 5, None),
