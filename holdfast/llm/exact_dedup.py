@@ -31,6 +31,7 @@ class DigestIndex:
 
     ``buckets`` counts only when the index is created, and defaults to the session's shuffle
     partitions. Choose about one for every ten million distinct texts that the index will hold.
+    Each batch adds one sorted file to each bucket.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):

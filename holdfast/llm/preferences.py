@@ -48,7 +48,8 @@ def gather_turns(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """``(id, turns)`` from rows of ``(id, turn, role, text)``, in the order of ``turn``.
 
     A repeated row counts once. Turns with one number are ordered by role and text, and turns without
-    a number come last. Rows without an id belong to no conversation and are left out.
+    a number come last. Rows without an id belong to no conversation and are left out. A conversation
+    becomes one row, so it has to fit into a task as a document does.
     """
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", whole_text("text").alias("text"))
     ordered = F.array_sort(F.collect_set(turn))

@@ -56,6 +56,10 @@ ENCODINGS = (
     Encoding(r"^[A-Za-z0-9]++$", _BASE62, 1.0),
     Encoding(r"", _BASE62 + "+/", 1.0),
 )
+KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+# A longer run of key characters is tested window by window, which bounds the memory that a test takes.
+WINDOW = 4096
+MASKING_BLOCK = 256
 CELLS = 8
 DEGREES_OF_FREEDOM = (CELLS - 1) + 1 + 1
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -87,7 +91,7 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate: float = 0.05, text_col: str = "text"
 ) -> DataFrame:
-    """Every row, with ``mask`` for each stretch of overlapping spans. Other texts, null included, stay as they are."""
+    """Every row, with ``mask`` for each stretch of spans that touch. Other texts, null too, stay as they are."""
     text = whole_text(text_col)
     spans = secret_spans(text, false_discovery_rate)
     masked = let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found, mask)).otherwise(F.col(text_col)))
@@ -172,7 +176,8 @@ def _rule_spans(text: Column, rule: Rule) -> Column:
 
 
 def _random_spans(text: Column, rate: float, min_length: int) -> Column:
-    runs = _matches(text, rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}")
+    start, short_rest = rf"(?:(?<!{KEY_CHARACTER})|\G)", f"{KEY_CHARACTER}{{1,{min_length}}}+(?!{KEY_CHARACTER})"
+    runs = _matches(text, f"{start}{KEY_CHARACTER}{{{min_length},{WINDOW}}}+(?:{short_rest})?")
     candidates = F.filter(runs, lambda match: match.value.rlike(r"\D"))
 
     def tested(match: Column) -> Column:
@@ -194,19 +199,22 @@ def _ranked(rank: int):
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """The text is taken apart once, because each ``substring`` would count its way from the start."""
+    """The text is cut into blocks once, because each ``substring`` would count its way from the start."""
 
     def rebuilt(parts: Column) -> Column:
         def between(first: Column, last: Column) -> Column:
-            kept = F.transform(F.sequence(first, last - 1), lambda i: parts.characters[i])
-            return F.when(first < last, F.array_join(kept, "")).otherwise("")
+            numbers = F.sequence(F.floor(first / MASKING_BLOCK), F.floor((last - 1) / MASKING_BLOCK))
+            covering = F.array_join(F.transform(numbers, lambda number: parts.blocks[number]), "")
+            return F.when(first < last, F.substr(covering, first % MASKING_BLOCK + 1, last - first)).otherwise("")
 
         def before(span: Column, i: Column) -> Column:
             covered = F.coalesce(F.get(parts.covered, i - 1), F.lit(0))
-            return F.when(span.start >= covered, F.concat(between(covered, span.start), F.lit(mask))).otherwise("")
+            is_apart = (i == 0) | (span.start > covered)
+            return F.when(is_apart, F.concat(between(covered, span.start), F.lit(mask))).otherwise("")
 
-        rest = between(F.element_at(parts.covered, -1), F.size(parts.characters))
+        rest = between(F.element_at(parts.covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, before), ""), rest)
 
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{MASKING_BLOCK}}}+"), 0)
     covered = running(F.transform(spans, lambda span: span.end), F.greatest)
-    return let(F.struct(F.split(text, "").alias("characters"), covered.alias("covered")), rebuilt)
+    return let(F.struct(blocks.alias("blocks"), covered.alias("covered")), rebuilt)

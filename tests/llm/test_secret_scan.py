@@ -110,6 +110,8 @@ def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
         (60, f'😀 token = "{"ab12" * 8}" and AKIA{"Q" * 16}', '😀 token = "[SECRET]" and [SECRET]'),
         (61, f"password=xy.{'0' * 30}.z rest", "password=[SECRET] rest"),
         (62, "f" * 24, "[SECRET]"),
+        (63, ("é😀\n" * 170 + "token=abcdef ") * 300, ("é😀\n" * 170 + "token=[SECRET] ") * 300),
+        (64, f"blob {base64.b64encode(random.Random(0).randbytes(3 * (2**16 + 1))).decode()} end", "blob [SECRET] end"),
         *((doc_id, text, text) for doc_id, text in ODD_ROWS),
     ]
     docs = documents(spark, [row[:2] for row in rows])
