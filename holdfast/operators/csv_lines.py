@@ -41,28 +41,37 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).withColumn("status", _status(F.when(_is_good(), ACCEPTED).otherwise(REJECTED)))
 
 
-@contextmanager
-def judged_file_lines(lines: DataFrame) -> Iterator[DataFrame]:
-    """Like ``judge_lines`` for lines straight from files. The result is valid within the block.
+def parse_file_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines straight from files, to be stored once. Only faulty lines keep their text."""
+    parsed = parse_lines(lines.withColumn("_row", F.monotonically_increasing_id()))
+    return parsed.withColumn("raw_line", F.when(~_is_good(), F.col("raw_line")))
 
-    The files are read and parsed once, and only faulty lines keep their text and get a number: their
-    place in their block plus the sizes of the file's earlier blocks. So no file is gathered in
-    one task, and the good lines are not shuffled.
+
+def judge_stored_lines(rows: DataFrame) -> DataFrame:
+    """Like ``judge_lines``, for the stored result of ``parse_file_lines``.
+
+    Only faulty lines get a number: their place in their block plus the sizes of the file's earlier
+    blocks. So no file is gathered in one task, and the good lines are not shuffled.
     """
-    parsed = parse_lines(lines.withColumn("_row", F.monotonically_increasing_id()))
-    with stored(parsed.withColumn("raw_line", F.when(~_is_good(), F.col("raw_line")))) as rows:
-        blocks = _blocks(rows, F.min_by(_is_good(), "_row").alias("starts_well"))
-        faulty = (
-            rows.where(~_is_good())
-            .join(blocks.select(*BLOCK, "shift"), BLOCK)
-            .withColumn("line_no", F.col("_row") + F.col("shift"))
-            .withColumn("status", _status(F.lit(REJECTED)))
-        )
-        # A first line is a header even if it would pass for a record.
-        headers = blocks.where("n_before = 0 AND starts_well").selectExpr("first AS _row", "1L AS line_no")
-        good = rows.where(_is_good()).join(broadcast_if_small(headers), "_row", "left")
-        judged = good.withColumn("status", _status(F.lit(ACCEPTED))).unionByName(faulty.drop("shift"))
-        yield judged.drop("block_start", "_row")
+    blocks = _blocks(rows, F.min_by(_is_good(), "_row").alias("starts_well"))
+    faulty = (
+        rows.where(~_is_good())
+        .join(blocks.select(*BLOCK, "shift"), BLOCK)
+        .withColumn("line_no", F.col("_row") + F.col("shift"))
+        .withColumn("status", _status(F.lit(REJECTED)))
+    )
+    # A first line is a header even if it would pass for a record.
+    headers = blocks.where("n_before = 0 AND starts_well").selectExpr("first AS _row", "1L AS line_no")
+    good = rows.where(_is_good()).join(broadcast_if_small(headers), "_row", "left")
+    judged = good.withColumn("status", _status(F.lit(ACCEPTED))).unionByName(faulty.drop("shift"))
+    return judged.drop("block_start", "_row")
+
+
+@contextmanager
+def judged_file_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    """Lines straight from files, read and parsed once and then judged. The result is valid within the block."""
+    with stored(parse_file_lines(lines)) as rows:
+        yield judge_stored_lines(rows)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from holdfast.sources.inputs import input_path, published_customers, read_custom
 from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY
 from holdfast.sources.synthetic import synthetic_customers
-from holdfast.sources.table import publish, publish_all
+from holdfast.sources.table import Table, publish, publish_all, write_parted
 
 CSV_EXPORT = "customers_csv"
 
@@ -29,9 +29,18 @@ def load_customer_files(
     for every line of every file, and ``schema`` reports the table's size and columns.
     """
     folder = output_folder(spark, output_dir)
-    with csv_lines.judged_file_lines(read_lines(spark, input_dir, line_end)) as judged:
-        tables = {name: select(judged) for name, select in csv_lines.LOADED_TABLES.items()}
-        customers = publish_all(tables, folder, label)["customers"]
+    is_good = F.col("reason").isNull()
+    parsed = csv_lines.parse_file_lines(read_lines(spark, input_dir, line_end)).withColumn("is_good", is_good)
+    parts = write_parted(parsed, "is_good", folder)
+    judged = csv_lines.judge_stored_lines(spark.read.schema(parsed.schema).parquet(parts))
+    tables = {name: select(judged) for name, select in csv_lines.LOADED_TABLES.items()}
+    accepted, table = tables.pop("customers"), Table(spark, f"{folder}/customers")
+    publish_all(tables, folder, label)
+    # The good lines are the table as they lie, unless a file's first line passed for a record.
+    if judged.where(F.col("is_good") & (F.col("status") != csv_lines.ACCEPTED)).count():
+        customers = table.replace(accepted, label=label)
+    else:
+        customers = table.adopt(f"{parts}/is_good=true", accepted.schema, label)
     publish(profiling.schema_report(customers), folder, "schema", label)
     return customers
 

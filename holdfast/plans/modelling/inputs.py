@@ -10,7 +10,7 @@ from holdfast.sources.files import output_folder, unique_name
 from holdfast.sources.inputs import read_customers
 from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY, LABEL
-from holdfast.sources.table import publish, publish_parted, read_output
+from holdfast.sources.table import Table, publish, read_output, write_parted
 
 MODEL_DATA_TABLES = ("train_set", "test_set", "unusable_rows", "model_data")
 
@@ -68,7 +68,10 @@ def publish_model_data(customers: DataFrame, folder: str, label: str | None = No
         *(F.when(rows.is_usable, rows[name]).alias(name) for name in ("features", "split")),
         *(F.when(~rows.is_usable, rows[name]).alias(name) for name in customers.columns if name not in prepared),
     )
-    written = publish_parted(parted, "table", columns, folder, label)
+    parts, written = write_parted(parted, "table", folder), {}
+    for name, own in columns.items():
+        table = Table(customers.sparkSession, f"{folder}/{name}")
+        written[name] = table.adopt(f"{parts}/table={name}", parted.select(*own).schema, label)
     summary = (*(rows.count() for rows in written.values()), len(preparation.INPUT_NAMES), saved_as)
     schema = "n_train bigint, n_test bigint, n_unusable bigint, n_inputs int, preparation string"
     publish(local_rows(customers.sparkSession, [summary], schema), folder, "model_data", label)

@@ -71,7 +71,16 @@ class Table:
     def replace(self, rows: DataFrame, key: Sequence[str] = (), label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         version = self._next_version(rows.schema, key, label)
-        return self._start(version.but(parts=[self._write(rows, version)]))
+        version = version.but(parts=[self._write(rows, version)])
+        self._commit(version)
+        return self._rows(version)
+
+    def adopt(self, part: str, schema: StructType, label: str | None = None) -> DataFrame:
+        """Like ``replace``, with some columns of a part that ``write_parted`` left beside the table, if any."""
+        parts = ["/".join(["..", "..", *part.split("/")[-2:]])] if files.exists(self.spark, part) else []
+        version = self._next_version(schema, label=label).but(parts=parts)
+        self._commit(version)
+        return self._rows(version)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless the latest write had the same label. Small parts are folded into one now and then."""
@@ -117,10 +126,6 @@ class Table:
         buckets = shuffle_partitions(self.spark) if key else 0
         return Version(self._newest_number() + 1, schema.jsonValue(), key, label=label, buckets=buckets)
 
-    def _start(self, version: Version) -> DataFrame:
-        self._commit(version)
-        return self._rows(version)
-
     def _rows(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
         buckets = None
         if keys is not None and version.buckets:
@@ -209,18 +214,11 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str, label: str | None
     return dict(zip(tables, in_parallel(spark, lambda name: publish(tables[name], folder, name, label), tables)))
 
 
-def publish_parted(
-    rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]], folder: str, label: str | None = None
-) -> dict[str, DataFrame]:
-    """``publish`` several tables with one write. The column ``by`` names each row's table, which has ``columns``."""
-    spark, shared = rows.sparkSession, files.unique_name("parted")
-    rows.write.partitionBy(by).parquet(f"{folder}/{shared}")
-    written, tables = files.list_names(spark, f"{folder}/{shared}"), {}
-    for name, own in columns.items():
-        table = Table(spark, f"{folder}/{name}")
-        parts = [f"../../{shared}/{by}={name}"] if f"{by}={name}" in written else []
-        tables[name] = table._start(table._next_version(rows.select(*own).schema, label=label).but(parts=parts))
-    return tables
+def write_parted(rows: DataFrame, by: str, folder: str) -> str:
+    """Write the rows to a new place in an output folder, parted by a column, for tables to ``adopt``."""
+    parted = f"{folder}/{files.unique_name('parted')}"
+    rows.write.partitionBy(by).parquet(parted)
+    return parted
 
 
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:

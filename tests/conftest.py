@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Auckland",
     "spark.driver.memory": "4g",
+    "spark.holdfast.training.minTasks": "2",
 }
 
 

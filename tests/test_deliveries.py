@@ -94,6 +94,7 @@ def test_consolidation_ranks_its_sources_and_survives_a_stop(spark, tmp_path, mo
 def test_a_loaded_table_feeds_other_jobs(spark, tmp_path):
     output = f"{tmp_path}/out"
     load_customer_files(spark, write_files(tmp_path / "in", {"a.csv": [HEADER, *map(line, "abcde")]}), output)
+    assert not list(tmp_path.glob("out/customers/data/*")), "the good lines were written a second time"
     assert sum(row["n_rows"] for row in records(split_summary(spark, output))) == 5
     assert table_profile(spark, output).count() == len(CUSTOMER)
     assert export_customer_csv(spark, output).count() == 5

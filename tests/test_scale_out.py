@@ -110,7 +110,7 @@ def test_one_heavy_low_score_pools_a_long_rising_run(spark, scores_per_slice):
 
 def test_training_is_sized_and_bounded_by_settings(spark, training_data, session_settings):
     _, prepared = prepare(read_customers(spark, training_data))
-    assert [classifiers.task_count(spark, n) for n in (10, 3_000_000, 3 * 10**11)] == [8, 10, 10**6]
+    assert [classifiers.task_count(spark, n) for n in (10, 3_000_000, 3 * 10**11)] == [2, 10, 10**6]
     session_settings({ROWS_PER_TASK.key: "400", MIN_TASKS.key: "1", MAX_TRAINING_ROWS.key: "2000"})
     with classifiers.training_set(prepared, [classifiers.random_forest()]) as rows:
         assert rows.rdd.getNumPartitions() == 5 and 1_800 < rows.count() < 2_200

@@ -94,8 +94,10 @@ def test_one_key_reads_one_bucket_and_a_merge_leaves_the_base_unshuffled(spark,
 
 def test_one_write_publishes_several_tables(spark, tmp_path):
     rows = local_rows(spark, [("left", "a", None), ("right", None, 1)], f"side string, {SCHEMA}")
-    table.publish_parted(rows, "side", {"left": ["key"], "right": ["value"], "none": ["key"]}, str(tmp_path), "run")
-    tables = [Table(spark, f"{tmp_path}/{name}") for name in ("left", "right", "none")]
+    parts, tables = table.write_parted(rows, "side", str(tmp_path)), []
+    for name, column in {"left": "key", "right": "value", "none": "key"}.items():
+        tables.append(Table(spark, f"{tmp_path}/{name}"))
+        tables[-1].adopt(f"{parts}/side={name}", rows.select(column).schema, "run")
     assert [contents(each.read()) for each in tables] == [[("a",)], [(1,)], []] and tables[2].has_label("run")
 
 
