@@ -99,7 +99,7 @@ class _Codec:
         self.tokens = pa.array([*tokens, REPLACEMENT])
         self.encoder = SegmentEncoder(self._encode_segments)
 
-    def _encode_segments(self, segments: list[bytes]) -> list[bytes]:
+    def _encode_segments(self, segments: list[bytes]) -> pa.Array:
         matches = chain.from_iterable(SPLIT_PATTERN.findall(segment.decode()) for segment in segments)
         pre_tokens = [_as_piece(match.encode()) for match in matches]
         merged = self.processor.encode(pre_tokens, num_threads=1) if pre_tokens else []

@@ -179,7 +179,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
         return encode_texts
     token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
 
-    def encode_segments(segments: list[bytes]) -> list[bytes]:
+    def encode_segments(segments: list[bytes]) -> pa.Array:
         words = [segment.decode() for segment in segments]
         (encoding,) = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
         return split_by_bytes(np.array(encoding.ids, ID), token_bytes, segments)

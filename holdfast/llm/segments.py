@@ -9,8 +9,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from holdfast.llm.words import binary_array, offsets_of, raw_bytes
+from holdfast.llm.words import binary_array, offsets_of, positions_in, raw_bytes
 
 ID = np.dtype("<i4")
 MAX_REMEMBERED = 2**20
@@ -32,28 +33,34 @@ def cut_into_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class SegmentEncoder:
-    """Wraps a function from segments to their packed ids, and remembers a bounded number of its answers."""
+    """Wraps a function from segments to their packed ids, and remembers about ``MAX_REMEMBERED`` of its answers.
 
-    def __init__(self, encode_segments: Callable[[list[bytes]], list[bytes]]):
+    They are kept as Arrow arrays, in a fifth of the memory that a dictionary would take.
+    """
+
+    def __init__(self, encode_segments: Callable[[list[bytes]], pa.Array]):
         self.encode_segments = encode_segments
-        self.remembered: dict[bytes, bytes] = {}
+        self.remembered = pa.record_batch({name: pa.array([], pa.binary()) for name in ("segment", "ids")})
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text among them."""
         segments, firsts = cut_into_segments(texts)
         coded = segments.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        packed = list(map(self.remembered.get, distinct))
-        new = [i for i, ids in enumerate(packed) if ids is None]
-        for i, ids in zip(new, self.encode_segments([distinct[i] for i in new]), strict=True):
-            packed[i] = ids
-            if len(self.remembered) < MAX_REMEMBERED and len(distinct[i]) <= MAX_REMEMBERED_BYTES:
-                self.remembered[distinct[i]] = ids
-        data, offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+        codes = positions_in(self.remembered["segment"], coded.dictionary)
+        known_ids, known_codes = self.remembered["ids"].filter(codes >= 0), codes[codes >= 0]
+        new_codes = np.setdiff1d(np.arange(len(coded.dictionary)), known_codes, assume_unique=True)
+        unseen = coded.dictionary.take(new_codes)
+        new = pa.record_batch({"segment": unseen, "ids": self.encode_segments(unseen.to_pylist())})
+        if len(self.remembered) < MAX_REMEMBERED:
+            is_short = pc.less_equal(pc.binary_length(unseen), MAX_REMEMBERED_BYTES)
+            self.remembered = pa.concat_batches([self.remembered, new.filter(is_short)])
+
+        places = np.argsort(np.concatenate([known_codes, new_codes]))[coded.indices.to_numpy()]
+        data, offsets = raw_bytes(pa.concat_arrays([known_ids, new["ids"]]).cast(pa.large_binary()).take(places))
         return data.view(ID), offsets[firsts] // ID.itemsize
 
 
-def split_by_bytes(ids: np.ndarray, token_bytes: np.ndarray, segments: list[bytes]) -> list[bytes]:
+def split_by_bytes(ids: np.ndarray, token_bytes: np.ndarray, segments: list[bytes]) -> pa.Array:
     """Deal the ids of consecutive segments back to them, knowing how many bytes each token stands for."""
     borders = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(np.fromiter(map(len, segments), np.int64)))
-    return binary_array(ids.astype(ID), borders * ID.itemsize).to_pylist()
+    return binary_array(ids.astype(ID), borders * ID.itemsize)
