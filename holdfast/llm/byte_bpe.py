@@ -16,17 +16,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from holdfast.llm.columns import whole_text
 from holdfast.llm.segments import SegmentEncoder, split_by_bytes
 from holdfast.llm.words import binary_array, offsets_of, raw_bytes
 from holdfast.llm.workers import CHUNK_BYTES, chunks, map_batches, slices
 
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTE_TO_CHARACTER = "".join(chr(0x100 + byte) for byte in range(256))
 CHARACTER_TO_BYTE = {ord(character): byte for byte, character in enumerate(BYTE_TO_CHARACTER)}
 REPLACEMENT = "�".encode()
@@ -97,11 +98,13 @@ class _Codec:
         self.piece_bytes = np.fromiter(map(len, pieces), np.int64)
         tokens = [piece.translate(CHARACTER_TO_BYTE).encode("latin-1") for piece in pieces]
         self.tokens = pa.array([*tokens, REPLACEMENT])
+        # This engine has tiktoken's edition of Unicode. One with a later edition finds more letters and digits.
+        self.split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self.encoder = SegmentEncoder(self._encode_segments)
 
     def _encode_segments(self, segments: list[bytes]) -> pa.Array:
-        matches = chain.from_iterable(SPLIT_PATTERN.findall(segment.decode()) for segment in segments)
-        pre_tokens = [_as_piece(match.encode()) for match in matches]
+        matches = chain.from_iterable(self.split(segment.decode()) for segment in segments)
+        pre_tokens = [_as_piece(match.encode()) for match, _ in matches]
         merged = self.processor.encode(pre_tokens, num_threads=1) if pre_tokens else []
         # A pre-token that is a token itself is taken whole, even if no order of merges leads to it.
         ids = np.fromiter(chain.from_iterable(map(self.piece_ids.get, pre_tokens, merged)), np.int32)

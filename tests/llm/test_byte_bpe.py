@@ -26,7 +26,7 @@ def vocabulary() -> ByteBpe:
 def independent() -> tiktoken.Encoding:
     lines = map(bytes.split, Path(tokenizer_file(jobs.RANK_FILE)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def encoded(model: ByteBpe, texts: list[str]) -> list[list[int]]:
@@ -40,6 +40,17 @@ def test_awkward_texts_match_an_independent_encoder(texts):
     assert encoded(vocabulary(), texts) == [independent().encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_split_off_where_an_independent_encoder_splits_it():
+    # A letter, a digit or a symbol merges with the next byte exactly if no split lies between them.
+    pairs = [bytes([first, byte]) for first in b"a1!" for byte in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    texts = [f"a{character} 1{character} !{character}" for character in characters]
+    expected = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = encoded(ByteBpe.from_ranks(ranks), texts)
+    assert [text for text, ids in zip(texts, found) if ids != expected.encode_ordinary(text)] == []
+
+
 def test_lowest_rank_merges_first_and_a_whole_token_needs_no_merges():
     model = ByteBpe.from_ranks(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259})
     assert encoded(model, ["abc", "aaa", "xyz", "xyzz"]) == [[97, 256], [258, 97], [259], [120, 121, 122, 122]]
