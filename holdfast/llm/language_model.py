@@ -6,7 +6,8 @@ predicts its *unit*: the word itself if it is very frequent, and otherwise its e
 words share the probability by their smoothed counts, with one share left for unseen words.
 
 The counts are a table that grows with the corpus. Only its most frequent words travel to the tasks,
-which takes the hot keys out of the join that looks up all the others.
+which takes most hot keys out of the join that looks up all the others. Those that remain, such as a
+long address in every footer or a word that training never saw, are salted.
 """
 
 import math
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from holdfast.execution import checkpoint, stored
 from holdfast.llm.columns import whole_text
 from holdfast.llm.log_bilinear import LogBilinear
-from holdfast.llm.words import Words, binary_array, offsets_of, positions_in, raw_bytes, segment_sums
+from holdfast.llm.words import Words, binary_array, positions_in, raw_bytes, segment_sums
 from holdfast.llm.workers import CHUNK_BYTES, chunks, map_batches, sum_over_tasks
+from holdfast.operators.skew import HEAVY_KEY_ROWS, heavy_keys, lookup_join
 from holdfast.sources.files import scratch_folder
 
 END = ""
@@ -33,6 +35,7 @@ SMOOTHING = 0.1
 ENDING_LENGTH = 2
 MAX_FREQUENT_WORD_BYTES = 48
 UNIT = np.dtype("<u2")
+WORD_USES = "array<struct<word: string, uses: long>>"
 
 
 @dataclass(frozen=True)
@@ -74,22 +77,26 @@ class LanguageModel:
     units: Units
     network: LogBilinear
 
-    def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text", hot_rows: int = HEAVY_KEY_ROWS
+    ) -> DataFrame:
         """The columns in ``keep``, and ``(n_tokens, n_known, base_score, score)``, for each row.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under smoothed
         word counts alone. A null or blank text is the end token alone. Repeated rows are each scored.
+        The lookup of a word that ``hot_rows`` texts or more use is spread over tasks.
         """
         kept = F.struct(*keep).alias("kept")
         texts = docs.select(kept, F.monotonically_increasing_id().alias("row"), whole_text(text_col).alias("text"))
-        sums = "n_tokens long, n_known long, log_counts double, log_units double, rare array<string>"
-        schema = f"kept {texts.schema['kept'].dataType.simpleString()}, row long, {sums}"
+        sums = "n_tokens long, n_known long, log_counts double, log_units double"
+        schema = f"kept {texts.schema['kept'].dataType.simpleString()}, row long, {sums}, rare {WORD_USES}"
         score_batches = partial(_score_batches, frequent=self.frequent, units=self.units, network=self.network)
         with stored(map_batches(texts, score_batches, schema)) as scored:
-            rare = scored.select("row", F.explode("rare").alias("word"))
+            rare = scored.select("row", F.inline("rare"))
+            counted = lookup_join(rare, self.counts, "word", heavy_keys(rare, "word", hot_rows))
             # Rare words were scored as unseen. Those that have a count make up the difference.
-            gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
-            found = rare.join(self.counts, "word").groupBy("row").agg(F.count("*").alias("n"), gain.alias("gain"))
+            gain = F.sum(F.col("uses") * F.log10(1 + F.col("count") / SMOOTHING))
+            found = counted.where(F.col("count") > 0).groupBy("row").agg(F.sum("uses").alias("n"), gain.alias("gain"))
             rows = scored.drop("rare").join(found, "row", "left").fillna(0, ["n", "gain"])
             log_counts = F.col("log_counts") + F.col("gain")
             log_total = math.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))
@@ -206,16 +213,23 @@ def _score_batches(
         counts = known_counts[positions_in(tokens.distinct, known_words)]
         coded = units.of(tokens.distinct)[tokens.codes]
         log_units = network.log_probabilities(coded, tokens.offsets) / math.log(10) - np.log10(units.masses)[coded]
-        n_known = tokens.totals(counts > 0).astype(np.int64)
-        rare = tokens.distinct.take(tokens.codes[(counts == 0)[tokens.codes]]).cast(pa.string())
         yield pa.record_batch(
             {
                 "kept": chunk["kept"],
                 "row": chunk["row"],
                 "n_tokens": tokens.lengths,
-                "n_known": n_known,
+                "n_known": tokens.totals(counts > 0).astype(np.int64),
                 "log_counts": tokens.totals(np.log10(counts + SMOOTHING)),
                 "log_units": segment_sums(log_units, tokens.offsets),
-                "rare": pa.ListArray.from_arrays(offsets_of(tokens.lengths - n_known), rare),
+                "rare": _word_uses(tokens, counts == 0),
             }
         )
+
+
+def _word_uses(tokens: Words, is_wanted: np.ndarray) -> pa.Array:
+    """For each text, each of its wanted words once, with the number of times that the text uses it."""
+    n_distinct = len(tokens.distinct)
+    pairs, uses = np.unique((tokens.owners() * n_distinct + tokens.codes)[is_wanted[tokens.codes]], return_counts=True)
+    texts, codes = np.divmod(pairs, n_distinct)
+    entries = pa.StructArray.from_arrays([tokens.distinct.take(codes).cast(pa.string()), uses], ["word", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(tokens.offsets))), entries)
