@@ -31,7 +31,7 @@ class DigestIndex:
 
     ``buckets`` counts only when the index is created, and defaults to the session's shuffle
     partitions. Choose about one for every ten million distinct texts that the index will hold.
-    Each batch adds one sorted file to each bucket.
+    Each batch adds one sorted file to each bucket, and ``compacted`` folds them into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -65,6 +65,17 @@ class DigestIndex:
             self.unseen(table, texts.select("digest", "keep_id")).write.insertInto(table)
             return checkpoint(texts.drop("keep_id").join(self.spark.table(table).hint("merge"), "digest"))
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """The same digests as a new index in ``folder``, with one sorted file in each bucket.
+
+        An index that has outgrown its buckets gets more this way. This one is left as it is, and a
+        compaction that was stopped can be run again.
+        """
+        target = DigestIndex(self.spark, folder, buckets or self.buckets)
+        with self.table() as old, target.table() as new:
+            target.unseen(new, self.spark.table(old)).repartition(target.buckets, "digest").write.insertInto(new)
+        return target
+
 
 def find_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add a batch to the index and return ``(id, keep_id, group_size, kept, digest)`` for each of its rows.

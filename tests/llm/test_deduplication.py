@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -64,6 +65,21 @@ def test_the_index_outlives_a_batch_and_a_batch_can_be_repeated(spark, tmp_path)
     assert tuples(drop_copies(second, DigestIndex(spark, folder)).select("doc_id")) == [(2,)]
 
 
+@pytest.mark.parametrize("buckets", [None, 2, 5])
+def test_a_compacted_index_has_one_sorted_file_a_bucket_and_knows_every_text(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=3)
+    for first in (0, 40):
+        find_copies(documents(spark, [(i, f"text {i}") for i in range(first, first + 40)]), index)
+    index.compacted(str(tmp_path / "compact"), buckets)
+    compact = index.compacted(str(tmp_path / "compact"), buckets)
+    stored = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "compact").glob("*.parquet")]
+    filled = list(filter(None, stored))
+    assert len(filled) == (buckets or 3) and sum(map(len, filled)) == 80
+    assert all(digests == sorted(digests) for digests in filled)
+    found = find_copies(documents(spark, [(100, "text 7"), (101, "text77"), (102, "new")]), compact)
+    assert tuples(found.select("doc_id", "keep_id")) == [(100, 7), (101, 77), (102, 102)]
+
+
 def test_the_index_is_merged_without_a_shuffle_of_its_own(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path / "index"), buckets=3)
     digests = find_copies(documents(spark, ODD_ROWS[:2]), index).select("digest").checkpoint()
