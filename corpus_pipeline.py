@@ -16,12 +16,12 @@ from holdfast.sources.files import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the table ``labels`` rejects. Null texts are judged as empty.
+    """Drop what a classifier fitted on the tables ``documents`` and ``labels`` rejects.
 
-    Repeated rows share their fate. Without both toxic and clean examples there is no evidence against
-    any document, and all stay.
+    ``docs`` need no labels of their own. Null texts are judged as empty, and repeated rows share their
+    fate. Without both toxic and clean examples there is no evidence against any document, and all stay.
     """
-    classifier = jobs.fit_toxicity(docs, sf_dir)
+    classifier = jobs.fit_toxicity(spark, sf_dir)
     return docs.where(classifier.score(docs) < jobs.THRESHOLD) if classifier.trees.is_informed else docs
 
 
