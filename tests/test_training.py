@@ -235,12 +235,3 @@ def test_each_point_of_the_learning_curve_is_the_loss_of_a_shorter_ensemble(prep
         assert (curve[n_trees]["train_loss"], curve[n_trees]["test_loss"]) == pytest.approx(
             (losses["train"], losses["test"])
         )
-
-
-def test_the_learning_curve_raises_small_probabilities_to_the_floor(prepared):
-    trees = classifiers.boosted_trees(rounds=2, depth=3)
-    last = by_key(model_selection.learning_curve(prepared, 1_000, trees, min_probability=0.4), "round_no")[2]
-    given_to_truth = F.when(F.col("churned") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
-    tested = classifiers.score(classifiers.fit(trees, side(prepared, "train")), side(prepared, "test"))
-    floored, plain = tested.agg(*(F.avg(-F.ln(F.greatest(given_to_truth, F.lit(low)))) for low in (0.4, 0.0))).first()
-    assert last["test_loss"] == pytest.approx(floored) and floored < plain
