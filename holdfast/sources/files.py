@@ -63,6 +63,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from the root, as readers and writers resolve it."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of the files at or below the paths. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
