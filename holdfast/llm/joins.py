@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.execution import MAX_BROADCAST_BYTES, checkpoint, measured
 from holdfast.llm.columns import row_key
 from holdfast.sources.files import unique_name
 
@@ -20,6 +21,23 @@ def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Column, sal
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
+def with_group_total(
+    rows: DataFrame, by: str, value: str, total: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add ``total``, the sum of ``value`` over the rows that agree in ``by``, where null is a group too.
+
+    A window would send each group through one task. Here the sums are broadcast if they are measured to
+    fit, and otherwise joined with salt.
+    """
+    grouped = checkpoint(rows.select(F.struct(by).alias("group"), F.struct("*").alias("row")))
+    sums, size = measured(grouped.groupBy("group").agg(F.sum(F.col("row")[value]).alias("sum")))
+    if size <= max_broadcast_bytes:
+        joined = grouped.join(F.broadcast(sums), "group")
+    else:
+        joined = attach(grouped, sums, "group", spread_by=F.col("row"))
+    return joined.select("row.*", F.col("sum").alias(total))
+
+
 def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One whole row of ``docs`` for each ``row_key`` in the only column of ``keys``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
 CLASHING = """id key row salt score node root ids word count label digest fingerprint spans start length offset part
-kept rank vector first text_sha256""".split()
+kept rank vector first text_sha256 cluster distance code error position entry weight group language draw""".split()
 
 # Nulls, blanks, ties, repeated rows, a repeated id, unusual characters and one very long text.
 ODD_ROWS = [
@@ -40,6 +40,22 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return spark.createDataFrame(table).repartition(partitions).withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def vectors_of(spark: SparkSession, rows: Iterable[tuple], component: pa.DataType = pa.int64()) -> DataFrame:
+    """``(vec_id, vector)`` rows in several partitions, with extra columns whose names could clash."""
+    ids, vectors = list(zip(*rows)) or ((), ())
+    table = pa.table({"vec_id": pa.array(ids, pa.int64()), "vector": pa.array(vectors, pa.list_(component))})
+    extra = {name: F.lit("extra") for name in CLASHING if name != "vector"}
+    return spark.createDataFrame(table).repartition(3).withColumns(extra)
+
+
+def write_embeddings(folder: Path, rows: Iterable[tuple]) -> str:
+    """A data folder with the table ``embeddings`` of ``(vec_id, embedding, label)``."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / "embeddings.parquet")
+    return str(folder)
+
+
 def write_tables(folder: Path, rows: Iterable[tuple], labels: Iterable[tuple] = ()) -> str:
     """A data folder with the tables ``documents`` and ``labels``."""
     records = [
