@@ -46,6 +46,9 @@ OPTIONS = {
     "index_dir": (str, "folder of an index of the texts that earlier runs have seen"),
     "n_rows": (int, "number of customers"),
     "seed": (int, "seed of the random draws"),
+    "export_no": (int, "number of an earlier export"),
+    "days": (int, "days to look ahead"),
+    "timed": (bool, "fit the models one at a time, and report their seconds"),
     "every": (str, "keep running, with a batch at this interval, such as '1 minute'"),
 }
 
@@ -74,7 +77,8 @@ def parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentPars
             if parameter.name in OPTIONS:
                 kind, meaning = OPTIONS[parameter.name]
                 option, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
-                command.add_argument(option, type=kind, required=required, default=argparse.SUPPRESS, help=meaning)
+                value = {"action": "store_true"} if kind is bool else {"type": kind}
+                command.add_argument(option, **value, required=required, default=argparse.SUPPRESS, help=meaning)
         for option, setting in SETTINGS.items():
             command.add_argument("--" + option.replace("_", "-"), type=int, metavar="N", help=setting.meaning)
         command.add_argument("--save-as", metavar="PATH", help="also keep the result as a table")
@@ -83,9 +87,9 @@ def parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentPars
 
 
 def main(
-    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[
-        ModuleType
-    ] = JOB_MODULES
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
 ) -> None:
     options = vars(parser(modules).parse_args(arguments))
     job, save_as, shown_rows = (options.pop(name) for name in ("job", "save_as", "show"))

@@ -1,7 +1,7 @@
 """The three churn classifiers: their settings, fitting and scoring, all by MLlib."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -80,13 +80,14 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 
 @contextmanager
 def training_set(
-    prepared: DataFrame, estimators: Iterable[Estimator], n_rows: int | None = None
+    prepared: DataFrame, estimators: Iterable[Estimator], n_rows: int | None = None, inputs: Sequence[str] = INPUT_NAMES
 ) -> Iterator[DataFrame]:
     """Prepared rows cached for the estimators. ``n_rows`` may be rough; without it they may be counted.
 
     Trees sample by position, so for them the rows are laid out by their content: neither the order
     of the input nor a recomputed partition changes the model. A regression samples nothing and is
     spared that shuffle. The setting ``MAX_TRAINING_ROWS`` thins the rows out by a hash of the customer.
+    ``inputs`` names the slots of the column ``features``.
     """
     spark = prepared.sparkSession
     # MLlib checkpoints long fits once the shared folder is set up.
@@ -94,13 +95,13 @@ def training_set(
     if (bound := MAX_TRAINING_ROWS.of(spark)) and (n_rows := prepared.count()) > bound:
         prepared, n_rows = prepared.where(uniform(KEY, "training", DEFAULT_SEED) < bound / n_rows), bound
     if not all(isinstance(estimator, LogisticRegression) for estimator in estimators):
-        alike = [F.col("features")[INPUT_NAMES.index(name)] for name in LOCALITY_INPUTS]
+        alike = [F.col("features")[inputs.index(name)] for name in LOCALITY_INPUTS if name in inputs]
         prepared = (
             prepared.select(F.xxhash64(KEY, "features").alias("_position"), "features", LABEL)
             .repartition(task_count(spark, prepared.count() if n_rows is None else n_rows), "_position")
             .sortWithinPartitions(*alike, "_position", LABEL)
         )
-    with cached(prepared.select(feature_vector(), LABEL, binary_class())) as rows:
+    with cached(prepared.select(feature_vector(len(inputs)), LABEL, binary_class())) as rows:
         if rows.count() == 0:
             raise ValueError("There are no usable rows to learn from.")
         yield rows
@@ -120,7 +121,7 @@ def fit_all(candidates: Mapping[str, Estimator], prepared: DataFrame, n_rows: in
 
 def score(model: Model, prepared: DataFrame) -> DataFrame:
     """Add the churn class's ``raw_score`` and ``probability``, and a ``prediction`` of 1 above one half."""
-    outputs = model.transform(prepared.select("*", feature_vector()))
+    outputs = model.transform(prepared.select("*", feature_vector(model.numFeatures)))
     return outputs.select(
         *prepared.columns,
         vector_to_array(F.col("rawPrediction"))[1].alias("raw_score"),

@@ -1,7 +1,6 @@
 """The whole churn analysis, from CSV files to a winning model, in stages that survive a restart."""
 
 import re
-import time
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -17,12 +16,11 @@ from holdfast.plans.ingestion.jobs import load_customer_files
 from holdfast.plans.modelling.inputs import MODEL_DATA_TABLES, load_preparation, publish_model_data
 from holdfast.plans.modelling.training import TOP_INPUT_TABLES, publish_top_inputs
 from holdfast.plans.reporting.jobs import REPORT_TABLES, publish_exploration
-from holdfast.sources.csv_files import csv_folders
 from holdfast.sources.files import fingerprint, output_folder, unique_name
 from holdfast.sources.local import local_rows
 from holdfast.sources.table import Table, publish, publish_all, read_output
 
-RESULT_SCHEMA = f"{MODEL} string, {model_selection.QUALITY}, seconds double, classifier string"
+RESULT_SCHEMA = f"{MODEL} string, {model_selection.QUALITY}, {model_selection.TIMES}, classifier string"
 
 
 def analyse_churn(
@@ -38,13 +36,13 @@ def analyse_churn(
     output folder, the analysis keeps the stages that finished and redoes those whose input files
     or model settings have changed.
     """
-    source = fingerprint(spark, *csv_folders(spark, input_dir))
+    source = fingerprint(spark, input_dir)
     stages = _Stages(spark, output_folder(spark, output_dir), f"{source}:{line_end!r}")
     candidates = candidates or classifiers.standard_candidates()
     stages.load(input_dir, line_end)
     in_parallel(spark, lambda stage: stage(), [stages.report, stages.prepare])
     stages.train(candidates)
-    return stages.compare(candidates).drop("seconds").orderBy("position")
+    return stages.compare(candidates).drop("fit_seconds", "seconds").orderBy("position")
 
 
 def load_model(spark: SparkSession, output_dir: str, name: str | None = None) -> classifiers.ChurnModel:
@@ -106,6 +104,7 @@ class _Stages:
             F.lit(sizes.n_inputs).alias("n_inputs"),
             F.lit(sizes.n_train).cast("bigint").alias("n_train"),
             *model_selection.Quality._fields,
+            "fit_seconds",
             "seconds",
             F.col(MODEL).eqNullSafe(best[MODEL] if best else None).alias("is_best"),
         )
@@ -113,21 +112,17 @@ class _Stages:
         return publish_all(tables, self.folder)["model_comparison"]
 
     def _train_one(self, name: str, estimator: Estimator, rows: DataFrame) -> None:
-        started = time.perf_counter()
-        model = estimator.fit(rows)
-        quality = model_selection.held_out_quality({name: model}, self._read("test_set"))[name]
-        seconds = time.perf_counter() - started
-
+        trial = model_selection.run_trial(estimator, rows, self._read("test_set"))
         saved_as, label = unique_name("classifier"), self._model_label(estimator)
-        classifiers.save_classifier(model, f"{self.folder}/{saved_as}")
+        classifiers.save_classifier(trial.model, f"{self.folder}/{saved_as}")
         if name == classifiers.FOREST:
-            publish_top_inputs(importance.impurity_importances(self.spark, model), self.folder, label)
-        result = local_rows(self.spark, [(name, *quality, seconds, saved_as)], RESULT_SCHEMA)
+            publish_top_inputs(importance.impurity_importances(self.spark, trial.model), self.folder, label)
+        result = local_rows(self.spark, [(name, *trial.figures(), saved_as)], RESULT_SCHEMA)
         publish(result, self.folder, _result_table(name), label)
 
     def _model_label(self, estimator: Estimator) -> str:
         chosen = {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.isSet(param)}
-        return f"{self.label}:{type(estimator).__name__}{chosen}"
+        return f"{self.label}:{type(estimator).__name__}{chosen}:{RESULT_SCHEMA}"
 
     def _done(self, tables: Iterable[str], label: str) -> bool:
         return all(Table(self.spark, f"{self.folder}/{name}").has_label(label) for name in tables)
