@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.operators import csv_lines, deliveries, profiling, reports, validation
-from holdfast.sources.csv_files import CsvTable, csv_folders, export_csv, read_csv, read_lines
+from holdfast.sources.csv_export import CsvExport, export_csv
+from holdfast.sources.csv_files import read_csv, read_lines
 from holdfast.sources.files import fingerprint, output_folder
 from holdfast.sources.inputs import input_path, published_customers, read_customers, read_input
-from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY
 from holdfast.sources.synthetic import synthetic_customers
 from holdfast.sources.table import Table, publish, publish_all, write_parted
@@ -46,12 +46,11 @@ def load_customer_files(
 
 
 def scan_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Any well-formed CSV files with one header, read by column name with inferred types.
+    """Well-formed CSV files that all have the same header, read with inferred types. Another header is an error.
 
     A large file is split over many tasks. Only an export of this library may have line breaks in its fields.
     """
-    is_export = CsvTable(spark, input_dir).exists()
-    return read_csv(spark, csv_folders(spark, input_dir), line_breaks=is_export)
+    return read_csv(spark, [input_dir], line_breaks=CsvExport(spark, input_dir).exists())
 
 
 def audit_customer_files(
@@ -79,30 +78,33 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_customer_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the customer table as the CSV export ``customers_csv``, and read it back.
+    """Publish the customer table as CSV files in the folder ``customers_csv``, and read them back.
 
-    The table ``export_location`` names the folder that holds the current rows and no others, for any
-    CSV reader. Earlier exports stay in folders of their own until they are expired.
+    The folder holds the current rows and no others, for any CSV reader. The export that they replace is
+    kept in ``customers_csv_history``.
     """
-    folder, published = output_folder(spark, output_dir), published_customers(spark, data_dir)
+    published = published_customers(spark, data_dir)
     source = fingerprint(spark, published.path if published else input_path(data_dir, "customer_records"))
-    exported = export_csv(read_customers(spark, data_dir), f"{folder}/{CSV_EXPORT}", source)
-    location = local_rows(spark, [csv_folders(spark, f"{folder}/{CSV_EXPORT}")], "csv_folder string")
-    publish(location, folder, "export_location")
-    return exported
+    return export_csv(read_customers(spark, data_dir), f"{output_folder(spark, output_dir)}/{CSV_EXPORT}", source)
+
+
+def restore_customer_csv(spark: SparkSession, output_dir: str, export_no: int) -> DataFrame:
+    """Undo a bad export: put the one with this number back into ``customers_csv``, and read it."""
+    export = CsvExport(spark, f"{output_dir}/{CSV_EXPORT}")
+    export.restore(export_no)
+    return export.read()
 
 
 def generate_customers(
     spark: SparkSession, n_rows: int, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Publish synthetic customers as the CSV export ``customers_csv``, and report their number and churn rate.
+    """Publish synthetic customers as CSV files in ``customers_csv``, and report their number and churn rate.
 
-    The report, kept as ``summary``, also names the folder of the files.
+    They replace any earlier export there. The report, kept as ``summary``, also names the folder.
     """
     folder = output_folder(spark, output_dir)
-    customers = synthetic_customers(spark, n_rows, seed)
-    export_csv(customers, f"{folder}/{CSV_EXPORT}", f"{n_rows} synthetic rows, seed {seed}")
-    (files,) = csv_folders(spark, f"{folder}/{CSV_EXPORT}")
+    customers, files = synthetic_customers(spark, n_rows, seed), f"{folder}/{CSV_EXPORT}"
+    export_csv(customers, files, f"{n_rows} synthetic rows, seed {seed}")
     return publish(reports.overall_churn(customers).withColumn("csv_folder", F.lit(files)), folder, "summary")
 
 
@@ -110,7 +112,7 @@ def generate_customer_file(spark: SparkSession, data_dir: str, output_dir: str |
     """A synthetic stand-in for the customer table, of the same size, for use where real data may not go."""
     folder = output_folder(spark, output_dir)
     generate_customers(spark, read_customers(spark, data_dir).count(), folder)
-    return CsvTable(spark, f"{folder}/{CSV_EXPORT}").read()
+    return CsvExport(spark, f"{folder}/{CSV_EXPORT}").read()
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV files: whole tables written and read back, and foreign files read line by line."""
+"""Reading CSV files: well-formed ones as tables, and foreign ones line by line."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from holdfast.sources.inputs import ARRIVALS
-from holdfast.sources.table import Table
 
 # RFC 4180 quoting and no trimming, so that any text survives a round trip.
 DIALECT = {
@@ -22,34 +21,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may hold line breaks is read by one task, so files are kept moderate.
-MAX_ROWS_PER_FILE = 1_000_000
-
-
-class CsvTable(Table):
-    """A versioned table of CSV files, each with a header. Nulls and empty text both become empty fields."""
-
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
-
-    def _read_files(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return read_csv(self.spark, paths, schema, line_breaks=True)
-
-
-def export_csv(rows: DataFrame, path: str, source: str) -> DataFrame:
-    """Make the rows the current CSV export at ``path``, and read them back from its files.
-
-    ``source`` identifies what they were made from. Exporting the same source again writes nothing.
-    """
-    export = CsvTable(rows.sparkSession, path)
-    return export.read() if export.has_label(source) else export.replace(rows, label=source)
-
-
-def csv_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Where a folder's CSV files are: the folder itself, or for an export its current version."""
-    export = CsvTable(spark, folder)
-    return export.folders() if export.exists() else [folder]
-
 
 def read_csv(
     spark: SparkSession, paths: Sequence[str], schema: str | StructType | None = None, line_breaks: bool = False
@@ -69,7 +40,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
 
     Large files are read in blocks by many tasks. By default LF, CRLF and CR all end a line.
     """
-    return _located_lines(spark.read, csv_folders(spark, folder), line_end)
+    return _located_lines(spark.read, folder, line_end)
 
 
 def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -77,10 +48,8 @@ def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None)
     return _located_lines(spark.readStream.options(**ARRIVALS), folder, line_end)
 
 
-def _located_lines(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], line_end: str | None
-) -> DataFrame:
-    return reader.text(paths, lineSep=line_end, recursiveFileLookup=True).select(
+def _located_lines(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str | None) -> DataFrame:
+    return reader.text(folder, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("raw_line"),

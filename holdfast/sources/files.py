@@ -107,6 +107,15 @@ def create_file(spark: SparkSession, file: str, content: bytes) -> None:
         raise FileExistsError(f"{file} was created by another writer.")
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is still free. Nothing is ever replaced."""
+    (system, old), (_, new) = _locate(spark, location), _locate(spark, new_location)
+    if system.exists(new):
+        raise FileExistsError(f"{new_location} exists already.")
+    if not system.rename(old, new):
+        raise OSError(f"{location} could not be renamed to {new_location}.")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.csv_fields import field_text, split_fields
 from holdfast.plans.ingestion.jobs import export_customer_csv, load_customer_files, validate_customer_records
-from holdfast.sources.csv_files import csv_folders, export_csv, read_csv, read_lines
+from holdfast.sources.csv_export import export_csv
+from holdfast.sources.csv_files import read_csv, read_lines
 from holdfast.sources.inputs import read_customers
 from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import CUSTOMER
@@ -64,7 +65,7 @@ def test_a_very_long_line_is_split_whole(spark):
 
 def test_inferred_types_are_the_declared_ones(spark, small_data, tmp_path):
     export_customer_csv(spark, small_data, str(tmp_path))
-    inferred = read_csv(spark, csv_folders(spark, f"{tmp_path}/customers_csv"), line_breaks=True)
+    inferred = read_csv(spark, [f"{tmp_path}/customers_csv"], line_breaks=True)
     assert_same_rows(inferred, run_sql(small_data, statement("export_customer_csv")))
 
 

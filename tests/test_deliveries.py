@@ -100,11 +100,11 @@ def test_a_loaded_table_feeds_other_jobs(spark, tmp_path):
     assert export_customer_csv(spark, output).count() == 5
 
 
-def test_a_plain_reader_finds_each_current_row_once_in_the_reported_folder(spark, tmp_path):
+def test_a_plain_reader_finds_each_current_row_once_in_the_export_folder(spark, tmp_path):
     output = f"{tmp_path}/out"
     for key in "ab":
         export_customer_csv(spark, deliver(tmp_path, "customer_records", [customer(key)]), output)
-    folder = read_output(spark, output, "export_location").first().csv_folder
+    folder = f"{output}/customers_csv"
     assert sorted(row.customer_id for row in spark.read.csv(folder, header=True).collect()) == ["a", "b"]
 
 
