@@ -3,26 +3,28 @@
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write
 goes to a new folder under ``data/``, and becomes visible when a small file under ``versions/``
 names it. So readers never see half a write, a stopped job leaves the previous version in place,
-and nothing is ever deleted. A table has one writer at a time. A table with a key is laid out by a
-hash bucket of it, so that looking up a few keys reads only their buckets.
+and nothing is ever deleted. A table has one writer at a time. A table with a key is bucketed by a
+hash of it, so that keys and changes are shuffled to the stored rows and never the reverse.
 """
 
 import dataclasses
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.execution import MAX_BROADCAST_BYTES, in_parallel, shuffle_partitions
-from holdfast.functions.columns import all_of
 from holdfast.sources import files
+from holdfast.sources.buckets import BucketedFolder
+from holdfast.sources.keys import KEY_HASH, hash_filter, match_keys, with_key_hash
 from holdfast.sources.local import as_struct, local_rows
 
 DELETED = "_deleted"
 WRITTEN_IN = "_written_in"
-BUCKET = "_bucket"
+BUCKETED, PARTED = "bucketed", "parted"
 
 MAX_CHANGE_FOLDERS = 16
 MAX_PART_FOLDERS = 16
@@ -42,9 +44,6 @@ class Version:
     label: str | None = None
     buckets: int = 0
 
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
-
     def but(self, **differences) -> "Version":
         return dataclasses.replace(self, **differences)
 
@@ -90,7 +89,7 @@ class Table:
             if len(parts) > MAX_PART_FOLDERS:
                 parts.sort(key=lambda part: -self._size([part]))
                 large, small = parts[: len(parts) // 2], parts[len(parts) // 2 :]
-                parts = [*large, self._write(self._scan(small, StructType.fromJson(last.schema)), last)]
+                parts = [*large, self._write(self._rows(last.but(parts=small, changes=[])), last)]
             self._commit(last.but(number=last.number + 1, parts=parts, label=label))
 
     def merge(self, rows: DataFrame, deleted: Column | None = None) -> None:
@@ -120,32 +119,33 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped writes, for a retention policy to expire."""
         written = map(self._location, files.list_names(self.spark, f"{self.path}/data"))
-        return sorted(set(written) - set(self.folders()))
+        parent = self.path.rpartition("/")[0] or "."
+        beside = {name: Table(self.spark, f"{parent}/{name}") for name in files.list_names(self.spark, parent)}
+        adopted = {part.split("/")[-2] for table in beside.values() if table.exists() for part in table.folders()}
+        parted = [f"{parent}/{name}" for name in beside.keys() - adopted if name.startswith(f"{PARTED}-")]
+        return sorted({*written, *parted} - set(self.folders()))
 
     def _next_version(self, schema: StructType, key: Sequence[str] = (), label: str | None = None) -> Version:
         buckets = shuffle_partitions(self.spark) if key else 0
         return Version(self._newest_number() + 1, schema.jsonValue(), key, label=label, buckets=buckets)
 
     def _rows(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
-        buckets = None
-        if keys is not None and version.buckets:
-            buckets = {f"{BUCKET}={bucket}" for (bucket,) in keys.select(version.bucket()).distinct().collect()}
-        rows = self._scan(version.parts, StructType.fromJson(version.schema), buckets)
+        schema = StructType.fromJson(version.schema)
+        layers = [self._scan(version.parts, schema, version), *([self._changes(version)] if version.changes else [])]
         if keys is not None:
-            rows = _match(rows, keys, version.key, "left_semi")
+            is_possible = hash_filter(keys, version.key)
+            layers = [match_keys(layer.where(is_possible), keys, version.key, "left_semi") for layer in layers]
         if not version.changes:
-            return rows
-        changes = self._changes(version, buckets)
-        if keys is not None:
-            changes = _match(changes, keys, version.key, "left_semi")
+            return layers[0].drop(KEY_HASH)
+        rows, changes = layers
         upserts = _newest(changes, version).where(~F.col(DELETED)).drop(DELETED, WRITTEN_IN)
         # Keys take several times more room in memory than in their files.
-        superseded = F.broadcast(changes) if 4 * self._size(version.changes) <= MAX_BROADCAST_BYTES else changes
-        return _match(rows, superseded, version.key, "left_anti").unionByName(upserts)
+        are_few = 4 * self._size(version.changes) <= MAX_BROADCAST_BYTES
+        return match_keys(rows, changes, version.key, "left_anti", are_few).unionByName(upserts).drop(KEY_HASH)
 
-    def _changes(self, version: Version, buckets: set[str] | None = None) -> DataFrame:
+    def _changes(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(DELETED, "boolean").add(WRITTEN_IN, "long")
-        return self._scan(version.changes, schema, buckets)
+        return self._scan(version.changes, schema, version)
 
     def _compacted(self, version: Version) -> Version:
         if self._size(version.changes) >= REWRITE_SHARE * self._size(version.parts):
@@ -155,27 +155,25 @@ class Table:
     def _size(self, folders: Sequence[str]) -> int:
         return sum(files.size_in_bytes(self.spark, self._location(folder)) for folder in folders)
 
-    def _scan(self, folders: Sequence[str], schema: StructType, buckets: set[str] | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, version: Version) -> DataFrame:
+        """The rows of the folders; in a table with a key, with its hash."""
         paths = [self._location(folder) for folder in folders]
-        if buckets is not None:
-            paths = [f"{path}/{name}" for path in paths for name in buckets & set(files.list_names(self.spark, path))]
-        return self._read_files(paths, schema) if paths else local_rows(self.spark, [], schema.toNullable())
+        if paths and all(folder.startswith(BUCKETED) for folder in folders):
+            layout = StructType([*schema]).add(KEY_HASH, "long"), [KEY_HASH], version.buckets
+            return reduce(DataFrame.union, (BucketedFolder(self.spark, path, *layout).read() for path in paths))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*paths) if paths else local_rows(self.spark, [], schema.toNullable())
+        return with_key_hash(rows, version.key) if version.key else rows
 
     def _write(self, rows: DataFrame, version: Version) -> str:
-        folder = files.unique_name("part")
-        if version.buckets:
-            bucketed = rows.withColumn(BUCKET, version.bucket()).hint("rebalance", BUCKET)
-            bucketed.write.partitionBy(BUCKET).parquet(self._location(folder))
+        folder = files.unique_name(BUCKETED if version.key else "part")
+        if version.key:
+            rows, path = with_key_hash(rows, version.key), self._location(folder)
+            BucketedFolder(rows.sparkSession, path, rows.schema, [KEY_HASH], version.buckets).append(rows)
         else:
-            self._write_files(rows, self._location(folder))
+            rows.write.parquet(self._location(folder))
         return folder
 
-    def _read_files(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
     def _location(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
@@ -216,7 +214,7 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str, label: str | None
 
 def write_parted(rows: DataFrame, by: str, folder: str) -> str:
     """Write the rows to a new place in an output folder, parted by a column, for tables to ``adopt``."""
-    parted = f"{folder}/{files.unique_name('parted')}"
+    parted = f"{folder}/{files.unique_name(PARTED)}"
     rows.write.partitionBy(by).parquet(parted)
     return parted
 
@@ -226,11 +224,6 @@ def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Table(spark, f"{folder}/{name}").read()
 
 
-def _match(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key), how)
-
-
 def _newest(changes: DataFrame, version: Version) -> DataFrame:
     if len(version.changes) == 1:
         return changes

@@ -1,10 +1,11 @@
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.sources import files, table
+from holdfast.sources import files, keys, table
 from holdfast.sources.local import local_rows
 from holdfast.sources.table import Table
 from tests.support import Stop, stop_before_commit
@@ -57,12 +58,12 @@ def test_an_append_with_the_same_label_happens_once(spark, things):
 def test_merges_act_like_a_dictionary_across_compactions(spark, things, monkeypatch, rewrite_share):
     monkeypatch.setattr(table, "MAX_CHANGE_FOLDERS", 2)
     monkeypatch.setattr(table, "REWRITE_SHARE", rewrite_share)
-    rng, keys = random.Random(1), [None, "", *"abcdef"]
-    expected = {key: [0] for key in keys[:5]}
+    rng, names = random.Random(1), [None, "", *"abcdef"]
+    expected = {key: [0] for key in names[:5]}
     things.replace(local_rows(spark, [(key, 0) for key in expected], SCHEMA), ["key"])
     for step in range(1, 8):
         # A key may get several rows, and a null value stands for a delete.
-        changes = {key: rng.choice([[step], [step, -step], [None]]) for key in rng.sample(keys, 3)}
+        changes = {key: rng.choice([[step], [step, -step], [None]]) for key in rng.sample(names, 3)}
         rows = [(key, value) for key, values in changes.items() for value in values]
         things.merge(local_rows(spark, rows, SCHEMA), F.col("value").isNull())
         expected |= changes
@@ -87,11 +88,46 @@ def test_one_key_reads_one_bucket_and_a_merge_leaves_the_base_unshuffled(spark,
     things.merge(local_rows(spark, [("7", -7), ("8", -8), ("9", -9)], SCHEMA))
     wanted = things.read(keys=local_rows(spark, [("7",)], "key string"))
     assert contents(wanted) == [("7", -7)]
-    assert len({file.split("/")[-2] for file in wanted.inputFiles()}) == 1
+    wanted.explain()
+    assert set(re.findall(r"SelectedBucketsCount: (\d+)", capsys.readouterr().out)) == {"1"}
     things.read().explain()
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
+def test_changes_and_keys_too_many_to_broadcast_are_shuffled_to_the_base(spark, things, monkeypatch, capsys):
+    monkeypatch.setattr(table, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 1)
+    things.replace(local_rows(spark, [(None, 0), *((str(n), n) for n in range(200))], SCHEMA), ["key"])
+    things.merge(local_rows(spark, [(None, -1), ("7", -7)], SCHEMA))
+    wanted = things.read(keys=local_rows(spark, [(None,), ("7",), ("8",)], "key string"))
+    for rows in (things.read(), wanted):
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+        assert shuffled and not any("value" in columns for columns in shuffled)
+        assert not re.search("Broadcast|Sort", plan)
+    assert contents(wanted) == [("7", -7), ("8", 8), (None, -1)] and things.read().count() == 201
+
+
+def test_keys_with_the_same_hash_stay_apart(spark, things):
+    # A null adds nothing to a hash, so these two keys share theirs.
+    schema = "a string, b string, value int"
+    things.replace(local_rows(spark, [("x", None, 1), (None, "x", 2)], schema), ["a", "b"])
+    things.merge(local_rows(spark, [("x", None, 3)], schema))
+    assert contents(things.read()) == [("x", None, 3), (None, "x", 2)]
+
+
+def test_parted_folders_are_unused_once_no_table_has_a_part_of_them(spark, tmp_path):
+    rows = local_rows(spark, [("left", 1), ("right", 2)], SCHEMA)
+    left, right = (Table(spark, f"{tmp_path}/{name}") for name in ("left", "right"))
+    first, second = (table.write_parted(rows, "key", str(tmp_path)) for _ in range(2))
+    for each, part in ((left, f"{first}/key=left"), (right, f"{first}/key=right"), (left, f"{second}/key=left")):
+        each.adopt(part, rows.select("value").schema)
+    assert left.unused_folders() == []
+    right.adopt(f"{second}/key=right", rows.select("value").schema)
+    assert left.unused_folders() == right.unused_folders() == [first]
+
+
 def test_one_write_publishes_several_tables(spark, tmp_path):
     rows = local_rows(spark, [("left", "a", None), ("right", None, 1)], f"side string, {SCHEMA}")
     parts, tables = table.write_parted(rows, "side", str(tmp_path)), []
