@@ -11,7 +11,7 @@ from holdfast.functions.columns import floor_div, none_null
 from holdfast.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from holdfast.operators.purchases import LAPSE_DAYS, pauses, purchase_days
 from holdfast.operators.skew import heavy_keys, lookup_join
-from holdfast.sources.files import output_folder
+from holdfast.sources.files import list_names, output_folder
 from holdfast.sources.inputs import stream_input
 from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import KEY
@@ -20,6 +20,7 @@ from holdfast.streaming.runner import Flow, appending, first_deliveries, run, up
 
 LATE_AFTER_HOURS = 168
 RETURN_WINDOW_HOURS = 720
+EPOCH = dt.date(1970, 1, 1)
 
 ALERT_SCHEMA = f"{KEY} string, last_purchase_date date, inactive_from date, next_purchase_date date"
 MATCH_SCHEMA = (
@@ -74,36 +75,65 @@ def stream_inactivity_alerts(
 
     The stream's state is each customer's purchase dates. A batch rewrites the alerts of the
     customers it touches, which withdraws any that a late purchase disproves, and of those whose
-    silence has grown too long as the ``horizon``, the latest purchase date, moved on.
+    silence has grown too long as the ``horizon``, the latest purchase date, moved on. The latter are
+    found in ``recent_buyers``, which has a folder for each day, so only the days that fall due are read.
     """
     folder = output_folder(spark, output_dir)
-    paused = purchase_days(stream_input(spark, data_dir, "purchase_log")).select(
-        KEY, F.array_max("days").alias("last_seen"), pauses(F.col("days")).alias("pauses")
-    )
-    buyers, alerts, horizon = (Table(spark, f"{folder}/{name}") for name in ("buyers", "alerts", "horizon"))
-    buyers.create(paused.schema, [KEY])
+    paused = purchase_days(stream_input(spark, data_dir, "purchase_log")).withColumn("pauses", pauses(F.col("days")))
+    alerts, horizon = (Table(spark, f"{folder}/{name}") for name in ("alerts", "horizon"))
+    recent = RecentBuyers(spark, f"{folder}/recent_buyers")
     alerts.create(ALERT_SCHEMA, [KEY])
     horizon.create("date date")
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         with stored(batch, spark) as touched:
             before = horizon.read().agg(F.max("date")).first()[0]
-            now = touched.agg(F.greatest(F.max("last_seen"), F.lit(before))).first()[0]
-            due = touched
-            if before and now > before:
-                first, last = F.date_sub(F.lit(before), LAPSE_DAYS), F.date_sub(F.lit(now), LAPSE_DAYS + 1)
-                newly_silent = buyers.read().where(F.col("last_seen").between(first, last))
-                due = touched.union(newly_silent.join(touched, KEY, "left_anti"))
+            now = touched.agg(F.greatest(F.max(F.array_max("days")), F.lit(before))).first()[0]
+            due = touched.drop("days")
+            if before and (newly_silent := recent.falling_silent(before, now)):
+                due = due.union(newly_silent.join(touched, KEY, "left_anti"))
+            recent.note(touched, now, batch_id)
             alerts.merge(_alerts(due, now), F.col("last_purchase_date").isNull())
-            buyers.merge(touched)
             # The horizon moves last, so that a repeated batch finds the same customers newly silent.
             if now != before:
                 horizon.replace(local_rows(spark, [(now,)], "date date"))
 
-    run({"alerts": Flow(paused, update)}, folder, every)
+    run({"lapses": Flow(paused, update)}, folder, every)
     return alerts.read()
 
 
+class RecentBuyers:
+    """Notes on who bought on which day, and whether that is still their last day, in a folder for each day.
+
+    Notes are only ever added, and that of the latest batch counts. So a repeated or half-written batch
+    does no harm, and a day's folder is never read again once the horizon is over 90 days past it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def note(self, buyers: DataFrame, horizon: dt.date | None, batch_id: int) -> None:
+        """File each buyer's ``pauses`` under their last day, and cancel their other days that are yet to fall due."""
+        pending = F.filter("days", lambda day: F.datediff(F.lit(horizon).cast("date"), day) <= LAPSE_DAYS)
+        notes = buyers.withColumn("date", F.explode(pending)).select(
+            F.unix_date("date").alias("day"),
+            KEY,
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.when(F.col("date") == F.array_max("days"), F.col("pauses")).alias("pauses"),
+        )
+        notes.hint("rebalance", "day").write.partitionBy("day").parquet(self.folder, mode="append")
+
+    def falling_silent(self, before: dt.date, now: dt.date) -> DataFrame | None:
+        """The buyers, with their ``pauses``, who lapse as the horizon moves; None if no day falls due."""
+        first, end = ((date - EPOCH).days - LAPSE_DAYS for date in (before, now))
+        due = {f"day={day}" for day in range(first, end)} & set(list_names(self.spark, self.folder))
+        if not due:
+            return None
+        notes = self.spark.read.option("basePath", self.folder).parquet(*(f"{self.folder}/{day}" for day in due))
+        latest = notes.groupBy(KEY, "day").agg(F.max_by("pauses", "batch_id").alias("pauses"))
+        return latest.where(F.col("pauses").isNotNull()).drop("day")
+
+
 def _alerts(buyers: DataFrame, horizon: dt.date | None) -> DataFrame:
     """All alerts of these customers. One without any gets a row of nulls."""
     lapses = F.filter(
