@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.execution import MAX_BROADCAST_BYTES, checkpoint, measured
+from holdfast.execution import MAX_BROADCAST_BYTES, measured
 from holdfast.operators.skew import heavy_keys, lookup_join
 
 MAX_INLINE_ENTRIES = 256
@@ -22,11 +22,15 @@ class TextLookup:
     def __init__(
         self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     ):
-        self.entries = checkpoint(entries.select("column_name", "text_value", "value"))
+        self.entries = entries.select("column_name", "text_value", "value")
         self._max_broadcast_bytes = max_broadcast_bytes
-        self._sizes = dict(self.entries.groupBy("column_name").count().collect())
+        # One job fetches each column's size and its first entries. No task hands on more than those.
+        place = F.row_number().over(Window.partitionBy("column_name").orderBy("text_value"))
+        leading = self.entries.withColumn("place", place).where(F.col("place") <= max_inline)
+        fetched = leading.unionByName(self.entries.groupBy("column_name").count(), allowMissingColumns=True).collect()
+        self._sizes = {row.column_name: row["count"] for row in fetched if row.place is None}
+        self._inline = [row for row in fetched if row.place is not None]
         long_columns = [column for column, size in self._sizes.items() if size > max_inline]
-        self._inline = self.entries.where(~F.col("column_name").isin(long_columns)).collect()
         self._tables = {column: measured(self.entries.where(F.col("column_name") == column)) for column in long_columns}
 
     def sizes(self) -> dict[str, int]:

@@ -40,12 +40,30 @@ def running_totals(
     return placed.withColumns(totals).select(*rows.columns, *totals, *(f"all_{name}" for name in values))
 
 
-def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``place``, the row's number in its group from 1, and ``group_size``."""
+def running_max(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], value: str) -> DataFrame:
+    """Replace ``value`` by the greatest in its group up to and including the row. Nulls are skipped."""
+    slices = checkpoint(_with_group(sliced(rows, by, order), by))
+    up_to_row = Window.partitionBy(GROUP, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    greatest = slices.groupBy(GROUP, SLICE).agg(F.max(value).alias("_before"))
+    carried = broadcast_if_small(greatest.withColumn("_before", F.max("_before").over(earlier)))
+    placed = slices.join(carried, [GROUP, SLICE])
+    return placed.withColumn(value, F.greatest("_before", F.max(value).over(up_to_row))).select(*rows.columns)
+
+
+def row_numbers(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], fixed_groups: bool = False
+) -> DataFrame:
+    """Add ``place``, the row's number in its group from 1, and ``group_size``.
+
+    With ``fixed_groups`` the caller knows that the groups are few whatever the data. There is then about
+    one offset for each slice, and they are broadcast without being measured first.
+    """
     in_order = sliced(rows, by, order).sortWithinPartitions(*by, *order)
     slices = checkpoint(_with_group(in_order, by).withColumn("_row", F.monotonically_increasing_id()))
     sizes = slices.groupBy(GROUP, SLICE).agg(F.count("*").alias("rows"), F.min("_row").alias("_first_row"))
-    placed = slices.join(broadcast_if_small(_offsets(sizes, ["rows"])), [GROUP, SLICE])
+    offsets = _offsets(sizes, ["rows"])
+    placed = slices.join(F.broadcast(offsets) if fixed_groups else broadcast_if_small(offsets), [GROUP, SLICE])
     place = F.col("_before_rows") + F.col("_row") - F.col("_first_row") + 1
     return placed.select(*rows.columns, place.alias("place"), F.col("all_rows").alias("group_size"))
 

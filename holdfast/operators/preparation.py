@@ -70,7 +70,7 @@ def category_indexes(records: DataFrame, columns: Sequence[str] = TEXT_ATTRIBUTE
         .groupBy("column_name", "text_value")
         .agg(F.count("*").alias("n_rows"))
     )
-    ranked = row_numbers(counts, ["column_name"], [F.desc("n_rows"), "text_value"])
+    ranked = row_numbers(counts, ["column_name"], [F.desc("n_rows"), "text_value"], fixed_groups=True)
     return ranked.select(*counts.columns, as_double(F.col("place") - 1).alias("value_index"))
 
 
