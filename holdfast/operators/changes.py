@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import checkpoint
 from holdfast.functions.columns import flag
-from holdfast.operators.ordering import SLICE, sliced
+from holdfast.operators.ordering import SLICE, running_max, sliced
 from holdfast.operators.skew import heavy_keys, is_among
 from holdfast.sources.schemas import CUSTOMER, KEY
 
@@ -63,6 +63,40 @@ def history(customers: DataFrame, updates: DataFrame, busy: Sequence[str] | None
     return versions.where("is_version = 1").select(KEY, "version_no", "valid_from", "valid_to", *RECORD)
 
 
+def known_as_of(
+    rows: DataFrame,
+    time_col: str,
+    customers: DataFrame,
+    updates: DataFrame,
+    columns: Sequence[str] = RECORD,
+    busy: Sequence[str | None] | None = None,
+) -> DataFrame:
+    """Each distinct row with ``known``, the version of its customer's record that was known at ``time_col``.
+
+    An update is known once it has both happened and been received. ``known`` has the ``changed_at``,
+    ``update_id`` and ``is_deleted`` of the deciding one, and its ``columns``. The stored record counts as
+    older than any update and has no time or id. Without either, ``known`` is null.
+
+    Versions and rows are sorted into one timeline for each customer, so nothing is joined or paired. The
+    timelines of ``busy`` customers, found unless given, are spread over many tasks.
+    """
+    stored = customers.withColumn("is_deleted", F.lit(False))
+    versions = updates.unionByName(stored, allowMissingColumns=True).where(F.col(KEY).isNotNull())
+    version = F.struct("changed_at", "update_id", "is_deleted", *columns).alias("known")
+    events = versions.select(KEY, F.greatest("changed_at", "received_at").alias("at"), version).unionByName(
+        rows.select(KEY, F.col(time_col).alias("at"), F.struct("*").alias("row")), allowMissingColumns=True
+    )
+    # A version has no row, so it sorts before the rows of the same instant.
+    order = ["at", "row"]
+    busy = heavy_keys(events, KEY) if busy is None else busy
+    so_far = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ordinary = events.where(~is_among(KEY, busy)).repartition(KEY).distinct()
+    timelines = ordinary.withColumn("known", F.max("known").over(so_far))
+    if busy:
+        timelines = timelines.union(running_max(events.where(is_among(KEY, busy)).distinct(), [KEY], order, "known"))
+    return timelines.where(F.col("row").isNotNull()).select("row.*", "known")
+
+
 def _sequenced(events: DataFrame, *within: str) -> DataFrame:
     in_time = Window.partitionBy(*within).orderBy("valid_from")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)

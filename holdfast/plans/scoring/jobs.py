@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.execution import stored
-from holdfast.operators import changes, classifiers, model_selection
+from holdfast.operators import changes, classifiers, model_selection, request_audit
 from holdfast.operators.classifiers import ChurnModel
 from holdfast.operators.evaluation import MODEL
 from holdfast.operators.linear_model import LinearModel, as_weights
@@ -40,6 +40,23 @@ def churn_reason_codes(spark: SparkSession, data_dir: str, registry_dir: str | N
     return stored_model(spark, data_dir, registry_dir).reasons(_requests(spark, data_dir), "request_id")
 
 
+def audit_scoring_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
+    """Check each request against the customer's record as it was known then, to find callers with stale data.
+
+    ``request_audit`` names the attributes that disagree, and gives the stored model's probability for the
+    request and for the record. ``attribute_disagreements`` sums this up for each attribute. Updates that
+    arrived after a request never change its row.
+    """
+    folder, model = output_folder(spark, output_dir), stored_model(spark, data_dir, registry_dir)
+    requests, updates = (read_input(spark, data_dir, name) for name in ("scoring_requests", "customer_updates"))
+    audit = request_audit.audit_requests(requests, read_customers(spark, data_dir), updates, model)
+    audit = publish(audit, folder, "request_audit")
+    publish(request_audit.disagreements(audit), folder, "attribute_disagreements")
+    return audit
+
+
 def prepare_scoring_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The requests' inputs under the preparation fitted on the customer table, unseen values included.
 
