@@ -1,11 +1,15 @@
 """Jobs on the change feed and the purchase and return logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.operators import changes, purchases
+from holdfast.execution import stored
+from holdfast.operators import changes, classifiers, forecasting, lifetime, purchases
+from holdfast.operators.model_selection import QUALITY, TIMES
 from holdfast.sources.files import output_folder
 from holdfast.sources.inputs import read_customers, read_input
-from holdfast.sources.table import publish
+from holdfast.sources.local import local_rows
+from holdfast.sources.table import publish, publish_all
 
 
 def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,6 +30,43 @@ def churn_snapshots_from_purchases(spark: SparkSession, data_dir: str, output_di
     return publish(taken, output_folder(spark, output_dir), "snapshots")
 
 
+def forecast_churn_from_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast who will lapse from the raw logs alone: learn from past month ends and test on a later one.
+
+    ``snapshot_scores`` has every snapshot with its part in this and its boosted-tree probability, and
+    ``current_forecast`` those of the latest month end. ``forecast_quality`` reports the test and the
+    model's seconds. If the past lacks either outcome there is no model, no probability and no report row.
+    """
+    folder = output_folder(spark, output_dir)
+    snapshots = churn_snapshots_from_purchases(spark, data_dir, folder)
+    timeline = forecasting.Timeline.of(snapshots)
+    trial = forecasting.learn_and_test(snapshots, timeline, classifiers.boosted_trees())
+    scores = publish(forecasting.score_snapshots(snapshots, timeline, trial), folder, "snapshot_scores")
+    report = [(timeline.test_date, timeline.n_retained + timeline.n_churned, *trial.figures())] if trial else []
+    tables = {
+        "current_forecast": scores.where(F.col(forecasting.DATE) == F.lit(timeline.latest_date)),
+        "forecast_quality": local_rows(spark, report, f"test_date date, n_train bigint, {QUALITY}, {TIMES}"),
+    }
+    publish_all(tables, folder)
+    return scores
+
+
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 365
+) -> DataFrame:
+    """Who is worth keeping: each buyer's chance of still being there, and their expected visits and spending.
+
+    The result is kept as ``lifetime_values``, and the fitted parameters as ``buying_model``. If the log
+    determines no model, that table is empty and the estimates are null.
+    """
+    folder = output_folder(spark, output_dir)
+    with stored(lifetime.buying_histories(_purchases(spark, data_dir))) as histories:
+        model = lifetime.fit_buying_model(histories)
+        schema = ", ".join(f"{name} double" for name in lifetime.PARAMETERS)
+        publish(local_rows(spark, [model] if model else [], schema), folder, "buying_model")
+        return publish(lifetime.lifetime_values(histories, model, days), folder, "lifetime_values")
+
+
 def monthly_churn_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the customers who are new, active, lapsed after 90 idle days, or won back."""
     return purchases.monthly_flow(_purchases(spark, data_dir))
