@@ -1,41 +1,35 @@
 """Exact top-k inner-product search by no-random-access aggregation (Fagin, Lotem and Naor, 2003).
 
-Every dimension gives two sorted lists of a block of candidates: descending for queries with a
-positive weight in it, ascending for the others. All lists are read to a growing depth. A value not
-yet read lies between the last one read and the end of its list, which bounds each score from both
-sides. A query stops once no outsider's upper bound reaches its k-th lower bound, and only the
-scores of its k winners are then resolved.
+Every dimension gives a list of a block of candidates, sorted by falling magnitude, and all lists are read
+to a growing depth. No value that is still unread is larger than the next one of its list, which bounds
+each score from both sides. A candidate is dropped for a query as soon as its upper bound is below the
+query's k-th lower bound, and further entries count only for the pairs that are left. A query stops once
+it has just k candidates, and only their scores are then resolved.
 """
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.execution import checkpoint
-from holdfast.llm.columns import let
+from holdfast.llm.vectors import exact_type, is_complete, magnitude, matrix_of
+from holdfast.llm.words import binary_array, offsets_of
 from holdfast.llm.workers import ship_library
 
-DEPTHS = (1 / 16, 1 / 2, 15 / 16, 63 / 64, 1)
-QUERIES_PER_PRODUCT = 128
-MAX_SQUARED_NORM = 9e18
-
-
-def quantise(vector: Column, scale: float = 64) -> Column:
-    """``floor(scale * x)`` of each component.
-
-    Null for a vector that is null, holds a null or non-finite component, or is so long that a score
-    might not fit into 64 bits.
-    """
-
-    def whole(floors: Column) -> Column:
-        squared_norm = F.aggregate(floors, F.lit(0.0), lambda total, x: total + x * x)
-        return F.when(squared_norm < MAX_SQUARED_NORM, F.transform(floors, lambda x: F.floor(x)))
-
-    return let(F.transform(vector, lambda x: x.cast("double") * scale), whole)
+BLOCK_COMPONENTS = 2**22
+PAIRS_PER_PRODUCT = 2**21
+COMPONENTS_PER_UPDATE = 2**18
+# Bounds are first compared where the lists have fallen to this share of their k-th entries.
+FIRST_STOP = 1 / 16
+# Vectors with a larger component are searched apart, so that all others keep their fast arithmetic.
+LARGEST_USUAL = 2**20
+LARGEST_SCORE = 2**63 - 1
+FOUND = pa.schema(dict.fromkeys(["query_id", "id", "score"], pa.int64()))
 
 
 def search_top_k(
@@ -45,23 +39,27 @@ def search_top_k(
     exclude_own: bool = True,
     id_col: str = "vec_id",
     vector_col: str = "vector",
-    query_block: int = 4096,
-    candidate_block: int = 8192,
+    query_block: int | None = None,
+    candidate_block: int | None = None,
 ) -> DataFrame:
     """``(query_id, rank, id, score)`` of the k highest inner products of each query; all, if fewer.
 
-    Vectors are arrays of integers, as ``quantise`` gives them, and a short one counts as padded with
-    zeros. Ties go to the smaller id. Rows without an id, or with a null vector or component, take no
-    part, and rows that share an id count as one, with the greatest of their vectors. With
-    ``exclude_own`` a query never finds its own id. An empty side gives no rows.
+    Vectors are arrays of whole numbers of any size, as ``quantise`` gives them, and a short one counts as
+    padded with zeros. Ties go to the smaller id. Rows without an id, or with a null vector or component,
+    take no part, and rows that share an id count as one, with the greatest of their vectors. With
+    ``exclude_own`` a query never finds its own id. An empty side gives no rows. Other columns are not
+    read, whatever their names. It is an error if a score that is returned does not fit into 64 bits.
 
-    Both sides are hashed by id into blocks of about the given sizes, so equal vectors spread evenly.
-    A task searches one pair of blocks and hands on k rows a query; a ranking merges them.
+    Both sides are hashed by id into blocks of about the given rows, by default ``BLOCK_COMPONENTS``
+    components, so equal vectors spread evenly. A task searches one pair of blocks and hands on k rows a
+    query; a ranking merges them. Each vector is copied once for every block of the other side.
     """
-    ship_library(queries.sparkSession)
+    spark = queries.sparkSession
+    ship_library(spark)
     queries, candidates = (_usable(side, id_col, vector_col) for side in (queries, candidates))
-    query_blocks = max(1, math.ceil(queries.count() / query_block))
-    candidate_blocks = max(1, math.ceil(candidates.count() / candidate_block))
+    query_blocks = _block_count(queries, query_block)
+    for_every_core = spark.sparkContext.defaultParallelism // query_blocks
+    candidate_blocks = max(_block_count(candidates, candidate_block), for_every_core)
     tasks = min(query_blocks * candidate_blocks, 2**17)
 
     def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
@@ -70,7 +68,8 @@ def search_top_k(
         return copies.repartition(tasks, "row", "column").groupBy("row", "column")
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asking, offered.sort_by("id"), k, exclude_own)
+        found = _search_tile(asking, offered, k + exclude_own)
+        return found.filter(pc.field("id") != pc.field("query_id")) if exclude_own else found
 
     tiles = tiled(queries, "row", query_blocks, "column", candidate_blocks).cogroup(
         tiled(candidates, "column", candidate_blocks, "row", query_blocks)
@@ -78,68 +77,134 @@ def search_top_k(
     found = tiles.applyInArrow(search_tile, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    overflow = F.raise_error(F.format_string("The score of %d for %d does not fit into 64 bits.", "id", "query_id"))
+    score = F.when(F.abs("score") < LARGEST_SCORE, F.col("score")).otherwise(overflow)
+    return ranked.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
-def no_random_access(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of each query's k best candidates, in no order, and the depth at which it stopped.
+class SortedLists:
+    """The lists of a block of candidates, read in steps that all queries share.
 
-    Ties go to the earlier row. The lists are read once for all queries, whose bounds are matrix products.
+    Step ``s`` reads on to ``depths[s]``. ``steps[row, list]`` is the step that reads an entry, and
+    ``limits[s, list]`` the largest magnitude that is then still unread. The type of the candidates must
+    hold every bound exactly, and be that of the queries.
     """
-    n, number = len(candidates), _exact_type(queries, candidates)
-    weights = np.maximum(np.hstack([queries, -queries]), 0).astype(number)
-    values = np.hstack([candidates, -candidates]).T
-    listed_rows = np.argsort(-values, axis=1)
-    listed_values = np.take_along_axis(values, listed_rows, axis=1).astype(number)
-
-    lowest = np.repeat(listed_values[:, -1:], n, axis=1)
-    winners, stops = np.zeros((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
-    read = 0
-    for depth in sorted({math.ceil(share * n) for share in DEPTHS}):
-        np.put_along_axis(lowest, listed_rows[:, read:depth], listed_values[:, read:depth], axis=1)
-        highest = np.maximum(lowest, listed_values[:, min(depth, n - 1), None])
-        read, waiting = depth, np.flatnonzero(stops == 0)
-        for first in range(0, len(waiting), QUERIES_PER_PRODUCT):
-            batch = waiting[first : first + QUERIES_PER_PRODUCT]
-            lower = weights[batch] @ lowest
-            threshold = np.partition(lower, n - k, axis=1)[:, n - k, None]
-            if depth < n:
-                contenders = weights[batch] @ highest >= threshold
-            else:
-                above, tied = lower > threshold, lower == threshold
-                contenders = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1)[:, None]))
-            settled = np.count_nonzero(contenders, axis=1) == k
-            winners[batch[settled]] = np.nonzero(contenders[settled])[1].reshape(-1, k)
-            stops[batch[settled]] = depth
-    return winners, stops
-
-
-def _exact_type(queries: np.ndarray, candidates: np.ndarray):
-    """The fastest type in which every bound is exact."""
-    largest = np.abs(queries).sum(axis=1, dtype=float).max() * float(np.abs(candidates).max())
-    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
+
+    def __init__(self, candidates: np.ndarray, k: int):
+        self.values, self.k, n = candidates, k, len(candidates)
+        listed_rows = np.argsort(-np.abs(candidates), axis=0, kind="stable")
+        listed = np.vstack([np.abs(np.take_along_axis(candidates, listed_rows, axis=0)), candidates[:1] * 0])
+        heights = listed.sum(axis=1).astype(float)
+        self.depths = [int(np.argmax(heights <= FIRST_STOP * heights[k - 1]))]
+        while heights[self.depths[-1]]:
+            self.depths.append(n - (n - self.depths[-1]) // 2)
+        self.limits, self.steps = listed[self.depths], np.empty(candidates.shape, np.uint8)
+        np.put_along_axis(self.steps, listed_rows, np.searchsorted(self.depths, np.arange(n), "right")[:, None], axis=0)
+        self._first_read = (candidates * (self.steps == 0)).T.copy()
+        self._first_unread = (self.limits[0] * (self.steps > 0)).T.copy()
+
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each query's k best candidates, in their order in the block, and the depth where it stopped.
+
+        Ties go to the earlier row.
+        """
+        winners, stops = np.zeros((len(queries), self.k), np.int64), np.zeros(len(queries), np.int64)
+        batch = max(1, PAIRS_PER_PRODUCT // len(self.values))
+        for first in range(0, len(queries), batch):
+            askers, rows, known, slack = self.first_contenders(queries[first : first + batch])
+            askers += first
+            for step, depth in enumerate(self.depths):
+                if step:
+                    gained, slack = self._read_on(queries, askers, rows, step)
+                    known = known + gained
+                is_in = self._can_qualify(askers, rows, known - slack, known + slack)
+                is_settled = np.bincount(askers - first, is_in)[askers - first] == self.k
+                settled = askers[is_in & is_settled][:: self.k]
+                winners[settled], stops[settled] = rows[is_in & is_settled].reshape(-1, self.k), depth
+                askers, rows, known = (pairs[is_in & ~is_settled] for pairs in (askers, rows, known))
+                if not len(askers):
+                    break
+        return winners, stops
+
+    def first_contenders(self, queries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs of query and row that survive the first step: the only one that looks at them all.
+
+        Each comes with the part of its score that is known, and the most that the rest can add or take.
+        """
+        known, slack = queries @ self._first_read, np.abs(queries) @ self._first_unread
+        lower = known - slack
+        lower.partition(-self.k, axis=1)
+        pairs = np.flatnonzero(known + slack >= lower[:, -self.k, None])
+        return *np.divmod(pairs, len(self.values)), known.ravel()[pairs], slack.ravel()[pairs]
+
+    def _read_on(self, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray, step: int) -> np.ndarray:
+        """For each pair, what the newly read entries add to its score, and the slack that remains."""
+        updates = np.empty((2, len(rows)), self.values.dtype)
+        batch = max(1, COMPONENTS_PER_UPDATE // self.values.shape[1])
+        for first in range(0, len(rows), batch):
+            pairs = slice(first, first + batch)
+            weights, steps = queries[askers[pairs]], self.steps[rows[pairs]]
+            updates[0, pairs] = (weights * self.values[rows[pairs]] * (steps == step)).sum(axis=1)
+            updates[1, pairs] = (np.abs(weights) * (steps > step)) @ self.limits[step]
+        return updates
+
+    def _can_qualify(self, askers: np.ndarray, rows: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+        """Whether a pair may still reach its query's k-th lower bound. Pairs come ordered by query and row."""
+        order = np.argsort(-lower, kind="stable")
+        order = order[np.argsort(askers[order], kind="stable")]
+        last_in = order[np.searchsorted(askers, askers) + self.k - 1]
+        return (upper > lower[last_in]) | ((upper == lower[last_in]) & (rows <= rows[last_in]))
+
+
+def no_random_access(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """``SortedLists.search`` in the fastest arithmetic that is exact for these vectors."""
+    number = exact_type(_largest_score(queries, candidates))
+    return SortedLists(candidates.astype(number), k).search(queries.astype(number))
+
+
+def _largest_score(queries: np.ndarray, candidates: np.ndarray) -> int:
+    return queries.shape[1] * max(magnitude(queries), 1) * max(magnitude(candidates), 1)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
-    whole = vectors.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    whole = vectors.where(F.col("id").isNotNull() & is_complete("vector"))
     return checkpoint(whole.groupBy("id").agg(F.max("vector").alias("vector")))
 
 
-def _search_tile(asking: pa.Table, offered: pa.Table, k: int, exclude_own: bool) -> pa.Table:
+def _block_count(rows: DataFrame, block: int | None) -> int:
+    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return max(1, math.ceil(n_rows / (block or math.ceil(BLOCK_COMPONENTS / (width or 1)))))
+
+
+def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+    """At least the k best of each query. A score beyond 64 bits is given as the largest or its negative."""
     if not (asking.num_rows and offered.num_rows):
-        return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "id", "score")})
+        return FOUND.empty_table()
+    offered = _first_copies(offered.sort_by("id"), k)
     width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, offered)))
-    queries, candidates = _matrix(asking["vector"], width), _matrix(offered["vector"], width)
-    winners, _ = no_random_access(queries, candidates, min(k + exclude_own, len(candidates)))
-    scores = np.stack([(queries * candidates[rows]).sum(axis=1) for rows in winners.T], axis=1)
-    ids = offered["id"].to_numpy()[winners]
-    query_ids = np.broadcast_to(asking["id"].to_numpy()[:, None], ids.shape)
-    wanted = (ids != query_ids) | (not exclude_own)
-    return pa.table({"query_id": query_ids[wanted], "id": ids[wanted], "score": scores[wanted]})
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+    found = []
+    for (query_ids, queries), (ids, candidates) in product(_by_size(asking, width), _by_size(offered, width)):
+        winners, _ = no_random_access(queries, candidates, min(k, len(candidates)))
+        queries = queries.astype(np.int64 if _largest_score(queries, candidates) < LARGEST_SCORE else object)
+        for rows in winners.T:
+            scores = np.clip((queries * candidates[rows]).sum(axis=1), -LARGEST_SCORE, LARGEST_SCORE)
+            found.append(pa.table([query_ids, ids[rows], scores.astype(np.int64)], schema=FOUND))
+    return pa.concat_tables(found)
+
+
+def _first_copies(rows: pa.Table, k: int) -> pa.Table:
+    """Equal vectors tie for every query, so only the first k of them can win."""
+    values = pc.list_flatten(rows["vector"]).to_numpy()
+    offsets = offsets_of(pc.list_value_length(rows["vector"]).to_numpy()) * values.itemsize
+    kinds = binary_array(values.view(np.uint8), offsets).dictionary_encode().indices.to_numpy()
+    order = np.argsort(kinds, kind="stable")
+    earlier_copies = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
+    return rows.take(np.sort(order[earlier_copies < k]))
+
+
+def _by_size(rows: pa.Table, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of the usual rows and of the very large ones, as far as there are any."""
+    ids, matrix = rows["id"].to_numpy(), matrix_of(rows["vector"], width)
+    is_large = np.abs(matrix).max(axis=1) > LARGEST_USUAL
+    return [(ids[chosen], matrix[chosen]) for chosen in (~is_large, is_large) if chosen.any()]

@@ -6,14 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
-from holdfast.llm.top_k import no_random_access, quantise, search_top_k
-from tests.llm.support import CLASHING, stored_rows, tuples
-
-
-def vectors_of(spark, rows):
-    return spark.createDataFrame(list(rows), "vec_id long, vector array<long>").withColumns(
-        {name: F.lit("extra") for name in CLASHING if name != "vector"}
-    )
+from holdfast.llm.top_k import SortedLists, no_random_access, search_top_k
+from holdfast.llm.vectors import quantise
+from tests.llm.support import stored_rows, tuples, vectors_of, write_embeddings
 
 
 def all_pairs(queries: dict, candidates: dict, k: int):
@@ -35,7 +30,17 @@ def test_reading_stops_early_when_outsiders_cannot_qualify():
     candidates = np.random.default_rng(0).integers(0, 5, (1600, 4))
     candidates[[7, 8, 9]] += 100
     winners, depths = no_random_access(np.array([[1, 2, 3, 4]]), candidates, 3)
-    assert sorted(winners[0]) == [7, 8, 9] and depths.tolist() == [100]
+    assert sorted(winners[0]) == [7, 8, 9] and depths.tolist() == [3]
+
+
+def test_the_first_step_leaves_few_pairs_of_dense_vectors_to_read_on_for():
+    draws = np.random.default_rng(0)
+    queries, candidates = (np.floor(draws.normal(0, 8, (n, 64))) for n in (50, 20_000))
+    lists = SortedLists(candidates, 20)
+    assert len(lists.first_contenders(queries)[0]) < 0.02 * len(queries) * len(candidates)
+    winners, depths = lists.search(queries)
+    assert (winners == np.sort(np.argsort(-(queries @ candidates.T), kind="stable")[:, :20])).all()
+    assert depths.max() < len(candidates)
 
 
 def test_blocks_give_the_same_as_all_pairs_with_a_hot_vector(spark):
@@ -58,15 +63,27 @@ def test_odd_rows_few_candidates_and_empty_sides(spark):
     assert search_top_k(rows.limit(0), rows).count() == search_top_k(rows, rows.limit(0)).count() == 0
 
 
-def test_quantising_floors_and_refuses_what_cannot_be_scored(spark):
-    vectors = [[0.5, -0.001, 0.999], [], None, [1.0, None], [math.nan], [-math.inf], [3e38]]
+def test_quantising_floors_every_finite_vector(spark):
+    vectors = [[0.5, -0.001, 0.999], [], [2.0**127], None, [1.0, None], [math.nan], [-math.inf]]
     rows = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
-    assert [row[0] for row in rows.select(quantise(F.col("embedding"))).collect()] == [[32, -1, 63], [], *[None] * 5]
+    floors = [row[0] for row in rows.select(quantise(F.col("embedding"))).collect()]
+    assert floors == [[32, -1, 63], [], [2**133], *[None] * 4]
+
+
+def test_huge_vectors_take_part_and_fail_only_if_their_score_is_returned(spark, tmp_path_factory):
+    def nearest(*rows: tuple):
+        return tuples(jobs.nearest_vectors(spark, write_embeddings(tmp_path_factory.mktemp("vectors"), rows)))
+
+    usual = [(0, [1.0, 0.0]), *((i, [0.5, 0.0]) for i in range(21, 39))]
+    found = nearest(*usual, (1, [5e7, 0.0]), (2, [0.75, 2.0**100]), (3, [-(2.0**100), 0.0]))
+    tied = [(0, rank, i, 2048) for rank, i in enumerate(range(21, 39), start=3)]
+    assert found == tuples([(0, 1, 1, 204_800_000_000), (0, 2, 2, 3072), *tied])
+    with pytest.raises(Exception, match="does not fit"):
+        nearest(*usual, (1, [2.0**100, 0.0]))
 
 
 def test_nearest_vectors_of_the_table(spark, small_data):
-    rows = {i: [math.floor(64 * x) for x in vector] for i, vector in stored_rows(
-        small_data, "embeddings", ("vec_id", "embedding")
-    )}
+    stored = stored_rows(small_data, "embeddings", ("vec_id", "embedding"))
+    rows = {i: [math.floor(64 * x) for x in vector] for i, vector in stored}
     queries = {i: vector for i, vector in rows.items() if i % 20 == 0}
     assert tuples(jobs.nearest_vectors(spark, small_data)) == tuples(all_pairs(queries, rows, 20))
