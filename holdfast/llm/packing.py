@@ -3,12 +3,18 @@
 A level array counts the open windows at each fill level. A document goes to the level that leaves
 the smallest sum of squared counts, which keeps a gap of every size on offer and so fills windows
 exactly without knowing what comes next. Each task packs its own partition: nothing is shuffled.
+
+A piece is handed on as soon as it is placed, so an open window is only a number in its level's list.
+Towards the end of a partition, documents are cut to the gaps that would otherwise stay. Those pieces
+are placed by the same rule.
 """
 
 import json
-from collections import defaultdict, deque
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,36 +27,32 @@ from tokenizers import Tokenizer
 
 from holdfast.llm.columns import whole_text
 from holdfast.llm.segments import ID, SegmentEncoder, split_by_bytes
-from holdfast.llm.words import offsets_of
+from holdfast.llm.words import binary_array, offsets_of
 from holdfast.llm.workers import chunks, map_batches
 
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-MAX_OPEN_WINDOWS = 4096
+# The texts to come are counted on for this share of the ids a byte that the texts so far have given.
+CAUTION = 0.5
 
 
 class Piece(NamedTuple):
-    """A stretch of a document's ids, as little-endian 32-bit integers."""
+    """A stretch of a document's ids, and where it lies."""
 
-    doc_id: int | None
-    doc_tokens: int
     start: int
-    ids: bytes
-
-    @property
-    def length(self) -> int:
-        return len(self.ids) // ID.itemsize
-
-    def part(self, first: int, last: int) -> "Piece":
-        return self._replace(start=self.start + first, ids=self.ids[first * ID.itemsize : last * ID.itemsize])
+    length: int
+    sequence_id: int
+    offset: int
 
 
 class SumOfSquaresPacker:
-    """The open windows of one task. ``levels[h]`` of them hold exactly ``h`` ids."""
+    """The open windows of one task. ``levels[h]`` of them hold exactly ``h`` ids, and ``room`` more would fill all."""
 
-    def __init__(self, window: int):
+    def __init__(self, window: int, first_sequence: int = 0):
         self.window = window
         self.levels = np.zeros(window + 1, np.int64)
-        self.open: dict[int, list[list[Piece]]] = defaultdict(list)
+        self.open: dict[int, list[int]] = defaultdict(list)
+        self.room = 0
+        self.new_sequences = count(first_sequence)
 
     def best_level(self, size: int) -> int:
         """The level to add ``size`` ids to, where 0 is a new window. Ties go to the fullest."""
@@ -59,40 +61,34 @@ class SumOfSquaresPacker:
         leaving[0] = entering[-1] = 0
         return self.window - size - int(np.argmin((leaving + entering)[::-1]))
 
-    def add(self, document: Piece) -> Iterator[list[Piece]]:
-        """Place a document and give the windows that this fills. Only what exceeds a window is cut."""
-        size = document.length % self.window
-        whole = document.length - size
-        for first in range(0, whole, self.window):
-            yield [document.part(first, first + self.window)]
-        if size:
-            level = self.best_level(size)
-            pieces = self.open[level].pop() if level else []
-            pieces.append(document.part(whole, whole + size))
-            self.levels[level] -= bool(level)
-            if level + size == self.window:
-                yield pieces
-            else:
-                self.open[level + size].append(pieces)
-                self.levels[level + size] += 1
-
-    def close(self, top_up: bool) -> Iterator[list[Piece]]:
-        """Give all open windows. With ``top_up`` the emptiest are first cut up to fill the fullest."""
-        windows = deque(pieces for level in sorted(self.open) for pieces in self.open[level])
-        self.open.clear()
-        self.levels[:] = 0
-        while windows:
-            pieces = windows.pop()
-            gap = self.window - sum(piece.length for piece in pieces)
-            while top_up and gap and windows:
-                donor = windows[0].pop()
-                pieces.append(donor.part(0, gap))
-                if donor.length > gap:
-                    windows[0].append(donor.part(gap, donor.length))
-                elif not windows[0]:
-                    windows.popleft()
-                gap -= pieces[-1].length
-            yield pieces
+    def place(self, size: int) -> tuple[int, int]:
+        """The sequence and the offset that the rule gives to ``size`` ids, at most a window's worth."""
+        level = self.best_level(size)
+        if level:
+            sequence_id = self.open[level].pop()
+            self.levels[level] -= 1
+        else:
+            sequence_id = next(self.new_sequences)
+            self.room += self.window
+        self.room -= size
+        if level + size < self.window:
+            self.open[level + size].append(sequence_id)
+            self.levels[level + size] += 1
+        return sequence_id, level
+
+    def add(self, length: int, to_come: float = math.inf) -> Iterator[Piece]:
+        """Place a document of ``length`` ids, after which at least ``to_come`` more are expected.
+
+        While those could fill every window, only what exceeds a window is cut. After that, pieces are cut
+        to close the windows of the most crowded level, which lowers the sum of squares most.
+        """
+        start = 0
+        while rest := length - start:
+            size = min(rest, self.window)
+            if self.room and self.room + self.window > rest + to_come:
+                size = min(size, int(np.argmax(self.levels[::-1])))
+            yield Piece(start, size, *self.place(size))
+            start += size
 
 
 def pack_documents(
@@ -111,29 +107,35 @@ def pack_documents(
     occur, and an empty table gives no pieces. ``ids`` holds little-endian 32-bit integers, ``start`` is
     their place in the document and ``offset`` their place in the sequence.
 
-    The windows still open are closed at the end of a partition, or when ``MAX_OPEN_WINDOWS`` have
-    gathered. With ``top_up`` that costs a few more cuts and leaves only one of them short. Rows are
-    packed in the order of their ids, so a task that is run again gives the same sequences.
+    With ``top_up`` the last documents of a partition fill the windows that are still open, which costs
+    a few more cuts and as a rule leaves one short window a task. Rows are packed in the order of their
+    ids, so a task that is run again gives the same sequences. A very long text fills as many sequences
+    as it takes. Other columns are not read, whatever their names.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([end_id], ID).tobytes()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = _encoder(definition), SumOfSquaresPacker(window)
-        next_sequence = TaskContext.get().partitionId() << 33
+        encode, packer = _encoder(definition), SumOfSquaresPacker(window, TaskContext.get().partitionId() << 33)
+        all_bytes = seen_bytes = seen_ids = 0
         for chunk in chunks(batches, "text"):
+            sizes, n_announced = chunk["size"].to_pylist(), chunk["has_text"].false_count
+            all_bytes += sum(sizes[:n_announced])
+            if not len(chunk := chunk[n_announced:]):
+                continue
             ids, offsets = encode(chunk["text"])
-            windows = []
-            for doc_id, first, last in zip(chunk["id"].to_pylist(), offsets.tolist(), offsets[1:].tolist()):
-                windows += packer.add(Piece(doc_id, last - first + 1, 0, ids[first:last].tobytes() + end))
-            if packer.levels.sum() > MAX_OPEN_WINDOWS:
-                windows += packer.close(top_up)
-            yield from _as_batches(windows, next_sequence)
-            next_sequence += len(windows)
-        yield from _as_batches(list(packer.close(top_up)), next_sequence)
+            lengths, placed = np.diff(offsets).astype(np.int64) + 1, []
+            for row, (size, length) in enumerate(zip(sizes[n_announced:], lengths.tolist())):
+                seen_bytes, seen_ids = seen_bytes + size, seen_ids + length
+                to_come = CAUTION * (all_bytes - seen_bytes) * seen_ids / seen_bytes if top_up else math.inf
+                placed += ((row, *piece) for piece in packer.add(length, to_come))
+            yield _as_batch(placed, chunk["id"], lengths, np.insert(ids, offsets[1:], end_id))
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
-    return map_batches(texts.sortWithinPartitions("id", "text"), pack_partition, PIECES).withColumnRenamed("id", id_col)
+    # Each row is first announced without its text, so that a task knows how much is still to come.
+    text, has_text = whole_text(text_col), F.explode(F.lit([False, True])).alias("has_text")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).select("*", has_text)
+    rows = rows.selectExpr("id", "has_text", "octet_length(text) + 1 AS size", "if(has_text, text, '') AS text")
+    pieces = map_batches(rows.sortWithinPartitions("has_text", "id", "text"), pack_partition, PIECES)
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -150,17 +152,20 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("starts"), ids.alias("ids"))
 
 
-def _as_batches(windows: list[list[Piece]], first_sequence: int) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for sequence_id, pieces in enumerate(windows, first_sequence):
-        offset = 0
-        for piece in pieces:
-            rows.append((piece.doc_id, piece.start, piece.length, piece.ids, piece.doc_tokens, sequence_id, offset))
-            offset += piece.length
-    if rows:
-        names = [column.split()[0] for column in PIECES.split(", ")]
-        types = [pa.binary() if name == "ids" else pa.int64() for name in names]
-        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+def _as_batch(placed: list[tuple], doc_ids: pa.Array, doc_tokens: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """``placed`` holds ``(row, *piece)`` in the order of ``ids``, which are those of all the rows."""
+    rows, starts, lengths, sequence_ids, offsets = np.array(placed, np.int64).T
+    return pa.record_batch(
+        {
+            "id": doc_ids.take(rows),
+            "start": starts,
+            "length": lengths,
+            "ids": binary_array(ids.view(np.uint8), offsets_of(lengths) * ID.itemsize),
+            "doc_tokens": doc_tokens[rows],
+            "sequence_id": sequence_ids,
+            "offset": offsets,
+        }
+    )
 
 
 @lru_cache(maxsize=1)
