@@ -117,7 +117,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame, text_col: str = "text") -> Column:
         """A column for ``docs``: the probability of label 1, from the text alone and without a shuffle.
 
-        A null or blank text is scored as a text without words, and equal texts get equal scores.
+        A null or blank text is scored as a text without words, and equal texts get equal scores. A very
+        long text is scored whole, an empty table stays empty, and no other column is read or changed.
         """
         return map_texts(docs.sparkSession, whole_text(text_col), self.probabilities, "double")
 

@@ -42,8 +42,6 @@ WIDTHS = (0, 4, 5, 6)
 # A lexicon holds the terms with at least so many toxic uses, and at most so many clean uses for each.
 MIN_TOXIC, MAX_CLEAN_SHARE = 2, 0.25
 LEXICONS = ((MIN_TOXIC, 0.0), (4, 0.0), (8, 0.0), (32, 0.0), (8, MAX_CLEAN_SHARE), (32, MAX_CLEAN_SHARE))
-MAX_TERMS = 200_000
-MAX_TERM_BYTES = 64
 N_FEATURES = len(WIDTHS) * (len(LEXICONS) + 1) + 12
 
 
@@ -115,7 +113,8 @@ class ToxicityClassifier:
     def score(self, docs: DataFrame, text_col: str = "text") -> Column:
         """A column for ``docs``: the probability of label 1, from the text alone and without a shuffle.
 
-        A null or blank text is scored as a text without words, and equal texts get equal scores.
+        A null or blank text is scored as a text without words, and equal texts get equal scores. A very
+        long text is scored whole, an empty table stays empty, and no other column is read or changed.
         """
         return map_texts(docs.sparkSession, whole_text(text_col), self.probabilities, "double")
 
@@ -128,8 +127,9 @@ def train_toxicity_classifier(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityClassifier:
-    """Learn the lexicons, at most ``MAX_TERMS`` terms, and the trees from at most ``max_examples`` labelled texts.
+    """Learn the lexicons and the trees from at most ``max_examples`` labelled texts.
 
+    That is the only bound: the lexicons keep every term that marks the toxic ones among these texts.
     ``labelled_texts`` tells how null, repeated and conflicting labels count. Without both labels,
     every text gets the smoothed share of ones, which is 0.5 for an empty table.
     """
@@ -169,8 +169,7 @@ def _learn_terms(examples: DataFrame) -> pa.Table:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.max("most").alias("most")
     )
     is_useful = (F.col("toxic") >= MIN_TOXIC) & (F.col("clean") - F.col("most") <= MAX_CLEAN_SHARE * F.col("toxic"))
-    useful = totals.where(is_useful & (F.octet_length("term") <= MAX_TERM_BYTES)).drop("most")
-    return useful.orderBy(F.desc("toxic"), "width", "term").limit(MAX_TERMS).toArrow()
+    return totals.where(is_useful).drop("most").toArrow()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,6 @@
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from holdfast.llm.boosting import fit_calibrated_trees, fit_isotonic
 from holdfast.llm.examples import labelled_texts
 from holdfast.llm.network import fit_network, fit_temperature, sigmoid
 from holdfast.llm.quality import SHAPE_ROWS, RandomIndex, learn_word_vectors, train_quality_classifier
-from holdfast.llm.toxicity import N_FEATURES, Features, plain_forms, train_toxicity_classifier
+from holdfast.llm.toxicity import LEXICONS, N_FEATURES, WIDTHS, Features, plain_forms, train_toxicity_classifier
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows, tuples, write_tables
 from tests.support import data_folder, records
 
@@ -41,11 +43,12 @@ def test_held_out_accuracy_and_calibration(spark, job, label, least):
     assert abs(np.mean([row["score"] - actual for row, actual in judged])) < 0.02
 
 
-@pytest.mark.parametrize(("job", "folds"), [(jobs.score_quality, 5), (jobs.score_toxicity, 4)])
-def test_held_out_labels_play_no_part(spark, tmp_path_factory, job, folds):
+@pytest.mark.parametrize(("job", "folds", "fold"), [(jobs.score_quality, 5, 0), (jobs.score_toxicity, 4, 2)])
+def test_held_out_labels_play_no_part(spark, tmp_path_factory, job, folds, fold):
     draws = random.Random(folds)
     rows = [(i, prose(draws, 20) + " idiot!!" * (i % 2)) for i in range(80)]
     first = tuples(job(spark, write_tables(tmp_path_factory.mktemp("a"), rows, [(i, i % 2, i % 2) for i in range(80)])))
+    assert all(held_out == (zlib.crc32(str(i).encode()) % folds == fold) for i, held_out, *_ in first)
     flipped = [(i, (i + held_out) % 2, (i + held_out) % 2) for i, held_out, *_ in first]
     assert tuples(job(spark, write_tables(tmp_path_factory.mktemp("b"), rows, flipped))) == first
 
@@ -103,6 +106,21 @@ def test_word_vectors_do_not_depend_on_partitions_and_pool_whole_texts(spark):
     )
 
 
+def test_quality_scores_equal_pooling_word_by_word_and_a_plain_forward_pass(spark, small_data):
+    docs = jobs.read_table(spark, small_data, "documents")
+    classifier = train_quality_classifier(docs, jobs.read_table(spark, small_data, "labels"))
+    network, (hidden_weights, hidden_bias, output_weights, output_bias) = classifier.network, classifier.network.layers
+    for _, text, score in scores_of(classifier, docs):
+        words, features = text.encode().split(), []
+        for rows in classifier.vectors.index.rows(pa.array(words)):
+            vectors = [classifier.vectors.table[row].astype(float) for row in rows]
+            mean, cosines = sum(vectors) / len(words), sum(a @ b for a, b in zip(vectors, vectors[1:]))
+            features += [*mean, (mean @ mean) ** 0.5, cosines / max(len(words) - 1, 1)]
+        inputs = np.clip(([*features, np.log(1 + len(words))] - network.centre) / network.scale, -6, 6)
+        (logit,) = np.maximum(inputs @ hidden_weights + hidden_bias, 0) @ output_weights + output_bias
+        assert score == pytest.approx(1 / (1 + np.exp(-logit / network.temperature)), abs=1e-4)
+
+
 def test_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points.prod(axis=1) > 0).astype(float)
@@ -144,6 +162,38 @@ def test_second_person_counts_only_nearby_and_within_a_text():
     assert rows.shape == (4, N_FEATURES) and rows[:, -9].tolist() == [0.25, 0, 0, 0]
 
 
+def test_lexicon_features_and_scores_equal_counting_without_each_text_and_walking_each_tree(spark):
+    draws = random.Random(0)
+    # Made-up abuse, with one word of a hundred letters.
+    abuse = ["zorg" + ending for ending in ("", "a", "ab", "abc", "x" * 96)]
+    labels = [int(i % 3 == 0) for i in range(90)]
+    texts = [" ".join([prose(draws, 12), *draws.choices(abuse, k=3 * labels[i] + (i < 3))]) for i in range(90)]
+    classifier = train_toxicity_classifier(documents(spark, enumerate(texts)), labels_of(spark, enumerate(labels)))
+    assert abuse[-1] in classifier.features.terms["term"].to_pylist()
+
+    def lexicon_features(own: int):
+        for width in WIDTHS:
+            clean, toxic = uses = Counter(), Counter()
+            for i in set(range(len(texts))) - {own}:
+                uses[labels[i]].update(word[: width or None] for word in set(texts[i].split()))
+            counts = [(toxic[word[: width or None]], clean[word[: width or None]]) for word in texts[own].split()]
+            yield from (np.mean([t >= least and c <= share * t for t, c in counts]) for least, share in LEXICONS)
+            yield max((t / (c + 1) for t, c in counts if t >= 2 and c <= t / 4), default=0)
+
+    expected = np.array([list(lexicon_features(i)) for i in range(len(texts))])
+    assert classifier.features(pa.array(texts), np.array(labels))[:, : expected.shape[1]] == pytest.approx(expected)
+
+    calibrated, trees = classifier.trees, classifier.trees.trees
+    for row, score in zip(classifier.features(pa.array(texts)), classifier.probabilities(pa.array(texts))):
+        margin = trees.prior
+        for features, thresholds, leaves in zip(trees.features, trees.thresholds, trees.leaves):
+            node = 1
+            while node < len(leaves):
+                node = 2 * node + (row[features[node]] > thresholds[node])
+            margin += leaves[node - len(leaves)]
+        assert score == pytest.approx(np.interp(margin, calibrated.margins, calibrated.levels))
+
+
 def test_stems_learnt_from_labels_catch_new_forms(spark):
     draws = random.Random(0)
 
