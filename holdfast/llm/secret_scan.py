@@ -2,14 +2,14 @@
 
 Three patterns find the usual suspects. Any other long run of key characters is a candidate for a
 battery of randomness tests in the alphabet of its inferred encoding: chi-squared uniformity, the
-number of runs, and serial correlation. For random symbols the three statistics add up to a
-chi-squared variable. For words, paths and counters the sum grows with every symbol. So the
+runs of letter case or of another split, and serial correlation. For random symbols the three add up to
+a chi-squared variable. For words, paths and counters the sum grows with every symbol. So the
 hypothesis "this is ordinary text" gets a p-value that falls with the length of a candidate that
 stays quiet, and the Benjamini-Hochberg rule bounds the false discoveries among a text's candidates.
 """
 
 import string
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +28,17 @@ class Rule(NamedTuple):
 
 
 class Encoding(NamedTuple):
-    """``departure`` is the least that each symbol of ordinary text adds to the battery's statistic."""
+    """The symbols of an encoding in the order of their values, and how the battery looks at them.
+
+    The chi-squared test counts the symbols of each of the ``cells``, and the runs test counts the changes
+    between ``marked`` and other symbols. ``departure`` is what each symbol adds to the battery's statistic
+    in the ordinary strings that look most random.
+    """
 
     pattern: str
     alphabet: str
+    cells: Sequence[str]
+    marked: str
     departure: float
 
 
@@ -44,24 +51,27 @@ RULES = (
 RANDOM = "random"
 KINDS = (*(rule.kind for rule in RULES), RANDOM)
 
-_BASE62 = string.ascii_uppercase + string.ascii_lowercase + string.digits
+_LOWER, _UPPER, _DIGITS = string.ascii_lowercase, string.ascii_uppercase, string.digits
+# Letters that are frequent, middling and rare in words. Capitals begin words, and spread more evenly.
+_SMALL_CELLS = ("aeinorst", "cdghlmpu", "bfjkqvwxyz")
+_CAPITAL_CELLS = tuple(cell.upper() for cell in _SMALL_CELLS)
+_MIXED_CELLS = (*_SMALL_CELLS, "ACDEILMNOPRSTU", "BFGHJKQVWXYZ", _DIGITS)
 _TWO_DIGITS = r"(?=\D*+\d\D*+\d)"
-# The first encoding that fits is taken. Letters of one case alone are a word, not base 32 or 36.
+# The first encoding that fits is taken. Letters of one case alone are a word, not base 32 or 36. The departure
+# of mixed case is set so that under one in a thousand names, paths and addresses of program sources is found.
 ENCODINGS = (
-    Encoding(r"^[0-9a-f]++$", "0123456789abcdef", 1.0),
-    Encoding(r"^[0-9A-F]++$", "0123456789ABCDEF", 1.0),
-    Encoding(rf"^{_TWO_DIGITS}[A-Z2-7]++$", string.ascii_uppercase + "234567", 0.7),
-    Encoding(rf"^{_TWO_DIGITS}[A-Z0-9]++$", string.digits + string.ascii_uppercase, 0.7),
-    Encoding(rf"^{_TWO_DIGITS}[a-z0-9]++$", string.digits + string.ascii_lowercase, 0.7),
-    Encoding(r"^[A-Za-z0-9]++$", _BASE62, 1.0),
-    Encoding(r"", _BASE62 + "+/", 1.0),
+    Encoding(r"^[0-9a-f]++$", _DIGITS + "abcdef", "01 23 45 67 89 ab cd ef".split(), "89abcdef", 1.0),
+    Encoding(r"^[0-9A-F]++$", _DIGITS + "ABCDEF", "01 23 45 67 89 AB CD EF".split(), "89ABCDEF", 1.0),
+    Encoding(rf"^{_TWO_DIGITS}[A-Z2-7]++$", _UPPER + "234567", (*_CAPITAL_CELLS, "234567"), _UPPER[:16], 0.7),
+    Encoding(rf"^{_TWO_DIGITS}[A-Z0-9]++$", _DIGITS + _UPPER, (*_CAPITAL_CELLS, _DIGITS), _DIGITS, 0.7),
+    Encoding(rf"^{_TWO_DIGITS}[a-z0-9]++$", _DIGITS + _LOWER, (*_SMALL_CELLS, _DIGITS), _DIGITS, 0.7),
+    Encoding(r"^[A-Za-z0-9]++$", _UPPER + _LOWER + _DIGITS, _MIXED_CELLS, _LOWER, 1.2),
+    Encoding(r"", _UPPER + _LOWER + _DIGITS + "+/", (*_MIXED_CELLS, "+/"), _LOWER, 1.2),
 )
 KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-# A longer run of key characters is tested window by window, which bounds the memory that a test takes.
+# A long candidate is taken apart into symbols one window at a time, which bounds the memory of its test.
 WINDOW = 4096
 MASKING_BLOCK = 256
-CELLS = 8
-DEGREES_OF_FREEDOM = (CELLS - 1) + 1 + 1
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -84,14 +94,22 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05, min_length: i
 def scan_secrets(
     docs: DataFrame, false_discovery_rate: float = 0.05, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(id, spans)`` for each row, repeated ones too. Null and empty texts have no spans."""
+    """``(id, spans)`` for each row, repeated ones too. Null and empty texts have no spans.
+
+    Texts and runs of key characters are judged whole, however long. An empty table gives no rows, and
+    other columns are not read, whatever their names.
+    """
     return docs.select(id_col, secret_spans(whole_text(text_col), false_discovery_rate).alias("spans"))
 
 
 def redact_secrets(
     docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate: float = 0.05, text_col: str = "text"
 ) -> DataFrame:
-    """Every row, with ``mask`` for each stretch of spans that touch. Other texts, null too, stay as they are."""
+    """Every row, with ``mask`` for each stretch of spans that touch. Other texts, null too, stay as they are.
+
+    Repeated rows and very long texts are all kept whole. Other columns pass through whatever their names,
+    and an empty table stays empty.
+    """
     text = whole_text(text_col)
     spans = secret_spans(text, false_discovery_rate)
     masked = let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found, mask)).otherwise(F.col(text_col)))
@@ -101,56 +119,66 @@ def redact_secrets(
 def battery(candidate: Column) -> Column:
     """``(chi_squared, runs, serial, p_value)`` of a string; ``runs`` and ``serial`` are z-scores."""
 
-    def tests(encoding: Column) -> Column:
-        # The URL-safe form of base 64 differs only in its last two symbols.
-        symbols = F.split(F.translate(candidate, "-_", "+/"), "")
-        values = F.transform(symbols, lambda symbol: F.call_function("instr", encoding.alphabet, symbol) - 1)
-        statistics = let(values, lambda bound: _statistics(bound, F.length(encoding.alphabet)))
-        expected = F.length(candidate) * encoding.departure
-        return let(statistics, lambda found: found.withField("p_value", _p_value(found, expected)))
+    def tests(encoding: Column, symbols: Column) -> Column:
+        def with_p_value(found: Column) -> Column:
+            departure, degrees = F.length(symbols) * encoding.departure, (F.size(encoding.cells) - 1) + 1 + 1
+            return found.withField("p_value", _p_value(found, departure, degrees))
+
+        def statistics(neighbours: Column) -> Column:
+            # Neighbours on different sides start a new run, and their product is negative.
+            deviation = F.sqrt(F.greatest(F.length(symbols) - 1, F.lit(1)))
+            runs, serial = -neighbours.sides / deviation, neighbours.values / deviation
+            chi_squared = _chi_squared(symbols, encoding)
+            return F.struct(chi_squared.alias("chi_squared"), runs.alias("runs"), serial.alias("serial"))
+
+        return let(let(_neighbour_products(symbols, encoding), statistics), with_p_value)
 
     def described(encoding: Encoding) -> Column:
-        return F.struct(F.lit(encoding.alphabet).alias("alphabet"), F.lit(encoding.departure).alias("departure"))
+        fields = encoding._asdict() | {"cells": list(encoding.cells)}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    inferred = F.coalesce(*(F.when(candidate.rlike(each.pattern), described(each)) for each in ENCODINGS))
+    # The URL-safe form of base 64 differs only in its last two symbols.
+    given = F.struct(inferred.alias("encoding"), F.translate(candidate, "-_", "+/").alias("symbols"))
+    return let(given, lambda bound: tests(bound.encoding, bound.symbols))
 
-    return let(F.coalesce(*(F.when(candidate.rlike(each.pattern), described(each)) for each in ENCODINGS)), tests)
 
+def _chi_squared(symbols: Column, encoding: Column) -> Column:
+    def add_cell(total: Column, cell: Column) -> Column:
+        n = F.octet_length(symbols)
+        observed = n - F.octet_length(F.call_function("translate", symbols, cell, F.lit("")))
+        expected = n * (F.length(cell) / F.length(encoding.alphabet))
+        return total + F.pow(observed - expected, 2) / expected
 
-def _statistics(values: Column, size: Column) -> Column:
-    n = F.size(values)
+    return F.aggregate(encoding.cells, F.lit(0.0), add_cell)
 
-    def cell_term(cell: int) -> Column:
-        first, last = F.ceil(size * cell / CELLS), F.ceil(size * (cell + 1) / CELLS)
-        observed = F.size(F.filter(values, lambda value: (value >= first) & (value < last)))
-        expected = n * (last - first) / size
-        return F.pow(observed - expected, 2) / expected
 
-    def neighbour_score(standardised: Column) -> Column:
-        """The z-score of the products of neighbours, for values with mean 0 and variance 1."""
+def _neighbour_products(symbols: Column, encoding: Column) -> Column:
+    """The sums of the products of neighbours' ``sides`` and ``values``, each scaled to mean 0 and variance 1."""
+    size = F.octet_length(encoding.alphabet)
+    share = F.octet_length(encoding.marked) / size
 
-        def total(bound: Column) -> Column:
-            products = F.transform(F.slice(bound, 2, n), lambda value, i: value * bound[i])
-            return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+    def sums(*fields: Column) -> Column:
+        return F.struct(*(field.alias(name) for field, name in zip(fields, ("side", "value", "sides", "values"))))
 
-        return let(standardised, total) / F.sqrt(F.greatest(n - 1, F.lit(1)))
+    def add_symbol(last: Column, symbol: Column) -> Column:
+        side = (F.contains(encoding.marked, symbol).cast("int") - share) / F.sqrt(share * (1 - share))
+        value = (F.call_function("instr", encoding.alphabet, symbol) - (size + 1) / 2) / F.sqrt((size * size - 1) / 12)
+        return sums(side, value, last.sides + last.side * side, last.values + last.value * value)
 
-    # Neighbours in different halves of the alphabet start a new run, and their signs multiply to -1.
-    halves = F.transform(values, lambda value: F.when(2 * value < size, -1.0).otherwise(1.0))
-    centred = F.transform(values, lambda value: (value - (size - 1) / 2) / F.sqrt((size * size - 1) / 12))
-    return F.struct(
-        reduce(lambda a, b: a + b, map(cell_term, range(CELLS))).alias("chi_squared"),
-        (-neighbour_score(halves)).alias("runs"),
-        neighbour_score(centred).alias("serial"),
-    )
+    windows = F.regexp_extract_all(symbols, F.lit(f".{{1,{WINDOW}}}+"), 0)
+    nothing = sums(*[F.lit(0.0)] * 4)
+    return F.aggregate(windows, nothing, lambda last, window: F.aggregate(F.split(window, ""), last, add_symbol))
 
 
-def _p_value(found: Column, departure: Column) -> Column:
+def _p_value(found: Column, departure: Column, degrees: Column) -> Column:
     """The chance that ordinary text is this quiet: the lower tail of a non-central chi-squared variable.
 
     Its square root is close to normal, and the normal tail is close to a logistic curve of a cubic.
     """
     statistic = found.chi_squared + F.pow(found.runs, 2) + F.pow(found.serial, 2)
-    mean = departure + DEGREES_OF_FREEDOM
-    variance = (departure + DEGREES_OF_FREEDOM / 2) / mean
+    mean = departure + degrees
+    variance = (departure + degrees / 2) / mean
     z = (F.sqrt(statistic) - F.sqrt(mean - variance)) / F.sqrt(variance)
     return 1 / (1 + F.exp(-1.5976 * z - 0.070566 * F.pow(z, 3)))
 
@@ -176,8 +204,7 @@ def _rule_spans(text: Column, rule: Rule) -> Column:
 
 
 def _random_spans(text: Column, rate: float, min_length: int) -> Column:
-    start, short_rest = rf"(?:(?<!{KEY_CHARACTER})|\G)", f"{KEY_CHARACTER}{{1,{min_length}}}+(?!{KEY_CHARACTER})"
-    runs = _matches(text, f"{start}{KEY_CHARACTER}{{{min_length},{WINDOW}}}+(?:{short_rest})?")
+    runs = _matches(text, f"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{{min_length},}}+")
     candidates = F.filter(runs, lambda match: match.value.rlike(r"\D"))
 
     def tested(match: Column) -> Column:

@@ -2,16 +2,20 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
 import string
+import sysconfig
+from pathlib import Path
 
 import numpy as np
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
-from holdfast.llm.secret_scan import battery, redact_secrets, scan_secrets
+from holdfast.llm.secret_scan import ENCODINGS, battery, redact_secrets, scan_secrets
 from tests.llm.support import ODD_ROWS, documents, stored_rows, tuples, write_tables
 from tests.support import records
 
@@ -36,6 +40,8 @@ ORDINARY = [
     "314159265358979323846",
     "-" * 40,
     "Zz" * 20,
+    "http://www.apache.org/licenses/LICENSE-2.0",
+    "InvalidFileException",
 ]
 
 
@@ -47,9 +53,31 @@ def by_patterns(doc_id, text):
         if len(match[group]) >= least
     )
     listed = ",".join(span[2] for span in spans)
-    return doc_id, *(
-        sum(span[1] == rank for span in spans) for rank in range(3)
-    ), hashlib.sha256(listed.encode()).hexdigest(), listed
+    counts = (sum(span[1] == rank for span in spans) for rank in range(3))
+    return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+
+
+def p_value(candidate: str) -> float:
+    encoding = next(each for each in ENCODINGS if re.search(each.pattern, candidate))
+    symbols, n = candidate.translate(str.maketrans("-_", "+/")), len(candidate)
+    expected = np.array([n * len(cell) / len(encoding.alphabet) for cell in encoding.cells])
+    statistic = (([sum(map(symbols.count, cell)) for cell in encoding.cells] - expected) ** 2 / expected).sum()
+    for number_of in (encoding.marked.count, encoding.alphabet.index):
+        possible = list(map(number_of, encoding.alphabet))
+        values = (list(map(number_of, symbols)) - np.mean(possible)) / np.std(possible)
+        statistic += (values[1:] @ values[:-1]) ** 2 / (n - 1)
+    departure, degrees = n * encoding.departure, len(encoding.cells) + 1
+    variance = (departure + degrees / 2) / (departure + degrees)
+    z = (math.sqrt(statistic) - math.sqrt(departure + degrees - variance)) / math.sqrt(variance)
+    return math.exp(-np.logaddexp(0, -1.5976 * z - 0.070566 * z**3))
+
+
+def by_randomness(text: str) -> list[tuple[int, int]]:
+    """The spans that the Benjamini-Hochberg rule picks, one candidate at a time."""
+    candidates = (match for match in re.finditer("[A-Za-z0-9+/_-]{20,}", text) if not match[0].isdigit())
+    tested = sorted((p_value(match[0]), match.span()) for match in candidates)
+    passing = max((rank for rank, (p, _) in enumerate(tested, start=1) if p <= 0.05 * rank / len(tested)), default=0)
+    return sorted(span for _, span in tested[:passing])
 
 
 def kinds_found(spark, texts: list[str]) -> list[list[str]]:
@@ -60,9 +88,7 @@ def kinds_found(spark, texts: list[str]) -> list[list[str]]:
 def test_pattern_spans_match_a_plain_scan(spark, tmp_path, training_data):
     draws = random.Random(0)
     rows = [(100 + i, "".join(draws.choices(FRAGMENTS, k=40))) for i in range(500)]
-    rows += [(
-        50, "token=token = abcdefg"
-    ), (51, "a" * 23), (52, "a" * 24), (53, "AKIA" + "7" * 15), (54, "token=abcdef " * 5000)]
+    rows += enumerate(["token=token = abcdefg", "a" * 23, "a" * 24, "AKIA" + "7" * 15, "token=abcdef " * 5000], 50)
     for data_dir in (write_tables(tmp_path, ODD_ROWS + rows), training_data):
         found = tuples(jobs.report_secrets(spark, data_dir))
         without_random = [
@@ -99,6 +125,29 @@ def test_ordinary_long_strings_are_left_alone(spark):
     assert kinds_found(spark, ORDINARY) == [[]] * len(ORDINARY)
 
 
+def test_names_paths_and_addresses_in_program_sources_are_left_alone(spark):
+    sources = [*Path(sysconfig.get_path("stdlib")).glob("*.py"), *Path(pyspark.__file__).parent.rglob("*.py")]
+    runs = {run for file in sources for run in re.findall("[A-Za-z0-9+/_-]{20,}", file.read_text(errors="ignore"))}
+    # Digests in the sources really are random.
+    names = sorted(run for run in runs if not re.search("[0-9a-fA-F]{12}", run))
+    assert len(names) > 3000 and np.mean(["random" in kinds for kinds in kinds_found(spark, names)]) < 0.001
+
+
+def test_added_spans_match_a_plain_battery_and_a_long_blob_is_one(spark):
+    draws = random.Random(0)
+
+    def candidate() -> str:
+        """Anything from a random key to an ordinary string, so that some lie near the border."""
+        key = "".join(draws.choices(draws.choice(ENCODINGS).alphabet, k=draws.randint(10, 30)))
+        return key + draws.choice(ORDINARY)[: draws.choice([0, 0, 10, 40])]
+
+    texts = [" é ".join(candidate() for _ in range(draws.randint(1, 12))) for _ in range(200)]
+    texts.append(f"😀 {base64.b64encode(draws.randbytes(15_000)).decode()} {ORDINARY[0]}")
+    found = sorted(records(scan_secrets(documents(spark, enumerate(texts)))), key=lambda row: row["doc_id"])
+    added = [[(span["start"], span["end"]) for span in row["spans"] if span["kind"] == "random"] for row in found]
+    assert added == list(map(by_randomness, texts)) and added[-1] == [(2, 20_002)]
+
+
 def test_a_short_key_needs_more_evidence_among_many_candidates(spark):
     short, long = "q7Zk2LwX9aPe4TnB0vRy", base64.b64encode(random.Random(1).randbytes(60)).decode()
     crowd = " ".join(ORDINARY[:2] * 200)
@@ -121,7 +170,6 @@ def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
 
 
 def test_the_scan_is_one_stage_in_the_jvm_and_takes_an_empty_table(spark, small_data):
-    assert not re.search(
-        "Exchange|Python|Arrow", jobs.report_secrets(spark, small_data)._jdf.queryExecution().executedPlan().toString()
-    )
+    plan = jobs.report_secrets(spark, small_data)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Exchange|Python|Arrow", plan)
     assert scan_secrets(documents(spark, [])).count() == redact_secrets(documents(spark, [])).count() == 0
