@@ -3,7 +3,8 @@
 Tokens are the words of a text, with A to Z lower-cased, and then one end token. A softmax over
 millions of words is out of reach, so a token's probability is factored in two. A log-bilinear model
 predicts its *unit*: the word itself if it is very frequent, and otherwise its ending. Within a unit,
-words share the probability by their smoothed counts, with one share left for unseen words.
+words share the probability by their smoothed counts, with one share left for unseen words. The model's
+inputs are the previous units, and the previous words themselves, by their hashes.
 
 The counts are a table that grows with the corpus. Only its most frequent words travel to the tasks,
 which takes most hot keys out of the join that looks up all the others. Those that remain, such as a
@@ -14,17 +15,18 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from holdfast.execution import checkpoint, stored
+from holdfast.execution import checkpoint, shuffle_partitions, stored
 from holdfast.llm.columns import whole_text
-from holdfast.llm.log_bilinear import LogBilinear
+from holdfast.llm.log_bilinear import TOKEN, LogBilinear, Shape
 from holdfast.llm.words import Words, binary_array, positions_in, raw_bytes, segment_sums
 from holdfast.llm.workers import CHUNK_BYTES, chunks, map_batches, sum_over_tasks
 from holdfast.operators.skew import HEAVY_KEY_ROWS, heavy_keys, lookup_join
@@ -34,38 +36,54 @@ END = ""
 SMOOTHING = 0.1
 ENDING_LENGTH = 2
 MAX_FREQUENT_WORD_BYTES = 48
-UNIT = np.dtype("<u2")
+# The seed of Spark's ``xxhash64``.
+HASH_SEED = 42
+REPLICAS_PER_TASK = 16
+# Replicas are added up as whole multiples of this, which gives the same sum in any order.
+RESOLUTION = 2.0**-32
 WORD_USES = "array<struct<word: string, uses: long>>"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``frequent_words`` bounds the counts that are sent to every task; rarer words are joined.
+    """``frequent_words`` bounds the counts that are sent to every task; rarer words are joined. It changes no score.
 
-    ``averagings`` is the number of parts that training is cut into. Each task learns from its share of
-    a part, and the tasks' models are then averaged.
+    ``averagings`` is the number of parts that training is cut into. A part is dealt to replicas of the
+    model, which each learn from about ``replica_tokens`` tokens and are then averaged.
     """
 
     context: int = 4
     dimensions: int = 16
+    word_context: int = 2
+    word_rows: int = 8192
     word_units: int = 128
     ending_units: int = 191
     frequent_words: int = 500_000
     averagings: int = 3
+    replica_tokens: int = 2**20
 
 
 @dataclass(frozen=True)
 class Units:
-    """Units are numbered: the words, then the endings, then one for all the rest."""
+    """Units are numbered: the words, then the endings, then one for all the rest.
+
+    Words are known by their 64-bit hashes, so that one of any length can be a unit.
+    """
 
     words: pa.Array
     endings: pa.Array
     masses: np.ndarray
+    word_rows: int
 
     def of(self, tokens: pa.Array) -> np.ndarray:
-        own = positions_in(tokens, self.words)
+        """The ``TOKEN`` of each string: its unit and the row of its word."""
+        digests = map(xxh64_intdigest, tokens.cast(pa.binary()).to_numpy(False), repeat(HASH_SEED))
+        hashes, coded = np.fromiter(digests, np.uint64, len(tokens)), np.empty(len(tokens), TOKEN)
+        own = positions_in(pa.array(hashes.view(np.int64)), self.words)
         ending = positions_in(pc.utf8_slice_codeunits(tokens, -ENDING_LENGTH), self.endings)
-        return np.select([own >= 0, ending >= 0], [own, len(self.words) + ending], len(self.masses) - 1).astype(UNIT)
+        coded["unit"] = np.select([own >= 0, ending >= 0], [own, len(self.words) + ending], len(self.masses) - 1)
+        coded["word"] = hashes % max(self.word_rows, 1)
+        return coded
 
 
 @dataclass(frozen=True)
@@ -83,8 +101,9 @@ class LanguageModel:
         """The columns in ``keep``, and ``(n_tokens, n_known, base_score, score)``, for each row.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under smoothed
-        word counts alone. A null or blank text is the end token alone. Repeated rows are each scored.
-        The lookup of a word that ``hot_rows`` texts or more use is spread over tasks.
+        word counts alone. A null or blank text is the end token alone. Repeated rows are each scored,
+        very long texts whole. An empty table gives no rows, and other columns are not read, whatever
+        their names. The lookup of a word that ``hot_rows`` texts or more use is spread over tasks.
         """
         kept = F.struct(*keep).alias("kept")
         texts = docs.select(kept, F.monotonically_increasing_id().alias("row"), whole_text(text_col).alias("text"))
@@ -112,22 +131,29 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, settings: Settings = Settings(), counts_dir: str | None = None, text_col: str = "text"
+    docs: DataFrame,
+    settings: Settings = Settings(),
+    counts_dir: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> LanguageModel:
     """Count and learn from every token of every row, repeated rows included.
 
-    The counts are written to ``counts_dir``, by default a new folder in the shared one. A model of an
-    empty table knows no word and gives every text the log probability 0.
+    A hash of id and text decides when and where a row is learnt from, which spreads copies of a text. The
+    model is so the same for the same rows, however they lie in files and whatever the cluster. The counts
+    are written to ``counts_dir``, by default a new folder in the shared one. A model of an empty table
+    knows no word and gives every text the log probability 0.
     """
-    spark, texts = docs.sparkSession, docs.select(whole_text(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    spark = docs.sparkSession
     counts_dir = counts_dir or scratch_folder(spark, "word-counts")
-    partial_counts = map_batches(texts, _count_batches, "word string, count long")
+    partial_counts = map_batches(texts.select("text"), _count_batches, "word string, count long")
     partial_counts.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(counts_dir)
     counts = spark.read.schema("word string, count long").parquet(counts_dir)
 
     frequent, train_tokens, distinct_tokens = _summarise(counts, settings.frequent_words)
-    units = _choose_units(counts, frequent, train_tokens, distinct_tokens, settings)
-    network = _train_network(texts, units, settings)
+    units = _choose_units(counts, train_tokens, distinct_tokens, settings)
+    network = _train_network(texts, units, train_tokens, settings)
     return LanguageModel(counts, frequent, train_tokens, distinct_tokens, units, network)
 
 
@@ -158,9 +184,10 @@ def _summarise(counts: DataFrame, max_words: int) -> tuple[pa.Table, int, int]:
     return ordered, int(n_tokens.sum()), int(n_words.sum())
 
 
-def _choose_units(counts: DataFrame, frequent: pa.Table, n_tokens: int, n_words: int, settings: Settings) -> Units:
-    own = frequent[: settings.word_units]
-    others = counts.where(~F.col("word").isin(own["word"].to_pylist()))
+def _choose_units(counts: DataFrame, n_tokens: int, n_words: int, settings: Settings) -> Units:
+    hashed = counts.withColumn("hash", F.xxhash64("word"))
+    own = hashed.select("hash", "count").orderBy(F.desc("count"), "hash").limit(settings.word_units).toArrow()
+    others = hashed.where(~F.col("hash").isin(own["hash"].to_pylist()))
     endings = others.groupBy(F.right("word", F.lit(ENDING_LENGTH)).alias("ending"))
     masses = endings.agg(F.sum(F.col("count")).alias("tokens"), F.count("*").alias("words"))
     top = masses.orderBy(F.desc("tokens"), "ending").limit(settings.ending_units).toArrow()
@@ -169,39 +196,49 @@ def _choose_units(counts: DataFrame, frequent: pa.Table, n_tokens: int, n_words:
     ending_masses = top["tokens"].to_numpy() + SMOOTHING * (top["words"].to_numpy() + 1)
     rest_tokens = n_tokens - own["count"].to_numpy().sum() - top["tokens"].to_numpy().sum()
     rest_mass = rest_tokens + SMOOTHING * (n_words - len(own) - top["words"].to_numpy().sum() + 1)
-    words, endings = (pa.array(column.to_pylist(), pa.string()) for column in (own["word"], top["ending"]))
-    return Units(words, endings, np.concatenate([own_masses, ending_masses, [rest_mass]]))
+    words, endings = pa.array(own["hash"].to_pylist(), pa.int64()), pa.array(top["ending"].to_pylist(), pa.string())
+    return Units(words, endings, np.concatenate([own_masses, ending_masses, [rest_mass]]), settings.word_rows)
 
 
-def _train_network(texts: DataFrame, units: Units, settings: Settings) -> LogBilinear:
-    """One pass over all texts, which are first stored as two bytes a token."""
+def _train_network(texts: DataFrame, units: Units, n_tokens: int, settings: Settings) -> LogBilinear:
+    """One pass over all texts. They are first stored as four bytes a token, and only those are shuffled."""
 
-    def as_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             tokens = _tokens(chunk["text"])
-            coded = binary_array(units.of(tokens.distinct)[tokens.codes], tokens.offsets * UNIT.itemsize)
-            yield pa.record_batch({"units": coded})
-
-    network = LogBilinear(units.masses / units.masses.sum(), settings.context, settings.dimensions)
-    part = F.monotonically_increasing_id() % settings.averagings
-    with stored(map_batches(texts, as_units, "units binary").withColumn("part", part)) as coded:
+            coded = units.of(tokens.distinct).view(np.uint32)[tokens.codes]
+            yield chunk.select(["draw"]).append_column("tokens", binary_array(coded, tokens.offsets * TOKEN.itemsize))
+
+    shape = Shape(settings.context, settings.dimensions, settings.word_context, settings.word_rows)
+    network = LogBilinear(units.masses / units.masses.sum(), shape)
+    replicas = max(1, math.ceil(n_tokens / settings.averagings / settings.replica_tokens))
+    tasks = min(replicas, max(shuffle_partitions(texts.sparkSession), replicas // REPLICAS_PER_TASK))
+    drawn = texts.select(F.xxhash64("id", "text").alias("draw"), "text")
+    replica = F.pmod(F.xxhash64("draw"), F.lit(replicas)).cast("int").alias("replica")
+    with stored(map_batches(drawn, as_tokens, "draw long, tokens binary")) as rows:
         for number in range(settings.averagings):
-            rows = coded.where(F.col("part") == number).select("units")
-            total = sum_over_tasks(rows, partial(_train_replica, start=network, seed=number))
+            part = rows.where(F.pmod("draw", F.lit(settings.averagings)) == number).select("*", replica)
+            dealt = part.repartitionById(tasks, "replica").sortWithinPartitions("replica", "draw")
+            total = sum_over_tasks(dealt, partial(_train_replicas, start=network, seed=number, all_tokens=n_tokens))
             if total[0]:
                 network = network.with_state(total[1:] / total[0])
     return network
 
 
-def _train_replica(batches: Iterator[pa.RecordBatch], start: LogBilinear, seed: int) -> np.ndarray:
-    """The number of tokens learnt from, followed by the resulting state times that number."""
-    network, n_tokens = start.with_state(start.state), 0
-    for chunk in chunks(batches, "units"):
-        data, offsets = raw_bytes(chunk["units"])
-        random = np.random.default_rng([seed, TaskContext.get().partitionId(), n_tokens])
-        network.train(data.view(UNIT), offsets // UNIT.itemsize, random)
-        n_tokens += len(data) // UNIT.itemsize
-    return np.concatenate([[1.0], network.state]) * n_tokens
+def _train_replicas(batches: Iterator[pa.RecordBatch], start: LogBilinear, seed: int, all_tokens: int) -> np.ndarray:
+    """Summed over a task's replicas: their share of all tokens, followed by their state times that share."""
+    total = np.zeros(1 + len(start.state), np.int64)
+    runs = (
+        (replica, batch["tokens"].filter(pc.equal(batch["replica"], replica)))
+        for batch in batches
+        for replica in batch["replica"].unique().to_pylist()
+    )
+    for replica, of_replica in groupby(runs, lambda run: run[0]):
+        data, offsets = raw_bytes(pa.concat_arrays([texts for _, texts in of_replica]))
+        network, tokens = start.with_state(start.state), data.view(TOKEN)
+        network.train(tokens, offsets // TOKEN.itemsize, np.random.default_rng([seed, replica]))
+        total += np.rint(np.append(1.0, network.state) * (len(tokens) / all_tokens / RESOLUTION)).astype(np.int64)
+    return total
 
 
 def _score_batches(
@@ -211,8 +248,9 @@ def _score_batches(
     for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
         tokens = _tokens(chunk["text"])
         counts = known_counts[positions_in(tokens.distinct, known_words)]
-        coded = units.of(tokens.distinct)[tokens.codes]
-        log_units = network.log_probabilities(coded, tokens.offsets) / math.log(10) - np.log10(units.masses)[coded]
+        coded = units.of(tokens.distinct).take(tokens.codes)
+        log_masses = np.log10(units.masses)[coded["unit"]]
+        log_units = network.log_probabilities(coded, tokens.offsets) / math.log(10) - log_masses
         yield pa.record_batch(
             {
                 "kept": chunk["kept"],

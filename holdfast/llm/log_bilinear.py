@@ -1,11 +1,13 @@
 """A log-bilinear model of sequences of units, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
-The vectors of the previous units, each scaled by the weights of its position, add up to a predicted
-vector. A unit's score is its output vector times that prediction, plus a bias, plus the log of its
-share of the corpus. Training only tells true units from noise drawn by those shares, and never
-normalises. Scoring does, with one matrix product for each block of positions.
+The vectors of the previous units and of the previous words, each scaled by the weights of its position,
+add up to a predicted vector. A unit's score is its output vector times that prediction, plus a bias,
+plus the log of its share of the corpus. Training only tells true units from noise drawn by those shares,
+and never normalises. Scoring does, with one matrix product for each block of positions.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 BATCH_TOKENS = 2048
@@ -14,18 +16,32 @@ NOISE_SAMPLES = 16
 LEARNING_RATE = 0.15
 SCORING_BLOCK = 512
 MAX_LOGIT = 40
+TOKEN = np.dtype([("unit", "<u2"), ("word", "<u2")])
+
+
+class Shape(NamedTuple):
+    """The model sees ``context`` units back, and ``word_context`` words, which are hashed into ``word_rows``."""
+
+    context: int
+    dimensions: int
+    word_context: int = 0
+    word_rows: int = 0
 
 
 class LogBilinear:
-    """All parameters are views of ``weights``, and ``squares`` holds their AdaGrad sums."""
+    """All parameters are views of ``weights``, and ``squares`` holds their AdaGrad sums.
+
+    The input vectors are those of the units, one for "before the text", and those of the words. The
+    latter start at zero, so that a word that training never met says nothing.
+    """
 
-    def __init__(self, shares: np.ndarray, context: int, dimensions: int, state: np.ndarray | None = None):
-        self.shares, self.context, self.dimensions = shares, context, dimensions
-        units = len(shares)
-        sizes = np.cumsum([(units + 1) * dimensions, units * dimensions, units, context * dimensions])
+    def __init__(self, shares: np.ndarray, shape: Shape, state: np.ndarray | None = None):
+        self.shares, self.shape = shares, shape
+        units, dimensions, slots = len(shares), shape.dimensions, shape.context + shape.word_context
+        sizes = np.cumsum([(units + 1 + shape.word_rows) * dimensions, units * dimensions, units, slots * dimensions])
         if state is None:
-            inputs = np.random.default_rng(0).normal(0, 0.2, sizes[0])
-            weights = np.concatenate([inputs, np.zeros(sizes[2] - sizes[0]), np.full(context * dimensions, 0.5)])
+            inputs = np.random.default_rng(0).normal(0, 0.2, (units + 1) * dimensions)
+            weights = np.concatenate([inputs, np.zeros(sizes[2] - len(inputs)), np.full(slots * dimensions, 0.5)])
             state = np.concatenate([weights, np.ones(sizes[3])])
         self.state = state.astype(np.float32)
         self.weights, self.squares = np.split(self.state, 2)
@@ -33,23 +49,27 @@ class LogBilinear:
         self.inputs, self.outputs, self.positions = (x.reshape(-1, dimensions) for x in (inputs, outputs, positions))
 
     def with_state(self, state: np.ndarray) -> "LogBilinear":
-        return LogBilinear(self.shares, self.context, self.dimensions, state)
+        return LogBilinear(self.shares, self.shape, state)
 
     def __reduce__(self):
-        return LogBilinear, (self.shares, self.context, self.dimensions, self.state)
-
-    def histories(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each position, the units before it in its text. One more input stands for "before the text"."""
-        places = np.arange(len(units)) - np.repeat(offsets[:-1], np.diff(offsets))
-        histories = np.empty((len(units), self.context), np.int32)
-        for back in range(1, self.context + 1):
-            histories[back:, back - 1] = units[:-back]
-            histories[places < back, back - 1] = len(self.shares)
+        return LogBilinear, (self.shares, self.shape, self.state)
+
+    def histories(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each ``TOKEN``, the input rows of the units before it in its text, and then those of the words."""
+        outside = len(self.shares)
+        units, words = tokens["unit"], tokens["word"].astype(np.int32) + outside + 1
+        slots = [(units, back + 1) for back in range(self.shape.context)]
+        slots += [(words, back + 1) for back in range(self.shape.word_context)]
+        places = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+        histories = np.empty((len(tokens), len(slots)), np.int32)
+        for slot, (rows, back) in enumerate(slots):
+            histories[back:, slot] = rows[:-back]
+            histories[places < back, slot] = outside
         return histories
 
-    def train(self, units: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
+    def train(self, tokens: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
         """Learn from every position once, in random order."""
-        histories, order = self.histories(units, offsets), random.permutation(len(units))
+        units, histories, order = tokens["unit"], self.histories(tokens, offsets), random.permutation(len(tokens))
         order = np.resize(order, -(-len(order) // TOKENS_PER_NOISE_DRAW) * TOKENS_PER_NOISE_DRAW)
         noise = random.choice(len(self.shares), (len(order) // TOKENS_PER_NOISE_DRAW, NOISE_SAMPLES), p=self.shares)
         for first in range(0, len(order), BATCH_TOKENS):
@@ -63,7 +83,7 @@ class LogBilinear:
         """Of the logistic loss of telling targets from noise. Each row of noise serves a group of targets."""
         seen = self.inputs.take(histories, axis=0)
         predicted = np.einsum("cbd,cd->bd", seen, self.positions)
-        grouped = predicted.reshape(len(noise), -1, self.dimensions)
+        grouped = predicted.reshape(len(noise), -1, self.shape.dimensions)
         true_vectors, noise_vectors = self.outputs.take(targets, axis=0), self.outputs.take(noise, axis=0)
 
         def chance_of_data(scores: np.ndarray) -> np.ndarray:
@@ -74,20 +94,20 @@ class LogBilinear:
         back = true_errors[:, None] * true_vectors + (noise_errors @ noise_vectors).reshape(predicted.shape)
 
         units = len(self.shares)
-        by_position = np.stack([_sum_by_row(history, back, units + 1) for history in histories])
+        input_pulls = (self.positions[:, None] * back).reshape(-1, self.shape.dimensions)
         output_rows = np.concatenate([targets, noise.ravel()])
-        noise_pulls = (noise_errors.transpose(0, 2, 1) @ grouped).reshape(-1, self.dimensions)
+        noise_pulls = (noise_errors.transpose(0, 2, 1) @ grouped).reshape(-1, self.shape.dimensions)
         parts = (
-            np.einsum("cud,cd->ud", by_position, self.positions),
+            _sum_by_row(histories.ravel(), input_pulls, len(self.inputs)),
             _sum_by_row(output_rows, np.concatenate([true_errors[:, None] * predicted, noise_pulls]), units),
             np.bincount(output_rows, np.concatenate([true_errors, noise_errors.sum(axis=1).ravel()]), units),
-            np.einsum("cud,ud->cd", by_position, self.inputs),
+            np.einsum("cbd,bd->cd", seen, back),
         )
         return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
 
-    def log_probabilities(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log of each unit's probability after its history, normalised over all units."""
-        histories = self.histories(units, offsets)
+        units, histories = tokens["unit"], self.histories(tokens, offsets)
         priors = (self.shares * np.exp(self.biases)).astype(np.float32)
         scaled_inputs, outputs = self.inputs * self.positions[:, None], self.outputs.T.copy()
         chances = np.empty(len(units))
