@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.execution import checkpoint
+from holdfast.llm.joins import attach
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     edges = checkpoint(edges.distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     return edges
 
 
@@ -25,19 +26,16 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge at the smallest neighbour of its smaller end.
-
-    That end may be the centre of a huge component. Both sides of the join are plain shuffles,
-    which lets adaptive execution split it.
-    """
-    onward = checkpoint(_smallest_neighbours(edges).withColumnRenamed("node", "root"))
-    return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    """Point each edge at the smallest neighbour of its smaller end, which may be the centre of a huge component."""
+    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
+    joined = attach(edges, onward, "root", spread_by=F.col("node"), how="left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node with its smallest neighbour, and hand its other smaller neighbours to that one."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = attach(edges, _smallest_neighbours(edges), "node", spread_by=F.col("root"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

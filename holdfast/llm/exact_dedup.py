@@ -83,7 +83,8 @@ def find_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     A text that an earlier batch brought stays with that batch. Otherwise the row with the most code
     points stays, then the smallest id, with null ids last. ``group_size`` counts the equal texts in
     this batch. Null, empty and blank texts are all equal. Of repeated rows exactly one is kept. An
-    empty batch gives no rows. Running a batch again, as after a failure, gives the same result.
+    empty batch gives no rows. Running a batch again, as after a failure, gives the same result. A very
+    long text is digested whole, and other columns are not read, whatever their names.
     """
     rows = _digests(docs, id_col, text_col)
     joined = attach(rows, _groups(rows, index), "digest", spread_by=F.col("row"))
@@ -92,10 +93,13 @@ def find_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add a batch to the index and return the whole rows that ``find_copies`` keeps."""
-    groups = _groups(_digests(docs, id_col, text_col), index)
-    winners = groups.where(F.col("best.key.id").eqNullSafe(F.col("keep_id")))
-    return keep_rows(docs, winners.select("best.key"), id_col, text_col)
+    """Add a batch to the index and return the whole rows that ``find_copies`` keeps.
+
+    Other columns pass through whatever their names, and an empty table stays empty.
+    """
+    rows = _digests(docs, id_col, text_col)
+    winners = _groups(rows, index).where(F.col("best.key.id").eqNullSafe(F.col("keep_id")))
+    return keep_rows(docs, rows.select("key"), winners.select("best.key"), id_col, text_col)
 
 
 def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

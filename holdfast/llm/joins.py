@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,14 @@ from holdfast.llm.columns import row_key
 from holdfast.sources.files import unique_name
 
 SALTS = 4096
+# A Bloom filter of so many 64-bit words, each with its number, takes half of what may be broadcast.
+FILTER_WORDS = MAX_BROADCAST_BYTES // 32
+BITS_PER_KEY = 3
 
 
-def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Column, salts: int = SALTS) -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: Column, salts: int = SALTS, how: str = "inner"
+) -> DataFrame:
     """Join each row to the one row of ``per_key`` with its key. Both tables should be stored.
 
     The rows of a key are salted by ``spread_by``. The key's own row is copied only to the salts
@@ -18,7 +25,7 @@ def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Column, sal
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "salt").distinct().join(per_key, key)
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
 def with_group_total(
@@ -38,11 +45,28 @@ def with_group_total(
     return joined.select("row.*", F.col("sum").alias(total))
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` in the only column of ``keys``.
+def keep_rows(
+    docs: DataFrame, keys: DataFrame, winners: DataFrame, id_col: str, text_col: str, filter_words: int = FILTER_WORDS
+) -> DataFrame:
+    """One whole row of ``docs`` for each of the ``winners`` among its ``keys``, which are the ``row_key`` of every row.
 
-    The texts are shuffled once, after each task has dropped its own repeated rows.
+    Most rows win, have no repeat, and need not move. The keys of all others go into a Bloom filter of
+    bounded size, and only rows that hit it are shuffled to their exact verdict. A filter that is too
+    small for them sends more rows that way, and changes no result.
     """
-    key = unique_name("key").replace("-", "_")
-    distinct = docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key])
-    return distinct.join(keys.toDF(key), key, "left_semi").drop(key)
+    key, word, mask = (unique_name(name).replace("-", "_") for name in ("key", "word", "mask"))
+    votes = keys.toDF(key).withColumn("wins", F.lit(False)).union(winners.toDF(key).withColumn("wins", F.lit(True)))
+    verdicts = votes.groupBy(key).agg(F.max("wins").alias("wins"), F.count_if(~F.col("wins")).alias("rows"))
+    contested = checkpoint(verdicts.where(~F.col("wins") | (F.col("rows") > 1)))
+
+    hashed = F.xxhash64(key)
+    places = (F.shiftrightunsigned(hashed, 58 - 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+    number = F.pmod(hashed, F.lit(filter_words)).alias(word)
+    bloom_filter = contested.groupBy(number).agg(F.bit_or(bits).alias(mask))
+
+    probed = docs.withColumn(key, row_key(id_col, text_col)).select("*", number)
+    probed = probed.join(F.broadcast(bloom_filter), word, "left")
+    is_hit = F.col(mask).bitwiseAND(bits).eqNullSafe(bits)
+    settled = probed.where(is_hit).dropDuplicates([key]).join(contested.where("NOT wins").select(key), key, "left_anti")
+    return probed.where(~is_hit).drop(key, word, mask).union(settled.drop(key, word, mask))

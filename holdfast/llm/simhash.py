@@ -5,10 +5,14 @@ is a start from which every chain of l consecutive segments differs in at most l
 first two links of the chain are the shuffle key: the first segment must be equal, and the second
 may differ in one bit, so it is equal outside one of its parts. Longer chains prune the candidates
 of a bucket, and only those that remain get the full Hamming check.
+
+A crowded bucket is keyed again. The bits in which its fingerprints differ at all are dealt into a new
+ring of m segments, of which two linked fingerprints again have one in common. This is repeated until
+every bucket is small, so the pairs that are looked at grow with the entries and not with their square.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -17,16 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from holdfast.execution import broadcast_if_small, checkpoint
+from holdfast.execution import MAX_BROADCAST_BYTES, checkpoint, measured
 from holdfast.llm.columns import row_key, whole_text
 from holdfast.llm.components import connected_components
 from holdfast.llm.joins import attach, keep_rows
 from holdfast.llm.workers import map_batches, map_texts
+from holdfast.operators.skew import heavy_keys, lookup_join
 
 SEED = 42
 SHINGLES_PER_BLOCK = 2**15
 PARTS_PER_SEGMENT = 4
-SHARD_ROWS = 2048
+BUCKET_ROWS = 1024
 NO_ID = 2**63 - 1
 
 
@@ -53,7 +58,8 @@ def find_near_copies(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the
     smallest id that links lead to. Null and blank texts have the fingerprint 0 and link like any
-    other. Repeated rows each get a row. A component whose ids are all null has a null id.
+    other. Repeated rows each get a row. A component whose ids are all null has a null id. A very long
+    text is hashed whole, and other columns are not read, whatever their names.
     """
     rows = _fingerprints(docs, shingle_words, id_col, text_col)
     classes = _classes(rows)
@@ -67,31 +73,49 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Exactly one whole row of each component of ``find_near_copies``: one with its smallest id."""
-    classes = _classes(_fingerprints(docs, shingle_words, id_col, text_col))
+    """Exactly one whole row of each component of ``find_near_copies``: one with its smallest id.
+
+    Other columns pass through whatever their names, and an empty table stays empty.
+    """
+    rows = _fingerprints(docs, shingle_words, id_col, text_col)
+    classes = _classes(rows)
     firsts = classes.join(near_components(classes.select("node"), max_distance), "node", "left_anti")
-    return keep_rows(docs, firsts.select("first"), id_col, text_col)
+    return keep_rows(docs, rows.select("key"), firsts.select("first"), id_col, text_col)
 
 
-def near_components(nodes: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def near_components(nodes: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The connected components of a column ``node`` of ``(id, fingerprint)`` with distinct fingerprints.
 
-    A bucket of more than ``shard_rows`` is cut into shards, and each pair of shards is searched on
-    its own, so no task holds more than two shards of a bucket and no link is lost. A task hands on a
-    spanning forest of its links, never all pairs.
+    A task hands on a spanning forest of the links in its buckets, never all pairs.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63.")
-    entries = nodes.select("node.*", F.inline(_buckets(F.col("node.fingerprint"), max_distance)))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    sharded = entries.join(broadcast_if_small(sizes.where(F.col("shards") > 1)), "bucket", "left")
-    tiles = sharded.select("id", "fingerprint", "start", F.explode(_tiles()).alias("tile"))
-    grouped = tiles.repartition("tile").sortWithinPartitions("tile")
+    grouped = small_buckets(nodes, max_distance, bucket_rows).repartition("bucket").sortWithinPartitions("bucket")
     node = "struct<id: long, fingerprint: long>"
-    links = map_batches(grouped, partial(_link_tiles, max_distance=max_distance), f"a {node}, b {node}")
+    links = map_batches(grouped, partial(_link_buckets, max_distance=max_distance), f"a {node}, b {node}")
     return connected_components(links)
 
 
+def small_buckets(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """``(id, fingerprint, start, bucket)``, such that any two linked fingerprints share a bucket.
+
+    No bucket has more than ``bucket_rows`` entries, unless they differ in so few bits that all are linked.
+    """
+    entries, settled = nodes.select("node.*", F.inline(_buckets(F.col("node.fingerprint"), max_distance))), []
+    while True:
+        crowded, size = measured(_crowded_buckets(entries, max_distance, bucket_rows))
+        if not size:
+            return reduce(DataFrame.unionByName, settled, entries)
+        if size <= MAX_BROADCAST_BYTES:
+            marked = entries.join(F.broadcast(crowded), "bucket", "left")
+        else:
+            marked = lookup_join(entries, crowded, "bucket", heavy_keys(entries, "bucket"))
+        settled.append(marked.where(F.col("ring").isNull()).drop("ring"))
+        again = marked.withColumn("segment", F.explode("ring"))
+        bucket = F.xxhash64("bucket", "segment", F.col("fingerprint").bitwiseAND(F.col("segment")))
+        entries = checkpoint(again.select("id", "fingerprint", "start", bucket.alias("bucket")))
+
+
 def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
     def of_texts(texts: pa.Array) -> np.ndarray:
         return np.array([fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], np.int64)
@@ -129,30 +153,37 @@ def _buckets(value: Column, max_distance: int) -> Column:
     return F.array(*keys)
 
 
-def _tiles() -> Column:
-    """The groups that an entry is searched in: its bucket, or each pair of shards that includes its own."""
-    bucket, shards = F.col("bucket"), F.col("shards")
-    own = F.pmod(F.xxhash64("fingerprint"), shards)
-    others = F.array_remove(F.sequence(F.lit(0).cast("long"), shards - 1), own)
-    pairs = F.transform(others, lambda other: F.xxhash64(bucket, F.least(own, other), F.greatest(own, other)))
-    return F.when(shards.isNull(), F.array(bucket)).otherwise(pairs)
+def _crowded_buckets(entries: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """Each bucket that has to be keyed again, with the masks of its new ``ring``."""
+    varying, m = F.col("varying"), max_distance + 1
+    differences = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), differences.alias("varying"))
+    all_bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.call_function("shiftleft", F.expr("1L"), i))
+    bits = F.filter(all_bits, lambda bit: varying.bitwiseAND(bit) != 0)
+
+    def segment(number: Column) -> Column:
+        own = F.filter(bits, lambda _, i: i % m == number)
+        return F.aggregate(own, F.expr("0L"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    crowded = buckets.where((F.col("n") > bucket_rows) & (F.bit_count(varying) > max_distance))
+    return crowded.select("bucket", F.transform(F.sequence(F.lit(0), F.lit(m - 1)), segment).alias("ring"))
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Search rows sorted by tile. The last tile of a batch waits for its rest in the next one."""
+def _link_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Search rows sorted by bucket. The last bucket of a batch waits for its rest in the next one."""
     pending = []
     for batch in batches:
         rows = pa.concat_batches([*pending, batch])
-        tiles = rows["tile"].to_numpy()
-        complete = int(np.searchsorted(tiles, tiles[-1]))
+        buckets = rows["bucket"].to_numpy()
+        complete = int(np.searchsorted(buckets, buckets[-1]))
         pending = [rows[complete:]]
         yield _spanning_forest(rows[:complete], max_distance)
     yield from (_spanning_forest(rows, max_distance) for rows in pending)
 
 
 def _spanning_forest(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Links from each fingerprint to the one with the smallest id that these tiles connect it to."""
-    ids, values, starts, tiles = (rows[name].to_numpy() for name in ("id", "fingerprint", "start", "tile"))
+    """Links from each fingerprint to the one with the smallest id that these buckets connect it to."""
+    ids, values, starts, buckets = (rows[name].to_numpy() for name in ("id", "fingerprint", "start", "bucket"))
     ring = _ring(max_distance)
     m = len(ring)
     chains = [np.array([_mask(*(ring * 2)[start : start + length]) for start in range(m)]) for length in range(2, m)]
@@ -162,7 +193,7 @@ def _spanning_forest(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     ranks[order] = np.arange(len(order))
     parents, left, gap = np.arange(len(order)), np.arange(len(order)), 1
     while len(left := left[left + gap < len(order)]):
-        left = left[tiles[left] == tiles[left + gap]]
+        left = left[buckets[left] == buckets[left + gap]]
         near = left[parents[ranks[left]] != parents[ranks[left + gap]]]
         for length, masks in enumerate(chains, start=2):
             differences = _bit_count((values[near] ^ values[near + gap]) & masks[starts[near]])

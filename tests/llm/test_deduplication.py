@@ -10,9 +10,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
+from holdfast.llm.columns import row_key
 from holdfast.llm.components import connected_components
 from holdfast.llm.exact_dedup import DigestIndex, drop_copies, find_copies
-from holdfast.llm.simhash import drop_near_copies, find_near_copies, near_components
+from holdfast.llm.joins import FILTER_WORDS, keep_rows
+from holdfast.llm.simhash import drop_near_copies, find_near_copies, near_components, small_buckets
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows, tuples, words_of, write_tables
 
 
@@ -119,8 +121,8 @@ def test_near_groups_of_the_corpus(spark, small_data):
     assert tuples(jobs.group_near_copies(spark, small_data)) == tuples(near_groups(stored_rows(small_data)))
 
 
-@pytest.mark.parametrize(("distance", "shard_rows"), [(0, 2048), (1, 2048), (3, 2048), (3, 8), (6, 2048)])
-def test_no_link_is_lost_at_any_distance_or_in_a_sharded_bucket(spark, session_settings, distance, shard_rows):
+@pytest.mark.parametrize(("distance", "bucket_rows"), [(0, 2048), (1, 2048), (3, 2048), (3, 8), (6, 2048)])
+def test_no_link_is_lost_at_any_distance_or_in_a_crowded_bucket(spark, session_settings, distance, bucket_rows):
     session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     draws, values = random.Random(distance), set()
 
@@ -133,12 +135,31 @@ def test_no_link_is_lost_at_any_distance_or_in_a_sharded_bucket(spark, session_s
     fingerprints = list(enumerate(draws.sample(sorted(values), len(values))))
     rows = [((i, value - (value >> 63 << 64)),) for i, value in fingerprints]
     nodes = spark.createDataFrame(rows, "node struct<id: long, fingerprint: long>")
-    found = near_components(nodes, distance, shard_rows).select("node.id", F.col("root.id").alias("root"))
+    found = near_components(nodes, distance, bucket_rows).select("node.id", F.col("root.id").alias("root"))
     assert tuples(found) == tuples(
         (i, root) for i, root in enumerate(smallest_reachable(fingerprints, distance)) if i != root
     )
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20], ids=["joined", "broadcast"])
+def test_crowded_buckets_become_small_at_a_fixed_cost_for_each_fingerprint(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("holdfast.llm.simhash.MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    half_alike = F.shiftrightunsigned(F.xxhash64("id"), 32).alias("fingerprint")
+    entries = small_buckets(spark.range(20_000).select(F.struct("id", half_alike).alias("node")), 3, bucket_rows=1024)
+    largest, n_entries = entries.groupBy("bucket").count().agg(F.max("count"), F.sum("count")).first()
+    assert largest < 150 and n_entries == 20_000 * (12 + 4 * 4)
+
+
+@pytest.mark.parametrize("filter_words", [1, FILTER_WORDS], ids=["full filter", "sparse filter"])
+def test_each_winner_is_kept_once_however_full_the_filter(spark, filter_words):
+    rows = [(i, f"text {i}") for i in range(300)] + [(3, "text 3"), (4, "text 4"), (None, None), (None, None)]
+    docs = documents(spark, rows)
+    keys = docs.select(row_key("doc_id", "text").alias("key"))
+    kept = keep_rows(docs, keys, keys.where("key.no_id OR key.id % 2 = 0").distinct(), "doc_id", "text", filter_words)
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept.select("doc_id", "text")) == tuples([*rows[:300:2], (None, None)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(40)] + [(999, i) for i in range(100, 200)] + [(500, 500), (3, 2)]
     expected = [(i, 0) for i in range(1, 41)] + [(i, 100) for i in (*range(101, 200), 999)]
