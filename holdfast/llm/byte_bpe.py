@@ -58,7 +58,8 @@ class ByteBpe:
         """``(id, ids)`` for each row, repeated ones too, without a shuffle.
 
         Each match of ``SPLIT_PATTERN`` is encoded on its own, and no string is special. Null and empty
-        texts have no ids.
+        texts have no ids, and a very long one is encoded whole. An empty table gives no rows. Other
+        columns are not read, whatever their names.
         """
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,8 @@ class ByteBpe:
     def decode(self, encoded: DataFrame, ids_col: str = "ids") -> DataFrame:
         """The rows with ``ids_col`` turned into the bytes that its ids stand for.
 
-        A null array gives no bytes. A null id, or one outside the vocabulary, gives U+FFFD.
+        A null array gives no bytes. A null id, or one outside the vocabulary, gives U+FFFD. Arrays of
+        any length are decoded whole. Other columns pass through, and an empty table stays empty.
         """
         ids = F.coalesce(F.col(ids_col).cast("array<long>"), F.array().cast("array<long>"))
         rows = encoded.withColumn(ids_col, ids) if dict(encoded.dtypes)[ids_col] != "array<int>" else encoded

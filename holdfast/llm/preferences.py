@@ -49,7 +49,8 @@ def gather_turns(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
 
     A repeated row counts once. Turns with one number are ordered by role and text, and turns without
     a number come last. Rows without an id belong to no conversation and are left out. A conversation
-    becomes one row, so it has to fit into a task as a document does.
+    becomes one row, so it has to fit into a task as a document does. An empty table gives no rows, and
+    other columns are not read, whatever their names.
     """
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", whole_text("text").alias("text"))
     ordered = F.array_sort(F.collect_set(turn))
@@ -74,6 +75,7 @@ def format_preferences(
     ``status`` is ``identical`` if the conversations are equal, ``no_answer`` if a completion has nothing
     to train on, ``no_prompt`` if they share no turn, and otherwise ``ok``. A null conversation has no
     turns, a null turn is skipped, a null text is empty, and a null role is ``template.unknown_role``.
+    Nothing is cut, however long. An empty table gives no rows, and other columns are not read.
     """
 
     def cleaned(column: str) -> Column:

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from holdfast.llm import jobs
 from holdfast.llm.preferences import TURNS, ChatTemplate, format_preferences, gather_turns
 from tests.llm.support import tuples
 from tests.support import records
@@ -74,10 +75,19 @@ def test_repeated_pairs_an_empty_table_and_the_plan(spark):
 
 
 def test_turns_are_gathered_in_order_and_once(spark):
-    rows = [(1, 10, "b", "y"), (
-        1, None, "c", None
-    ), (1, 2, "a", "x"), (1, 2, "a", "x"), (1, 10, "a", "z"), (None, 0, "a", "x")]
-    gathered = gather_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    assert tuples(
-        gathered.select("conv_id", "turns.role", "turns.text")
-    ) == [(1, ["a", "a", "b", "c"], ["x", "z", "y", ""])]
+    rows = [(1, 10, "b", "y"), (1, None, "c", None), (1, 2, "a", "x"), (1, 2, "a", "x"), (1, 10, "a", "z")]
+    turns = spark.createDataFrame([*rows, (None, 0, "a", "x")], "conv_id long, turn long, role string, text string")
+    gathered = gather_turns(turns.withColumns({name: F.lit("extra") for name in ("turns", "unnumbered")}))
+    expected = [(1, ["a", "a", "b", "c"], ["x", "z", "y", ""])]
+    assert tuples(gathered.select("conv_id", "turns.role", "turns.text")) == expected
+    assert gather_turns(turns.limit(0)).count() == 0
+
+
+def test_the_job_takes_nulls_extreme_ids_and_an_empty_table(spark, tmp_path):
+    rows = [(-(2**63), [QUESTION, GOOD], [QUESTION, BAD]), (None, [QUESTION, GOOD], None), (1, None, None)]
+    pairs = spark.createDataFrame(rows, f"conv_id long, chosen {TURNS}, rejected {TURNS}")
+    pairs.write.parquet(f"{tmp_path}/preference_pairs.parquet")
+    assert tuples(jobs.render_preference_pairs(spark, str(tmp_path)).select("conv_id", "prompt", "status")) == tuples(
+        [(-(2**63), rendered([QUESTION]), "ok"), (None, "", "no_answer"), (1, "", "identical")]
+    )
+    assert jobs.render_preference_pairs(spark, str(tmp_path), pairs.limit(0)).count() == 0
