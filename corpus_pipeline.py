@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``docs``, and leave columns that they do not read as they are. An empty
-table passes through every stage.
+last return the columns of ``docs``, and leave columns that they do not read as they are. Every stage takes
+very long texts whole, and an empty table passes through them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,9 @@ from holdfast.llm import jobs
 from holdfast.llm.exact_dedup import DigestIndex, drop_copies
 from holdfast.llm.secret_scan import redact_secrets
 from holdfast.llm.simhash import drop_near_copies
-from holdfast.sources.files import scratch_folder
+from holdfast.sources.files import fingerprint, scratch_folder
+from holdfast.sources.inputs import input_path
+from holdfast.sources.table import Table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +72,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``.
 
-    Each result is written as Parquet to ``output_dir/<stage>``, by default in a new folder of the shared
-    one, and the next stage reads it from there. A lost executor so never costs more than its own tasks.
+    Each result is published as the Parquet table ``output_dir/<stage>``, by default in a new folder of the
+    shared one, and the next stage reads it from there. A lost executor so never costs more than its own
+    tasks. Run again on the same folder, the pipeline keeps the stages that finished, unless the documents,
+    the labels or the settings have changed since.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
+    settings = jobs.THRESHOLD, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE, jobs.WINDOW, jobs.PACKING_TOKENIZER
+    label = f"{fingerprint(spark, input_path(sf_dir, 'documents'), input_path(sf_dir, 'labels'))}:{settings}"
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+        table, label = Table(spark, f"{output_dir}/{name}"), f"{label}:{name}"
+        docs = table.read() if table.has_label(label) else table.replace(stage(spark, docs, sf_dir), label=label)
     return docs
