@@ -5,6 +5,7 @@ import operator
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -50,9 +51,27 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             yield batch[rows]
 
 
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """Hand the memory that a block has freed back to the machine.
+
+    A worker outlives its task, and Arrow's default allocator would keep the most that it ever needed.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator], schema) -> DataFrame:
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def each_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with lean_memory():
+            yield from work(batches)
+
+    return rows.mapInArrow(each_partition, schema)
 
 
 def map_texts(spark: SparkSession, text: Column, work: Callable[[pa.Array], np.ndarray], data_type: str) -> Column:
@@ -61,7 +80,8 @@ def map_texts(spark: SparkSession, text: Column, work: Callable[[pa.Array], np.n
 
     def each_chunk(texts: pa.Array) -> pa.Array:
         batch = pa.record_batch({"text": texts})
-        return pa.array(np.concatenate([work(chunk["text"]) for chunk in chunks([batch], "text")]))
+        with lean_memory():
+            return pa.array(np.concatenate([work(chunk["text"]) for chunk in chunks([batch], "text")]))
 
     return F.arrow_udf(each_chunk, data_type)(text)
 
