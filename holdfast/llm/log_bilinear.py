@@ -6,6 +6,9 @@ plus the log of its share of the corpus. Training only tells true units from noi
 and never normalises. Scoring does, with one matrix product for each block of positions.
 """
 
+from functools import cache, reduce
+from itertools import accumulate, pairwise
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +17,10 @@ BATCH_TOKENS = 2048
 TOKENS_PER_NOISE_DRAW = 64
 NOISE_SAMPLES = 16
 LEARNING_RATE = 0.15
-SCORING_BLOCK = 512
-MAX_LOGIT = 40
+SCORING_BLOCK = 4096
+# The scores of so many positions stay in the processor's cache.
+ROWS_PER_PRODUCT = 128
+MAX_LOGIT = 80
 TOKEN = np.dtype([("unit", "<u2"), ("word", "<u2")])
 
 
@@ -38,15 +43,20 @@ class LogBilinear:
     def __init__(self, shares: np.ndarray, shape: Shape, state: np.ndarray | None = None):
         self.shares, self.shape = shares, shape
         units, dimensions, slots = len(shares), shape.dimensions, shape.context + shape.word_context
-        sizes = np.cumsum([(units + 1 + shape.word_rows) * dimensions, units * dimensions, units, slots * dimensions])
+        sizes = [(units + 1 + shape.word_rows) * dimensions, units * dimensions, units, slots * dimensions]
+        self._borders = [0, *accumulate(sizes)]
         if state is None:
-            inputs = np.random.default_rng(0).normal(0, 0.2, (units + 1) * dimensions)
-            weights = np.concatenate([inputs, np.zeros(sizes[2] - len(inputs)), np.full(slots * dimensions, 0.5)])
-            state = np.concatenate([weights, np.ones(sizes[3])])
+            state = np.repeat([0.0, 1.0], sum(sizes))
+            inputs, _, _, positions = self._parts(state)
+            inputs[: units + 1], positions[:] = np.random.default_rng(0).normal(0, 0.2, (units + 1, dimensions)), 0.5
         self.state = state.astype(np.float32)
         self.weights, self.squares = np.split(self.state, 2)
-        inputs, outputs, self.biases, positions = np.split(self.weights, sizes[:3])
-        self.inputs, self.outputs, self.positions = (x.reshape(-1, dimensions) for x in (inputs, outputs, positions))
+        self.inputs, self.outputs, self.biases, self.positions = self._parts(self.weights)
+
+    def _parts(self, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        inputs, outputs, biases, positions = (weights[first:last] for first, last in pairwise(self._borders))
+        inputs, outputs, positions = (x.reshape(-1, self.shape.dimensions) for x in (inputs, outputs, positions))
+        return inputs, outputs, biases, positions
 
     def with_state(self, state: np.ndarray) -> "LogBilinear":
         return LogBilinear(self.shares, self.shape, state)
@@ -61,28 +71,33 @@ class LogBilinear:
         slots = [(units, back + 1) for back in range(self.shape.context)]
         slots += [(words, back + 1) for back in range(self.shape.word_context)]
         places = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
-        histories = np.empty((len(tokens), len(slots)), np.int32)
-        for slot, (rows, back) in enumerate(slots):
-            histories[back:, slot] = rows[:-back]
-            histories[places < back, slot] = outside
-        return histories
+        early = np.flatnonzero(places < len(slots))
+        histories = np.empty((len(slots), len(tokens)), np.int32)
+        for history, (rows, back) in zip(histories, slots):
+            history[back:] = rows[:-back]
+            history[early[places[early] < back]] = outside
+        return histories.T
 
     def train(self, tokens: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
         """Learn from every position once, in random order."""
-        units, histories, order = tokens["unit"], self.histories(tokens, offsets), random.permutation(len(tokens))
+        units, histories = tokens["unit"], np.ascontiguousarray(self.histories(tokens, offsets))
+        order, steps = random.permutation(len(tokens)), np.empty_like(self.weights)
         order = np.resize(order, -(-len(order) // TOKENS_PER_NOISE_DRAW) * TOKENS_PER_NOISE_DRAW)
         noise = random.choice(len(self.shares), (len(order) // TOKENS_PER_NOISE_DRAW, NOISE_SAMPLES), p=self.shares)
         for first in range(0, len(order), BATCH_TOKENS):
             batch = order[first : first + BATCH_TOKENS]
             draws = noise[first // TOKENS_PER_NOISE_DRAW : (first + len(batch)) // TOKENS_PER_NOISE_DRAW]
             gradient = self.gradient(histories.take(batch, axis=0).T, units[batch], draws)
-            self.squares += gradient * gradient
-            self.weights -= LEARNING_RATE * gradient / np.sqrt(self.squares)
+            self.squares += np.square(gradient, out=steps)
+            np.divide(gradient, np.sqrt(self.squares, out=steps), out=steps)
+            self.weights -= np.multiply(steps, LEARNING_RATE, out=steps)
 
     def gradient(self, histories: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the logistic loss of telling targets from noise. Each row of noise serves a group of targets."""
-        seen = self.inputs.take(histories, axis=0)
-        predicted = np.einsum("cbd,cd->bd", seen, self.positions)
+        # A group's vectors lie end to end, since NumPy is slow along an axis as short as one vector.
+        seen = self.inputs.take(histories, axis=0).reshape(len(histories), len(noise), -1)
+        scales = np.tile(self.positions, len(targets) // len(noise))
+        predicted = np.einsum("cgx,cx->gx", seen, scales).reshape(len(targets), -1)
         grouped = predicted.reshape(len(noise), -1, self.shape.dimensions)
         true_vectors, noise_vectors = self.outputs.take(targets, axis=0), self.outputs.take(noise, axis=0)
 
@@ -93,34 +108,51 @@ class LogBilinear:
         noise_errors = chance_of_data(grouped @ noise_vectors.transpose(0, 2, 1).copy() + self.biases[noise][:, None])
         back = true_errors[:, None] * true_vectors + (noise_errors @ noise_vectors).reshape(predicted.shape)
 
-        units = len(self.shares)
-        input_pulls = (self.positions[:, None] * back).reshape(-1, self.shape.dimensions)
-        output_rows = np.concatenate([targets, noise.ravel()])
-        noise_pulls = (noise_errors.transpose(0, 2, 1) @ grouped).reshape(-1, self.shape.dimensions)
-        parts = (
-            _sum_by_row(histories.ravel(), input_pulls, len(self.inputs)),
-            _sum_by_row(output_rows, np.concatenate([true_errors[:, None] * predicted, noise_pulls]), units),
-            np.bincount(output_rows, np.concatenate([true_errors, noise_errors.sum(axis=1).ravel()]), units),
-            np.einsum("cbd,bd->cd", seen, back),
-        )
-        return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
+        gradient = np.zeros_like(self.weights)
+        inputs, outputs, biases, positions = self._parts(gradient)
+        back = back.reshape(len(noise), -1)
+        for history, scale in zip(histories, scales):
+            _add_to_rows(inputs, history, scale * back)
+        _add_to_rows(outputs, targets, true_errors[:, None] * predicted)
+        _add_to_rows(outputs, noise.ravel(), noise_errors.transpose(0, 2, 1) @ grouped)
+        np.add.at(biases, targets, true_errors)
+        np.add.at(biases, noise.ravel(), noise_errors.sum(axis=1).ravel())
+        positions[:] = np.einsum("cgx,gx->cx", seen, back).reshape(len(histories), -1, positions.shape[1]).sum(axis=1)
+        return gradient
 
     def log_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log of each unit's probability after its history, normalised over all units."""
         units, histories = tokens["unit"], self.histories(tokens, offsets)
         priors = (self.shares * np.exp(self.biases)).astype(np.float32)
         scaled_inputs, outputs = self.inputs * self.positions[:, None], self.outputs.T.copy()
-        chances = np.empty(len(units))
+        own_odds, all_odds = np.empty((2, len(units)))
+        longest_output = np.linalg.norm(self.outputs, axis=1).max()
         for first in range(0, len(units), SCORING_BLOCK):
             block = slice(first, first + SCORING_BLOCK)
-            predicted = sum(table.take(history, axis=0) for table, history in zip(scaled_inputs, histories[block].T))
-            odds = predicted @ outputs
-            np.exp(np.clip(odds, -MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
-            chances[block] = odds[np.arange(len(odds)), units[block]] / (odds @ priors)
-        return np.log(chances * priors[units])
+            seen = (table.take(history, axis=0) for table, history in zip(scaled_inputs, histories[block].T))
+            predicted = reduce(iadd, seen)
+            may_overflow = longest_output**2 * np.einsum("bd,bd->b", predicted, predicted).max() > MAX_LOGIT**2
+            own = np.einsum("bd,bd->b", predicted, self.outputs.take(units[block], axis=0))
+            own_odds[block] = _exponentials(own, may_overflow)
+            products = np.split(predicted, range(ROWS_PER_PRODUCT, len(predicted), ROWS_PER_PRODUCT))
+            all_odds[block] = np.hstack([_exponentials(rows @ outputs, may_overflow) @ priors for rows in products])
+        return np.log(np.minimum(own_odds * priors[units] / all_odds, 1))
+
+
+def _exponentials(logits: np.ndarray, may_overflow: bool) -> np.ndarray:
+    return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT) if may_overflow else logits, out=logits)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """``table[rows] += vectors``, where rows may repeat.
+
+    ``add.at`` is fast only on flat arrays, and needs half the steps if pairs of values are taken as complex.
+    """
+    cell = np.float32 if table.shape[1] % 2 else np.complex64
+    cells = table.view(cell)
+    np.add.at(cells.ravel(), _cell_numbers(*cells.shape).take(rows, axis=0).ravel(), vectors.view(cell).ravel())
 
 
-def _sum_by_row(rows: np.ndarray, vectors: np.ndarray, n_rows: int) -> np.ndarray:
-    width = vectors.shape[1]
-    cells = rows.astype(np.intp)[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), vectors.ravel(), n_rows * width).reshape(n_rows, width)
+@cache
+def _cell_numbers(n_rows: int, width: int) -> np.ndarray:
+    return np.arange(n_rows * width).reshape(n_rows, width)
