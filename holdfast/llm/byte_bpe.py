@@ -6,7 +6,6 @@ lowest rank first, as byte-level BPE does. Nothing is trained.
 """
 
 import base64
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,6 +22,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from holdfast.llm.columns import whole_text
+from holdfast.llm.protobuf import message
 from holdfast.llm.segments import SegmentEncoder, split_by_bytes
 from holdfast.llm.words import binary_array, offsets_of, raw_bytes
 from holdfast.llm.workers import CHUNK_BYTES, chunks, map_batches, slices
@@ -130,26 +130,9 @@ def _as_piece(token: bytes) -> str:
 def _model_message(tokens: list[bytes]) -> bytes:
     """A ``ModelProto`` in protocol-buffer wire format. The numbers are those of its fields and enums."""
     normal, unknown, bpe = 1, 2, 2
-    pieces = [_message({1: _as_piece(token), 2: -float(rank), 3: normal}) for rank, token in enumerate(tokens)]
-    pieces.append(_message({1: "<unk>", 2: 0.0, 3: unknown}))
-    trainer = _message({3: bpe, 4: len(pieces), 40: len(tokens)})
+    pieces = [message({1: _as_piece(token), 2: -float(rank), 3: normal}) for rank, token in enumerate(tokens)]
+    pieces.append(message({1: "<unk>", 2: 0.0, 3: unknown}))
+    trainer = message({3: bpe, 4: len(pieces), 40: len(tokens)})
     # No dummy prefix, no removal of white space and no escaping of it.
-    normaliser = _message({1: "identity", 3: False, 4: False, 5: False})
-    return b"".join(_message({1: piece}) for piece in pieces) + _message({2: trainer, 3: normaliser})
-
-
-def _message(fields: dict[int, int | float | str | bytes]) -> bytes:
-    encoded = b""
-    for number, value in fields.items():
-        if isinstance(value, int):
-            encoded += _varint(number << 3) + _varint(value)
-        elif isinstance(value, float):
-            encoded += _varint(number << 3 | 5) + struct.pack("<f", value)
-        else:
-            content = value.encode() if isinstance(value, str) else value
-            encoded += _varint(number << 3 | 2) + _varint(len(content)) + content
-    return encoded
-
-
-def _varint(value: int) -> bytes:
-    return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
+    normaliser = message({1: "identity", 3: False, 4: False, 5: False})
+    return b"".join(message({1: piece}) for piece in pieces) + message({2: trainer, 3: normaliser})

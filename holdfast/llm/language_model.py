@@ -75,14 +75,13 @@ class Units:
     masses: np.ndarray
     word_rows: int
 
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        """The ``TOKEN`` of each string: its unit and the row of its word."""
-        digests = map(xxh64_intdigest, tokens.cast(pa.binary()).to_numpy(False), repeat(HASH_SEED))
-        hashes, coded = np.fromiter(digests, np.uint64, len(tokens)), np.empty(len(tokens), TOKEN)
-        own = positions_in(pa.array(hashes.view(np.int64)), self.words)
+    def of(self, tokens: pa.Array, hashes: np.ndarray | None = None) -> np.ndarray:
+        """The ``TOKEN`` of each string: its unit and the row of its word. Known ``hashes`` spare hashing again."""
+        hashes, coded = _hashes(tokens) if hashes is None else hashes, np.empty(len(tokens), TOKEN)
+        own = positions_in(pa.array(hashes), self.words)
         ending = positions_in(pc.utf8_slice_codeunits(tokens, -ENDING_LENGTH), self.endings)
         coded["unit"] = np.select([own >= 0, ending >= 0], [own, len(self.words) + ending], len(self.masses) - 1)
-        coded["word"] = hashes % max(self.word_rows, 1)
+        coded["word"] = hashes.view(np.uint64) % max(self.word_rows, 1)
         return coded
 
 
@@ -164,6 +163,12 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(distinct, codes, words.offsets + np.arange(len(words.offsets)))
 
 
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for each string."""
+    digests = map(xxh64_intdigest, tokens.cast(pa.binary()).to_numpy(False), repeat(HASH_SEED))
+    return np.fromiter(digests, np.uint64, len(tokens)).view(np.int64)
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", 4 * CHUNK_BYTES):
         tokens = _tokens(chunk["text"])
@@ -171,7 +176,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _summarise(counts: DataFrame, max_words: int) -> tuple[pa.Table, int, int]:
-    """At most ``max_words`` frequent words, most frequent first, and the totals of all words.
+    """At most ``max_words`` frequent words, in the order of their hashes, and the totals of all words.
 
     A histogram of the counts, in steps of a quarter of a doubling, tells where to cut without a sort.
     """
@@ -179,8 +184,8 @@ def _summarise(counts: DataFrame, max_words: int) -> tuple[pa.Table, int, int]:
     histogram = sorted(counts.groupBy(step).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     steps, n_words, n_tokens = np.array(histogram, np.int64).reshape(-1, 3).T
     too_low = steps[np.cumsum(n_words) > max_words].max(initial=-1)
-    frequent = counts.where((step > int(too_low)) & (F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)).toArrow()
-    ordered = frequent.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+    frequent = counts.where((step > int(too_low)) & (F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES))
+    ordered = frequent.withColumn("hash", F.xxhash64("word")).toArrow().sort_by("hash").combine_chunks()
     return ordered, int(n_tokens.sum()), int(n_words.sum())
 
 
@@ -244,11 +249,11 @@ def _train_replicas(batches: Iterator[pa.RecordBatch], start: LogBilinear, seed:
 def _score_batches(
     batches: Iterator[pa.RecordBatch], frequent: pa.Table, units: Units, network: LogBilinear
 ) -> Iterator[pa.RecordBatch]:
-    known_words, known_counts = frequent["word"].combine_chunks(), np.append(frequent["count"].to_numpy(), 0)
     for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
         tokens = _tokens(chunk["text"])
-        counts = known_counts[positions_in(tokens.distinct, known_words)]
-        coded = units.of(tokens.distinct).take(tokens.codes)
+        hashes = _hashes(tokens.distinct)
+        counts = _frequent_counts(tokens.distinct, hashes, frequent)
+        coded = units.of(tokens.distinct, hashes).take(tokens.codes)
         log_masses = np.log10(units.masses)[coded["unit"]]
         log_units = network.log_probabilities(coded, tokens.offsets) / math.log(10) - log_masses
         yield pa.record_batch(
@@ -264,6 +269,19 @@ def _score_batches(
         )
 
 
+def _frequent_counts(words: pa.Array, hashes: np.ndarray, frequent: pa.Table) -> np.ndarray:
+    """The count of each word if it is among the frequent ones, and otherwise 0.
+
+    A hash only says where to look. A word that shares its hash with another is left to the join.
+    """
+    if not len(frequent):
+        return np.zeros(len(words), np.int64)
+    order, places = np.argsort(hashes), np.empty(len(words), np.int64)
+    places[order] = np.searchsorted(frequent["hash"].to_numpy()[:-1], hashes[order])
+    is_found = pc.equal(frequent["word"].take(places), words).to_numpy()
+    return np.where(is_found, frequent["count"].to_numpy()[places], 0)
+
+
 def _word_uses(tokens: Words, is_wanted: np.ndarray) -> pa.Array:
     """For each text, each of its wanted words once, with the number of times that the text uses it."""
     n_distinct = len(tokens.distinct)

@@ -6,21 +6,21 @@ plus the log of its share of the corpus. Training only tells true units from noi
 and never normalises. Scoring does, with one matrix product for each block of positions.
 """
 
-from functools import cache, reduce
+import math
+from functools import reduce
 from itertools import accumulate, pairwise
 from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 
+from holdfast.llm.kernels import added_to_rows, log_softmax_of_product, sigmoid
+
 BATCH_TOKENS = 2048
 TOKENS_PER_NOISE_DRAW = 64
 NOISE_SAMPLES = 16
 LEARNING_RATE = 0.15
-SCORING_BLOCK = 4096
-# The scores of so many positions stay in the processor's cache.
-ROWS_PER_PRODUCT = 128
-MAX_LOGIT = 80
+SCORING_BLOCK = 2048
 TOKEN = np.dtype([("unit", "<u2"), ("word", "<u2")])
 
 
@@ -101,58 +101,32 @@ class LogBilinear:
         grouped = predicted.reshape(len(noise), -1, self.shape.dimensions)
         true_vectors, noise_vectors = self.outputs.take(targets, axis=0), self.outputs.take(noise, axis=0)
 
-        def chance_of_data(scores: np.ndarray) -> np.ndarray:
-            return 1 / (1 + noise.shape[1] * np.exp(np.minimum(-scores, MAX_LOGIT)))
-
-        true_errors = chance_of_data(np.einsum("bd,bd->b", predicted, true_vectors) + self.biases[targets]) - 1
-        noise_errors = chance_of_data(grouped @ noise_vectors.transpose(0, 2, 1).copy() + self.biases[noise][:, None])
+        # The log-odds of data against noise are a score less the log of the number of noise samples.
+        biases = self.biases - math.log(noise.shape[1])
+        true_errors = sigmoid(np.einsum("bd,bd->b", predicted, true_vectors) + biases[targets]) - 1
+        noise_errors = sigmoid(grouped @ noise_vectors.transpose(0, 2, 1).copy() + biases[noise][:, None])
         back = true_errors[:, None] * true_vectors + (noise_errors @ noise_vectors).reshape(predicted.shape)
-
-        gradient = np.zeros_like(self.weights)
-        inputs, outputs, biases, positions = self._parts(gradient)
         back = back.reshape(len(noise), -1)
-        for history, scale in zip(histories, scales):
-            _add_to_rows(inputs, history, scale * back)
-        _add_to_rows(outputs, targets, true_errors[:, None] * predicted)
-        _add_to_rows(outputs, noise.ravel(), noise_errors.transpose(0, 2, 1) @ grouped)
-        np.add.at(biases, targets, true_errors)
-        np.add.at(biases, noise.ravel(), noise_errors.sum(axis=1).ravel())
-        positions[:] = np.einsum("cgx,gx->cx", seen, back).reshape(len(histories), -1, positions.shape[1]).sum(axis=1)
-        return gradient
+
+        of_inputs = added_to_rows(np.zeros_like(self.inputs), histories, scales[:, None] * back)
+        of_outputs = added_to_rows(np.zeros_like(self.outputs), targets, true_errors[:, None] * predicted)
+        of_outputs = added_to_rows(of_outputs, noise, noise_errors.transpose(0, 2, 1) @ grouped)
+        of_biases = np.bincount(targets, true_errors, len(biases))
+        of_biases += np.bincount(noise.ravel(), np.einsum("gbn->gn", noise_errors).ravel(), len(biases))
+        of_positions = np.einsum("cgx,gx->cx", seen, back).reshape(len(seen), -1, self.shape.dimensions).sum(axis=1)
+        return np.concatenate([of_inputs, of_outputs, of_biases, of_positions], axis=None, dtype=np.float32)
 
     def log_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log of each unit's probability after its history, normalised over all units."""
-        units, histories = tokens["unit"], self.histories(tokens, offsets)
-        priors = (self.shares * np.exp(self.biases)).astype(np.float32)
-        scaled_inputs, outputs = self.inputs * self.positions[:, None], self.outputs.T.copy()
-        own_odds, all_odds = np.empty((2, len(units)))
-        longest_output = np.linalg.norm(self.outputs, axis=1).max()
+        units, histories, found = tokens["unit"], self.histories(tokens, offsets), np.empty(len(tokens))
+        scaled_inputs = list(self.inputs * self.positions[:, None])
+        # Each prediction ends in a 1, through which the product adds every unit's bias and log share.
+        outputs = np.vstack([self.outputs.T, self.biases + np.log(self.shares)]).astype(np.float32, order="C")
+        predicted = np.ones((SCORING_BLOCK, len(outputs)), np.float32)
         for first in range(0, len(units), SCORING_BLOCK):
             block = slice(first, first + SCORING_BLOCK)
+            size = len(units[block])
             seen = (table.take(history, axis=0) for table, history in zip(scaled_inputs, histories[block].T))
-            predicted = reduce(iadd, seen)
-            may_overflow = longest_output**2 * np.einsum("bd,bd->b", predicted, predicted).max() > MAX_LOGIT**2
-            own = np.einsum("bd,bd->b", predicted, self.outputs.take(units[block], axis=0))
-            own_odds[block] = _exponentials(own, may_overflow)
-            products = np.split(predicted, range(ROWS_PER_PRODUCT, len(predicted), ROWS_PER_PRODUCT))
-            all_odds[block] = np.hstack([_exponentials(rows @ outputs, may_overflow) @ priors for rows in products])
-        return np.log(np.minimum(own_odds * priors[units] / all_odds, 1))
-
-
-def _exponentials(logits: np.ndarray, may_overflow: bool) -> np.ndarray:
-    return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT) if may_overflow else logits, out=logits)
-
-
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
-    """``table[rows] += vectors``, where rows may repeat.
-
-    ``add.at`` is fast only on flat arrays, and needs half the steps if pairs of values are taken as complex.
-    """
-    cell = np.float32 if table.shape[1] % 2 else np.complex64
-    cells = table.view(cell)
-    np.add.at(cells.ravel(), _cell_numbers(*cells.shape).take(rows, axis=0).ravel(), vectors.view(cell).ravel())
-
-
-@cache
-def _cell_numbers(n_rows: int, width: int) -> np.ndarray:
-    return np.arange(n_rows * width).reshape(n_rows, width)
+            predicted[:size, :-1] = reduce(iadd, seen)
+            found[block] = log_softmax_of_product(predicted[:size], outputs)[np.arange(size), units[block]]
+        return found
