@@ -239,15 +239,21 @@ def test_tuning_refits_the_best_setting(prepared):
     assert chosen["test_auc"] == pytest.approx(ranked_auc(test.collect()))
 
 
-def test_each_point_of_the_learning_curve_is_the_loss_of_a_shorter_ensemble(prepared):
-    curve = by_key(
-        model_selection.learning_curve(prepared, 1_000, classifiers.boosted_trees(rounds=4, depth=3)), "round_no"
-    )
+@pytest.mark.parametrize("floor", [model_selection.MIN_PROBABILITY, 0.4], ids=["usual floor", "floor that binds"])
+def test_each_point_of_the_learning_curve_is_the_loss_of_a_shorter_ensemble(prepared, floor):
+    boosting = classifiers.boosted_trees(rounds=4, depth=3)
+    curve = by_key(model_selection.learning_curve(prepared, 1_000, boosting, floor), "round_no")
     assert [n for n, row in curve.items() if row["is_best"]] == [min(curve, key=lambda n: curve[n]["test_loss"])]
     for n_trees in (1, 4):
         model = classifiers.fit(classifiers.boosted_trees(rounds=n_trees, depth=3), side(prepared, "train"))
         given_to_truth = F.when(F.col("churned") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
-        losses = dict(classifiers.score(model, prepared).groupBy("split").agg(F.avg(-F.ln(given_to_truth))).collect())
+        loss = F.avg(-F.ln(F.greatest(given_to_truth, F.lit(floor))))
+        losses = dict(classifiers.score(model, prepared).groupBy("split").agg(loss).collect())
         assert (curve[n_trees]["train_loss"], curve[n_trees]["test_loss"]) == pytest.approx(
             (losses["train"], losses["test"])
         )
+
+
+def test_a_learning_curve_without_test_rows_has_no_test_loss_and_prefers_the_first_round(prepared):
+    curve = model_selection.learning_curve(side(prepared, "train"), 1_000, classifiers.boosted_trees(rounds=2, depth=1))
+    assert sorted(curve.select("round_no", "test_loss", "is_best").collect()) == [(1, None, True), (2, None, False)]
