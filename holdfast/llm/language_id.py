@@ -46,6 +46,8 @@ CELL = np.dtype([("column", "<u2"), ("value", "<f2")])
 # The number of the problem of telling the families apart. Each family's own problem has that family's number.
 BETWEEN_FAMILIES = -1
 MAX_EXAMPLES = 12_000
+# So many times its quota of a language's texts are let through, as their number is only an estimate.
+OVERDRAW = 1.25
 # Each machine takes 128 KB in every task.
 MAX_MACHINES = 1024
 
@@ -149,22 +151,22 @@ def train_language_identifier(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     max_examples: int = MAX_EXAMPLES,
     cost: float = 1.0,
-    id_col: str = "doc_id",
     text_col: str = "text",
     language_col: str = "lang",
 ) -> LanguageIdentifier:
     """Fit the machines on at most ``max_examples`` whole texts, of which every language has an equal quota.
 
     Rows whose language is null, or whose text is null or has no letter, teach nothing, and so an empty
-    table gives a model without languages. The sample is drawn by a hash of id and text, so the layout
-    of the table does not change it. Copies of a text count once for each language that they are given.
+    table gives a model without languages. The sample is drawn by a hash of the text, so neither the layout
+    of the table nor any number of copies changes it: a text counts once for each language that it is given.
     Every language gets at least one example. A label such as ``pt-BR`` is in the family of ``pt``. No
     other column is read. Labels that would take over ``MAX_MACHINES`` machines are an error.
     """
     text, language = whole_text(text_col), F.col(language_col).cast("string")
-    labelled = docs.select(language.alias("language"), text.alias("text"), F.xxhash64(id_col, text).alias("draw"))
+    labelled = docs.select(language.alias("language"), text.alias("text"), F.xxhash64(text).alias("draw"))
     labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("language").agg(F.count("*"), F.min("draw")).limit(MAX_MACHINES + 1).collect()
+    counted = labelled.groupBy("language").agg(F.approx_count_distinct("draw"), F.min("draw"))
+    sizes = counted.limit(MAX_MACHINES + 1).collect()
     grouped = group_into_families([row.language for row in sizes], families)
     if len(sizes) > MAX_MACHINES or sum(1 + len(each) * (len(each) - 1) // 2 for each in grouped) > MAX_MACHINES:
         raise ValueError(f"The labels in {language_col} would take over {MAX_MACHINES} machines.")
@@ -197,15 +199,16 @@ def _sample(labelled: DataFrame, sizes: Sequence[tuple], families: Sequence[Sequ
     """The ``quota`` distinct texts of each language with the lowest draws.
 
     A limit on the draw first lets only about a quota through, so the rest of a language is never shuffled.
+    Copies share their draw, and each task hands on only one of its own.
     """
     places = {name: (family, member) for family, names in enumerate(families) for member, name in enumerate(names)}
     limits = [
-        (name, *places[name], max(lowest, min(2**64 * quota // n_rows - 2**63, 2**63 - 1)))
-        for name, n_rows, lowest in sizes
+        (name, *places[name], max(lowest, min(int(2**64 * OVERDRAW * quota / n_texts) - 2**63, 2**63 - 1)))
+        for name, n_texts, lowest in sizes
     ]
     languages = local_rows(labelled.sparkSession, limits, "language string, family int, member int, last_draw long")
     drawn = labelled.join(F.broadcast(languages), "language").where(F.col("draw") <= F.col("last_draw"))
-    distinct = drawn.groupBy("family", "member", "text").agg(F.min("draw").alias("draw"))
+    distinct = drawn.select("family", "member", "draw", "text").distinct()
     place = F.row_number().over(Window.partitionBy("family", "member").orderBy("draw"))
     return distinct.withColumn("place", place).where(F.col("place") <= quota)
 
