@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.execution import stored
 from holdfast.llm.vectors import check_model_size, is_complete, magnitude, matrices, matrix_of
 from holdfast.llm.workers import map_batches
+from holdfast.sources.local import local_rows
 
 # Deviations are square roots. Their difference is narrowed by this share, so that rounding rejects nothing.
 ROUNDING_ALLOWANCE = 1e-9
@@ -38,6 +39,16 @@ class Centroids:
 
     vectors: np.ndarray
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> "Centroids":
+        """The centroids that ``as_rows`` gave."""
+        vectors = rows.toArrow().sort_by("cluster")["centroid"]
+        return cls(matrix_of(vectors, len(vectors[0]) if len(vectors) else 1))
+
+    def as_rows(self, spark: SparkSession) -> DataFrame:
+        """``(cluster, centroid)``, to be kept as a table. A component beyond 64 bits is an error."""
+        return local_rows(spark, enumerate(self.vectors.tolist()), "cluster int, centroid array<long>")
+
     def assign(self, vectors: DataFrame, keep: Sequence[str] = ("vec_id",), vector_col: str = "vector") -> DataFrame:
         """The columns in ``keep``, the nearest ``cluster`` and the squared ``distance`` to it; without a shuffle.
 

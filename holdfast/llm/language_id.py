@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.columns import whole_text
@@ -94,6 +94,24 @@ class LanguageIdentifier:
     families: Sequence[Sequence[str]]
     machines: Mapping[int, np.ndarray]
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> "LanguageIdentifier":
+        """The model that ``as_rows`` gave."""
+        families, machines = [], {}
+        for row in rows.orderBy("problem", "machine").collect():
+            if row.machine is None:
+                families.append(row.languages)
+            else:
+                machines.setdefault(row.problem, []).append(np.frombuffer(row.weights, np.float32))
+        return cls(families, {problem: np.stack(weights) for problem, weights in machines.items()})
+
+    def as_rows(self, spark: SparkSession) -> DataFrame:
+        """A row with the ``languages`` of each family, and one with the ``weights`` of each machine."""
+        rows = [(family, None, names, None) for family, names in enumerate(self.families)]
+        for problem, machines in self.machines.items():
+            rows += [(problem, number, None, weights.tobytes()) for number, weights in enumerate(machines)]
+        return local_rows(spark, rows, "problem int, machine int, languages array<string>, weights binary")
+
     def identify(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
         """The columns in ``keep``, the ``language`` of each whole text and a ``score`` from 0 to 1 for it.
 

@@ -28,6 +28,7 @@ from holdfast.llm.words import binary_array
 from holdfast.llm.workers import map_batches
 from holdfast.sources.buckets import BucketedFolder
 from holdfast.sources.files import temporary_folder
+from holdfast.sources.local import local_rows
 
 OWNER = ("position", "entry", "salt")
 MEMBERS_PER_OWNER = 2**21
@@ -41,6 +42,18 @@ class Codebooks:
 
     entries: np.ndarray
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> "Codebooks":
+        """The codebooks that ``as_rows`` gave."""
+        table = rows.toArrow().sort_by([("position", "ascending"), ("entry", "ascending")])
+        positions, width = (len(table["position"].unique()), len(table["part"][0])) if len(table) else (1, 1)
+        return cls(matrix_of(table["part"], width).reshape(positions, -1, width))
+
+    def as_rows(self, spark: SparkSession) -> DataFrame:
+        """``(position, entry, part)``, to be kept as a table beside the codes."""
+        parts = ((*place, self.entries[place].tolist()) for place in np.ndindex(self.entries.shape[:2]))
+        return local_rows(spark, parts, "position int, entry int, part array<long>")
+
     def encode(self, vectors: DataFrame, keep: Sequence[str] = ("vec_id",), vector_col: str = "vector") -> DataFrame:
         """The columns in ``keep``, a ``code`` of one byte for each position, and its squared ``error``.
 
