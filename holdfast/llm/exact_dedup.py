@@ -60,10 +60,17 @@ class DigestIndex:
         return texts.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
 
     def add(self, texts: DataFrame) -> DataFrame:
-        """Append the unseen ``(digest, keep_id)`` rows, and give every row the index's ``keep_id``."""
+        """Append the unseen ``(digest, keep_id)`` rows, and give every row the index's ``keep_id``.
+
+        ``texts`` should be stored. The index is read a second time only for the ids of texts that it knew.
+        """
         with self.table() as table:
-            self.unseen(table, texts.select("digest", "keep_id")).write.insertInto(table)
-            return checkpoint(texts.drop("keep_id").join(self.spark.table(table).hint("merge"), "digest"))
+            settled = unseen = checkpoint(self.unseen(table, texts))
+            if unseen.count() < texts.count():
+                known = texts.drop("keep_id").join(self.spark.table(table).hint("merge"), "digest")
+                settled = unseen.unionByName(checkpoint(known))
+            unseen.select("digest", "keep_id").write.insertInto(table)
+            return settled
 
     def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
         """The same digests as a new index in ``folder``, with one sorted file in each bucket.

@@ -3,6 +3,7 @@ import random
 import re
 from collections import defaultdict
 from itertools import combinations
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,6 +91,15 @@ def test_the_index_is_merged_without_a_shuffle_of_its_own(spark, tmp_path):
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_a_batch_of_new_texts_reads_the_index_once_and_adds_one_file_a_bucket(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "index"), buckets=3)
+    find_copies(documents(spark, [(i, f"text {i}") for i in range(40)]), index)
+    with mock.patch.object(spark, "table", wraps=spark.table) as reads:
+        found = find_copies(documents(spark, [(i, f"text {i}") for i in range(40, 80)]), index)
+    assert reads.call_count == 1 and len(list((tmp_path / "index").glob("*.parquet"))) == 6
+    assert tuples(found.select("doc_id", "keep_id")) == tuples((i, i) for i in range(40, 80))
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark, tmp_path):
     docs = documents(spark, ODD_ROWS)
     exact, near = drop_copies(docs, DigestIndex(spark, str(tmp_path / "index"))), drop_near_copies(docs)
