@@ -46,6 +46,7 @@ OPTIONS = {
     "index_dir": (str, "folder of an index of the texts that earlier runs have seen"),
     "n_rows": (int, "number of customers"),
     "seed": (int, "seed of the random draws"),
+    "compression": (str, "codec for the CSV files, such as gzip; by default none"),
     "export_no": (int, "number of an earlier export"),
     "days": (int, "days to look ahead"),
     "timed": (bool, "fit the models one at a time, and report their seconds"),

@@ -77,7 +77,9 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.infer_schemas(read_input(spark, data_dir, "customer_csv_lines"))
 
 
-def export_customer_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_customer_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Publish the customer table as CSV files in the folder ``customers_csv``, and read them back.
 
     The folder holds the current rows and no others, for any CSV reader. The export that they replace is
@@ -85,7 +87,8 @@ def export_customer_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     published = published_customers(spark, data_dir)
     source = fingerprint(spark, published.path if published else input_path(data_dir, "customer_records"))
-    return export_csv(read_customers(spark, data_dir), f"{output_folder(spark, output_dir)}/{CSV_EXPORT}", source)
+    files = f"{output_folder(spark, output_dir)}/{CSV_EXPORT}"
+    return export_csv(read_customers(spark, data_dir), files, source, compression)
 
 
 def restore_customer_csv(spark: SparkSession, output_dir: str, export_no: int) -> DataFrame:
@@ -96,7 +99,11 @@ def restore_customer_csv(spark: SparkSession, output_dir: str, export_no: int) -
 
 
 def generate_customers(
-    spark: SparkSession, n_rows: int, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    n_rows: int,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    compression: str | None = None,
 ) -> DataFrame:
     """Publish synthetic customers as CSV files in ``customers_csv``, and report their number and churn rate.
 
@@ -104,7 +111,7 @@ def generate_customers(
     """
     folder = output_folder(spark, output_dir)
     customers, files = synthetic_customers(spark, n_rows, seed), f"{folder}/{CSV_EXPORT}"
-    export_csv(customers, files, f"{n_rows} synthetic rows, seed {seed}")
+    export_csv(customers, files, f"{n_rows} synthetic rows, seed {seed}", compression)
     return publish(reports.overall_churn(customers).withColumn("csv_folder", F.lit(files)), folder, "summary")
 
 

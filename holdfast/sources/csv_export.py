@@ -18,6 +18,13 @@ from holdfast.sources import files
 from holdfast.sources.csv_files import DIALECT, read_csv
 
 MANIFEST = "_export.json"
+# Marks a folder that was empty when an export began in it, so that a stopped one is known for what it is.
+CLAIM = "_export_begun"
+# By default, Spark would cut times to milliseconds.
+TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 # A file whose fields may hold line breaks is read by one task, so files are kept moderate.
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -59,17 +66,22 @@ class CsvExport:
         folder = self._folder(number)
         return read_csv(self.spark, [folder], StructType.fromJson(self._manifest(folder).schema), line_breaks=True)
 
-    def replace(self, rows: DataFrame, source: str | None = None, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        source: str | None = None,
+        rows_per_file: int = MAX_ROWS_PER_FILE,
+        compression: str | None = None,
+    ) -> None:
         """Make ``rows`` the current export. They may be read from the one that they replace.
 
-        A folder that holds files but is no export belongs to someone else, and is refused.
+        ``compression`` is one of Spark's codecs for text, such as ``gzip``. A folder that holds files but
+        is no export belongs to someone else, and is refused.
         """
-        is_given = files.exists(self.spark, self.path) and not self.exists()
-        if is_given and self._visible_names(self.path):
-            raise FileExistsError(f"{self.path} is neither empty nor an earlier export.")
-        draft = self.path if is_given else f"{self.history}/{files.unique_name('draft')}"
-        number = max(self.numbers(), default=0) + 1
-        rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(draft, mode="append")
+        draft, number = self._draft_folder(), max(self.numbers(), default=0) + 1
+        writer = rows.write.options(**DIALECT, **TIME_FORMATS, emptyValue="", maxRecordsPerFile=rows_per_file)
+        # Without quotes, a row that is a single null would be a blank line, and be skipped.
+        writer.csv(draft, mode="append", compression=compression, quoteAll=len(rows.columns) == 1)
         manifest = Manifest(number, rows.schema.jsonValue(), source, self._listing(draft))
         files.create_text(self.spark, f"{draft}/{MANIFEST}", json.dumps(manifest._asdict()))
         self._make_current(draft)
@@ -78,12 +90,29 @@ class CsvExport:
         """Make an earlier export current again, without writing a row. The one it displaces joins the history."""
         self._make_current(self._folder(number))
 
+    def _draft_folder(self) -> str:
+        """A new place in the history, or the path itself if an empty folder has been made there."""
+        if self.exists() or self._is_claimed() or not files.exists(self.spark, self.path):
+            return f"{self.history}/{files.unique_name('draft')}"
+        if self._visible_names(self.path):
+            raise FileExistsError(f"{self.path} is neither empty nor an earlier export.")
+        files.create_text(self.spark, f"{self.path}/{CLAIM}", "")
+        return self.path
+
+    def _is_claimed(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/{CLAIM}")
+
+    def _resting_place(self) -> str | None:
+        """Where the history will keep the export, finished or not, that is at the path now."""
+        if self.exists():
+            return self._in_history(self._manifest(self.path).number)
+        return f"{self.history}/{files.unique_name('unfinished')}" if self._is_claimed() else None
+
     def _make_current(self, folder: str) -> None:
         """A job that is killed between the renames leaves the path free, and its next run fills it."""
         if folder == self.path:
             return
-        displaced = self._in_history(self._manifest(self.path).number) if self.exists() else None
-        if displaced:
+        if displaced := self._resting_place():
             files.rename(self.spark, self.path, displaced)
         try:
             files.rename(self.spark, folder, self.path)
@@ -113,12 +142,13 @@ class CsvExport:
         return hashlib.sha256("/".join(self._visible_names(folder)).encode()).hexdigest()
 
 
-def export_csv(rows: DataFrame, path: str, source: str) -> DataFrame:
+def export_csv(rows: DataFrame, path: str, source: str, compression: str | None = None) -> DataFrame:
     """Make the rows the CSV export at ``path``, in place of any earlier one, and read them back from its files.
 
-    ``source`` identifies what they were made from. Exporting the same source again writes nothing.
+    ``source`` identifies what they were made from. Exporting it again with the same compression writes nothing.
     """
     export = CsvExport(rows.sparkSession, path)
+    source = f"{source}, {compression}" if compression else source
     if not export.holds(source):
-        export.replace(rows, source)
+        export.replace(rows, source, compression=compression)
     return export.read()

@@ -1,6 +1,7 @@
 """An export is replaced where it lies, as seen by a reader that knows nothing of this library."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.cli import main
 from holdfast.plans.ingestion.jobs import generate_customers
 from holdfast.sources import files
-from holdfast.sources.csv_export import CsvExport, export_csv
+from holdfast.sources.csv_export import MANIFEST, CsvExport, export_csv
 from tests.support import Stop
 
 
@@ -88,6 +89,43 @@ def test_a_folder_of_other_files_is_left_alone_and_an_empty_one_is_used(spark, t
     assert first_fields(tmp_path / "empty") == ["0"]
 
 
+def test_a_first_export_into_an_empty_folder_can_be_stopped_and_run_again(spark, export, monkeypatch):
+    def create_all_but_manifests(spark, file: str, text: str, create=files.create_text) -> None:
+        if file.endswith(MANIFEST):
+            raise Stop()
+        create(spark, file, text)
+
+    Path(export.path).mkdir()
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "create_text", create_all_but_manifests)
+        export.replace(spark.range(3))
+    export.replace(spark.range(3))
+    assert first_fields(export.path) == first_fields(export.history) == ["0", "1", "2"] and export.numbers() == [1]
+
+
+def test_times_come_back_to_the_microsecond(spark, export):
+    rows = spark.sql("SELECT timestamp_micros(1712410200123456) AS a, TIMESTAMP_NTZ'2024-04-07 02:30:00.000007' AS b")
+    export.replace(rows)
+    assert export.read().collect() == rows.collect()
+
+
+@pytest.mark.parametrize("kind", ["string", "int"])
+def test_a_row_that_is_a_single_null_is_not_lost(spark, export, kind):
+    rows = spark.range(3).select(F.nullif("id", F.lit(1)).cast(kind).alias("id"))
+    export.replace(rows)
+    assert first_fields(export.path) == ["", "0", "2"]
+    assert export.read().orderBy("id").collect() == rows.orderBy("id").collect()
+
+
+def test_a_compressed_export_replaces_a_plain_one_of_the_same_rows(spark, tmp_path):
+    generate_customers(spark, 50, str(tmp_path))
+    main(["generate_customers", "--n-rows", "50", "--output-dir", str(tmp_path), "--compression", "gzip"], spark)
+    export = CsvExport(spark, f"{tmp_path}/customers_csv")
+    unpacked = [gzip.decompress(file.read_bytes()).splitlines() for file in Path(export.path).glob("part-*")]
+    assert sum(len(lines) - 1 for lines in unpacked) == 50
+    assert sorted(export.read().collect()) == sorted(export.read(1).collect())
+
+
 def test_generated_customers_replace_earlier_ones_which_can_be_restored(spark, tmp_path):
     def customers(n_rows: int) -> list[str]:
         return [f"CUST_{number:07d}" for number in range(1, n_rows + 1)]
