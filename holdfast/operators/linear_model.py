@@ -37,9 +37,12 @@ class LinearModel:
             .agg(F.sum("weight").alias("value"))
         )
 
-    def score(self, records: DataFrame) -> DataFrame:
-        """Add ``raw_score``, ``probability`` and ``prediction`` to every row, however incomplete."""
-        inputs, contributions = self._contributions(records)
+    def score(self, records: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add ``raw_score``, ``probability`` and ``prediction`` to every row, however incomplete.
+
+        For a stream, a table that is ``like`` it tells which text values are frequent. It changes no score.
+        """
+        inputs, contributions = self._contributions(records, like)
         raw_score = sum_of([F.lit(self._intercept), *contributions.values()])
         return inputs.select(*records.columns, raw_score.alias("raw_score")).withColumns(
             {"probability": sigmoid(F.col("raw_score")), "prediction": flag(F.col("raw_score") > 0)}
@@ -66,11 +69,11 @@ class LinearModel:
             .where(F.col("excess") > MIN_EXCESS)
         )
 
-    def _contributions(self, records: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    def _contributions(self, records: DataFrame, like: DataFrame | None = None) -> tuple[DataFrame, dict[str, Column]]:
         matched = {name: f"_{name}_weight" for name in TEXT_ATTRIBUTES}
         terms = {name: slope * F.col(name) for name, slope in self._slopes.items()}
         terms |= {name: F.col(column) for name, column in matched.items()}
-        inputs = self._text_terms.attach(with_features(records), matched)
+        inputs = self._text_terms.attach(with_features(records), matched, like)
         return inputs, {name: F.coalesce(term, F.lit(0.0)) for name, term in terms.items()}
 
 

@@ -37,8 +37,13 @@ class TextLookup:
         """The number of entries of each column."""
         return dict(self._sizes)
 
-    def attach(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-        """For each text column in ``outputs``, add its number under the given name; null if unknown."""
+    def attach(self, rows: DataFrame, outputs: Mapping[str, str], like: DataFrame | None = None) -> DataFrame:
+        """For each text column in ``outputs``, add its number under the given name; null if unknown.
+
+        A shuffle salts the values that are frequent in the rows. A stream cannot be asked for those, so
+        give it a table that is ``like`` it, such as the rows that have arrived so far.
+        """
+        like = rows if like is None else like
         inlined = {output: self._inlined(column) for column, output in outputs.items() if column not in self._tables}
         result = rows.withColumns(inlined) if inlined else rows
         for column in (column for column in outputs if column in self._tables):
@@ -47,7 +52,7 @@ class TextLookup:
             if size <= self._max_broadcast_bytes:
                 result = result.join(F.broadcast(table), column, "left")
             else:
-                result = lookup_join(result, table, column, [] if rows.isStreaming else heavy_keys(rows, column))
+                result = lookup_join(result, table, column, [] if like.isStreaming else heavy_keys(like, column))
         return result.select(*rows.columns, *outputs.values())
 
     def _inlined(self, column: str) -> Column:

@@ -7,6 +7,7 @@ The output folder of a load or an upsert is a data folder too: its table ``custo
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources import files
+from holdfast.sources.local import local_rows
 from holdfast.sources.schemas import CUSTOMER, TABLES, ddl
 from holdfast.sources.table import Table
 
@@ -39,3 +40,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # Spark streams a single file only through a pattern; this one matches a folder as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(ddl(TABLES[name])).options(**ARRIVALS).parquet(pattern)
+
+
+def arrived_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows that a streamed table holds by now. A stream may start before its folder exists."""
+    if files.exists(spark, input_path(data_dir, name)):
+        return read_input(spark, data_dir, name)
+    return local_rows(spark, [], ddl(TABLES[name]))

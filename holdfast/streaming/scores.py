@@ -9,7 +9,7 @@ from holdfast.functions.dates import utc_date
 from holdfast.operators.evaluation import MODEL
 from holdfast.plans.scoring.jobs import stored_model
 from holdfast.sources.files import output_folder
-from holdfast.sources.inputs import stream_input
+from holdfast.sources.inputs import arrived_input, stream_input
 from holdfast.sources.schemas import KEY, LABEL
 from holdfast.sources.table import Table
 from holdfast.streaming.runner import appending, first_deliveries, run, upserting
@@ -33,7 +33,8 @@ def stream_score_requests(
     folder = output_folder(spark, output_dir)
     requests = stream_input(spark, data_dir, "scoring_requests")
     shown = ["request_id", "requested_at", "probability", "prediction"]
-    scored = stored_model(spark, data_dir, registry_dir).score(requests.where(F.col(KEY).isNotNull()))
+    arrived = arrived_input(spark, data_dir, "scoring_requests")
+    scored = stored_model(spark, data_dir, registry_dir).score(requests.where(F.col(KEY).isNotNull()), like=arrived)
     current = (
         first_deliveries(scored.select(KEY, *shown), "request_id")
         .groupBy(KEY)

@@ -10,9 +10,9 @@ from holdfast.operators import calibration, changes, classifiers
 from holdfast.operators.lookup import TextLookup
 from holdfast.operators.ordering import SLICE, row_numbers, running_totals, sliced
 from holdfast.operators.preparation import prepare
-from holdfast.operators.skew import heavy_keys, lookup_join
+from holdfast.operators.skew import SALT, heavy_keys, lookup_join
 from holdfast.settings import MAX_TRAINING_ROWS, MIN_TASKS, ROWS_PER_TASK
-from holdfast.sources.inputs import read_customers, read_input
+from holdfast.sources.inputs import arrived_input, read_customers, read_input
 from holdfast.sources.local import local_rows
 from tests.odd_tables import GUEST
 from tests.support import assert_same_rows, stated
@@ -54,6 +54,21 @@ def test_slices_cut_through_a_hot_group(skewed):
     assert largest_share(sliced(skewed, ["key"], ["value", "id"]), F.col(SLICE)) < 0.2
 
 
+def test_a_stream_is_salted_by_the_values_that_are_frequent_so_far(spark, tmp_path):
+    category = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 500).cast("string"))
+    spark.range(300_000).select("id", category.alias("category")).write.parquet(f"{tmp_path}/in")
+    arrived = spark.read.parquet(f"{tmp_path}/in")
+    entries = local_rows(spark, [("category", "hot", 2.0)], "column_name string, text_value string, value double")
+    lookup, outputs = TextLookup(entries, max_inline=0, max_broadcast_bytes=0), {"category": "weight"}
+    stream = lookup.attach(spark.readStream.schema(arrived.schema).parquet(f"{tmp_path}/in"), outputs, like=arrived)
+    assert SALT in stream._jdf.queryExecution().analyzed().toString()
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    weights = spark.read.parquet(f"{tmp_path}/out").groupBy("weight").count()
+    assert dict(weights.collect()) == {2.0: 100_000, None: 200_000}
+    assert heavy_keys(arrived_input(spark, str(tmp_path), "scoring_requests"), "category") == []
+
+
 def test_heavy_keys_are_found_and_their_join_is_spread(spark, skewed):
     heavy = heavy_keys(skewed, "key", min_rows=500)
     assert heavy == ["hot", None]
