@@ -75,16 +75,19 @@ MASKING_BLOCK = 256
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
-def secret_spans(text: Column, false_discovery_rate: float = 0.05, min_length: int = 20) -> Column:
+def secret_spans(
+    text: Column, false_discovery_rate: float = 0.05, min_length: int = 20, whole_matches: bool = False
+) -> Column:
     """The ``(kind, start, end)`` of each secret, by start and then in the order of ``KINDS``.
 
     Positions count code points from 0, and ends are exclusive. Spans of one kind never overlap, but
     spans of different kinds may. Candidates for the battery have at least ``min_length`` characters
-    and are not plain numbers.
+    and are not plain numbers. An assignment's span is its value, or with ``whole_matches`` all from its name on.
     """
 
     def in_text(bound: Column) -> Column:
-        found = [_rule_spans(bound, rule) for rule in RULES] + [_random_spans(bound, false_discovery_rate, min_length)]
+        found = [_rule_spans(bound, rule, whole_matches) for rule in RULES]
+        found.append(_random_spans(bound, false_discovery_rate, min_length))
         return F.array_sort(F.concat(*(F.transform(spans, _ranked(rank)) for rank, spans in enumerate(found))))
 
     kinds = F.array(*map(F.lit, KINDS))
@@ -92,14 +95,19 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05, min_length: i
 
 
 def scan_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.05, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    false_discovery_rate: float = 0.05,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``(id, spans)`` for each row, repeated ones too. Null and empty texts have no spans.
 
     Texts and runs of key characters are judged whole, however long. An empty table gives no rows, and
     other columns are not read, whatever their names.
     """
-    return docs.select(id_col, secret_spans(whole_text(text_col), false_discovery_rate).alias("spans"))
+    spans = secret_spans(whole_text(text_col), false_discovery_rate, whole_matches=whole_matches)
+    return docs.select(id_col, spans.alias("spans"))
 
 
 def redact_secrets(
@@ -195,12 +203,12 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def _rule_spans(text: Column, rule: Rule) -> Column:
+def _rule_spans(text: Column, rule: Rule, whole_matches: bool) -> Column:
     def secret(match: Column) -> Column:
-        return match.withField("value", F.regexp_extract(match.value, rule.pattern, rule.group))
+        return F.regexp_extract(match.value, rule.pattern, rule.group)
 
-    secrets = F.transform(_matches(text, rule.pattern), secret)
-    return F.filter(secrets, lambda match: F.length(match.value) >= rule.min_length)
+    kept = F.filter(_matches(text, rule.pattern), lambda match: F.length(secret(match)) >= rule.min_length)
+    return kept if whole_matches else F.transform(kept, lambda match: match.withField("value", secret(match)))
 
 
 def _random_spans(text: Column, rate: float, min_length: int) -> Column:

@@ -47,7 +47,7 @@ ORDINARY = [
 
 def by_patterns(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, flags, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "", flags)
         if len(match[group]) >= least
@@ -98,6 +98,14 @@ def test_pattern_spans_match_a_plain_scan(spark, tmp_path, training_data):
     assert not [row for row in found if row[6] and not sum(row[1:4])]
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_only_its_value_is_masked(spark, tmp_path):
+    rows = [(1, "😀 Token = 'abcdef' secret=short")]
+    (found,) = records(jobs.report_secrets(spark, write_tables(tmp_path, rows)))
+    assert (found["n_assign"], found["spans"]) == (1, "assign:2:17")
+    assert found["base_sha256"] == hashlib.sha256(b"assign:2:17").hexdigest()
+    assert redact_secrets(documents(spark, rows)).first().text == "😀 Token = '[SECRET]' secret=short"
+
+
 def test_battery_matches_textbook_formulas(spark):
     token = "3fa9c0de41b7885e2d6f0a13"
     values = np.array([int(symbol, 16) for symbol in token])
