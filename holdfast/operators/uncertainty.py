@@ -1,5 +1,7 @@
 """How far measured model quality can be trusted: paired tests and bootstrap intervals."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -16,16 +18,26 @@ from holdfast.sources.schemas import KEY, LABEL
 PAIR = ("model_a", "model_b")
 # Bootstrap bands per unit of log-odds of a class's share below a score.
 BANDS_PER_LOG_ODDS = 16
+SCORES_PER_TASK = 250_000
 
 
-def paired_auc_tests(judged: DataFrame) -> DataFrame:
+def paired_auc_tests(judged: DataFrame, scores_per_task: int = SCORES_PER_TASK) -> DataFrame:
     """For each two models: their ROC-AUC on the cases both scored, and its difference's standard error.
 
     This is the method of DeLong, DeLong and Clarke-Pearson (1988), with placements taken from
     ranks rather than from pairs of cases. A case is a customer, time and outcome; a model's last
     score of it counts. Pairs that share fewer than two cases of either class are left out.
+
+    The steps that sort or group single scores get a task for every ``scores_per_task`` of them, so a task's
+    memory does not grow with the log.
     """
-    placed = _placements(_shared_cases(judged))
+
+    def tasks_for(rows: DataFrame) -> int:
+        return max(math.ceil(rows.count() / scores_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+    shared = _shared_cases(judged, tasks_for(judged))
+    n_tasks = tasks_for(shared)
+    placed = _placements(shared, n_tasks).repartition(n_tasks, "case_id")
     cases = placed.groupBy(*PAIR, "case_id", LABEL).agg(
         *(F.max(F.when(F.col("side") == side, F.col("placement"))).alias(name) for side, name in enumerate("ab"))
     )
@@ -43,7 +55,7 @@ def paired_auc_tests(judged: DataFrame) -> DataFrame:
     return tests.where(F.least(*CLASS_COUNTS) >= 2)
 
 
-def _shared_cases(judged: DataFrame) -> DataFrame:
+def _shared_cases(judged: DataFrame, n_tasks: int) -> DataFrame:
     """Two rows, one per ``side``, for each case and each two models that scored it.
 
     A case is reduced to one score per model before its models are paired, so the work on it is
@@ -52,6 +64,7 @@ def _shared_cases(judged: DataFrame) -> DataFrame:
     case = [KEY, "scored_at", LABEL]
     cases = checkpoint(
         judged.where(F.col(KEY).isNotNull())
+        .repartition(n_tasks, *case)
         .groupBy(*case, MODEL)
         .agg(F.max("score_id").alias("score_id"), F.max_by("score", "score_id").alias("score"))
         .groupBy(*case)
@@ -71,7 +84,7 @@ def _shared_cases(judged: DataFrame) -> DataFrame:
     )
 
 
-def _placements(cases: DataFrame) -> DataFrame:
+def _placements(cases: DataFrame, n_tasks: int) -> DataFrame:
     """Add each case's ``placement``: the share of the other class that it is rightly ordered against.
 
     Each score's class counts are sorted in once before and once after its cases, so a running
@@ -81,9 +94,8 @@ def _placements(cases: DataFrame) -> DataFrame:
     by = [*PAIR, "side"]
     brackets = score_levels(cases, by).withColumn("phase", F.explode(F.lit([-1, 1])))
     members = cases.withColumns({"phase": F.lit(0), **{name: F.lit(0) for name in CLASS_COUNTS}})
-    ranked = running_totals(
-        members.unionByName(brackets, allowMissingColumns=True), by, ["score", "phase", "case_id"], CLASS_COUNTS
-    )
+    in_brackets = members.unionByName(brackets, allowMissingColumns=True)
+    ranked = running_totals(in_brackets, by, ["score", "phase", "case_id"], CLASS_COUNTS, n_tasks)
     retained_below = F.try_divide("cum_n_retained", "all_n_retained")
     churned_above = F.try_divide(F.col("all_n_churned") - F.col("cum_n_churned"), "all_n_churned")
     placement = F.when(F.col(LABEL) == 1, retained_below).otherwise(churned_above)

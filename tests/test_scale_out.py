@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from holdfast.execution import broadcast_if_small
-from holdfast.operators import calibration, changes, classifiers
+from holdfast.operators import calibration, changes, classifiers, uncertainty
 from holdfast.operators.lookup import TextLookup
 from holdfast.operators.ordering import SLICE, row_numbers, running_totals, sliced
 from holdfast.operators.preparation import prepare
@@ -136,3 +136,18 @@ def test_history_of_a_busy_customer_is_the_same_in_slices(spark, odd_data):
         read_customers(spark, odd_data), read_input(spark, odd_data, "customer_updates"), [GUEST, "NEW_3"]
     )
     assert_same_rows(versions, stated(odd_data, "customer_history"))
+
+
+def test_a_paired_comparison_gives_each_task_a_bounded_slice_and_the_same_result(spark, monkeypatch):
+    judged = spark.range(N).selectExpr(
+        "id AS score_id",
+        "string(id % 2) AS model_name",
+        "string(id div 2) AS customer_id",
+        "timestamp_seconds(0) AS scored_at",
+        "int(id div 2 % 3 = 0) AS churned",
+        "if(id % 2 = 0, 0.5D, pmod(hash(id), 50) / 50) AS score",
+    )
+    expected, ranked = uncertainty.paired_auc_tests(judged), []
+    monkeypatch.setattr(uncertainty, "running_totals", lambda *args: ranked.append(running_totals(*args)) or ranked[0])
+    assert_same_rows(uncertainty.paired_auc_tests(judged, scores_per_task=200), expected)
+    assert largest_share(ranked[0], F.spark_partition_id()) * N < 400
