@@ -1,10 +1,11 @@
 """Trees that are laid flat give the scores that MLlib gives."""
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
 from holdfast.execution import checkpoint
-from holdfast.operators import classifiers, ensembles
+from holdfast.operators import classifiers, ensembles, importance
 from holdfast.operators.preparation import prepare
 from holdfast.sources.synthetic import synthetic_customers
 
@@ -40,3 +41,13 @@ def test_trees_too_deep_to_lay_flat_are_scored_whole(spark, model, prepared, mon
     monkeypatch.setattr(ensembles, "MAX_FLAT_DEPTH", 2)
     assert ensembles.flattened(spark, model) is None
     assert scores_of(model, prepared) == by_mllib(model, prepared, "customer_id")
+
+
+def test_variants_scored_together_equal_those_scored_one_by_one(model, prepared, monkeypatch):
+    rows = checkpoint(importance.with_donors(prepared))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(model), "_transform", None)
+        found = sorted(importance.swapped_scores(model, rows).collect())
+    monkeypatch.setattr(ensembles, "MAX_FLAT_DEPTH", 0)
+    expected = sorted(importance.swapped_scores(model, rows).collect())
+    assert len(found) == 26 * prepared.count() and np.array_equal(found, expected)
