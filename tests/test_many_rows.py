@@ -1,11 +1,15 @@
 """Whole jobs on more rows than one task takes: they give MLlib's scores, and no row goes to a Python worker."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from holdfast.execution import checkpoint
-from holdfast.operators import classifiers
+from holdfast.functions.draws import uniform
+from holdfast.operators import classifiers, forecasting
 from holdfast.settings import ROWS_PER_TASK
 from holdfast.sources.synthetic import synthetic_customers
 
@@ -33,3 +37,22 @@ def test_a_boosted_model_is_saved_and_scores_again(spark, in_blocks, tmp_path):
     classifiers.ChurnModel.fit(estimator, customers).save(f"{tmp_path}/model")
     found = probabilities(classifiers.ChurnModel.load(spark, f"{tmp_path}/model").score(customers))
     assert found == pytest.approx(expected, abs=1e-10)
+
+
+def test_a_forecast_learns_from_snapshots_with_missing_inputs(spark, in_blocks):
+    draws = {name: uniform("id", name) for name in forecasting.INPUTS}
+    snapshots = spark.range(3_300).select(
+        F.when(F.col("id") < 3_000, dt.date(2024, 1, 31)).otherwise(dt.date(2024, 6, 30)).alias("snapshot_date"),
+        F.col("id").cast("string").alias("customer_id"),
+        (uniform("id", "label") < draws["avg_rating"]).cast("int").alias("churned"),
+        *(F.when(u > 0.2, u).alias(name) for name, u in draws.items()),
+    )
+    timeline = forecasting.Timeline.of(snapshots)
+
+    def forecast() -> np.ndarray:
+        trial = forecasting.learn_and_test(snapshots, timeline, classifiers.boosted_trees(rounds=3, depth=3))
+        return probabilities(forecasting.score_snapshots(snapshots, timeline, trial))
+
+    expected = forecast()
+    in_blocks()
+    assert forecast() == pytest.approx(expected, abs=1e-10)
