@@ -56,3 +56,15 @@ def test_a_forecast_learns_from_snapshots_with_missing_inputs(spark, in_blocks):
     expected = forecast()
     in_blocks()
     assert forecast() == pytest.approx(expected, abs=1e-10)
+
+
+def test_a_saved_forest_keeps_its_trees_and_importances(spark, in_blocks, monkeypatch, tmp_path):
+    customers, estimator = checkpoint(synthetic_customers(spark, 3_000)), classifiers.random_forest(trees=100, depth=3)
+    expected = classifiers.ChurnModel.fit(estimator, customers).classifier
+    in_blocks()
+    fit, rows_by_mllib = type(estimator)._fit, []
+    monkeypatch.setattr(type(estimator), "_fit", lambda own, rows: rows_by_mllib.append(rows.count()) or fit(own, rows))
+    classifiers.save_classifier(classifiers.ChurnModel.fit(estimator, customers).classifier, f"{tmp_path}/forest")
+    found = classifiers.load_classifier(f"{tmp_path}/forest")
+    assert rows_by_mllib == [1] and found.featureImportances == expected.featureImportances
+    assert found.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
