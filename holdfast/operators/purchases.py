@@ -81,13 +81,22 @@ def snapshots(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     known_in = month_number(F.greatest("purchase_date", utc_date("received_at")))
     details = ["purchase_date", "purchase_amount", "rating"]
     once_each = attributed(purchases).select("purchase_id", KEY, known_in.alias("month"), *details).distinct()
-    # A purchase is one event, and its return a second one in the month when both are known.
-    is_return = F.explode(F.when(F.col("returned_in").isNull(), F.lit([False])).otherwise(F.lit([False, True])))
-    events = once_each.join(returned, "purchase_id", "left").withColumn("is_return", is_return).select(
-        KEY,
-        F.when(F.col("is_return"), F.greatest("month", "returned_in")).otherwise(F.col("month")).alias("month"),
-        "is_return",
-        *(F.when(~F.col("is_return"), F.col(name)).alias(name) for name in details),
+    joined = once_each.join(returned, "purchase_id", "left").withColumn("made_in", month_number("purchase_date"))
+    # A purchase is one event, and its return a second one in the month when both are known. For the
+    # labels, a purchase that came late also leaves its date in the month when it was made.
+    is_known, is_return, is_made = (F.col("event") == kind for kind in range(3))
+    came_late = F.col("made_in") < F.col("month")
+    month = F.when(is_return, F.greatest("month", "returned_in")).when(is_made, F.col("made_in"))
+    events = (
+        joined.withColumn("event", F.explode(F.lit([0, 1, 2])))
+        .where(is_known | (is_return & F.col("returned_in").isNotNull()) | (is_made & came_late))
+        .select(
+            KEY,
+            month.otherwise(F.col("month")).alias("month"),
+            is_return.alias("is_return"),
+            F.when(is_made | (is_known & ~came_late), F.col("purchase_date")).alias("made_on"),
+            *(F.when(is_known, F.col(name)).alias(name) for name in details),
+        )
     )
     sums = {
         "n_purchases": F.count("purchase_date"),
@@ -97,23 +106,27 @@ def snapshots(purchases: DataFrame, returns: DataFrame) -> DataFrame:
         "n_rated": F.count("rating"),
     }
     months = events.groupBy(KEY, "month").agg(
-        F.collect_set("purchase_date").alias("days"), *(total.alias(name) for name, total in sums.items())
+        F.min("made_on").alias("first_made"),
+        F.max("purchase_date").alias("last_known"),
+        *(total.alias(name) for name, total in sums.items()),
     )
     in_time = Window.partitionBy(KEY).orderBy("month")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     known = months.select(
         KEY,
         "month",
         F.lead("month").over(in_time).alias("next_month"),
-        F.max(F.array_max("days")).over(in_time).alias("last_purchase"),
-        F.flatten(F.collect_list("days").over(Window.partitionBy(KEY))).alias("all_days"),
-        *(F.sum(name).over(in_time).alias(name) for name in sums),
-    ).withColumn("horizon", horizon(purchases))
+        F.expr("lead(first_made) IGNORE NULLS").over(in_time).alias("next_purchase"),
+        F.max("last_known").over(so_far).alias("last_purchase"),
+        *(F.sum(name).over(so_far).alias(name) for name in sums),
+    )
+    known = known.where(F.col("last_purchase").isNotNull()).withColumn("horizon", horizon(purchases))
 
     last_day = F.least(F.date_add("last_purchase", LAPSE_DAYS), "horizon")
     last_month = F.least(F.col("next_month") - 1, month_number(F.date_add(last_day, 1)) - 1)
     taken = known.where(F.col("month") <= last_month).withColumn("end_of", F.explode(F.sequence("month", last_month)))
     date = F.col("snapshot_date")
-    comes_back = F.exists("all_days", lambda day: F.datediff(day, date).between(1, LAPSE_DAYS))
+    lapses = F.col("next_purchase").isNull() | (F.datediff("next_purchase", date) > LAPSE_DAYS)
     return taken.withColumn("snapshot_date", F.last_day(month_start(F.col("end_of")))).select(
         date,
         KEY,
@@ -122,7 +135,7 @@ def snapshots(purchases: DataFrame, returns: DataFrame) -> DataFrame:
         "n_returned",
         "total_spent",
         F.try_divide("stars", "n_rated").alias("avg_rating"),
-        F.when(F.date_add(date, LAPSE_DAYS) <= F.col("horizon"), flag(~comes_back)).alias("churned"),
+        F.when(F.date_add(date, LAPSE_DAYS) <= F.col("horizon"), flag(lapses)).alias("churned"),
     )
 
 

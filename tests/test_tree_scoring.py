@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.ml.functions import vector_to_array
 
 from holdfast.execution import checkpoint
@@ -51,3 +52,10 @@ def test_variants_scored_together_equal_those_scored_one_by_one(model, prepared,
     monkeypatch.setattr(ensembles, "MAX_FLAT_DEPTH", 0)
     expected = sorted(importance.swapped_scores(model, rows).collect())
     assert len(found) == 26 * prepared.count() and np.array_equal(found, expected)
+
+
+def test_scoring_makes_no_vectors_and_leaves_no_overload_to_py4j(model, prepared, monkeypatch):
+    call, called = JavaMember.__call__, set()
+    monkeypatch.setattr(JavaMember, "__call__", lambda own, *values: called.add(own.name) or call(own, *values))
+    monkeypatch.setattr(classifiers, "feature_vector", None)
+    assert len(scores_of(model, prepared)) == prepared.count() and "udf" not in called
