Shuffle scores once for all dimensions in model_quality_by_segment

Symptom: model_quality_by_segment wrote 258 MB of shuffle and read 340 MB for 25 MB of input.
Evidence: Each score was repeated for five dimensions first, and the 2.3 million rows then went through three shuffles of 83, 60 and 53 MB, the first of them read twice.
Fix: Send each row once to its band of scores, and repeat and rank it there; only totals per band travel on. Frequent scores are spread over all tasks, and a log of coarse scores is still combined where it lies.
Effect: at 1 GB of input CPU 646 -> 638 s, shuffle 2.31 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.27 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 587 -> 336 MB; at 6 GB of input CPU 2050 -> 1888 s, shuffle 12.36 -> 5.90 GB, spill 0.16 -> 0.00 GB, read 1.10 -> 1.64 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 906 -> 487 MB; with hot keys, at 1 GB of input CPU 637 -> 692 s, shuffle 2.32 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.27 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 587 -> 336 MB.

@@ -9,15 +9,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.execution import broadcast_if_small
+from holdfast.execution import broadcast_if_small, cached, shuffle_partitions
 from holdfast.functions import metrics
 from holdfast.functions.columns import as_double, decile, flag, floor_div, is_binary
-from holdfast.operators.ordering import SLICE, row_numbers, running_totals, sliced
+from holdfast.functions.draws import uniform
+from holdfast.operators.ordering import BAND, SLICE, TASK, banded, row_numbers, running_totals, sliced
 from holdfast.operators.reports import stack_segments
 from holdfast.sources.schemas import LABEL
 
 MODEL = "model_name"
 CLASS_COUNTS = ("n_churned", "n_retained")
+# The share of a log from which its bands of scores are chosen. They steer the work, never a result.
+BAND_SAMPLE_SHARE = 0.01
+# Scores that recur this often within one task combine to few rows before a shuffle, in all segments together.
+COARSE_SCORE_ROWS = 100
 
 
 def without_copies(log: DataFrame, *columns: str) -> DataFrame:
@@ -136,20 +141,53 @@ def gains(judged: DataFrame) -> DataFrame:
 
 
 def quality_by_segment(judged: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
-    """Each model's churn rate, mean score, ROC-AUC and accuracy in every segment of the dimensions."""
+    """Each model's churn rate, mean score, ROC-AUC and accuracy in every segment of the dimensions.
+
+    The ROC-AUC of bands of scores counts every pair inside a band as a tie. The leads of the churned rows make
+    it exact: they cancel among themselves, and leave the rightly ordered of those pairs less the wrongly ordered.
+    """
     by = [MODEL, "dimension", "segment"]
-    sums = {"score_sum": F.col("score"), **metrics.confusion_flags()}
+    by_band = _segments_in_bands(judged, dimensions).withColumns({"own_score": F.col("score"), "score": F.col(BAND)})
+    sums = {"score_sum": F.col("own_score"), "lead": F.col("lead") * class_flags()["n_churned"]}
     n_rows = F.col("n_churned") + F.col("n_retained")
-    return roc_auc(stack_segments(judged, dimensions), by, sums).select(
+    half_pairs = 2 * as_double("n_churned") * F.col("n_retained")
+    half_pairs_won = F.rint(F.col("auc") * half_pairs) + F.col("lead")
+    return roc_auc(by_band, by, sums | metrics.confusion_flags()).select(
         *by,
         n_rows.alias("n_rows"),
         (F.col("n_churned") / n_rows).alias("churn_rate"),
         (F.col("score_sum") / n_rows).alias("mean_score"),
-        "auc",
+        F.try_divide(half_pairs_won, half_pairs).alias("auc"),
         metrics.accuracy().alias("accuracy"),
     )
 
 
+def _segments_in_bands(judged: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+    """The stacked rows with their ``BAND``, and their ``lead``: the segment's rows below them in it less those above.
+
+    A row is shuffled once, to its band, and only there repeated for each dimension; the tasks multiply as the
+    rows do. In a log of coarse scores each score is a band, and no row has to move.
+    """
+    n_partitions = shuffle_partitions(judged.sparkSession)
+    n_tasks = n_partitions * len(dimensions)
+    # Spark pushes this filter down to the log's scan, and skips a left join whose columns a distinct does not use.
+    sample = judged.where(uniform("score_id", "bands") < BAND_SAMPLE_SHARE).select("score_id", "score").distinct()
+    with cached(sample):
+        n_sampled, n_scores = sample.agg(F.count("*"), F.approx_count_distinct("score")).first()
+        if n_sampled / BAND_SAMPLE_SHARE / n_partitions > COARSE_SCORE_ROWS * n_scores:
+            return stack_segments(judged, dimensions).withColumns({BAND: F.col("score"), "lead": F.lit(0)})
+        in_bands = banded(judged, "score", "score_id", n_tasks, like=sample)
+
+    columns = {name: f"_segment_{place}" for place, name in enumerate(dimensions)}
+    dealt = in_bands.withColumns({columns[name]: dimensions[name] for name in columns}).repartitionById(n_tasks, TASK)
+    stacked = stack_segments(dealt, {name: F.col(column) for name, column in columns.items()})
+    up_to_score = Window.partitionBy("segment", "dimension", MODEL, TASK, BAND, is_judged()).orderBy("score")
+    whole_band = up_to_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_below = F.rank().over(up_to_score) - 1
+    n_above = F.count("*").over(whole_band) - F.count("*").over(up_to_score)
+    return stacked.withColumn("lead", n_below - n_above)
+
+
 def monthly_auc_estimates(judged: DataFrame, month: Column, points: int = 1_000) -> DataFrame:
     """Each model's ROC-AUC per month and for the year to date, within about 1.2 / ``points``.
 

@@ -5,16 +5,21 @@ are cut into slices of similar size along the sort order instead. Each slice is
 itself, and only one summary row per group and slice passes through a window over the group.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.execution import broadcast_if_small, checkpoint
-from holdfast.functions.columns import ColumnOrName
+from holdfast.functions.columns import ColumnOrName, as_double, flag
 
 SLICE = "_slice"
 GROUP = "_group"
+BAND = "_band"
+ON_CUT = "_on_cut"
+TASK = "_task"
 
 
 def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n_slices: int | None = None) -> DataFrame:
@@ -27,6 +32,27 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n_
     return ranged.withColumn(SLICE, F.spark_partition_id())
 
 
+def banded(rows: DataFrame, column: str, key: str, n_tasks: int, like: DataFrame | None = None) -> DataFrame:
+    """Add ``BAND``, which never falls along a numeric column, and the ``TASK`` that should rank the row in its band.
+
+    Unlike a slice, a band follows from the value alone, so finding it takes no shuffle. The cuts are quantiles
+    of the rows, or of ``like``. Each cut has a band to itself, whose rows are ``ON_CUT``. They all tie and need
+    no ranking, so ``key`` spreads them over the tasks, and a frequent value fills none. Any other band has one task.
+    """
+    shares = [task / n_tasks for task in range(n_tasks)]
+    quantiles = (rows if like is None else like).approxQuantile(column, shares, 0.1 / n_tasks)
+    # Adding zero turns -0.0 into 0.0, which a Bucketizer would tell apart. It needs at least one cut.
+    cuts = sorted({cut + 0.0 for cut in quantiles if math.isfinite(cut)}) or [0.0]
+    buckets = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_value", outputCol=BAND, handleInvalid="keep")
+    bucket, on_cut = F.col(BAND).cast("int"), F.col("_value").isin(cuts)
+    task = F.pmod(F.when(on_cut, F.hash(key)).otherwise(bucket), n_tasks)
+    return (
+        buckets.transform(rows.withColumn("_value", as_double(column) + 0.0))
+        .withColumns({BAND: 2 * bucket - flag(on_cut), ON_CUT: on_cut, TASK: task})
+        .drop("_value")
+    )
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
