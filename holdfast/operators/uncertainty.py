Rank each score in one shuffle in paired_model_comparison

Symptom: paired_model_comparison wrote 126 MB of shuffle and read 138 MB for 13 MB of input.
Evidence: Two count rows per distinct score grew 1.1 million paired scores to 2.4 million rows, which were shuffled by range (39 MB), checkpointed and shuffled again for a window (44 MB).
Fix: Keep running totals only per band of scores, and shuffle a score once to rank it in its band. Scores on a cut, such as a constant one, skip that shuffle. The band totals are broadcast only if they measure small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 615 -> 522 s, shuffle 1.10 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 2219 -> 1439 s, shuffle 6.09 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 738 -> 113 MB; with hot keys, at 1 GB of input CPU 613 -> 469 s, shuffle 0.88 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -7,12 +7,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.execution import checkpoint
+from holdfast.execution import broadcast_if_small, checkpoint
 from holdfast.functions import metrics
 from holdfast.functions.columns import as_double, is_binary
 from holdfast.functions.draws import DEFAULT_SEED
-from holdfast.operators.evaluation import CLASS_COUNTS, MODEL, metrics_long, score_levels, with_confusion_metrics
-from holdfast.operators.ordering import running_totals
+from holdfast.operators.evaluation import (
+    CLASS_COUNTS,
+    MODEL,
+    class_flags,
+    metrics_long,
+    score_levels,
+    with_confusion_metrics,
+)
+from holdfast.operators.ordering import BAND, ON_CUT, TASK, banded, running_totals
 from holdfast.sources.schemas import KEY, LABEL
 
 PAIR = ("model_a", "model_b")
@@ -87,19 +94,40 @@ def _shared_cases(judged: DataFrame, n_tasks: int) -> DataFrame:
 def _placements(cases: DataFrame, n_tasks: int) -> DataFrame:
     """Add each case's ``placement``: the share of the other class that it is rightly ordered against.
 
-    Each score's class counts are sorted in once before and once after its cases, so a running
-    total at a case is twice the rows below it plus its ties. Joining the counts to the cases
-    instead would send all rows of a constant score to one task.
+    The rows below a case, ties counting half, are those of the lower bands of scores and some of its own. So
+    only the bands' counts need running totals, and a case is shuffled once, to be ranked in its band. A case
+    on a cut ties with its whole band and is not shuffled for that, so a constant score fills no task.
     """
     by = [*PAIR, "side"]
-    brackets = score_levels(cases, by).withColumn("phase", F.explode(F.lit([-1, 1])))
-    members = cases.withColumns({"phase": F.lit(0), **{name: F.lit(0) for name in CLASS_COUNTS}})
-    in_brackets = members.unionByName(brackets, allowMissingColumns=True)
-    ranked = running_totals(in_brackets, by, ["score", "phase", "case_id"], CLASS_COUNTS, n_tasks)
-    retained_below = F.try_divide("cum_n_retained", "all_n_retained")
-    churned_above = F.try_divide(F.col("all_n_churned") - F.col("cum_n_churned"), "all_n_churned")
+    in_bands = banded(cases, "score", "case_id", n_tasks)
+    counts = score_levels(in_bands.withColumn("score", F.col(BAND)), by).withColumnRenamed("score", BAND)
+    # Structs that hold nulls are equal in a join, so a model without a name keeps its cases.
+    band = F.struct(*by, BAND)
+    totals = running_totals(counts, by, [BAND], CLASS_COUNTS, n_tasks).withColumn("band", band).drop(*by, BAND)
+
+    up_to_score = Window.partitionBy(*by, TASK, BAND).orderBy("score")
+    ties = up_to_score.rangeBetween(Window.currentRow, Window.currentRow)
+    in_own_band = {
+        f"below_{name}": F.sum(of_class).over(up_to_score) - F.sum(of_class).over(ties) / 2
+        for name, of_class in class_flags().items()
+    }
+    on_cut = F.col(ON_CUT).eqNullSafe(True)
+    placed = (
+        in_bands.where(~on_cut)
+        .repartitionById(n_tasks, TASK)
+        .withColumns(in_own_band)
+        .unionByName(in_bands.where(on_cut), allowMissingColumns=True)
+        .withColumn("band", band)
+        .join(broadcast_if_small(totals), "band")
+    )
+
+    def below(name: str) -> Column:
+        return F.col(f"cum_{name}") - F.col(name) + F.coalesce(f"below_{name}", F.col(name) / 2)
+
+    retained_below = F.try_divide(below("n_retained"), "all_n_retained")
+    churned_above = F.try_divide(F.col("all_n_churned") - below("n_churned"), "all_n_churned")
     placement = F.when(F.col(LABEL) == 1, retained_below).otherwise(churned_above)
-    return ranked.where("phase = 0").select(*by, "case_id", LABEL, placement.alias("placement"))
+    return placed.select(*by, "case_id", LABEL, placement.alias("placement"))
 
 
 def bootstrap_intervals(

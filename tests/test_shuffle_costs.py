@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators import evaluation
+from holdfast.operators import evaluation, uncertainty
 from holdfast.operators.ordering import BAND, ON_CUT, TASK, banded
 from holdfast.operators.reports import stack_segments
-from tests.support import by_key, frame, instant
+from tests.support import assert_same_rows, by_key, deliver, frame, instant, stated
 
 N = 30_000
 SEGMENT = ["model_name", "dimension", "segment"]
@@ -96,3 +96,22 @@ def test_segment_areas_of_odd_rows_are_exact(spark, odd_scores):
     faults = [{"score": None}, {"churned": None}, {"churned": 2}, {"score_id": None}, {"score": 0.25}]
     log = frame(spark, "score_log", odd_scores + [row | fault for row in odd_scores[:40] for fault in faults])
     assert_areas_of_unbanded_scores(log, {"initial": F.substring("customer_id", 1, 2), "score": F.col("score") > 0.3})
+
+
+@pytest.mark.parametrize(("score", "most_rows"), [("score", 2.1 * N), ("0.5D", 1.1 * N)], ids=["fine", "constant"])
+def test_a_paired_score_is_shuffled_at_most_once_to_be_ranked(fine_scores, score, most_rows):
+    assert shuffled_rows(uncertainty.paired_auc_tests(fine_scores.withColumn("score", F.expr(score)))) < most_rows
+
+
+def test_placements_are_spread_over_the_tasks_despite_a_frequent_score(fine_scores):
+    score = "if(score_id % 5 = 0, 0.5D, score) AS score"
+    cases = fine_scores.selectExpr("'a' model_a", "'b' model_b", "0 side", "score_id case_id", "churned", score)
+    sizes = uncertainty._placements(cases, 20).groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(sizes) == N and max(sizes) < 1.5 * N / 20
+
+
+def test_a_paired_comparison_of_odd_rows_matches_its_statement(spark, odd_scores, tmp_path):
+    # A model without a name sorts first, as does one with an empty name in the statement.
+    named = [row | {"model_name": row["model_name"] or ""} for row in odd_scores]
+    found = uncertainty.paired_auc_tests(frame(spark, "score_log", odd_scores), scores_per_task=500)
+    assert_same_rows(found.fillna(""), stated(deliver(tmp_path, "score_log", named), "paired_model_comparison"))
