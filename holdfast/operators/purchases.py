Count purchases without their details in customer_records_from_purchases

Symptom: customer_records_from_purchases wrote and read 204 MB of shuffle for 45 MB of input.
Evidence: Whole purchases were shuffled to drop copies (82 MB), again to meet their returns (78 MB), and then by customer (42 MB), though only each buyer's last one needs its details.
Fix: Pick the last purchase in each task as the log is read. Count from id, buyer and a hash of the details, in one shuffle that serves both the distinct and the join; a flood of copies is still combined first.
Effect: at 1 GB of input CPU 575 -> 492 s, shuffle 2.16 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.83 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 474 -> 268 MB; at 6 GB of input CPU 1801 -> 1433 s, shuffle 14.51 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 4.96 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 500 -> 470 s, shuffle 2.10 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 474 -> 268 MB.

@@ -8,10 +8,12 @@ customer has more rows than the calendar has days. Dates are UTC.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.execution import shuffle_partitions
 from holdfast.functions.columns import flag, none_null
 from holdfast.functions.dates import month_number, month_start, utc_date
 from holdfast.functions.features import Thresholds
 from holdfast.functions.risk import rule_risk
+from holdfast.operators.skew import heavy_keys
 from holdfast.sources.schemas import KEY
 
 LAPSE_DAYS = Thresholds.inactive_days
@@ -47,27 +49,48 @@ def pauses(days: Column) -> Column:
 
 
 def customer_records(purchases: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each buyer's last purchase, with the days since, their earlier purchases and their returned ones."""
+    """Each buyer's last purchase, with the days since, their earlier purchases and their returned ones.
+
+    Copies cannot change which purchase is the last, so it is picked while the log is read. Only the counts
+    need every purchase shuffled, and they do without its details.
+    """
     of_purchase = ["category", "purchase_amount", "quantity", "rating", "review_length"]
     of_payment = ["discount_used", "payment_method", "device", "purchase_date"]
-    returned = returns.select("purchase_id", F.lit(1).alias("returned")).distinct()
-    last = F.max_by(F.struct(*of_purchase, *of_payment), F.struct("purchased_at", "purchase_id"))
-    buyers = (
+    bought = (
         attributed(purchases)
         .withColumn("review_length", F.length("review_text"))
         .select("purchase_id", KEY, "purchased_at", *of_purchase, *of_payment)
-        .distinct()
-        .join(returned, "purchase_id", "left")
-        .groupBy(KEY)
-        .agg(last.alias("last"), (F.count("*") - 1).alias("total_past_purchases"), F.count("returned").alias("returns"))
     )
-    return buyers.select(
+    # Spark applies this limit in every task before the shuffle, so the guest account fills no window.
+    newest_first = Window.partitionBy(KEY).orderBy(F.desc("purchased_at"), F.desc("purchase_id"))
+    last = bought.withColumn("place", F.row_number().over(newest_first)).where("place = 1")
+    buyers = last.join(_purchase_counts(bought, returns, heavy_keys(purchases, "purchase_id")), KEY)
+    # Adding zero turns -0.0 into 0.0.
+    return buyers.withColumn("purchase_amount", F.col("purchase_amount") + 0.0).select(
         KEY,
-        *(f"last.{name}" for name in of_purchase),
-        F.datediff(horizon(purchases), "last.purchase_date").alias("days_since_last_purchase"),
+        *of_purchase,
+        F.datediff(horizon(purchases), "purchase_date").alias("days_since_last_purchase"),
         "total_past_purchases",
         "returns",
-        *(f"last.{name}" for name in of_payment),
+        *of_payment,
+    )
+
+
+def _purchase_counts(bought: DataFrame, returns: DataFrame, heavy_ids: list) -> DataFrame:
+    """Each buyer's ``total_past_purchases`` and ``returns``. Rows that agree in all columns count once."""
+    details = [name for name in bought.columns if name not in ("purchase_id", KEY)]
+    # The hash only has to tell apart rows of one id and buyer. It skips nulls, so their places are hashed too.
+    rows = bought.select("purchase_id", KEY, F.xxhash64(*details, *map(F.isnull, details)).alias("details"))
+    # One shuffle by id serves both the distinct and the join, unless an id is frequent enough to fill a task.
+    if not heavy_ids:
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "purchase_id")
+    # A task hashes only its own share of the distinct returned ids, and need not sort the purchases.
+    returned = returns.select("purchase_id", F.lit(1).alias("returned")).distinct().hint("shuffle_hash")
+    return (
+        rows.distinct()
+        .join(returned, "purchase_id", "left")
+        .groupBy(KEY)
+        .agg((F.count("*") - 1).alias("total_past_purchases"), F.count("returned").alias("returns"))
     )
 
 
